@@ -1,5 +1,8 @@
 """Splitting a free-text result into value and comment, and recognising what kind of value it is."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ RESULT_WITH_COMMENT = "resultWithComment"
 RESULT_GROUPS = (RESULT_ONLY, RESULT_WITH_COMMENT)
 DIGITS = r"\A\p{Nd}*\z"
 POSNEG = WORD_START + "(?i:pos|neg)"
-RANGE = "[<>=]"
+RANGE_SIGNS = ("<", ">", "=")
 UNIT = r"[0-9]\s?[a-zA-Z]+/[a-zA-Z]+"
 
 # What the JVM parses as a double or a long. A SQL cast differs: it also takes 'inf' and 'nan'.
@@ -27,6 +30,9 @@ _DOUBLE = rf"[\x00-\x20]*[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fFdD]?|NaN|Infini
 _LONG = r"[+-]?\p{Nd}{1,18}"
 NUMERIC = rf"\A(?:{_DOUBLE}|{_LONG})\z"
 
+# Most results are as plain as '4.2'. This much smaller pattern settles them at a third of the cost.
+_PLAIN_NUMBER = r"\A[0-9]++\.?+[0-9]*+\z"
+
 
 def _may_have_break(result: Column) -> Column:
     """A substring test that spares most rows the regular expressions."""
@@ -53,9 +59,8 @@ def join_comment(lines: Column) -> Column:
 
 def has_comment(result: Column) -> Column:
     """Whether anything but further breaks follows the first break; false for a null result."""
-    return F.when(_may_have_break(result), result.rlike(rf"\A(?>(?s:.*?){BREAK})(?:{BREAK})*+(?!\z)")).otherwise(
-        False
-    )
+    text_after_breaks = rf"\A(?>(?s:.*?){BREAK})(?:{BREAK})*+(?!\z)"
+    return F.when(_may_have_break(result), result.rlike(text_after_breaks)).otherwise(False)
 
 
 def is_breaks_only(result: Column) -> Column:
@@ -70,7 +75,7 @@ def result_group(commented: Column) -> Column:
 
 def is_numeric(value: Column) -> Column:
     """Whether the JVM reads the value as a number: ``98.6F`` and ``NaN`` are, ``1,000`` is not."""
-    return value.rlike(NUMERIC)
+    return value.rlike(_PLAIN_NUMBER) | value.rlike(NUMERIC)
 
 
 def is_digits(value: Column) -> Column:
@@ -85,12 +90,12 @@ def is_posneg(value: Column) -> Column:
 
 def is_range(value: Column) -> Column:
     """Whether the value holds a comparison sign."""
-    return value.rlike(RANGE)
+    return reduce(or_, map(value.contains, RANGE_SIGNS))
 
 
 def is_unit(value: Column) -> Column:
     """Whether a digit is followed by a unit such as ``mmol/L``."""
-    return value.rlike(UNIT)
+    return value.contains("/") & value.rlike(UNIT)
 
 
 def category_of(value: Column) -> Column:

@@ -1,7 +1,5 @@
 """Itemsets as sorted arrays without repeats, so that equal sets are equal grouping and join keys."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,16 +23,6 @@ def set_text(items: Column | str) -> Column:
     return F.array_join(items.cast("array<string>"), SEPARATOR)
 
 
-def contains_all(items: Column | str, subset: Column | str) -> Column:
-    """Whether every member of ``subset`` is among ``items``."""
-    return F.size(F.array_except(subset, items)) == 0
-
-
-def restricted_to(items: Column | str, vocabulary: Sequence) -> Column:
-    """The set without the items that are not in ``vocabulary``."""
-    return F.filter(items, lambda item: item.isin(list(vocabulary)))
-
-
 def subsets(items: Column | str) -> Column:
     """All ``2 ** size`` subsets, from the empty set to the whole one."""
     n_subsets = F.pow(2, F.size(items)).cast("long")

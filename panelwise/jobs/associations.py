@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.itemsets import MIN_SUPPORT, check_share, frequent_itemsets
+from panelwise.operators.patterns import Patterns
 from panelwise.operators.rules import MIN_CONFIDENCE, rules_with_measures
+from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.reports import Reports
 
@@ -30,7 +32,7 @@ def run_associations(
 
 
 def report_associations(
-    baskets: DataFrame,
+    baskets: DataFrame | Patterns,
     reports: Reports,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
@@ -40,6 +42,5 @@ def report_associations(
     check_share("min_confidence", min_confidence)
     itemsets = frequent_itemsets(baskets, min_support, min_count=min_count)
     rules = materialize(rules_with_measures(itemsets, min_confidence))
-    reports.write_itemsets(itemsets)
-    reports.write_rules(rules)
+    together(reports.spark, lambda: reports.write_itemsets(itemsets), lambda: reports.write_rules(rules))
     return Associations(itemsets, rules)

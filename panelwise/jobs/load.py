@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of
 from panelwise.functions.results import is_breaks_only
+from panelwise.runtime.parallel import together
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, conform
 
@@ -33,8 +34,11 @@ def load_results(raw: DataFrame, reports: Reports) -> DataFrame:
     judged = with_outcome(conform(raw, LAB_RESULTS))
     is_accepted = F.col("outcome") == ACCEPTED
     monthly = judged.where(is_accepted).drop("outcome").withColumn("result_month", month_of("ordered_datetime"))
-    table = reports.write_table("results", monthly, "result_month")
-    quarantine = reports.write_table("quarantine", judged.where(~is_accepted))
+    table, quarantine = together(
+        reports.spark,
+        lambda: reports.write_table("results", monthly, "result_month"),
+        lambda: reports.write_table("quarantine", judged.where(~is_accepted)),
+    )
 
     written = table.select(F.lit(ACCEPTED).alias("outcome")).union(quarantine.select("outcome"))
     counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (*_rejections(), ACCEPTED)]

@@ -2,9 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from panelwise.operators.profiling import result_profile, unclassified_results
+from panelwise.functions.results import UNCLASSIFIED
+from panelwise.operators.profiling import for_inspection, label_counts, label_results
+from panelwise.runtime.scratch import literal_table
 from panelwise.sources.reports import Reports
 
 
@@ -16,8 +19,14 @@ class Profile(NamedTuple):
 
 
 def run_profile(results: DataFrame, reports: Reports) -> Profile:
-    """Write the ten counts, and beside them the unclassified rows in one folder per comment group."""
-    return Profile(
-        counts=reports.write_table("profile", result_profile(results)),
-        unclassified=reports.write_table("unclassified", unclassified_results(results), "result_group"),
-    )
+    """Write the ten counts, and beside them the unclassified rows in one folder per comment group.
+
+    Both come from a single scan without a shuffle: all rows are counted as they pass on their way to the
+    filter. Spark takes each partition's counts once, even if its task is retried.
+    """
+    counted = Observation()
+    labelled = label_results(results.select("result", "test_name")).observe(counted, *label_counts())
+    leftovers = for_inspection(labelled.where(F.col("category") == UNCLASSIFIED))
+    unclassified = reports.write_table("unclassified", leftovers, "result_group")
+    counts = literal_table(reports.spark, list(counted.get.items()), "label string, n bigint")
+    return Profile(reports.write_table("profile", counts), unclassified)

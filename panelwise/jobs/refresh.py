@@ -1,57 +1,87 @@
 """Keeping stored results, profile, baskets and rules in step with the message feed.
 
-Every job fills its tables from ``results`` on first use, and then rewrites only the periods that the feed
-touches. Each write is published atomically and sets rows rather than adding to them. So a job that was
-stopped, or that has finished, can simply be run again on the same ``output_dir``.
+``results`` is the result table as it was extracted, and ``feed`` holds all messages since then. Every job
+fills its tables from ``results`` on first use, and then rewrites only the periods that the feed touches.
+Each write is published atomically and sets rows rather than adding to them. So a job can simply be run
+again on the same store: after a stop, after it has finished, or when the feed has grown.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of
 from panelwise.operators.baskets import order_baskets, without_nulls
-from panelwise.operators.feed import apply_winners, standing, unusable_messages, winning_messages
+from panelwise.operators.feed import (
+    MESSAGE_KEY,
+    apply_winners,
+    standing,
+    unusable_messages,
+    usable_messages,
+    winning_messages,
+)
 from panelwise.operators.profiling import label_results
-from panelwise.operators.rule_usage import RULE_KEY
-from panelwise.operators.rules import mine_rules
+from panelwise.operators.rules import RULE_KEY, mine_rules
 from panelwise.runtime.joins import Lookup
+from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import temporary_scratch
 from panelwise.sources.schemas import ORDER_KEY, RESULT_KEY
 from panelwise.sources.store import Store
+from panelwise.sources.versioned import VersionedTable
+
+
+def _fill(table: VersionedTable, rows: Callable[[], DataFrame]) -> None:
+    """Write a table's first version, unless an earlier run has."""
+    if not table.exists():
+        table.write(rows())
 
 
 def merge_feed(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Apply the feed's inserts, corrections and cancellations to the stored results, and return those."""
-    table = store.results
-    if not table.exists():
-        table.write(results)
+    table, quarantine = store.results, store.quarantine
     with temporary_scratch(store.spark):
-        store.quarantine.append_unseen(unusable_messages(feed), ["message_id"])
-        winners = table.changes(winning_messages(feed), RESULT_KEY)
+        winners, *_ = together(
+            store.spark,
+            lambda: table.changes(winning_messages(feed), RESULT_KEY),
+            lambda: _fill(table, lambda: results),
+            lambda: quarantine.append(quarantine.unseen(unusable_messages(feed), MESSAGE_KEY)),
+        )
         table.upsert(winners, standing(winners.rows))
     return table.read()
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("result_month", month_of("ordered_datetime"))
+
+
 def _monthly_profile(results: DataFrame) -> DataFrame:
-    return label_results(results).groupBy(month_of("ordered_datetime").alias("result_month"), "label").agg(
-        F.count("*").alias("n")
-    )
+    return _dated(label_results(results)).groupBy("result_month", "label").agg(F.count("*").alias("n"))
 
 
 def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
-    """Recount the months that the feed touches; returns each count as first stored and as it is now.
+    """Update the months that the feed touches; returns each count as first stored and as it is now.
 
-    ``results`` is the result table as it stands before this feed.
+    A month's new counts are its first ones, less the results that the feed replaces, plus those it brings.
+    So only the results that messages name are classified again, and a repeated run counts nothing twice.
     """
     table = store.monthly_profile
-    if not table.exists():
-        table.write(table.clustered(_monthly_profile(results)))
     with temporary_scratch(store.spark):
-        dated = {"result_month": month_of("ordered_datetime")}
-        winners = table.changes(winning_messages(feed).withColumns(dated), RESULT_KEY)
+        winners, _ = together(
+            store.spark,
+            lambda: table.changes(_dated(winning_messages(feed)), RESULT_KEY),
+            lambda: _fill(table, lambda: table.clustered(_monthly_profile(results))),
+        )
         periods = winners.measures["periods"]
-        touched = results.withColumns(dated).where(table.period().isin(periods))
-        table.write(table.clustered(_monthly_profile(apply_winners(touched, winners))), periods)
+        replaced = winners.join(_dated(results).where(table.period.isin(periods)), "semi")
+        counts = (
+            table.read(periods, version=0)
+            .unionByName(_monthly_profile(replaced).withColumn("n", -F.col("n")))
+            .unionByName(_monthly_profile(standing(winners.rows)))
+            .groupBy("result_month", "label")
+            .agg(F.sum("n").alias("n"))
+        )
+        table.write(table.clustered(counts.where(F.col("n") > 0)), periods)
 
     before = table.read(version=0).withColumnRenamed("n", "n_before")
     after = table.read().withColumnRenamed("n", "n_after")
@@ -63,17 +93,17 @@ def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFr
     )
 
 
-def refresh_baskets(results: DataFrame, feed: DataFrame, store: Store) -> None:
-    """Rebuild the stored baskets of the orders that gain or lose a result; emptied ones are removed.
+def _touched_baskets(results: DataFrame, feed: DataFrame, table: VersionedTable) -> tuple[Lookup, DataFrame]:
+    """The orders that gain or lose a result, and the baskets of those that are not left empty.
 
-    ``results`` is the result table as it stands before this feed. It tells which patient a result belonged
-    to before a correction moved it.
+    A correction can move a result to another patient. So the orders are those that held a named result in
+    ``results``, and those that any message, even one since overruled, has put it in.
     """
     winners = Lookup(winning_messages(feed), RESULT_KEY)
     losing = winners.join(results, "semi").select(*ORDER_KEY)
-    gaining = standing(winners.rows).select(*ORDER_KEY)
-    orders = store.baskets.changes(without_nulls(losing.union(gaining), *ORDER_KEY).distinct(), ORDER_KEY)
-    store.baskets.upsert(orders, order_baskets(apply_winners(orders.join(results, "semi"), winners)))
+    gaining = standing(usable_messages(feed)).select(*ORDER_KEY)
+    orders = table.changes(without_nulls(losing.union(gaining), *ORDER_KEY).distinct(), ORDER_KEY)
+    return orders, order_baskets(apply_winners(orders.join(results, "semi"), winners))
 
 
 def refresh_rules(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
@@ -82,14 +112,20 @@ def refresh_rules(results: DataFrame, feed: DataFrame, store: Store) -> DataFram
     A change in the number of baskets moves the support of every rule, so the merge into the rule table
     keeps no old row: one write updates the rules that stay, adds the new ones and drops the rest.
     """
+    baskets, rules = store.baskets, store.rules
     with temporary_scratch(store.spark):
-        if not store.baskets.exists():
-            store.baskets.write(store.baskets.clustered(order_baskets(results)))
-        if not store.rules.exists():
-            store.rules.write(mine_rules(store.baskets.read(version=0)))
-        refresh_baskets(results, feed, store)
-        store.rules.write(mine_rules(store.baskets.read()))
-    return compare_rules(store.rules.read(version=0), store.rules.read())
+        (orders, rebuilt), _ = together(
+            store.spark,
+            lambda: _touched_baskets(results, feed, baskets),
+            lambda: _fill(baskets, lambda: baskets.clustered(order_baskets(results))),
+        )
+        together(
+            store.spark,
+            lambda: _fill(rules, lambda: mine_rules(baskets.read(version=0))),
+            lambda: baskets.upsert(orders, rebuilt),
+        )
+        rules.write(mine_rules(baskets.read()))
+    return compare_rules(rules.read(version=0), rules.read())
 
 
 def compare_rules(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,4 +139,5 @@ def compare_rules(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("support_after").isNull(), "dropped")
         .otherwise("kept")
     )
-    return suffixed(before, "before").join(suffixed(after, "after"), list(RULE_KEY), "full").withColumn("status", status)
+    both = suffixed(before, "before").join(suffixed(after, "after"), list(RULE_KEY), "full")
+    return both.withColumn("status", status)

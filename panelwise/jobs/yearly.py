@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from panelwise.functions.results import UNCLASSIFIED
 from panelwise.jobs.associations import report_associations
 from panelwise.jobs.profile import run_profile
-from panelwise.operators.baskets import basket_patterns, order_baskets, total_weight
+from panelwise.operators.baskets import order_baskets
+from panelwise.operators.patterns import Patterns
 from panelwise.runtime import files
-from panelwise.runtime.parallel import concurrently
-from panelwise.runtime.scratch import materialize, temporary_scratch
+from panelwise.runtime.parallel import concurrently, together
+from panelwise.runtime.scratch import temporary_scratch
 from panelwise.sources.reports import Reports
 from panelwise.sources.versioned import VersionedTable
 
@@ -45,14 +46,15 @@ def _run_year(results: DataFrame, year: int, reports: Reports, min_count: int) -
     """Write one year's reports. The year is given as a range of times, so that the scan can skip the rest."""
     start, end = (F.make_date(F.lit(number), F.lit(1), F.lit(1)).cast("timestamp_ntz") for number in (year, year + 1))
     rows = results.where((F.col("ordered_datetime") >= start) & (F.col("ordered_datetime") < end))
-    counts = run_profile(rows, reports).counts
-    patterns = materialize(basket_patterns(order_baskets(rows)))
+    (counts, _), patterns = together(
+        reports.spark, lambda: run_profile(rows, reports), lambda: Patterns.of(order_baskets(rows))
+    )
     itemsets, rules = report_associations(patterns, reports, min_count=min_count)
     return rows.agg(F.count("*").alias("n_rows")).withColumns(
         {
             "dataset_year": F.lit(year),
             "n_unclassified": counts.where(F.col("label").endswith(UNCLASSIFIED)).agg(F.sum("n")).scalar(),
-            "n_baskets": total_weight(patterns),
+            "n_baskets": patterns.total,
             "n_itemsets": itemsets.agg(F.count("*")).scalar(),
             "n_rules": rules.agg(F.count("*")).scalar(),
         }

@@ -9,18 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.operators.affinity import directed_pairs
-from panelwise.operators.baskets import basket_patterns, item_counts, total_weight
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.ranking import with_running_total
 from panelwise.runtime.scratch import materialize
 
 
-def fit_dependencies(patterns: DataFrame) -> DataFrame:
-    """Per item of stored patterns: its ``parent``, and its chances ``p_with`` and ``p_without`` that parent.
+def fit_dependencies(patterns: Patterns) -> DataFrame:
+    """Per item: its ``parent``, and its chances ``p_with`` and ``p_without`` that parent.
 
     Half an order is added to each outcome, so that nothing is impossible.
     """
-    is_commoner = F.struct("n_other", "other") > F.struct(F.col("n_item").alias("n_other"), F.col("item").alias("other"))
+    is_commoner = F.struct("n_other", "other") > F.struct("n_item", "item")
     strength = F.coalesce(F.abs("phi"), F.lit(0.0))
     parents = (
         directed_pairs(patterns)
@@ -31,14 +31,14 @@ def fit_dependencies(patterns: DataFrame) -> DataFrame:
     )
     n_both, n_parent = F.col("n_both"), F.col("n_other")
     return (
-        item_counts(patterns)
+        item_counts(patterns.rows)
         .join(parents, "item", "left")
         .fillna(0, ["n_other", "n_both"])
         .select(
             "item",
             "parent",
             ((n_both + 0.5) / (n_parent + 1)).alias("p_with"),
-            ((F.col("n_orders") - n_both + 0.5) / (total_weight(patterns) - n_parent + 1)).alias("p_without"),
+            ((F.col("n_orders") - n_both + 0.5) / (patterns.total - n_parent + 1)).alias("p_without"),
         )
     )
 
@@ -47,7 +47,7 @@ def _bits(chance: Column) -> Column:
     return -F.log2(chance)
 
 
-def score_patterns(patterns: DataFrame, model: DataFrame) -> DataFrame:
+def score_patterns(patterns: Patterns, model: DataFrame) -> DataFrame:
     """Add each pattern's ``surprise``, its improbability in bits, and its least expected ``oddest_item``.
 
     The sum over all known items is taken as the surprise of the empty basket plus a correction for each
@@ -60,7 +60,7 @@ def score_patterns(patterns: DataFrame, model: DataFrame) -> DataFrame:
 
     chance = F.when(F.array_contains("items", F.col("parent")), F.col("p_with")).otherwise(F.col("p_without"))
     return (
-        lookup_join(patterns.withColumn("item", F.explode("items")), terms, ["item"])
+        lookup_join(patterns.rows.withColumn("item", F.explode("items")), terms, ["item"])
         .groupBy("items", "weight")
         .agg(
             F.sum(_bits(chance) - _bits(1 - chance) + F.col("as_parent")).alias("correction"),
@@ -72,8 +72,8 @@ def score_patterns(patterns: DataFrame, model: DataFrame) -> DataFrame:
 
 def score_baskets(baskets: DataFrame) -> DataFrame:
     """Learn from stored baskets and score them; ``tail_share`` is the share that surprises at least as much."""
-    patterns = materialize(basket_patterns(baskets))
+    patterns = Patterns.of(baskets)
     scored = score_patterns(patterns, materialize(fit_dependencies(patterns)))
     ranked = with_running_total(scored, "n_as_surprising", F.col("weight"), [F.desc("surprise")])
-    tail_share = (F.col("n_as_surprising") / total_weight(patterns)).alias("tail_share")
+    tail_share = (F.col("n_as_surprising") / patterns.total).alias("tail_share")
     return lookup_join(baskets, ranked.select("items", "surprise", tail_share, "oddest_item"), ["items"])

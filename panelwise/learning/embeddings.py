@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.sets import restricted_to
-from panelwise.operators.baskets import basket_patterns, common_items, item_counts
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.functions.vocabulary import Vocabulary
+from panelwise.operators.patterns import Patterns, item_counts
+from panelwise.runtime.scratch import materialize
 
 
 def embed_items(baskets: DataFrame, dimensions: int = 24, min_support: float = 0.005) -> DataFrame:
@@ -24,22 +24,23 @@ def embed_items(baskets: DataFrame, dimensions: int = 24, min_support: float = 0
     The axes are fitted on the items with at least ``min_support``, whose number does not grow with the
     data. All items, however many, are projected where they are stored.
     """
-    patterns, totals = materialize_measured(basket_patterns(baskets), n_baskets=F.sum("weight"))
-    established = common_items(patterns, totals["n_baskets"] or 0, min_support)
-    names = F.lit(established).cast("array<string>")
-    company = materialize(_company(patterns, established, names))
+    patterns = Patterns.of(baskets)
+    established = patterns.common_items(min_support)
+    company = materialize(_company(patterns.rows, established))
 
-    shares = dict(company.where(F.col("item").isin(established)).select("item", "shares").collect())
-    profiles = np.sqrt([shares[item] for item in established]).reshape(len(established), len(established))
+    shares = dict(company.where(F.col("item").isin(established.items)).select("item", "shares").collect())
+    profiles = np.sqrt([shares[item] for item in established.items]).reshape(len(established), len(established))
     axes = _main_axes(_unit_rows(profiles), dimensions)
     anchors = _unit_rows(profiles @ axes.T)
 
     length = F.sqrt(_dot(F.col("vector"), F.col("vector")))
     options = F.transform(
         _matrix(anchors),
-        lambda anchor, number: _option(F.get(names, number), _dot(anchor, F.col("vector")), F.get("shares", number)),
+        lambda anchor, at: _option(established.item(at + 1), _dot(anchor, F.col("vector")), F.get("shares", at)),
+    )
+    best = F.array_max(
+        F.filter(options, lambda option: (option["stand_in"] != F.col("item")) & (option["stand_in_score"] > 0))
     )
-    best = F.array_max(F.filter(options, lambda option: (option["stand_in"] != F.col("item")) & (option["stand_in_score"] > 0)))
     return (
         company.withColumn("profile", F.transform("shares", lambda share: F.sqrt(share)))
         .withColumn("vector", F.transform(_matrix(axes), lambda axis: _dot(axis, F.col("profile"))))
@@ -50,10 +51,10 @@ def embed_items(baskets: DataFrame, dimensions: int = 24, min_support: float = 0
     )
 
 
-def _company(patterns: DataFrame, established: list[str], names: Column) -> DataFrame:
+def _company(patterns: DataFrame, established: Vocabulary) -> DataFrame:
     """Per item, the ``shares`` of its orders that hold each other established item."""
     together = (
-        patterns.select(F.explode("items").alias("item"), restricted_to("items", established).alias("others"), "weight")
+        patterns.select(F.explode("items").alias("item"), established.restrict("items").alias("others"), "weight")
         .withColumn("other", F.explode("others"))
         .where(F.col("other") != F.col("item"))
         .groupBy("item", "other")
@@ -61,7 +62,7 @@ def _company(patterns: DataFrame, established: list[str], names: Column) -> Data
         .groupBy("item")
         .agg(F.map_from_entries(F.collect_list(F.struct("other", "n_both"))).alias("n_with"))
     )
-    shares = F.transform(names, lambda name: F.coalesce(F.col("n_with")[name], F.lit(0)) / F.col("n_orders"))
+    shares = F.transform(established.literal, lambda name: F.zeroifnull(F.col("n_with")[name]) / F.col("n_orders"))
     return item_counts(patterns).join(together, "item", "left").select("item", "n_orders", shares.alias("shares"))
 
 

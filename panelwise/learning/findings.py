@@ -79,7 +79,7 @@ def read_findings(reviews: DataFrame, reports: Reports, n_folds: int = 3) -> Dat
     fold = F.when(is_labelled, F.pmod(F.xxhash64("review_id"), F.lit(n_folds))).otherwise(waiting)
     reviews = reviews.where(F.col("result").isNotNull()).withColumn("fold", fold)
     distinct = reviews.where(is_labelled).groupBy("result", "test_name", "finding", "fold").agg(F.count("*").alias("weight"))
-    examples = materialize(with_features(spread(distinct, "result", "test_name", "finding", "fold")))
+    examples = materialize(with_features(spread(distinct)))
 
     models = concurrently(
         reviews.sparkSession, lambda held_out: train(examples.where(F.col("fold") != held_out)), range(n_folds + 1)

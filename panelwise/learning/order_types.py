@@ -5,9 +5,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.sets import restricted_to
 from panelwise.learning.clustering import cluster_centres
-from panelwise.operators.baskets import basket_patterns, common_items, item_counts
+from panelwise.operators.patterns import Patterns, common_items, item_counts, merge_baskets
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.scratch import materialize, materialize_measured
 
@@ -22,13 +21,12 @@ def cluster_baskets(baskets: DataFrame, k: int = 8, min_support: float = 0.001,
     vocabulary = common_items(baskets, totals["n_baskets"], min_support)
     if not vocabulary:
         return baskets.withColumn("cluster_no", F.lit(0))
-    keyed = baskets.withColumn("pattern", restricted_to("items", vocabulary))
-    patterns = materialize(basket_patterns(keyed.select(F.col("pattern").alias("items"))).sortWithinPartitions("items"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="items", outputCol="features")
+    keyed = baskets.withColumn("pattern", vocabulary.restrict("items"))
+    patterns = materialize(merge_baskets(keyed.select(F.col("pattern").alias("items"))).sortWithinPartitions("items"))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.items, inputCol="items", outputCol="features")
     centres = cluster_centres(vectorizer.transform(patterns), k, seed)
 
-    positions = F.transform("items", lambda item: F.array_position(F.lit(vocabulary), item).cast("int"))
-    assigned = patterns.withColumn("positions", positions).select(
+    assigned = patterns.withColumn("positions", vocabulary.codes("items")).select(
         F.col("items").alias("pattern"), _nearest_centre("positions", centres).alias("cluster_no")
     )
     return lookup_join(keyed, assigned, ["pattern"]).drop("pattern")
@@ -48,7 +46,7 @@ def _nearest_centre(positions: str, centres: np.ndarray) -> Column:
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's size, and the share of its orders that contain each item."""
-    patterns = materialize(basket_patterns(clustered, ["cluster_no"]))
+    patterns = Patterns.of(clustered, ["cluster_no"]).rows
     sizes = patterns.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
     return item_counts(patterns, ["cluster_no"]).join(sizes, "cluster_no").select(
         "cluster_no", "cluster_size", "item", "n_orders", (F.col("n_orders") / F.col("cluster_size")).alias("share")

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.operators.affinity import directed_pairs
-from panelwise.operators.baskets import basket_patterns, item_counts
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.parallel import concurrently
 from panelwise.runtime.ranking import top_per_group
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.runtime.scratch import materialize_measured
 from panelwise.sources.reports import Reports
 
 N_SUGGESTIONS = 3
@@ -33,21 +34,21 @@ class Recommender(NamedTuple):
     @classmethod
     def train(cls, baskets: DataFrame) -> "Recommender":
         """Count baskets. A context is known by its hash, so a wide basket is not copied for each item."""
-        patterns = materialize(basket_patterns(baskets))
+        patterns = Patterns.of(baskets)
         completions = (
-            patterns.where(F.size("items") > 1)
+            patterns.rows.where(F.size("items") > 1)
             .withColumn("candidate", F.explode("items"))
             .select(F.xxhash64(F.array_remove("items", F.col("candidate"))).alias("context"), "candidate", "weight")
         )
         companions = directed_pairs(patterns).select(
             "item", F.col("other").alias("candidate"), (F.col("n_both") / (F.col("n_item") + _SCEPTICISM)).alias("weight")
         )
-        return cls(completions, companions, item_counts(patterns).toDF("candidate", "weight"))
+        return cls(completions, companions, item_counts(patterns.rows).toDF("candidate", "weight"))
 
     def save(self, reports: Reports) -> None:
         """Write the model as the reports ``recommender_<level>``."""
-        for level, table in self._asdict().items():
-            reports.write_table(f"recommender_{level}", table)
+        tables = self._asdict()
+        concurrently(reports.spark, lambda level: reports.write_table(f"recommender_{level}", tables[level]), tables)
 
     @classmethod
     def load(cls, reports: Reports) -> "Recommender":

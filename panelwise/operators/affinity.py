@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.operators.baskets import item_counts, total_weight
 from panelwise.operators.components import connected_components
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize
 
 _STRIPE = 64
 
 
-def pair_counts(patterns: DataFrame) -> DataFrame:
+def pair_counts(patterns: Patterns) -> DataFrame:
     """``n_both`` for every ``item_a`` < ``item_b`` that share a basket.
 
     Pairs are counted once per distinct basket and summed in the task that forms them. A wide basket is
     first cut into stripes of leading items, which go to different tasks.
     """
     stripes = (
-        patterns.where(F.size("items") > 1)
+        patterns.rows.where(F.size("items") > 1)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(_STRIPE))))
         .select(F.slice("items", "start", F.size("items")).alias("tail"), "weight")
     )
     return (
-        spread(stripes, "tail")
+        spread(stripes)
         .select("*", F.posexplode(F.slice("tail", 1, _STRIPE)).alias("position", "item_a"))
         .withColumn("item_b", F.explode(F.slice("tail", F.col("position") + 2, F.size("tail"))))
         .groupBy("item_a", "item_b")
@@ -31,15 +31,15 @@ def pair_counts(patterns: DataFrame) -> DataFrame:
     )
 
 
-def pair_affinity(patterns: DataFrame) -> DataFrame:
-    """Counts, lift, Jaccard similarity and phi correlation of all pairs that occur in stored patterns."""
-    singles = materialize(item_counts(patterns))
+def pair_affinity(patterns: Patterns) -> DataFrame:
+    """Counts, lift, Jaccard similarity and phi correlation of all pairs that share a basket."""
+    singles = materialize(item_counts(patterns.rows))
     a, b, both, total = (F.col(name).cast("double") for name in ("n_a", "n_b", "n_both", "n_baskets"))
     return (
         pair_counts(patterns)
         .join(singles.toDF("item_a", "n_a"), "item_a", "left")
         .join(singles.toDF("item_b", "n_b"), "item_b", "left")
-        .select("item_a", "item_b", "n_a", "n_b", "n_both", total_weight(patterns).alias("n_baskets"))
+        .select("item_a", "item_b", "n_a", "n_b", "n_both", patterns.total)
         .withColumns(
             {
                 "lift": total * both / (a * b),
@@ -50,7 +50,7 @@ def pair_affinity(patterns: DataFrame) -> DataFrame:
     )
 
 
-def directed_pairs(patterns: DataFrame) -> DataFrame:
+def directed_pairs(patterns: Patterns) -> DataFrame:
     """Every pair in both directions: ``item``, ``other``, their counts, ``n_both``, ``n_baskets`` and ``phi``."""
     directions = [
         F.struct(
@@ -64,8 +64,8 @@ def directed_pairs(patterns: DataFrame) -> DataFrame:
     return pair_affinity(patterns).select(F.inline(F.array(*directions)), "n_both", "n_baskets", "phi")
 
 
-def item_families(patterns: DataFrame, min_together: int = 3, min_jaccard: float = 0.25) -> DataFrame:
-    """Group all items of stored patterns by chains of strong ties; a family is named by its first item."""
+def item_families(patterns: Patterns, min_together: int = 3, min_jaccard: float = 0.25) -> DataFrame:
+    """Group all items by chains of strong ties; a family is named by its first item."""
     ties = pair_affinity(patterns).where((F.col("n_both") >= min_together) & (F.col("jaccard") >= min_jaccard))
-    families = connected_components(item_counts(patterns).select("item"), ties.select("item_a", "item_b"))
+    families = connected_components(item_counts(patterns.rows).select("item"), ties.select("item_a", "item_b"))
     return families.toDF("item", "family", "family_size")

@@ -1,8 +1,6 @@
 """From result rows to orders, and from orders to baskets of distinct items.
 
-A *basket* table has one row per order with a set ``items``. A *pattern* table has one row per distinct
-set with the ``weight`` of orders that share it. Ordering is repetitive, so patterns are far fewer than
-orders, and whatever depends only on the items is computed on them.
+A *basket* table has one row per order with a set ``items``.
 """
 
 from collections.abc import Sequence
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.items import battery_or_test
 from panelwise.functions.sets import gather_set, set_text
+from panelwise.operators.patterns import item_counts
 from panelwise.sources.schemas import ORDER_KEY
 
 
@@ -43,12 +42,6 @@ def order_baskets(
     return order_items(results, item, key).groupBy(*key, *by).agg(gather_set("item").alias("items"))
 
 
-def basket_patterns(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct sets of items with their ``weight``. Rows that already have a weight are added up."""
-    weight = F.sum("weight") if "weight" in baskets.columns else F.count("*")
-    return baskets.groupBy(*by, "items").agg(weight.alias("weight"))
-
-
 def written_baskets(baskets: DataFrame, *others: str, key: Sequence[str] = ORDER_KEY) -> DataFrame:
     """Baskets for people: the items as the text ``basket``, and ``n_items``."""
     return baskets.select(
@@ -89,36 +82,6 @@ def basket_size_histogram(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy(F.size("items").cast("long").alias("n_items")).agg(F.count("*").alias("n_orders"))
 
 
-def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_orders`` per item, from baskets or patterns."""
-    weight = F.col("weight") if "weight" in baskets.columns else F.lit(1)
-    members = baskets.withColumn("item", F.explode_outer("items"))
-    return members.groupBy(*by, "item").agg(F.sum(weight).alias("n_orders")).where(F.col("item").isNotNull())
-
-
-def total_weight(patterns: DataFrame) -> Column:
-    """The number of orders behind stored patterns, for use in an expression."""
-    return patterns.agg(F.coalesce(F.sum("weight"), F.lit(0))).scalar()
-
-
-def item_frequencies(patterns: DataFrame) -> DataFrame:
-    """Each item's ``n_orders`` and ``support`` among all ``n_baskets``. Reads stored patterns twice."""
-    counts = item_counts(patterns).withColumn("n_baskets", total_weight(patterns))
-    return counts.withColumn("support", F.col("n_orders") / F.col("n_baskets"))
-
-
-def common_items(baskets: DataFrame, n_baskets: int, min_support: float) -> list:
-    """The items in at least ``min_support`` of the baskets or patterns, commonest first.
-
-    The supports of all items add up to the mean basket size, so the list has at most
-    ``mean size / min_support`` entries, however many orders and distinct items there are.
-    """
-    if not 0 < min_support <= 1:
-        raise ValueError(f"min_support must lie above 0 and at most at 1, got {min_support}")
-    common = item_counts(baskets).where(F.try_divide("n_orders", F.lit(n_baskets)) >= min_support)
-    return [row.item for row in sorted(common.collect(), key=lambda row: (-row.n_orders, row.item))]
-
-
 def top_items(baskets: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` items on the most orders with their ``position``; ties go by name."""
     leaders = item_counts(baskets).orderBy(F.desc("n_orders"), "item").limit(k)

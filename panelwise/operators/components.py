@@ -3,33 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.kernels.forest import label_nodes
 from panelwise.runtime.joins import Lookup, lookup_join
 from panelwise.runtime.scratch import materialize_measured
+from panelwise.runtime.settings import TASK_LIMIT
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each ``node`` with the smallest node of its ``component`` and with the component's ``size``.
 
-    ``nodes`` has one column of distinct values of any orderable type, and ``edges`` two such columns.
+    ``nodes`` has one column of distinct values, plain or flat structs, and ``edges`` two such columns.
 
     In each step every node merges into the first of itself and its neighbours. The first step goes by
     the nodes' own order, which collapses a star around its smallest node at once. Later steps use a fresh
-    pseudo-random order, which shrinks any graph by a constant factor, long chains included. So the
-    number of steps is logarithmic, and each is cheaper than the one before.
+    pseudo-random order, which shrinks any graph by a constant factor, long chains included. Once the edges
+    that remain are within ``TASK_LIMIT``, one task settles them and saves the many small last steps.
     """
-    edges, remaining = _both_ways(edges.toDF("node", "other"))
+    nodes = nodes.toDF("node")
+    edges, n_ends = _both_ways(edges.toDF("node", "other"))
     merges = []
-    while remaining:
+    while not merges or n_ends > TASK_LIMIT.get(nodes.sparkSession):
         step = len(merges)
         first = F.least(_rank("node", step), F.min(_rank("other", step)))
         merge = Lookup(edges.groupBy("node").agg(first["node"].alias("label")), ["node"])
         merges.append(merge)
         one_end = merge.join(edges).select(F.col("other").alias("node"), F.col("label").alias("other"))
-        edges, remaining = _both_ways(merge.join(one_end).select(F.col("label").alias("node"), "other"))
+        edges, n_ends = _both_ways(merge.join(one_end).select(F.col("label").alias("node"), "other"))
+    if n_ends:
+        remainder = edges.where(F.col("node") < F.col("other")).groupBy(F.lit(True))
+        merges.append(Lookup(remainder.applyInArrow(label_nodes, edges.toDF("node", "label").schema), ["node"]))
 
-    nodes = nodes.toDF("node")
-    if not merges:
-        return nodes.select("node", F.col("node").alias("component"), F.lit(1).cast("long").alias("size"))
     labels = _final_labels(merges)
     summaries = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return nodes.join(lookup_join(labels, summaries, ["label"]), "node", "left").select(
@@ -44,10 +47,10 @@ def _rank(node: str, step: int) -> Column:
 
 def _both_ways(edges: DataFrame) -> tuple[DataFrame, int]:
     """The distinct edges between different nodes, stored in both directions, and their number."""
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in (("node", "other"), ("other", "node"))]
-    proper = edges.where(F.col("node") != F.col("other")).select(F.inline(F.array(*ends))).distinct()
-    stored, measures = materialize_measured(proper, n_edges=F.count("*"))
-    return stored, measures["n_edges"]
+    turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    proper = edges.where(F.col("node") != F.col("other")).select(F.inline(F.array(F.struct("node", "other"), turned)))
+    stored, measures = materialize_measured(proper.distinct(), n_ends=F.count("*"))
+    return stored, measures["n_ends"]
 
 
 def _final_labels(merges: list[Lookup]) -> DataFrame:

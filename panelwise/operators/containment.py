@@ -2,38 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.sets import contains_all, restricted_to
-from panelwise.operators.baskets import basket_patterns
+from panelwise.functions.vocabulary import Vocabulary
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import spread
 
 
 class SetIndex:
-    """Rows that each carry a non-empty frequent set in ``column``, filed under one of its items.
+    """Rows that each carry a non-empty frequent set in ``column``, filed under the rarest of its items.
 
-    ``vocabulary`` lists the items that matter: those of the sets, or of the array column ``relevant``.
-    Being frequent, they number at most the mean basket size divided by the support threshold.
+    The rows are stored with a ``set_no``, and the mask of their set is ``required``. The ``vocabulary`` lists
+    the items that matter: those of the sets, or those of ``relevant``. Being frequent, they number at most
+    the mean basket size divided by the support threshold.
     """
 
-    def __init__(self, rows: DataFrame, column: str, relevant: str | None = None):
-        self.column = column
-        self._filed = Lookup(rows.withColumn("_anchor", F.array_max(column)), ["_anchor"])
-        self.rows = self._filed.rows.drop("_anchor")
-        items = self.rows.select(F.explode(relevant or column)).distinct()
-        self.vocabulary = sorted(item for (item,) in items.collect())
-
-    def restrict(self, baskets: DataFrame) -> DataFrame:
-        """The baskets without the items that do not matter, which makes many more of them equal."""
-        return baskets.withColumn("items", restricted_to("items", self.vocabulary))
-
-    def patterns(self, baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The baskets that the sets can tell apart, with their weights."""
-        return basket_patterns(self.restrict(baskets), by)
-
-    def match(self, patterns: DataFrame) -> DataFrame:
-        """Each pattern joined with every indexed row whose set it contains."""
-        probes = spread(patterns, "items").withColumn("_anchor", F.explode("items"))
-        return self._filed.join(probes).where(contains_all("items", self.column)).drop("_anchor")
+    def __init__(self, rows: DataFrame, column: str, relevant: Column | None = None):
+        stored = Lookup(rows.withColumn("set_no", F.monotonically_increasing_id()), ["set_no"])
+        uses = stored.rows.select(F.explode(column if relevant is None else relevant).alias("item"))
+        most_used_first = sorted(uses.groupBy("item").count().collect(), key=lambda row: (-row["count"], row.item))
+        self.vocabulary = Vocabulary([row.item for row in most_used_first], rows.schema[column].dataType.simpleString())
+        codes = self.vocabulary.codes(column)
+        self._filed = stored.rekeyed(["anchor"], {"anchor": F.array_max(codes), "required": self.vocabulary.mask(codes)})
+        self.rows = stored.rows
+
+    def masked(self, baskets: DataFrame) -> DataFrame:
+        """Add each basket's ``mask``. It leaves out the items that do not matter, so many baskets share one."""
+        coded = baskets.withColumn("mask", self.vocabulary.codes("items"))
+        return coded.withColumn("mask", self.vocabulary.mask("mask"))
+
+    def masks(self, patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The distinct masks of weighted baskets, each with its ``weight``."""
+        return self.masked(patterns).groupBy(*by, "mask").agg(F.sum("weight").alias("weight"))
+
+    def holds(self, code: Column) -> Column:
+        """Whether ``mask`` has the item with this number."""
+        return self.vocabulary.has(F.col("mask"), code)
+
+    def match(self, masks: DataFrame, **derived: Column) -> DataFrame:
+        """Each ``mask`` joined with every indexed row whose set it contains.
+
+        ``derived`` columns are computed once per indexed row rather than once per match.
+        """
+        probes = (
+            spread(masks)
+            .withColumn("anchor", F.explode(F.sequence(F.lit(0), F.lit(len(self.vocabulary)))))
+            .where(self.holds(F.col("anchor")))
+        )
+        matches = self._filed.rekeyed(["anchor"], derived).join(probes)
+        return matches.where(self.vocabulary.covers(F.col("mask"), F.col("required"))).drop("anchor")

@@ -8,6 +8,7 @@ from panelwise.sources.schemas import LAB_RESULTS, RESULT_KEY
 
 STANDING_TYPES = ("new", "correct")
 CANCEL = "cancel"
+MESSAGE_KEY = ("message_id",)
 
 
 def _fault() -> Column:
@@ -32,17 +33,24 @@ def standing(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("message_type").isin(*STANDING_TYPES))
 
 
+def cancellations(messages: DataFrame) -> DataFrame:
+    """The messages that withdraw a result."""
+    return messages.where(F.col("message_type") == CANCEL)
+
+
 def winning_messages(feed: DataFrame) -> DataFrame:
-    """Per result, the usable message sent last (then with the highest id) and the ``n_messages`` rows it beat or is.
+    """Per result, the usable message sent last, or among equals that with the highest id.
 
-    It is an aggregate rather than a window, so a result with very many messages shrinks before the shuffle.
+    ``n_messages`` counts the rows that competed; earlier winners may compete again and bring their counts.
+    This is an aggregate rather than a window, so a result with very many messages shrinks before the shuffle.
     """
     precedence = ["sent_at", "message_id"]
-    others = [column for column in feed.columns if column not in (*RESULT_KEY, *precedence)]
+    others = [column for column in feed.columns if column not in (*RESULT_KEY, *precedence, "n_messages")]
+    n_messages = F.sum("n_messages") if "n_messages" in feed.columns else F.count("*")
     return (
         usable_messages(feed)
         .groupBy(*RESULT_KEY)
-        .agg(F.max(F.struct(*precedence, *others)).alias("winner"), F.count("*").alias("n_messages"))
+        .agg(F.max(F.struct(*precedence, *others)).alias("winner"), n_messages.alias("n_messages"))
         .select(*RESULT_KEY, "winner.*", "n_messages")
     )
 

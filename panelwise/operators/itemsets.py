@@ -1,24 +1,32 @@
 """Frequent itemsets: the groups of items that many baskets contain.
 
 An itemset table has a set ``items``, its ``freq`` among ``n_baskets``, and their ratio ``support``.
+
+Mining is parallel pattern growth (Han et al., 2000; Li et al., 2008). A *branch* says that ``weight``
+baskets hold the set ``prefix`` and could extend it by the items in ``rest``. Spark shuffles the branches by
+prefix, and a prefix whose branches are few enough is finished in its task. One that has too many is
+extended by another item and shuffled again, so no task's memory depends on the size of the data.
+
+MLlib's ``FPGrowth`` gives the same sets, but it reads every basket rather than every distinct one, holds
+an item's whole tree in one task, and can neither mine groups apart nor stop at a size.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import count
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.operators.baskets import basket_patterns, item_counts
-from panelwise.runtime.joins import Lookup, lookup_join
-from panelwise.runtime.parallel import spread
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.kernels.extensions import Thresholds, finish_prefix
+from panelwise.operators.patterns import Patterns, item_counts
+from panelwise.runtime.joins import Lookup, join_groups
+from panelwise.runtime.parallel import shuffle_partitions
+from panelwise.runtime.scratch import materialize
+from panelwise.runtime.settings import TASK_LIMIT
 
 MIN_SUPPORT = 0.05
-MAX_FP_GROWTH_BASKETS = 200_000
 
 
 def check_share(name: str, value: float) -> float:
@@ -29,7 +37,7 @@ def check_share(name: str, value: float) -> float:
 
 
 def frequent_itemsets(
-    baskets: DataFrame,
+    baskets: DataFrame | Patterns,
     min_support: float = MIN_SUPPORT,
     *,
     min_count: int = 1,
@@ -37,52 +45,92 @@ def frequent_itemsets(
     by: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Every set in at least ``min_support`` of the baskets (or patterns) and in at least ``min_count``.
-
-    Items may be of any orderable type. With ``by``, each group is mined against its own number of
-    baskets. The work is done during the call, and the result is stored for repeated use.
+    """Every set of up to ``max_size`` items in at least ``min_support`` of the baskets and in ``min_count``.
 
-    MLlib's FP-Growth is quickest on a modest number of baskets, and ``num_partitions`` is passed to it. It
-    knows no weights, groups or size limit, and it holds one item's whole tree in one task, so everything
-    else goes to ``grow_itemsets``. Both give the same sets.
+    ``items`` holds distinct values of any orderable type. With ``by``, each group is mined against its own
+    number of baskets. ``num_partitions`` is the number of mining tasks, by default that of a shuffle. The
+    work is done during the call, and the result is stored for repeated use.
     """
-    check_share("min_support", min_support)
     if min_count < 1 or (max_size is not None and max_size < 1):
         raise ValueError("min_count and max_size must be at least 1")
-    patterns, totals = materialize_measured(
-        basket_patterns(baskets.where(F.col("items").isNotNull()), by), n_baskets=F.sum("weight")
+    thresholds = Thresholds(check_share("min_support", min_support), min_count, max_size or math.inf)
+    patterns = Patterns.of(baskets, by)
+    with_vocabulary = _vocabularies(patterns, thresholds, by)
+
+    codes = F.transform("items", lambda item: F.array_position("vocabulary", item).cast("int"))
+    roots = with_vocabulary(patterns.rows).select(
+        *by,
+        "n_baskets",
+        F.array().cast("array<int>").alias("prefix"),
+        F.sort_array(F.array_except(codes, F.lit([0]))).alias("rest"),
+        "weight",
     )
-    n_baskets = totals["n_baskets"] or 0
-    if by or max_size or not 0 < n_baskets <= MAX_FP_GROWTH_BASKETS:
-        itemsets = grow_itemsets(patterns, min_support, min_count, max_size, by)
-    else:
-        itemsets = _fp_growth(patterns, n_baskets, max(min_count, _least_count(min_support, n_baskets)), num_partitions)
-    return itemsets.withColumn("support", F.col("freq") / F.col("n_baskets"))
-
-
-def _least_count(min_support: float, n_baskets: int) -> int:
-    """The smallest count whose share reaches the threshold; ``ceil(0.07 * 100)`` would say 8."""
-    return next(freq for freq in count(math.floor(min_support * n_baskets)) if freq / n_baskets >= min_support)
-
-
-def _fp_growth(patterns: DataFrame, n_baskets: int, min_count: int, num_partitions: int | None) -> DataFrame:
-    baskets = patterns.select("items", F.explode(F.sequence(F.lit(1), "weight"))).select("items")
-    miner = FPGrowth(minSupport=min(1.0, (min_count - 0.5) / n_baskets))
-    if num_partitions:
-        miner.setNumPartitions(num_partitions)
-    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count)
-    return materialize(
-        found.select(F.sort_array("items").alias("items"), "freq", F.lit(n_baskets).cast("long").alias("n_baskets"))
+    n_tasks = num_partitions or shuffle_partitions(roots.sparkSession)
+    found = reduce(DataFrame.unionByName, _grow(roots, patterns.n_entries, thresholds, n_tasks))
+
+    items = F.transform(F.concat("prefix", "rest"), lambda code: F.element_at("vocabulary", code))
+    itemsets = with_vocabulary(found.drop("n_baskets")).select(
+        *by, F.sort_array(items).alias("items"), F.col("weight").alias("freq"), "n_baskets"
     )
+    return materialize(itemsets).withColumn("support", F.col("freq") / F.col("n_baskets"))
+
+
+def _vocabularies(patterns: Patterns, thresholds: Thresholds, by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives rows their group's ``n_baskets`` and ``vocabulary``: its frequent items, rarest first.
+
+    A vocabulary has at most ``mean basket size / min_support`` items. Starting from the rarest keeps the
+    prefixes even in size: the commonest item is in the most baskets, but has nothing left to add.
+    """
+    counts = item_counts(patterns.rows, by)
+    is_frequent = thresholds.reached(F.col("n_orders"), F.col("n_baskets"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_orders", "item")))["item"].alias("vocabulary")
+    if by:
+        totals = patterns.rows.groupBy(*by).agg(F.sum("weight").alias("n_baskets"))
+        frequent = join_groups(counts, totals, by).where(is_frequent)
+        return Lookup(frequent.groupBy(*by, "n_baskets").agg(rarest_first), by).join
+    vocabulary = counts.select("*", patterns.total).where(is_frequent).agg(rarest_first).scalar()
+    return lambda rows: rows.select("*", patterns.total, vocabulary.alias("vocabulary"))
+
+
+def _grow(branches: DataFrame, n_entries: int, thresholds: Thresholds, n_tasks: int) -> Iterator[DataFrame]:
+    """The frequent sets below branches that have at most ``n_entries`` items per prefix, as several tables."""
+    key = [name for name in branches.columns if name not in ("rest", "weight")]
+    limit = TASK_LIMIT.get(branches.sparkSession)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from finish_prefix(pa.Table.from_batches(batches), thresholds)
+
+    def finished(few: DataFrame) -> DataFrame:
+        return few.repartition(n_tasks, *key).groupBy(*key).applyInArrow(finish, few.schema)
+
+    while n_entries > limit:
+        rest = F.when(F.size("prefix") < thresholds.max_size, F.col("rest")).otherwise(F.slice("rest", 1, 0))
+        merged = materialize(
+            extend_prefixes(branches).groupBy(*key, rest.alias("rest")).agg(F.sum("weight").alias("weight"))
+        )
+        sizes = merged.groupBy(*key).agg(F.sum("weight").alias("freq"), F.sum(F.size("rest")).alias("n_entries"))
+        prefixes = Lookup(
+            sizes.where(thresholds.reached(F.col("freq"), F.col("n_baskets"))), key, largest=F.max("n_entries")
+        )
+        is_large = F.col("n_entries") > limit
+        sized = prefixes.join(merged)
+        yield finished(sized.where(~is_large).select(*merged.columns))
+        n_entries = prefixes.measures["largest"] or 0
+        if n_entries <= limit:
+            return
+        yield prefixes.rows.where(is_large).select(*key, F.slice("prefix", 1, 0), "freq").toDF(*merged.columns)
+        branches = sized.where(is_large).select(*merged.columns)
+    yield finished(extend_prefixes(branches))
 
 
 def extend_prefixes(branches: DataFrame) -> DataFrame:
     """One step of pattern growth: each item of ``rest`` in turn joins ``prefix``, and those after it remain."""
     return (
-        branches.select("*", F.posexplode("rest").alias("position", "item"))
+        branches.select("*", F.posexplode_outer("rest").alias("position", "item"))
+        .where(F.col("position").isNotNull())
         .withColumns(
             {
-                "prefix": F.array_append("prefix", F.col("item")),
+                "prefix": F.concat("prefix", F.array("item")),
                 "rest": F.slice("rest", F.col("position") + 2, F.size("rest")),
             }
         )
@@ -90,49 +138,6 @@ def extend_prefixes(branches: DataFrame) -> DataFrame:
     )
 
 
-def grow_itemsets(
-    patterns: DataFrame, min_support: float, min_count: int = 1, max_size: int | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Mine stored patterns by pattern growth (Han et al., 2000), one set size per step, in joins and sums.
-
-    A branch says that ``weight`` baskets hold the frequent set ``prefix`` and could extend it by ``rest``.
-    Items are taken rarest first, so what remains of different baskets soon becomes equal and merges: the
-    branches stay about as few as the patterns even where baskets are wide and dense. All sums are
-    partial before the shuffle and can spill.
-    """
-    is_frequent = (F.col("freq") >= min_count) & (F.col("freq") / F.col("n_baskets") >= min_support)
-    scope = [*by, "n_baskets"]
-    patterns = _with_basket_count(patterns, by)
-    rarest_first = (
-        item_counts(patterns, scope)
-        .withColumnRenamed("n_orders", "freq")
-        .where(is_frequent)
-        .groupBy(*scope)
-        .agg(F.sort_array(F.collect_list(F.struct("freq", "item")))["item"].alias("vocabulary"))
-    )
-    branches = lookup_join(patterns, rarest_first, scope).select(
-        *scope, F.slice("items", 1, 0).alias("prefix"), F.array_intersect("vocabulary", "items").alias("rest"), "weight"
-    )
-
-    levels = []
-    while True:
-        branches = materialize(spread(branches.groupBy(*scope, "prefix", "rest").agg(F.sum("weight").alias("weight"))))
-        extended = extend_prefixes(branches)
-        counts = extended.groupBy(*scope, "prefix").agg(F.sum("weight").alias("freq"))
-        frequent = Lookup(counts.where(is_frequent), [*scope, "prefix"], n_sets=F.count("*"))
-        levels.append(frequent.rows)
-        size = len(levels)
-        if size == max_size or frequent.measures["n_sets"] <= size:
-            break
-        branches = frequent.join(extended.where(F.size("rest") > 0), "semi")
-    return reduce(DataFrame.union, levels).select(*by, F.sort_array("prefix").alias("items"), "freq", "n_baskets")
-
-
-def _with_basket_count(patterns: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = patterns.groupBy(*by).agg(F.sum("weight").alias("n_baskets"))
-    return lookup_join(patterns, totals, by) if by else patterns.withColumn("n_baskets", totals.scalar())
-
-
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
     """The frequent sets that no superset matches in ``freq``; ``is_maximal`` if no superset is frequent.
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
-from panelwise.operators.baskets import basket_patterns, item_counts, without_nulls
+from panelwise.operators.baskets import without_nulls
 from panelwise.operators.components import connected_components
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.schemas import ORDER_KEY
@@ -59,7 +60,7 @@ def battery_completeness(results: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(*ORDER_KEY, F.col("battery_code_ordered").alias("battery_code"))
         .agg(gather_set("test_code_ordered").alias("items"))
     )
-    patterns = materialize(basket_patterns(battery_orders, ["battery_code"]))
+    patterns = Patterns.of(battery_orders, ["battery_code"]).rows
     reported = item_counts(patterns, ["battery_code"]).toDF(*pair, "n_with_test")
     totals = patterns.groupBy("battery_code").agg(F.sum("weight").alias("n_battery_orders"))
     listed = members.select(*pair).distinct().withColumn("is_member", F.lit(True))

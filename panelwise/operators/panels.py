@@ -1,45 +1,53 @@
 """Proposing new panels: sets of items that could be ordered with one entry instead of several."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.sets import contains_all, set_text
-from panelwise.operators.baskets import basket_patterns
+from panelwise.functions.sets import set_text
+from panelwise.functions.vocabulary import Vocabulary
 from panelwise.operators.containment import SetIndex
 from panelwise.operators.itemsets import MIN_SUPPORT, frequent_itemsets
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.operators.patterns import Patterns
+from panelwise.runtime.scratch import literal_table, materialize
+
+_PROPOSAL = "round_no bigint, panel string, n_orders bigint, entries_saved bigint"
 
 
 def propose_panels(baskets: DataFrame, n_panels: int = 10, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Pick up to ``n_panels`` frequent sets greedily, each saving the most order entries that are left.
 
     A chosen panel's items leave the baskets that hold all of them, so no saving is counted twice. Each
-    pick recounts the candidates on the patterns; only the winner leaves the cluster.
+    pick is one job that recounts all candidates on the distinct masks; only its winner leaves the cluster.
     """
     if n_panels < 1:
         raise ValueError(f"n_panels must be at least 1, got {n_panels}")
-    patterns = materialize(basket_patterns(baskets))
-    frequent = frequent_itemsets(patterns, min_support).where(F.size("items") > 1)
-    candidates = SetIndex(frequent.select(F.col("items").alias("panel")), "panel")
-    patterns = materialize(candidates.patterns(patterns))
-
-    picks = []
-    for pick_no in range(1, n_panels + 1):
-        best, winner = materialize_measured(
-            candidates.match(patterns)
-            .groupBy("panel")
+    patterns = Patterns.of(baskets)
+    candidates = SetIndex(frequent_itemsets(patterns, min_support).where(F.size("items") > 1).select("items"), "items")
+    masks = materialize(candidates.masks(patterns.rows))
+
+    proposals, chosen = [], []
+    while len(proposals) < n_panels:
+        remaining = masks.withColumn("mask", _take_out(F.col("mask"), chosen, candidates.vocabulary))
+        winner = (
+            candidates.match(remaining)
+            .groupBy("required")
             .agg(F.sum("weight").alias("n_orders"))
-            .withColumn("entries_saved", F.col("n_orders") * (F.size("panel") - 1))
-            .orderBy(F.desc("entries_saved"), set_text("panel"))
-            .limit(1),
-            panel=F.max("panel"),
+            .withColumn("items", candidates.vocabulary.members(F.col("required")))
+            .withColumns({"panel": set_text("items"), "entries_saved": F.col("n_orders") * (F.size("items") - 1)})
+            .orderBy(F.desc("entries_saved"), "panel")
+            .first()
         )
-        picks.append(best.withColumn("round_no", F.lit(pick_no).cast("long")))
-        if winner["panel"] is None:
+        if winner is None:
             break
-        panel = F.lit(list(winner["panel"]))
-        remainder = F.when(contains_all("items", panel), F.array_except("items", panel)).otherwise(F.col("items"))
-        patterns = materialize(basket_patterns(patterns.withColumn("items", remainder)))
-    return reduce(DataFrame.union, picks).select("round_no", set_text("panel").alias("panel"), "n_orders", "entries_saved")
+        chosen.append(winner.required)
+        proposals.append((len(chosen), winner.panel, winner.n_orders, winner.entries_saved))
+    return literal_table(masks.sparkSession, proposals, _PROPOSAL)
+
+
+def _take_out(mask: Column, panels: list[list[int]], vocabulary: Vocabulary) -> Column:
+    """What is left of a mask once each panel in turn has taken its items, if they were all still there."""
+
+    def take(left: Column, panel: Column) -> Column:
+        return F.when(vocabulary.covers(left, panel), vocabulary.without(left, panel)).otherwise(left)
+
+    return F.aggregate(F.from_json(F.lit(str(panels)), "array<array<bigint>>"), mask, take)

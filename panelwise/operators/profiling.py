@@ -61,9 +61,14 @@ def unclassified_values(results: DataFrame, column: str = "result") -> DataFrame
     return classified.where(F.col("category") == UNCLASSIFIED).drop("category")
 
 
+def for_inspection(results: DataFrame) -> DataFrame:
+    """Rows that have their ``value``, in the form that people inspect: group, value, comment and test."""
+    return with_comment(results).select("result_group", "value", "comment", "test_name")
+
+
 def unclassified_results(results: DataFrame) -> DataFrame:
-    """The unclassified rows in the form that people inspect: group, value, comment and test."""
-    return with_comment(unclassified_values(results)).select("result_group", "value", "comment", "test_name")
+    """The rows that no category matches, ready for inspection."""
+    return for_inspection(unclassified_values(results))
 
 
 def label_results(results: DataFrame) -> DataFrame:
@@ -73,10 +78,14 @@ def label_results(results: DataFrame) -> DataFrame:
     return classified.withColumn("label", F.concat(group, F.lit("_"), "category"))
 
 
+def label_counts() -> list[Column]:
+    """The aggregates that count labelled results, one named after each label."""
+    return [F.count_if(F.col("label") == label).alias(label) for label in PROFILE_LABELS]
+
+
 def result_profile(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten labelled counts, zeros included, overall or per group. One scan; works on streams too."""
-    counts = [F.count_if(F.col("label") == label).alias(label) for label in PROFILE_LABELS]
-    return label_results(results).groupBy(*by).agg(*counts).unpivot(list(by), None, "label", "n")
+    return label_results(results).groupBy(*by).agg(*label_counts()).unpivot(list(by), None, "label", "n")
 
 
 def _category_counts() -> list[Column]:

@@ -9,39 +9,43 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of, wall_time
 from panelwise.functions.sets import set_text
-from panelwise.operators.baskets import basket_patterns
 from panelwise.operators.containment import SetIndex
 from panelwise.operators.itemsets import MIN_SUPPORT
+from panelwise.operators.patterns import Patterns
 from panelwise.operators.rules import MIN_CONFIDENCE, mine_rules
 from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.scratch import materialize, materialize_measured
-
-RULE_KEY = ("antecedent", "consequent")
+from panelwise.runtime.scratch import materialize_measured
 
 
 def index_rules(rules: DataFrame) -> SetIndex:
     """Store rules so that baskets can be matched against their antecedents."""
-    both_sides = F.array_append("antecedent", F.col("consequent"))
-    return SetIndex(rules.withColumn("both_sides", both_sides), "antecedent", relevant="both_sides")
+    return SetIndex(rules, "antecedent", relevant=F.array_append("antecedent", F.col("consequent")))
+
+
+def _applicable(masks: DataFrame, rules: SetIndex) -> DataFrame:
+    """Each mask with every rule that applies to it, and whether it already ``has_consequent``."""
+    matches = rules.match(masks, consequent_code=rules.vocabulary.code(F.col("consequent")))
+    return matches.withColumn("has_consequent", rules.holds(F.col("consequent_code")))
 
 
-def rule_counts(baskets: DataFrame, rules: SetIndex, by: Sequence[str] = ()) -> DataFrame:
-    """For each rule that applies at all: the baskets with its antecedent, and those with both sides."""
-    confirmed = F.when(F.array_contains("items", F.col("consequent")), F.col("weight")).otherwise(0)
+def rule_counts(patterns: DataFrame, rules: SetIndex, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``set_no`` of a rule that applies at all: the baskets with its antecedent, and with both sides."""
+    confirmed = F.when(F.col("has_consequent"), F.col("weight")).otherwise(0)
     return (
-        rules.match(rules.patterns(baskets, by))
-        .groupBy(*RULE_KEY, *by)
+        _applicable(rules.masks(patterns, by), rules)
+        .groupBy("set_no", *by)
         .agg(F.sum("weight").alias("n_antecedent"), F.sum(confirmed).alias("n_both"))
     )
 
 
-def with_observed_confidence(rules: DataFrame, counts: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Give every rule its counts, 0 if it never applied, and their ratio under ``name``."""
-    return (
-        rules.join(counts, [*RULE_KEY, *by], "left")
-        .fillna(0, ["n_antecedent", "n_both"])
-        .withColumn(name, F.try_divide("n_both", "n_antecedent"))
-    )
+def with_counts(rules: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give every indexed rule its counts, which are 0 if it never applied."""
+    return rules.join(counts, ["set_no", *by], "left").fillna(0, ["n_antecedent", "n_both"]).drop("set_no")
+
+
+def with_observed_confidence(counted_rules: DataFrame, name: str) -> DataFrame:
+    """Add the confidence that the counts give; null for a rule that never applied."""
+    return counted_rules.withColumn(name, F.try_divide("n_both", "n_antecedent"))
 
 
 def monthly_trend(
@@ -49,16 +53,13 @@ def monthly_trend(
 ) -> DataFrame:
     """Mine rules from all baskets and recount each of them in every month that has a basket."""
     by = ["order_month"]
-    patterns = materialize(basket_patterns(baskets.withColumn("order_month", month_of("ordered_datetime")), by))
+    patterns = Patterns.of(baskets.withColumn("order_month", month_of("ordered_datetime")), by)
     rules = index_rules(mine_rules(patterns, min_support, min_confidence))
-    months = patterns.groupBy(*by).agg(F.sum("weight").alias("n_baskets"))
+    months = patterns.rows.groupBy(*by).agg(F.sum("weight").alias("n_baskets"))
     calendar = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
-    return with_observed_confidence(
-        rules.rows.withColumn("calendar", calendar).select(*RULE_KEY, F.inline("calendar")),
-        rule_counts(patterns, rules, by),
-        "month_confidence",
-        by,
-    )
+    dated_rules = rules.rows.withColumn("calendar", calendar).select(*rules.rows.columns, F.inline("calendar"))
+    counted = with_counts(dated_rules, rule_counts(patterns.rows, rules, by), by)
+    return with_observed_confidence(counted, "month_confidence")
 
 
 def backtest(
@@ -66,60 +67,67 @@ def backtest(
 ) -> DataFrame:
     """Mine rules from the baskets before ``cutoff``, and tell whether each ``holds`` on the later ones."""
     is_later = F.col("ordered_datetime") >= wall_time(cutoff)
-    patterns = materialize(basket_patterns(baskets.withColumn("is_later", is_later), ["is_later"]))
+    patterns = Patterns.of(baskets.withColumn("is_later", is_later), ["is_later"]).rows
     rules = index_rules(mine_rules(patterns.where(~F.col("is_later")), min_support, min_confidence))
-    later_counts = rule_counts(patterns.where("is_later"), rules)
-    tested = with_observed_confidence(rules.rows, later_counts, "later_confidence")
+    counted = with_counts(rules.rows, rule_counts(patterns.where("is_later"), rules))
+    tested = with_observed_confidence(counted, "later_confidence")
     return tested.withColumn("holds", F.col("later_confidence") >= min_confidence)
 
 
 def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each basket, the items that a rule predicts but the basket lacks, with the best such rule.
+    """For each stored basket, the items that a rule predicts but the basket lacks, with the best such rule.
 
     The best rule is the most confident, then the shortest, then the first by text. Rules are matched
-    once per pattern, and the outcome is joined back to the orders.
+    once per distinct mask, and the outcome is joined back to the orders.
     """
     index = index_rules(rules)
-    best = F.min(
-        F.struct(-F.col("confidence"), F.size("antecedent"), set_text("antecedent").alias("antecedent"), "confidence")
-    )
+    masked = index.masked(baskets).drop("items")
+    merit = F.struct(-F.col("confidence"), F.size("antecedent"), set_text("antecedent").alias("antecedent"), "confidence")
     suggestions = (
-        index.match(index.patterns(baskets))
-        .where(~F.array_contains("items", F.col("consequent")))
-        .groupBy("items", F.col("consequent").alias("suggested_item"))
-        .agg(best.alias("best"), F.count("*").alias("n_rules"))
-        .select("items", "suggested_item", "best.antecedent", "best.confidence", "n_rules")
+        _applicable(masked.select("mask").distinct(), index)
+        .where(~F.col("has_consequent"))
+        .groupBy("mask", F.col("consequent").alias("suggested_item"))
+        .agg(F.min(merit).alias("best"), F.count("*").alias("n_rules"))
+        .select("mask", "suggested_item", "best.antecedent", "best.confidence", "n_rules")
     )
-    return lookup_join(index.restrict(baskets), suggestions, ["items"]).drop("items")
+    return lookup_join(masked, suggestions, ["mask"]).drop("mask")
 
 
 def complete_baskets(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Apply all rules at once, again and again, until nothing follows; returns the baskets that grew.
+    """Apply all rules at once, again and again, until nothing follows; returns the stored baskets that grew.
 
-    Each step works only on the patterns that grew in the step before, so the loop ends after at most as
-    many steps as there are consequents.
+    Each step works only on the masks that grew in the step before, so the loop ends after at most as many
+    steps as there are consequents.
     """
     index = index_rules(rules)
-    growing = index.patterns(baskets).select(F.col("items").alias("original"), "items")
+    vocabulary = index.vocabulary
+    masked = index.masked(baskets).drop("items")
+    with_consequent = F.zip_with("mask", vocabulary.mask(F.array("consequent_code")), lambda a, b: a.bitwiseOR(b))
+
+    growing = masked.select(F.col("mask").alias("original"), "mask").distinct()
     steps = []
     while True:
         growing, grown = materialize_measured(
-            index.match(growing)
-            .where(~F.array_contains("items", F.col("consequent")))
-            .groupBy("original", "items")
-            .agg(F.collect_set("consequent").alias("gained"))
-            .select("original", F.sort_array(F.concat("items", "gained")).alias("items")),
-            n_patterns=F.count("*"),
+            _applicable(growing, index)
+            .where(~F.col("has_consequent"))
+            .groupBy("original")
+            .agg(vocabulary.union_agg(with_consequent).alias("mask")),
+            n_masks=F.count("*"),
         )
         steps.append(growing)
-        if not grown["n_patterns"]:
+        if not grown["n_masks"]:
             break
 
-    added = F.array_except(F.max_by("items", F.size("items")), "original")
     completions = (
         reduce(DataFrame.union, steps)
         .groupBy("original")
-        .agg(set_text(added).alias("added"), F.size(added).cast("long").alias("n_added"), F.count("*").alias("n_rounds"))
-        .withColumnRenamed("original", "items")
+        .agg(vocabulary.union_agg(F.col("mask")).alias("full"), F.count("*").alias("n_rounds"))
+        .withColumn("added", vocabulary.members(vocabulary.without(F.col("full"), F.col("original"))))
+        .select(
+            F.col("original").alias("mask"),
+            set_text("added").alias("added"),
+            F.size("added").cast("long").alias("n_added"),
+            "n_rounds",
+        )
     )
-    return lookup_join(index.restrict(baskets), completions, ["items"]).drop("items")
+    return lookup_join(masked, completions, ["mask"]).drop("mask")

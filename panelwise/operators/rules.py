@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from panelwise.functions import measures
 from panelwise.functions.sets import as_set, set_text, subsets
 from panelwise.operators.itemsets import MIN_SUPPORT, check_share, frequent_itemsets
+from panelwise.operators.patterns import Patterns
+from panelwise.runtime.joins import join_groups
 
 MIN_CONFIDENCE = 0.8
+RULE_KEY = ("antecedent", "consequent")
 
 
 def rule_candidates(itemsets: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def rule_candidates(itemsets: DataFrame) -> DataFrame:
 def with_antecedent_counts(candidates: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``freq_antecedent``, dropping candidates whose antecedent is not among the itemsets."""
     counts = itemsets.select(*by, as_set("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))
-    return _join_counts(candidates, counts, [*by, "antecedent"])
+    return join_groups(candidates, counts, [*by, "antecedent"])
 
 
 def with_consequent_counts(candidates: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,13 +42,7 @@ def with_consequent_counts(candidates: DataFrame, itemsets: DataFrame, by: Seque
     counts = itemsets.where(F.size(F.array_distinct("items")) == 1).select(
         *by, F.get("items", 0).alias("consequent"), F.col("freq").alias("freq_consequent")
     )
-    return _join_counts(candidates, counts, [*by, "consequent"])
-
-
-def _join_counts(candidates: DataFrame, counts: DataFrame, on: list[str]) -> DataFrame:
-    """Join on a struct, so that a null group matches itself. Spark picks the strategy and splits skew."""
-    key = F.struct(*on)
-    return candidates.withColumn("_key", key).join(counts.withColumn("_key", key).drop(*on), "_key").drop("_key")
+    return join_groups(candidates, counts, [*by, "consequent"])
 
 
 def rules_with_confidence(
@@ -88,7 +85,7 @@ def rules_with_measures(
 
 
 def mine_rules(
-    baskets: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    baskets: DataFrame | Patterns, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """From baskets or patterns straight to rules with their support and confidence."""
     check_share("min_confidence", min_confidence)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.operators.baskets import common_items
+from panelwise.operators.patterns import common_items
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize_measured
@@ -27,24 +27,22 @@ def frequent_sequences(baskets: DataFrame, min_support: float = 0.05, min_patien
         n_patients=F.count("*"),
     )
     vocabulary = common_items(histories.select(F.col("spans.item").alias("items")), totals["n_patients"], min_support)
-    names = F.lit(vocabulary).cast(baskets.schema["items"].dataType)
-
-    def code_of(item: Column) -> Column:
-        return F.array_position(names, item).cast("int")
 
     def milestones(end: str, ascending: bool) -> Column:
-        coded = F.transform("spans", lambda span: F.struct(span[end].alias("time"), code_of(span["item"]).alias("code")))
+        coded = F.transform(
+            "spans", lambda span: F.struct(span[end].alias("time"), vocabulary.code(span["item"]).alias("code"))
+        )
         return F.sort_array(F.filter(coded, lambda milestone: milestone["code"] != _NO_ITEM), ascending)
 
     profiles = histories.select(
         "patient_mrn", milestones("first", True).alias("firsts"), milestones("last", False).alias("lasts")
     )
-    coded_baskets = baskets.withColumn("items", F.array_remove(F.transform("items", code_of), _NO_ITEM))
+    coded_baskets = baskets.withColumn("items", vocabulary.codes("items"))
     counts = _count_sequences(_phases(coded_baskets, Lookup(profiles, ["patient_mrn"])))
     return (
         counts.withColumn("support", F.try_divide("n_patients", F.lit(totals["n_patients"])))
         .where((F.col("n_patients") >= min_patients) & (F.col("support") >= min_support))
-        .withColumns({name: F.get(names, F.col(name) - 1) for name in ("first_item", "second_item", "third_item")})
+        .withColumns({name: vocabulary.item(F.col(name)) for name in ("first_item", "second_item", "third_item")})
     )
 
 

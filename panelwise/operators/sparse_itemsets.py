@@ -37,7 +37,7 @@ def sparse_itemsets(
     if totals["n_wide"]:
         wide = _WideBaskets(members, sizes.where(F.col("count") > wide_above).select("basket"), min_count)
         members = wide.spelled_out
-    baskets = materialize(spread(members.groupBy("basket").agg(gather_set("item").alias("rest")), "basket"))
+    baskets = materialize(spread(members.groupBy("basket").agg(gather_set("item").alias("rest"))))
     branches = baskets.select(F.slice("rest", 1, 0).alias("prefix"), "rest")
 
     levels = []

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, time_slot
-from panelwise.functions.sets import gather_set, restricted_to
-from panelwise.operators.baskets import common_items, item_counts, order_baskets
+from panelwise.functions.sets import gather_set
+from panelwise.operators.baskets import order_baskets
+from panelwise.operators.patterns import common_items
+from panelwise.runtime.joins import join_groups
 from panelwise.runtime.scratch import materialize_measured
 
 
@@ -83,41 +85,53 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def follow_up_rules(
-    baskets: DataFrame, within: timedelta = timedelta(hours=72), min_support: float = 0.01
-) -> DataFrame:
-    """How often a basket with one common item is followed by one with another, for the same patient.
+def with_followers(events: DataFrame, baskets: DataFrame, within: timedelta) -> DataFrame:
+    """Add ``followers``: the items that the event's patient is ordered later, by at most ``within``.
 
-    No basket is paired with another. Slots are as long as ``within``, so an item's occurrences in a slot
-    follow exactly the times from ``first - within`` up to ``last``. Each basket looks at those spans, one
-    per common item, for its own slot and the next.
+    No event is paired with a basket. Slots are as long as ``within``, so an item follows if its last time in
+    the event's own slot is later, or its first time in the next slot is near enough. Each event looks at
+    that one pair of times per item.
     """
-    key = ["patient_mrn", "slot"]
-    time = F.col("ordered_datetime")
-    baskets, totals = materialize_measured(baskets, n_baskets=F.count("*"))
-    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
-    slotted = baskets.withColumns(
-        {"items": restricted_to("items", vocabulary), "slot": time_slot("ordered_datetime", within)}
-    )
-    spans = (
-        slotted.withColumn("item", F.explode_outer("items"))
+    key, time = ["patient_mrn", "slot"], F.col("ordered_datetime")
+    slot = time_slot("ordered_datetime", within)
+    reaches = (
+        baskets.withColumn("item", F.explode_outer("items"))
         .where(F.col("item").isNotNull())
-        .groupBy(*key, "item")
-        .agg((F.min(time) - interval(within)).alias("since"), F.max(time).alias("until"))
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("item", "since", "until")).alias("spans"))
-        .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
+        .withColumn("slots_ahead", F.explode(F.lit([0, 1])))
+        .groupBy("patient_mrn", (slot - F.col("slots_ahead")).alias("slot"), "item")
+        .agg(
+            F.max(F.when(F.col("slots_ahead") == 0, time)).alias("until"),
+            F.min(F.when(F.col("slots_ahead") == 1, time - interval(within))).alias("since"),
+        )
         .groupBy(*key)
-        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .agg(F.collect_list(F.struct("item", "until", "since")).alias("reaches"))
     )
-    followers = F.filter("spans", lambda span: (span["since"] <= time) & (time < span["until"]))["item"]
+    followers = F.filter("reaches", lambda reach: (time < reach["until"]) | (time >= reach["since"]))["item"]
+    nothing = F.array().cast(baskets.schema["items"].dataType)
+    joined = join_groups(events.withColumn("slot", slot), reaches.hint("merge"), key, "left")
+    return joined.select(*events.columns, F.coalesce(followers, nothing).alias("followers"))
+
+
+def follow_up_rules(
+    baskets: DataFrame, within: timedelta = timedelta(hours=72), min_support: float = 0.01
+) -> DataFrame:
+    """How often a basket with one common item is followed by one with another, for the same patient."""
+    baskets, totals = materialize_measured(baskets, n_baskets=F.count("*"))
+    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
+    coded = baskets.withColumn("items", vocabulary.codes("items"))
+    firsts = coded.select(F.explode_outer("items").alias("first")).groupBy("first").agg(F.count("*").alias("n_first"))
     followed = (
-        slotted.join(spans.hint("merge"), key)
-        .select("items", F.explode(F.array_distinct(followers)).alias("next_item"))
-        .withColumn("first_item", F.explode("items"))
-        .groupBy("first_item", "next_item")
+        with_followers(coded, coded, within)
+        .select("items", F.explode_outer("followers").alias("next"))
+        .where(F.col("next").isNotNull())
+        .withColumn("first", F.explode_outer("items"))
+        .groupBy("first", "next")
         .agg(F.count("*").alias("n_followed"))
     )
-    return followed.join(item_counts(slotted).toDF("first_item", "n_first"), "first_item").select(
-        "first_item", "next_item", "n_first", "n_followed", (F.col("n_followed") / F.col("n_first")).alias("confidence")
+    return followed.join(firsts, "first").select(
+        vocabulary.item(F.col("first")).alias("first_item"),
+        vocabulary.item(F.col("next")).alias("next_item"),
+        "n_first",
+        "n_followed",
+        (F.col("n_followed") / F.col("n_first")).alias("confidence"),
     )

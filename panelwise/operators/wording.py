@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.results import comment_lines, has_comment
 from panelwise.functions.text import shape
+from panelwise.operators.baskets import without_nulls
 from panelwise.operators.profiling import classify_results, unclassified_values
-from panelwise.runtime.joins import heavy_hashes, lookup_join
+from panelwise.runtime.joins import heavy_hashes, is_among, join_groups
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize
 
@@ -26,7 +27,7 @@ def unclassified_shapes(results: DataFrame, k: int = 10) -> DataFrame:
     )
     totals = shapes.groupBy("test_name").agg(F.sum("n").alias("n_test"))
     leading = top_per_group(shapes, ["test_name"], [F.desc("n"), "shape"], k)
-    return lookup_join(leading, totals, ["test_name"]).select(
+    return join_groups(leading, totals, ["test_name"]).select(
         "test_name",
         "shape",
         F.col("position").cast("long"),
@@ -66,10 +67,9 @@ def common_values(results: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     if not 0.0002 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0002 and 1, got {min_share}")
-    pair = F.struct("test_name", "result")
-    rows = results.where(F.col("test_name").isNotNull() & F.col("result").isNotNull())
-    is_candidate = F.xxhash64(pair).isin(heavy_hashes(rows, pair, min_share / 2))
-    counts = materialize(rows.groupBy(F.when(is_candidate, pair).alias("pair")).agg(F.count("*").alias("n_estimate")))
+    pairs = without_nulls(results, "test_name", "result").select(F.struct("test_name", "result").alias("pair"))
+    candidate = F.when(is_among("pair", heavy_hashes(pairs, F.col("pair"), min_share / 2)), F.col("pair"))
+    counts = materialize(pairs.groupBy(candidate.alias("pair")).agg(F.count("*").alias("n_estimate")))
     return (
         counts.where(F.col("pair").isNotNull())
         .select("pair.*", "n_estimate", counts.agg(F.sum("n_estimate")).scalar().alias("n_total"))
@@ -88,4 +88,4 @@ def review_sample(results: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     lot = F.xxhash64(F.lit(seed), "test_name", "result")
     drawn = top_per_group(texts.withColumn("lot", lot), stratum, ["lot", "result"], size, name="draw_no")
     sizes = texts.groupBy(*stratum).agg(F.count("*").alias("n_texts"))
-    return lookup_join(drawn, sizes, stratum).select(*stratum, F.col("draw_no").cast("long"), "result", "n_texts")
+    return join_groups(drawn, sizes, stratum).select(*stratum, F.col("draw_no").cast("long"), "result", "n_texts")

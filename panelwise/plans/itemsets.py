@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.sets import set_text
 from panelwise.operators import affinity, itemsets
-from panelwise.operators.baskets import basket_patterns, order_baskets
+from panelwise.operators.baskets import order_baskets
 from panelwise.operators.itemsets import MIN_SUPPORT
 from panelwise.operators.panels import propose_panels
+from panelwise.operators.patterns import Patterns
 from panelwise.operators.sampling import sample_orders, sample_size
 from panelwise.plans.outputs import reports_for
-from panelwise.runtime.scratch import materialize
 from panelwise.sources.datasets import read_results
 
 
@@ -69,12 +69,12 @@ def sampled_itemsets(spark: SparkSession, data_dir: str, max_error: float = 0.01
 
 def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each pair of items that ever meets attracts or avoids each other."""
-    return affinity.pair_affinity(materialize(basket_patterns(_baskets(spark, data_dir)))).drop("n_baskets")
+    return affinity.pair_affinity(Patterns.of(_baskets(spark, data_dir))).drop("n_baskets")
 
 
 def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items grouped into families that are tied by being ordered together."""
-    return affinity.item_families(materialize(basket_patterns(_baskets(spark, data_dir))))
+    return affinity.item_families(Patterns.of(_baskets(spark, data_dir)))
 
 
 def panel_proposals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.items import ALLOWED_BATTERIES, EXCLUDED_BATTERIES, allowed_battery_or_test, battery_or_test
 from panelwise.operators import baskets, order_keys, reach
+from panelwise.operators.patterns import Patterns
 from panelwise.plans.outputs import reports_for
-from panelwise.runtime.scratch import materialize
 from panelwise.sources.datasets import read_results, read_table
 
 
@@ -85,7 +85,7 @@ def count_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of orders that contain each battery or test, rare ones included."""
-    return baskets.item_frequencies(materialize(baskets.basket_patterns(_baskets(spark, data_dir))))
+    return Patterns.of(_baskets(spark, data_dir)).item_frequencies()
 
 
 def top_items(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

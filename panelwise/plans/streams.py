@@ -4,29 +4,33 @@ Given the same ``output_dir`` again, they resume where the stream stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwise.functions.sets import set_text
 from panelwise.operators.baskets import order_baskets, written_baskets
 from panelwise.operators.rules import mine_rules, written_rules
 from panelwise.plans.outputs import store_for
 from panelwise.sources.datasets import read_results
+from panelwise.sources.schemas import ORDER_KEY, RESULT_KEY
 from panelwise.streaming import orders, results
 from panelwise.streaming.itemsets import maintain_frequent_itemsets
 from panelwise.streaming.runner import drain, replay_table
 
+_ORDER_LINE = (*ORDER_KEY, "battery_name", "test_name")
+
 
 def stream_result_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's result profile, kept current as results arrive."""
     store = store_for(spark, output_dir, "stream_result_profile")
-    drain(results.maintain_site_profile(replay_table(store, data_dir, "lab_results"), store))
+    arriving = replay_table(store, data_dir, "lab_results", ("result", "resulting_lab_location"))
+    drain(results.maintain_site_profile(arriving, store))
     return store.site_profile.read()
 
 
 def stream_daily_mentions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Findings and their negations per test and day, kept current with late results included."""
     store = store_for(spark, output_dir, "stream_daily_mentions")
-    drain(results.maintain_daily_mentions(replay_table(store, data_dir, "lab_results"), store))
+    arriving = replay_table(store, data_dir, "lab_results", ("result", "test_name", "ordered_datetime"))
+    drain(results.maintain_daily_mentions(arriving, store))
     return store.daily_mentions.read()
 
 
@@ -41,20 +45,21 @@ def stream_current_results(spark: SparkSession, data_dir: str, output_dir: str |
     """The current version of every result, as corrections and cancellations arrive out of order."""
     store = store_for(spark, output_dir, "stream_current_results")
     drain(results.maintain_current_results(replay_table(store, data_dir, "lab_feed"), store))
-    return store.current_results.read()
+    columns = ("message_id", "patient_mrn", "test_name", "result", "n_messages")
+    return store.current_results.read().select(*RESULT_KEY, *columns)
 
 
 def stream_order_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order baskets assembled from results that arrive hours or weeks apart."""
     store = store_for(spark, output_dir, "stream_order_baskets")
-    drain(orders.maintain_baskets(replay_table(store, data_dir, "lab_results"), store))
+    drain(orders.maintain_baskets(replay_table(store, data_dir, "lab_results", _ORDER_LINE), store))
     return written_baskets(store.live_baskets.read(), "n_lines")
 
 
 def stream_frequent_itemsets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The frequent items, pairs and triples, kept current as results arrive and baskets grow."""
     store = store_for(spark, output_dir, "stream_frequent_itemsets")
-    drain(maintain_frequent_itemsets(replay_table(store, data_dir, "lab_results"), store))
+    drain(maintain_frequent_itemsets(replay_table(store, data_dir, "lab_results", _ORDER_LINE), store))
     return store.frequent_itemsets.read().select(set_text("items").alias("itemset"), "freq", "support")
 
 
@@ -63,6 +68,5 @@ def stream_rule_monitor(spark: SparkSession, data_dir: str, output_dir: str | No
     store = store_for(spark, output_dir, "stream_rule_monitor")
     if not store.rules.exists():
         store.rules.write(mine_rules(order_baskets(read_results(spark, data_dir))))
-    new_results = replay_table(store, data_dir, "lab_feed").where(F.col("message_type") == "new")
-    drain(orders.monitor_rules(new_results, store))
+    drain(orders.monitor_rules(replay_table(store, data_dir, "lab_feed"), store))
     return written_rules(store.rule_health.read(), "confidence", "n_antecedent", "n_both", "live_confidence")

@@ -1,80 +1,100 @@
-"""Joining a large table, in which one key may hold most rows, to a table with few rows per key."""
+"""Joins in which null keys match each other, as they do in ``groupBy``, and one key may hold most rows."""
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from panelwise.runtime.parallel import shuffle_partitions
 from panelwise.runtime.scratch import materialize_measured
+from panelwise.runtime.settings import BROADCAST_LIMIT
 
-BROADCAST_LIMIT_SETTING = "spark.panelwise.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEY_SHARE = 0.001
 _FIELD_BYTES = 16
 
 
-def heavy_hashes(rows: DataFrame, key: Column, share: float) -> list[int]:
-    """At most ``1 / share`` key hashes, among them that of every key with more than ``share`` of the rows.
-
-    This is one pass without a shuffle of rows: each core keeps a fixed number of counters (Karp et al.,
-    2003), and only those are merged.
-    """
-    hashes = rows.select(F.xxhash64(key).alias("hash")).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return hashes.freqItems(["hash"], share).first()[0]
-
-
-def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
-    """A generous estimate of the room that a value takes in a broadcast table."""
-    if isinstance(data_type, StructType):
-        content = sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
-    elif isinstance(data_type, ArrayType):
-        content = F.octet_length(value.cast("string")) + F.size(value) * _FIELD_BYTES
-    elif isinstance(data_type, StringType):
-        content = F.octet_length(value)
-    else:
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join tables that are already reduced to few rows per key. Spark picks the strategy by their sizes."""
+    return _keyed(left, on).join(_keyed(right, on).drop(*on), "_key", how).drop("_key")
 
 
 class Lookup:
-    """A table with few rows per key, computed once and measured so that it can be joined safely.
+    """A table with few rows per key, computed once and measured so that raw rows can be joined to it safely.
 
-    It is broadcast if it takes at most ``spark.panelwise.broadcastLimitBytes``. Otherwise both sides are
-    shuffled, with the hot keys of the large side spread over many tasks. Null keys match each other, as
-    they do in ``groupBy``. Further ``aggregates`` are taken in the same pass and kept in ``measures``.
+    It is broadcast if it is within ``BROADCAST_LIMIT``. Otherwise both sides are shuffled, with the hot
+    keys of the large side spread over many tasks. Further ``aggregates`` are taken in the pass that
+    computes the table, and kept in ``measures``.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], **aggregates: Column):
         self.on = list(on)
-        row_bytes = _bytes_in_memory(F.struct(*rows.columns), rows.schema)
-        self.rows, self.measures = materialize_measured(rows, n_bytes=F.sum(row_bytes), **aggregates)
+        row_bytes = sum(_bytes_in_memory(F.col(field.name), field.dataType) for field in rows.schema)
+        self.rows, self.measures = materialize_measured(rows, n_bytes=F.sum(F.lit(row_bytes)), **aggregates)
 
     @property
     def is_empty(self) -> bool:
         """Whether there are no rows."""
         return not self.measures["n_bytes"]
 
+    def rekeyed(self, on: Sequence[str], derived: Mapping[str, Column] | None = None) -> "Lookup":
+        """The same stored rows under another key, with ``derived`` columns no larger than their sources."""
+        other = copy.copy(self)
+        other.on, other.rows = list(on), self.rows.withColumns(dict(derived or {}))
+        return other
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` (on the left) to this table; ``how`` is inner, left, semi or anti."""
-        key = F.struct(*self.on)
-        left = facts.withColumn("_key", key)
-        right = self.rows.withColumn("_key", key).drop(*self.on)
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        if self.is_empty or self.measures["n_bytes"] <= limit:
+        left, right = _keyed(facts, self.on), _keyed(self.rows, self.on).drop(*self.on)
+        if self.is_empty or self.measures["n_bytes"] <= BROADCAST_LIMIT.get(facts.sparkSession):
             return left.join(F.broadcast(right), "_key", how).drop("_key")
         return _salted_join(left, right, how).drop("_key")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join through a ``Lookup`` that is used only once."""
+    return Lookup(lookup, on).join(facts, how)
+
+
+def heavy_hashes(rows: DataFrame, key: Column, share: float) -> list[int]:
+    """At most ``1 / share`` key hashes, among them that of every key with more than ``share`` of the rows.
+
+    This is one pass without a shuffle of rows: each core keeps a fixed number of counters (Karp et al.,
+    2003), and only those are merged.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select(F.xxhash64(key).alias("hash")).coalesce(n_cores).freqItems(["hash"], share).first()[0]
+
+
+def is_among(name: str, hashes: Sequence[int]) -> Column:
+    """Whether the hash of a column is in the list. As text, the list reaches the JVM in a single call."""
+    return F.expr(f"xxhash64({name}) IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
+
+
+def _keyed(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_key", F.struct(*on))
+
+
 def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Shuffle on ``_key`` plus a salt that differs from zero only for the left side's hot keys."""
-    n_salts = min(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(1 / _HOT_KEY_SHARE))
-    is_hot = F.xxhash64("_key").isin(heavy_hashes(left, F.col("_key"), _HOT_KEY_SHARE))
+    n_salts = min(shuffle_partitions(left.sparkSession), int(1 / _HOT_KEY_SHARE))
+    is_hot = is_among("_key", heavy_hashes(left, F.col("_key"), _HOT_KEY_SHARE))
     salted = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied.hint("merge"), ["_key", "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join through a ``Lookup`` that is used only once."""
-    return Lookup(lookup, on).join(facts, how)
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:
+    """A generous estimate of the room that a value takes in a broadcast table."""
+    if isinstance(data_type, StructType):
+        return _FIELD_BYTES + sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0).cast("long"), lambda total, element: total + _bytes_in_memory(element, data_type.elementType)
+        )
+    elif isinstance(data_type, StringType):
+        content = F.octet_length(value)
+    else:
+        return _FIELD_BYTES
+    return F.zeroifnull(content) + _FIELD_BYTES

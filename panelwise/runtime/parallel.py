@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,22 +14,31 @@ Argument = TypeVar("Argument")
 Outcome = TypeVar("Outcome")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Use all shuffle partitions for rows that are about to multiply.
+    """Use all shuffle partitions for rows that are about to multiply: evenly, or by ``keys``.
 
     Spark sizes tasks by the bytes that go in, so it would hand a small table with a large fan-out to a
-    single task.
+    single task. Give no keys for rows that were just grouped, or Spark drops the step as redundant.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(
     spark: SparkSession, job: Callable[[Argument], Outcome], arguments: Iterable[Argument]
 ) -> list[Outcome]:
-    """Submit independent Spark jobs side by side, under the caller's job group and scratch folder."""
+    """Submit a Spark job for each argument side by side, under the caller's job group and scratch folder."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument)
-            for argument in arguments
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument) for argument in arguments
         ]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Submit different, independent Spark jobs side by side, and return what each returns."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.joins import join_groups
 from panelwise.runtime.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def with_running_total(
     totals = sliced.groupBy(*by, "_slice").agg(F.sum(amount).alias("_total"))
     if by:
         before = F.sum("_total").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_total")
-        sliced = lookup_join(sliced, totals.select(*by, "_slice", before.alias("_before")), [*by, "_slice"])
+        sliced = join_groups(sliced, totals.select(*by, "_slice", before.alias("_before")), [*by, "_slice"])
     else:
         total_of = dict(totals.collect())
         starts = accumulate((total_of.get(number, 0) for number in range(max(total_of, default=0))), initial=0)

@@ -5,15 +5,18 @@ A result that is read more than once, or that feeds the next step of a loop, is
 memory, and gives Spark its true size for planning the joins that follow.
 """
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from panelwise.runtime import files
 
@@ -72,3 +75,11 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A handful of rows of numbers and text as a table. Unlike ``createDataFrame``, it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+    return table if rows else table.limit(0)

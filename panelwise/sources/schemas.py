@@ -81,3 +81,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if faults:
         raise SchemaError("; ".join(faults))
     return rows.select(*schema.names)
+
+
+def columns_text(schema: StructType) -> str:
+    """A schema as the text ``name type, name type``, to which further columns can be added."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)

@@ -1,108 +1,83 @@
 """The tables that the refresh jobs and the streams maintain."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from panelwise.runtime import files
-from panelwise.sources.schemas import LAB_FEED, LAB_RESULTS
+from panelwise.sources.schemas import LAB_FEED, LAB_RESULTS, columns_text
 from panelwise.sources.versioned import VersionedTable
 
-_ORDER = "patient_mrn string, ordered_datetime timestamp_ntz"
+_RESULT = columns_text(LAB_RESULTS)
+_MESSAGE = columns_text(LAB_FEED)
+_BASKET = "patient_mrn string, ordered_datetime timestamp_ntz, items array<string>"
 _RULE = "antecedent array<string>, consequent string"
 
 
+class _Table:
+    """Declares a table of every store, kept in the folder of the same name."""
+
+    def __init__(self, schema: str, time_column: str | None = None):
+        self.schema = schema
+        self.time_column = time_column
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self.name = name
+
+    def __get__(self, store: "Store | None", owner: type) -> "VersionedTable | _Table":
+        if store is None:
+            return self
+        return VersionedTable(store.spark, files.join(store.folder, self.name), self.schema, self.time_column)
+
+
 class Store:
     """A folder of versioned tables. Give each job its own, since a table has one writer at a time."""
 
+    # The result rows, with the feed applied.
+    results = _Table(_RESULT, "ordered_datetime")
+
+    # Every feed message that has been delivered, and those that could not be applied, once each.
+    deliveries = _Table("message_id bigint, sent_at timestamp_ntz", "sent_at")
+    quarantine = _Table(f"{_MESSAGE}, reason string", "sent_at")
+
+    # The winning message of each result. Cancellations are kept apart, so that late messages lose to them.
+    current_results = _Table(f"{_MESSAGE}, n_messages bigint", "ordered_datetime")
+    cancelled_results = _Table(f"{_MESSAGE}, n_messages bigint", "ordered_datetime")
+
+    # The value and category of every new or corrected result that was sent.
+    classified_messages = _Table(
+        "message_id bigint, sent_at timestamp_ntz, test_name string, value string, category string", "sent_at"
+    )
+
+    # The result profile per month and per site, and findings per test and day.
+    monthly_profile = _Table("result_month date, label string, n bigint", "result_month")
+    site_profile = _Table("resulting_lab_location string, label string, n bigint")
+    daily_mentions = _Table(
+        "test_name string, order_date date, n_present bigint, n_present_no bigint, n_detect bigint, n_detect_no bigint",
+        "order_date",
+    )
+
+    # One basket per order: as refreshed from the feed, and as far as its lines have arrived in a stream.
+    baskets = _Table(_BASKET, "ordered_datetime")
+    live_baskets = _Table(f"{_BASKET}, n_lines bigint", "ordered_datetime")
+
+    # Running counts of the sets that are frequent or could soon be, and the sets that are frequent now.
+    itemset_counts = _Table("items array<string>, freq bigint, is_tracked boolean")
+    frequent_itemsets = _Table("items array<string>, freq bigint, support double")
+
+    # The mined rules, and how each fares on newly arriving orders.
+    rules = _Table(f"{_RULE}, support double, confidence double")
+    rule_health = _Table(f"{_RULE}, confidence double, n_antecedent bigint, n_both bigint, live_confidence double")
+
     def __init__(self, spark: SparkSession, folder: str):
         if not folder:
             raise ValueError("a folder for the stored tables is required")
         self.spark = spark
         self.folder = folder
 
-    def _table(self, name: str, schema: StructType | str, time_column: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, files.join(self.folder, name), schema, time_column)
-
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress. It belongs with the tables: keep or discard them together."""
         return files.join(self.folder, "checkpoints", stream)
 
-    @property
-    def results(self) -> VersionedTable:
-        """The result rows, with the feed applied."""
-        return self._table("results", LAB_RESULTS, "ordered_datetime")
-
-    @property
-    def quarantine(self) -> VersionedTable:
-        """The feed messages that could not be applied, once each, with the reason."""
-        return self._table("quarantine", StructType([*LAB_FEED, StructField("reason", StringType())]), "sent_at")
-
-    @property
-    def messages(self) -> VersionedTable:
-        """Every usable feed message, once each, filed with the result that it names."""
-        return self._table("messages", LAB_FEED, "ordered_datetime")
-
-    @property
-    def current_results(self) -> VersionedTable:
-        """The winning version of each result that the feed names and has not cancelled."""
-        schema = (
-            "order_number string, ordered_datetime timestamp_ntz, test_code_ordered string, message_id bigint,"
-            " patient_mrn string, test_name string, result string, n_messages bigint"
-        )
-        return self._table("current_results", schema, "ordered_datetime")
-
-    @property
-    def classified_messages(self) -> VersionedTable:
-        """The value and category of every new or corrected result that was sent."""
-        schema = "message_id bigint, sent_at timestamp_ntz, test_name string, value string, category string"
-        return self._table("classified_messages", schema, "sent_at")
-
-    @property
-    def monthly_profile(self) -> VersionedTable:
-        """The result profile per month."""
-        return self._table("monthly_profile", "result_month date, label string, n bigint", "result_month")
-
-    @property
-    def site_profile(self) -> VersionedTable:
-        """The result profile per site."""
-        return self._table("site_profile", "resulting_lab_location string, label string, n bigint")
-
-    @property
-    def daily_mentions(self) -> VersionedTable:
-        """Findings and their negations per test and day."""
-        schema = (
-            "test_name string, order_date date,"
-            " n_present bigint, n_present_no bigint, n_detect bigint, n_detect_no bigint"
-        )
-        return self._table("daily_mentions", schema, "order_date")
-
-    @property
-    def baskets(self) -> VersionedTable:
-        """One basket per order."""
-        return self._table("baskets", f"{_ORDER}, items array<string>", "ordered_datetime")
-
-    @property
-    def live_baskets(self) -> VersionedTable:
-        """One basket per order as far as it has arrived, with its number of lines."""
-        return self._table("live_baskets", f"{_ORDER}, items array<string>, n_lines bigint", "ordered_datetime")
-
-    @property
-    def itemset_counts(self) -> VersionedTable:
-        """Running counts of the sets that are frequent or could soon be."""
-        return self._table("itemset_counts", "items array<string>, freq bigint, is_tracked boolean")
-
-    @property
-    def frequent_itemsets(self) -> VersionedTable:
-        """The sets that are frequent now."""
-        return self._table("frequent_itemsets", "items array<string>, freq bigint, support double")
-
-    @property
-    def rules(self) -> VersionedTable:
-        """The mined rules."""
-        return self._table("rules", f"{_RULE}, support double, confidence double")
-
-    @property
-    def rule_health(self) -> VersionedTable:
-        """How each rule fares on newly arriving orders."""
-        schema = f"{_RULE}, confidence double, n_antecedent bigint, n_both bigint, live_confidence double"
-        return self._table("rule_health", schema)
+    def obsolete_folders(self) -> list[str]:
+        """The folders of all tables that no job reads again."""
+        names = [name for name, member in vars(Store).items() if isinstance(member, _Table)]
+        return [folder for name in names for folder in getattr(self, name).obsolete_folders()]

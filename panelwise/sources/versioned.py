@@ -7,7 +7,9 @@ table. Until then readers see the previous version, and nothing is ever deleted.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +18,20 @@ from pyspark.sql.types import StructType
 from panelwise.functions.clock import day_of
 from panelwise.runtime import files
 from panelwise.runtime.joins import Lookup
+from panelwise.runtime.scratch import literal_table
+from panelwise.runtime.settings import TABLE_GRAIN
 
-GRAIN_SETTING = "spark.panelwise.tableGrain"
 _GRAINS = ("day", "week", "month", "year")
 _UNDATED = "undated"
+_MAX_APPENDS_PER_PERIOD = 16
 
 
 class VersionedTable:
     """A table in ``folder``, partitioned into periods by ``time_column`` if it has one.
 
-    A period is a month, or what ``spark.panelwise.tableGrain`` says when the table is created. Every
-    update takes an optional ``version``; it is skipped if the table has reached that version, which is
-    what makes a repeated micro-batch harmless.
+    A period is what ``TABLE_GRAIN`` says when the table is created. Versions count up from 0 without gaps.
+    Every update takes an optional ``version``; it is skipped if the table has reached that version, which
+    is what makes a repeated micro-batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, time_column: str | None = None):
@@ -37,32 +41,37 @@ class VersionedTable:
         self.time_column = time_column
 
     def latest_version(self) -> int:
-        """The number of the newest version, counted from 0; -1 before the first."""
-        names = files.list_names(self.spark, files.join(self.folder, "versions"))
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        """The number of the newest version, or -1 before the first. Found by search, however many there are."""
+        latest, stride = -1, 1
+        while stride:
+            if files.exists(self.spark, self._listing_path(latest + stride)):
+                latest, stride = latest + stride, stride * 2
+            else:
+                stride //= 2
+        return latest
 
     def exists(self) -> bool:
         """Whether a first version has been published."""
-        return self.latest_version() >= 0
+        return files.exists(self.spark, self._listing_path(0))
 
+    @cached_property
     def period(self) -> Column:
         """The name of the period that a row belongs to."""
         if self.time_column is None:
             return F.lit(_UNDATED)
-        grain = self._listing(self.latest_version())["grain"]
+        grain = self._listing()["grain"]
         day = day_of(self.time_column)
         return F.coalesce((day if grain == "day" else F.trunc(day, grain)).cast("string"), F.lit(_UNDATED))
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all periods, as of some version or the newest."""
-        listing = self._listing(self.latest_version() if version is None else version)
         paths = [
             files.join(self.folder, part["path"])
-            for part in listing["parts"]
+            for part in self._listing(version)["parts"]
             if periods is None or part["period"] in periods
         ]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, rows: DataFrame, replacing: Collection[str] | None = None, version: int | None = None) -> None:
@@ -74,51 +83,73 @@ class VersionedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
+        if version > latest + 1:
+            raise RuntimeError(f"{self.folder} ends at version {latest}, so version {version} would lose updates")
         name = files.join("data", f"{version}-{uuid.uuid4().hex}")
-        target = files.join(self.folder, name)
-        rows.select(*self.schema.names, self.period().alias("period")).write.parquet(target, partitionBy="period")
+        filed = rows.select(*self.schema.names, self.period.alias("period"))
+        filed.write.parquet(files.join(self.folder, name), partitionBy="period")
 
         listing = self._listing(latest)
         kept = [part for part in listing["parts"] if replacing is not None and part["period"] not in replacing]
-        written = [
-            {"period": child.removeprefix("period="), "path": files.join(name, child)}
-            for child in files.list_names(self.spark, target)
-            if child.startswith("period=")
-        ]
-        files.publish_text(self.spark, self._listing_path(version), json.dumps(listing | {"parts": kept + written}))
+        listing["parts"] = kept + self._parts_in(name)
+        files.publish_text(self.spark, self._listing_path(version), json.dumps(listing))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows regrouped so that each period gets few files; Spark splits periods that are large."""
-        rows = rows.select(*self.schema.names, self.period().alias("period"))
-        return rows.hint("rebalance", "period").drop("period")
+        return rows.select(*self.schema.names, self.period.alias("period")).hint("rebalance", "period").drop("period")
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add rows. A period that many appends have left in small pieces is rewritten in the same step."""
+        pieces = Counter(part["period"] for part in self._listing()["parts"])
+        crowded = [period for period, n_pieces in pieces.items() if n_pieces >= _MAX_APPENDS_PER_PERIOD]
+        self.write(self.clustered(self.read(crowded).union(rows.select(*self.schema.names))), crowded, version)
 
     def changes(self, rows: DataFrame, key: Sequence[str]) -> Lookup:
         """Prepare rows for an update. A row's key must determine its period."""
-        return Lookup(rows, key, periods=F.collect_set(self.period()))
+        return Lookup(rows, key, periods=F.collect_set(self.period))
 
     def matching(self, changes: Lookup, version: int | None = None) -> DataFrame:
         """The stored rows with a key that is among the changes. Only their periods are read."""
         return changes.join(self.read(changes.measures["periods"], version), "semi")
 
+    def unseen(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
+        """One of the rows for each key that the table does not hold. The rows are read once, now."""
+        arrivals = self.changes(rows.dropDuplicates(list(key)), key)
+        return arrivals.rows.join(self.matching(arrivals, version).select(*key), list(key), "anti")
+
     def upsert(self, changes: Lookup, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with a changed key; a key without a new row is removed."""
         periods = changes.measures["periods"]
         untouched = changes.join(self.read(periods), "anti")
         self.write(untouched.unionByName(self.clustered(rows)), periods, version)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
-        """Add one row for each key that the table does not hold yet."""
-        arrivals = self.changes(rows.dropDuplicates(list(key)), key)
-        unseen = arrivals.rows.join(self.matching(arrivals).select(*key), list(key), "anti")
-        self.write(self.clustered(unseen), replacing=(), version=version)
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no job reads again, for a retention policy to remove.
+
+        The first version stays, for comparisons, and so do the last two, for a batch that is repeated.
+        """
+        latest = self.latest_version()
+        needed = {part["path"] for number in (min(latest, 0), latest - 1, latest) for part in self._listing(number)["parts"]}
+        writes = files.list_names(self.spark, files.join(self.folder, "data"))
+        settled = [files.join("data", name) for name in writes if int(name.partition("-")[0]) <= latest]
+        paths = {part["path"] for name in settled for part in self._parts_in(name)}
+        return [files.join(self.folder, path) for path in sorted(paths - needed)]
+
+    def _parts_in(self, name: str) -> list[dict[str, str]]:
+        return [
+            {"period": child.removeprefix("period="), "path": files.join(name, child)}
+            for child in files.list_names(self.spark, files.join(self.folder, name))
+            if child.startswith("period=")
+        ]
 
     def _listing_path(self, version: int) -> str:
         return files.join(self.folder, "versions", f"{version}.json")
 
-    def _listing(self, version: int) -> dict:
+    def _listing(self, version: int | None = None) -> dict:
+        version = self.latest_version() if version is None else version
         if version >= 0:
             return json.loads(files.read_text(self.spark, self._listing_path(version)))
-        grain = self.spark.conf.get(GRAIN_SETTING, "month")
+        grain = TABLE_GRAIN.get(self.spark)
         if grain not in _GRAINS:
-            raise ValueError(f"{GRAIN_SETTING} must be one of {_GRAINS}, got {grain!r}")
+            raise ValueError(f"{TABLE_GRAIN.name} must be one of {_GRAINS}, got {grain!r}")
         return {"grain": grain, "parts": []}

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelwise.functions.sets import restricted_to
-from panelwise.operators.baskets import basket_patterns
+from panelwise.functions.vocabulary import Vocabulary
 from panelwise.operators.itemsets import MIN_SUPPORT, extend_prefixes
-from panelwise.runtime.parallel import spread
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.operators.patterns import merge_baskets
+from panelwise.runtime.parallel import spread, together
+from panelwise.runtime.scratch import materialize
 from panelwise.sources.store import Store
-from panelwise.streaming.orders import grow_baskets
+from panelwise.streaming.orders import BasketGrowth
 from panelwise.streaming.runner import for_each_batch
 
 
@@ -29,64 +29,63 @@ def maintain_frequent_itemsets(
     if not 0 < min_support <= 1 or max_size < 2:
         raise ValueError("min_support must lie above 0 and at most at 1, and max_size must be at least 2")
 
+    def publish(change: DataFrame, batch_no: int) -> None:
+        counts = _updated_counts(store, materialize(change), batch_no - 1, min_support, max_size)
+        store.itemset_counts.write(counts, version=batch_no)
+        supported = _with_support(store.itemset_counts.read(version=batch_no))
+        store.frequent_itemsets.write(supported.where(F.col("support") >= min_support), version=batch_no)
+
     def update(batch: DataFrame, batch_no: int) -> None:
-        change = materialize(grow_baskets(batch, store, batch_no))
-        store.itemset_counts.write(_updated_counts(store, change, batch_no, min_support, max_size), version=batch_no)
-        counts = store.itemset_counts.read(version=batch_no)
-        frequent = counts.withColumn("support", F.try_divide("freq", counts.agg(_n_baskets()).scalar())).where(
-            (F.size("items") > 0) & (F.col("support") >= min_support)
-        )
-        store.frequent_itemsets.write(frequent, version=batch_no)
+        growth = BasketGrowth(batch, store, batch_no)
+        together(store.spark, growth.store, lambda: publish(growth.change(), batch_no))
 
     return for_each_batch(results, store, "frequent_itemsets", update)
 
 
-def _updated_counts(store: Store, change: DataFrame, batch_no: int, min_support: float, max_size: int) -> DataFrame:
-    so_far = store.itemset_counts.read(version=batch_no - 1)
-    singles, totals = materialize_measured(
-        _add_up(so_far.where(F.size("items") <= 1), _single_occurrences(change)), n_baskets=_n_baskets()
-    )
-    support = F.try_divide("freq", F.lit(totals["n_baskets"] or 0))
-    contenders = (
-        singles.where((F.size("items") == 1) & (F.col("is_tracked") | (support >= min_support / 2)))
-        .select(F.get("items", 0).alias("item"), "is_tracked", support.alias("support"))
-        .collect()
-    )
+def _updated_counts(store: Store, change: DataFrame, previous: int, min_support: float, max_size: int) -> DataFrame:
+    """The stored counts of the ``previous`` version with a batch's change applied."""
+    so_far = store.itemset_counts.read(version=previous)
+    singles = _add_up(so_far.where(F.size("items") <= 1), _single_occurrences(change))
+    contenders = _with_support(singles).where(F.col("is_tracked") | (F.col("support") >= min_support / 2)).collect()
+
     if any(row.support >= min_support and not row.is_tracked for row in contenders):
-        tracked = [row.item for row in contenders if row.support >= min_support / 2]
-        larger = _add_up(*_set_occurrences(store.live_baskets.read(version=batch_no), tracked, max_size))
+        chosen = [row for row in contenders if row.support >= min_support / 2]
+        stored = store.live_baskets.read(version=previous).select("items", F.lit(1).alias("weight"))
+        carried, to_count = singles, stored.unionByName(change)
     else:
-        tracked = [row.item for row in contenders if row.is_tracked]
-        larger = _add_up(so_far.where(F.size("items") > 1), *_set_occurrences(change, tracked, max_size))
-    return larger.unionByName(singles).withColumn("is_tracked", restricted_to("items", tracked) == F.col("items"))
+        chosen = [row for row in contenders if row.is_tracked]
+        carried, to_count = singles.unionByName(so_far.where(F.size("items") > 1)), change
+    tracked = Vocabulary(sorted(row["items"][0] for row in chosen))
+    counts = _add_up(carried, _set_counts(to_count, tracked, max_size))
+    return counts.withColumn("is_tracked", tracked.restrict("items") == F.col("items"))
 
 
-def _n_baskets() -> Column:
-    return F.max(F.when(F.size("items") == 0, F.col("freq")))
+def _with_support(counts: DataFrame) -> DataFrame:
+    """The counts of the non-empty sets, each with its share of the empty set's count."""
+    n_baskets = counts.where(F.size("items") == 0).agg(F.max("freq")).scalar()
+    return counts.where(F.size("items") > 0).withColumn("support", F.try_divide("freq", n_baskets))
 
 
-def _occurrences(patterns: DataFrame, itemset: Column) -> DataFrame:
-    return patterns.select(itemset.alias("items"), F.col("weight").alias("freq"), F.lit(False).alias("is_tracked"))
+def _single_occurrences(baskets: DataFrame) -> DataFrame:
+    singletons = F.transform("items", lambda item: F.array(item))
+    return _as_counts(baskets, F.explode(F.array_append(singletons, F.slice("items", 1, 0))))
 
 
-def _single_occurrences(patterns: DataFrame) -> DataFrame:
-    singletons = F.transform("items", lambda item: F.array(item))
-    return _occurrences(patterns, F.explode(F.array_append(singletons, F.slice("items", 1, 0))))
+def _set_counts(baskets: DataFrame, tracked: Vocabulary, max_size: int) -> DataFrame:
+    """The counts of all sets of two or more tracked items, spelled out once per distinct basket."""
+    distinct = spread(merge_baskets(baskets.withColumn("items", tracked.codes("items"))))
+    roots = distinct.select(F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "weight")
+    by_size = [extend_prefixes(roots)]
+    while len(by_size) < max_size:
+        by_size.append(extend_prefixes(by_size[-1]))
+    sums = reduce(DataFrame.union, by_size[1:]).groupBy("prefix").agg(F.sum("weight").alias("weight"))
+    return _as_counts(sums, F.transform("prefix", tracked.item))
 
 
-def _set_occurrences(baskets: DataFrame, tracked: list[str], max_size: int) -> list[DataFrame]:
-    """The sets of tracked items in the baskets, one table for each size from two up."""
-    patterns = spread(basket_patterns(baskets.withColumn("items", restricted_to("items", tracked))), "items")
-    branches = extend_prefixes(
-        patterns.select(F.slice("items", 1, 0).alias("prefix"), F.col("items").alias("rest"), "weight")
-    )
-    by_size = []
-    for _ in range(2, max_size + 1):
-        branches = extend_prefixes(branches)
-        by_size.append(_occurrences(branches, F.col("prefix")))
-    return by_size
+def _as_counts(weighted: DataFrame, itemset: Column) -> DataFrame:
+    return weighted.select(itemset.alias("items"), F.col("weight").alias("freq"), F.lit(False).alias("is_tracked"))
 
 
-def _add_up(*counts: DataFrame) -> DataFrame:
-    totals = reduce(DataFrame.unionByName, counts).groupBy("items")
+def _add_up(some: DataFrame, more: DataFrame) -> DataFrame:
+    totals = some.unionByName(more).groupBy("items")
     return totals.agg(F.sum("freq").alias("freq"), F.bool_or("is_tracked").alias("is_tracked"))

@@ -5,55 +5,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelwise.functions.sets import as_set, gather_set
-from panelwise.operators.baskets import basket_patterns, order_items
-from panelwise.operators.rule_usage import RULE_KEY, index_rules, rule_counts, with_observed_confidence
+from panelwise.operators.baskets import order_items
+from panelwise.operators.patterns import merge_baskets
+from panelwise.operators.rule_usage import index_rules, rule_counts, with_counts, with_observed_confidence
+from panelwise.operators.rules import RULE_KEY
+from panelwise.runtime.parallel import together
 from panelwise.sources.schemas import ORDER_KEY
 from panelwise.sources.store import Store
 from panelwise.streaming.runner import for_each_batch
 
 
-def grow_baskets(results: DataFrame, store: Store, batch_no: int) -> DataFrame:
-    """Add a batch of results to ``store.live_baskets``, and return the change as weighted patterns.
+class BasketGrowth:
+    """What one batch of results does to ``store.live_baskets``.
 
-    A basket that grew counts -1 in its old form and +1 in its new one. The old form is read from the
-    version before this batch, so the change is the same when the batch is repeated after a stop.
+    The old form of a basket is read from the version before this batch, so the growth is the same when the
+    batch is repeated after a stop.
     """
-    table = store.live_baskets
-    arrived = table.changes(
-        order_items(results).groupBy(*ORDER_KEY).agg(gather_set("item").alias("items"), F.count("*").alias("n_lines")),
-        ORDER_KEY,
-    )
-    before = table.matching(arrived, version=batch_no - 1)
-    after = (
-        before.unionByName(arrived.rows)
-        .groupBy(*ORDER_KEY)
-        .agg(as_set(F.flatten(F.collect_list("items"))).alias("items"), F.sum("n_lines").alias("n_lines"))
-    )
-    table.upsert(arrived, after, batch_no)
-    signed = before.withColumn("weight", F.lit(-1)).unionByName(after.withColumn("weight", F.lit(1)))
-    return basket_patterns(signed).where(F.col("weight") != 0)
+
+    def __init__(self, results: DataFrame, store: Store, batch_no: int):
+        self._table, self._batch_no = store.live_baskets, batch_no
+        lines = order_items(results).groupBy(*ORDER_KEY)
+        self._arrived = self._table.changes(
+            lines.agg(gather_set("item").alias("items"), F.count("*").alias("n_lines")), ORDER_KEY
+        )
+        self._before = self._table.matching(self._arrived, version=batch_no - 1)
+        self._after = (
+            self._before.unionByName(self._arrived.rows)
+            .groupBy(*ORDER_KEY)
+            .agg(as_set(F.flatten(F.collect_list("items"))).alias("items"), F.sum("n_lines").alias("n_lines"))
+        )
+
+    def store(self) -> None:
+        """Upsert the baskets that are new or have grown."""
+        self._table.upsert(self._arrived, self._after, self._batch_no)
+
+    def change(self) -> DataFrame:
+        """The growth as weighted baskets: one that grew counts -1 in its old form and +1 in its new one."""
+        signed = self._before.withColumn("weight", F.lit(-1)).unionByName(self._after.withColumn("weight", F.lit(1)))
+        return merge_baskets(signed).where(F.col("weight") != 0)
 
 
 def maintain_baskets(results: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``store.live_baskets`` at one basket per order, however far apart its rows arrive."""
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        grow_baskets(batch, store, batch_no)
+        BasketGrowth(batch, store, batch_no).store()
 
     return for_each_batch(results, store, "live_baskets", update)
 
 
-def monitor_rules(results: DataFrame, store: Store) -> DataStreamWriter:
-    """Publish to ``store.rule_health`` after every batch how ``store.rules`` hold on the arriving orders."""
+def monitor_rules(feed: DataFrame, store: Store) -> DataStreamWriter:
+    """Publish to ``store.rule_health`` after every batch how ``store.rules`` hold on the feed's new orders."""
     if not store.rules.exists():
         raise ValueError("store the rules before the monitor starts")
-    rules = index_rules(store.rules.read(version=0))
-    counts = ("n_antecedent", "n_both")
+    rules = index_rules(store.rules.read(version=0).drop("support"))
+
+    def publish(change: DataFrame, batch_no: int) -> None:
+        so_far = store.rule_health.read(version=batch_no - 1).drop("live_confidence")
+        totals = (
+            so_far.unionByName(with_counts(rules.rows, rule_counts(change, rules)))
+            .groupBy(*RULE_KEY, "confidence")
+            .agg(F.sum("n_antecedent").alias("n_antecedent"), F.sum("n_both").alias("n_both"))
+        )
+        store.rule_health.write(with_observed_confidence(totals, "live_confidence"), version=batch_no)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        change = rule_counts(grow_baskets(batch, store, batch_no), rules)
-        so_far = store.rule_health.read(version=batch_no - 1).select(*RULE_KEY, *counts)
-        totals = so_far.unionByName(change).groupBy(*RULE_KEY).agg(*(F.sum(name).alias(name) for name in counts))
-        store.rule_health.write(with_observed_confidence(rules.rows, totals, "live_confidence"), version=batch_no)
+        growth = BasketGrowth(batch, store, batch_no)
+        together(store.spark, growth.store, lambda: publish(growth.change(), batch_no))
 
-    return for_each_batch(results, store, "rule_health", update)
+    return for_each_batch(feed.where(F.col("message_type") == "new"), store, "rule_health", update)

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelwise.operators.feed import standing, unusable_messages, usable_messages, winning_messages
+from panelwise.operators.feed import MESSAGE_KEY, cancellations, standing, unusable_messages, winning_messages
 from panelwise.operators.mentions import daily_mentions
 from panelwise.operators.profiling import classify_results, result_profile
+from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.schemas import RESULT_KEY
 from panelwise.sources.store import Store
 from panelwise.streaming.runner import for_each_batch
 
-_MESSAGE_KEY = ("message_id",)
-
 
 def maintain_site_profile(results: DataFrame, store: Store) -> DataStreamWriter:
     """Publish each site's ten profile counts to ``store.site_profile`` after every batch."""
+    table = store.site_profile
 
     def publish(counts: DataFrame, batch_no: int) -> None:
-        # Spark advances its state only if the batch is computed, even when the write is then skipped.
-        store.site_profile.write(materialize(counts), version=batch_no)
+        if batch_no > table.latest_version():
+            table.write(counts, version=batch_no)
+        else:
+            # A repeated batch is not written again, but Spark advances its state only if it is computed.
+            counts.write.format("noop").mode("append").save()
 
     counts = result_profile(results, ["resulting_lab_location"])
     return for_each_batch(counts, store, "site_profile", publish, "complete")
@@ -44,7 +47,7 @@ def maintain_classified_messages(feed: DataFrame, store: Store) -> DataStreamWri
     table = store.classified_messages
 
     def append(classified: DataFrame, batch_no: int) -> None:
-        table.append_unseen(classified, _MESSAGE_KEY, batch_no)
+        table.append(table.unseen(classified, MESSAGE_KEY), batch_no)
 
     classified = classify_results(standing(feed)).select(*table.schema.names)
     return for_each_batch(classified, store, "classified_messages", append)
@@ -53,15 +56,33 @@ def maintain_classified_messages(feed: DataFrame, store: Store) -> DataStreamWri
 def maintain_current_results(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``store.current_results`` at the winning message of each result, without the cancelled ones.
 
-    The results that a batch names are decided afresh from the log of all their messages. So an old message
-    that arrives late can neither overwrite a newer one nor revive a cancelled result.
+    Messages that were delivered before are dropped, and unusable ones go to ``store.quarantine``.
     """
 
     def update(messages: DataFrame, batch_no: int) -> None:
-        store.quarantine.append_unseen(unusable_messages(messages), _MESSAGE_KEY, batch_no)
-        usable = usable_messages(messages)
-        store.messages.append_unseen(usable, _MESSAGE_KEY, batch_no)
-        named = store.current_results.changes(usable.select(*RESULT_KEY).distinct(), RESULT_KEY)
-        store.current_results.upsert(named, standing(winning_messages(store.messages.matching(named))), batch_no)
+        fresh = store.deliveries.unseen(messages, MESSAGE_KEY, version=batch_no - 1)
+        together(
+            store.spark,
+            lambda: _challenge(winning_messages(fresh), store, batch_no),
+            lambda: store.quarantine.append(unusable_messages(fresh), batch_no),
+            lambda: store.deliveries.append(fresh, batch_no),
+        )
 
     return for_each_batch(feed, store, "current_results", update)
+
+
+def _challenge(challengers: DataFrame, store: Store, batch_no: int) -> None:
+    """Let a batch's winners compete with the stored ones.
+
+    Stored cancellations take part too, so an old message that arrives late can neither overwrite a newer
+    one nor revive a cancelled result.
+    """
+    current, cancelled = store.current_results, store.cancelled_results
+    named = current.changes(challengers, RESULT_KEY)
+    holders = current.matching(named, batch_no - 1).unionByName(cancelled.matching(named, batch_no - 1))
+    winners = materialize(winning_messages(holders.unionByName(named.rows)))
+    together(
+        store.spark,
+        lambda: current.upsert(named, standing(winners), batch_no),
+        lambda: cancelled.upsert(named, cancellations(winners), batch_no),
+    )

@@ -1,7 +1,7 @@
 """Feeding tables to streams, and streams to stored tables."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,14 +19,17 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(store: Store, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
-    """A dataset's table as a stream of about ``n_batches`` batches, to fill a store from history.
+def replay_table(
+    store: Store, data_dir: str, table: str, columns: Collection[str] | None = None, n_batches: int = 3
+) -> DataFrame:
+    """Some or all columns of a dataset's table as a stream of about ``n_batches``, to fill a store from history.
 
     A stream cannot split a file between batches. So a table of too few files is first copied into the
     store as smaller ones, once, with its rows unchanged and in their order.
     """
     spark = store.spark
-    rows = read_table(spark, data_dir, table)
+    schema = StructType([field for field in TABLES[table] if columns is None or field.name in columns])
+    rows = read_table(spark, data_dir, table).select(*schema.names)
     folder, n_files = table_path(data_dir, table), len(rows.inputFiles())
     if n_files < max(n_batches, 2):
         folder = files.join(store.folder, "replay", table)
@@ -34,7 +37,7 @@ def replay_table(store: Store, data_dir: str, table: str, n_batches: int = 3) ->
             rows_per_file = math.ceil(rows.count() / n_batches)
             rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return watch_folder(spark, folder, TABLES[table], max(1, round(n_files / n_batches)))
+    return watch_folder(spark, folder, schema, max(1, round(n_files / n_batches)))
 
 
 def for_each_batch(

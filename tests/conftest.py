@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from panelwise.runtime.joins import BROADCAST_LIMIT_SETTING
 from panelwise.runtime.session import build_session
+from panelwise.runtime.settings import BROADCAST_LIMIT
 from panelwise.sources.reports import Reports
 from panelwise.sources.store import Store
 from tests import odd_tables
@@ -74,7 +74,7 @@ def store(spark, tmp_path):
 def as_if_large(spark):
     """Make small tables take the routes of large ones: nothing is broadcast and no tasks are merged."""
     large = {
-        BROADCAST_LIMIT_SETTING: "0",
+        BROADCAST_LIMIT.name: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
