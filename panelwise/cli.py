@@ -1,11 +1,15 @@
-"""Profile laboratory results and mine ordering habits for one dataset."""
+"""Profile laboratory results and mine ordering habits."""
 
 import argparse
 import inspect
+import json
+import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.items import ALLOWED_BATTERIES, EXCLUDED_BATTERIES, allowed_battery_or_test, battery_or_test
 from panelwise.jobs.associations import run_associations
@@ -20,35 +24,51 @@ from panelwise.runtime.session import build_session
 from panelwise.sources.datasets import check_dataset_name, read_results
 from panelwise.sources.jdbc import TABLE_PREFIX, Database
 from panelwise.sources.reports import Reports
+from panelwise.sources.store import Store
+from panelwise.streaming.catalog import STREAMS
+from panelwise.streaming.orders import store_rules
+from panelwise.streaming.runner import drain, watch_folder
 
 # Credentials come from the environment, because arguments show up in process lists and job histories.
 _CREDENTIALS = {"user": "PANELWISE_JDBC_USER", "password": "PANELWISE_JDBC_PASSWORD"}
+_DATA_ROOT_HELP = "folder that holds one folder of Parquet tables per dataset"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Wrong arguments end the process before Spark starts."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {query.purpose}")
+            print(f"{name}({', '.join(query.parameters)}): {query.purpose}")
         return
-    spark = build_session(f"panelwise {options.command} {options.dataset}")
+    if options.command == "query":
+        try:
+            options.parameters = _query_parameters(options.name, options.set)
+        except ValueError as fault:
+            parser.error(str(fault))
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(f"panelwise {options.command}")
     with temporary_scratch(spark):
-        options.run(options, Reports(spark, options.output, options.dataset))
+        options.run(spark, options)
 
 
 def _results(options: argparse.Namespace, reports: Reports) -> DataFrame:
-    if options.data_root:
+    if options.jdbc_url is None:
         return read_results(reports.spark, files.join(options.data_root, options.dataset))
     properties = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
     return run_extract(Database(options.jdbc_url, properties, options.table_prefix), reports, options.slices)
 
 
-def _profile(options: argparse.Namespace, reports: Reports) -> None:
+def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
+    reports = Reports(spark, options.output, options.dataset)
     run_profile(_results(options, reports), reports).counts.show(truncate=False)
 
 
-def _associations(options: argparse.Namespace, reports: Reports) -> None:
+def _associations(spark: SparkSession, options: argparse.Namespace) -> None:
+    reports = Reports(spark, options.output, options.dataset)
     if options.keep_only is None:
         item = battery_or_test(options.split)
     else:
@@ -58,62 +78,122 @@ def _associations(options: argparse.Namespace, reports: Reports) -> None:
         print(f"{rows.count()} {report} in {reports.path(report)}")
 
 
-def _query(options: argparse.Namespace, reports: Reports) -> None:
-    query = named_queries()[options.name].run
-    writes = "output_dir" in inspect.signature(query).parameters
-    destination = {"output_dir": reports.path(f"{options.name}_outputs")} if writes else {}
-    rows = query(reports.spark, files.join(options.data_root, options.dataset), **destination)
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    reports = Reports(spark, options.output, options.dataset)
+    query, parameters = named_queries()[options.name].run, options.parameters
+    if "output_dir" in inspect.signature(query).parameters:
+        parameters["output_dir"] = reports.path(f"{options.name}_outputs")
+    rows = query(spark, files.join(options.data_root, options.dataset), **parameters)
     print(f"{reports.write_table(options.name, rows).count()} rows in {reports.path(options.name)}")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, stream = Store(spark, options.store), STREAMS[options.name]
+    if options.rules_from:
+        store_rules(read_results(spark, options.rules_from), store)
+    writer = stream.maintain(watch_folder(spark, options.source, stream.schema, options.files_per_batch), store)
+    if options.every is None:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+
+
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).obsolete_folders():
+        print(folder)
+
+
+def _query_parameters(query: str, assignments: Sequence[str]) -> dict[str, Any]:
+    """Read each ``name=value`` as the type of that parameter's default. Lists are written as JSON."""
+    defaults, parameters = named_queries()[query].parameters, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{query} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}")
+        kind = type(defaults[name])
+        parameters[name] = {datetime: datetime.fromisoformat, tuple: json.loads}.get(kind, kind)(text)
+    return parameters
+
+
+def _checked(convert: Callable[[str], Any]) -> Callable[[str], Any]:
+    """An argument type that tells the user why ``convert`` refused the text."""
+
+    def argument(text: str) -> Any:
+        try:
+            return convert(text)
+        except ValueError as fault:
+            raise argparse.ArgumentTypeError(fault) from None
+
+    return argument
+
+
+@_checked
 def _share(text: str) -> float:
-    try:
-        return check_share("a threshold", float(text))
-    except ValueError as fault:
-        raise argparse.ArgumentTypeError(fault) from None
+    return check_share("a threshold", float(text))
 
 
-def _dataset(text: str) -> str:
-    try:
-        return check_dataset_name(text)
-    except ValueError as fault:
-        raise argparse.ArgumentTypeError(fault) from None
+@_checked
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(f"must be at least 1, got {text}")
+    return int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
-    data_root_help = "folder that holds one folder of Parquet tables per dataset"
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("dataset", type=_dataset, help="name of the dataset, which its reports carry")
-    target.add_argument("--output", required=True, help="folder for the reports")
-
-    source = argparse.ArgumentParser(add_help=False)
-    origin = source.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--data-root", help=data_root_help)
-    origin.add_argument("--jdbc-url", help=f"database to read, with {' and '.join(_CREDENTIALS.values())}")
-    source.add_argument("--table-prefix", default=TABLE_PREFIX, help="what precedes the dataset in its table's name")
-    source.add_argument("--slices", type=int, default=8, help="parallel connections to the database")
+def _add_dataset(command: argparse.ArgumentParser) -> None:
+    command.add_argument("dataset", type=_checked(check_dataset_name), help="its name, which its reports carry")
+    command.add_argument("--output", required=True, help="folder for the reports")
 
-    parser = argparse.ArgumentParser(prog="panelwise", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe all queries")
 
-    profile = commands.add_parser("profile", parents=[target, source], help="count results by kind of value")
-    profile.set_defaults(run=_profile)
+def _add_source(command: argparse.ArgumentParser) -> None:
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data-root", help=_DATA_ROOT_HELP)
+    origin.add_argument("--jdbc-url", help=f"database to read, with {' and '.join(_CREDENTIALS.values())}")
+    command.add_argument("--table-prefix", default=TABLE_PREFIX, help="what precedes the dataset in its table's name")
+    command.add_argument("--slices", type=_positive, default=8, help="parallel connections to the database")
+
 
-    mining = commands.add_parser("associations", parents=[target, source], help="report itemsets and rules")
-    mining.add_argument("--min-support", type=_share, default=MIN_SUPPORT, help="least share of all orders")
-    mining.add_argument("--min-confidence", type=_share, default=MIN_CONFIDENCE, help="least confidence of a rule")
-    mapping = mining.add_mutually_exclusive_group()
+def _add_mining(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--min-support", type=_share, default=MIN_SUPPORT, help="least share of all orders")
+    command.add_argument("--min-confidence", type=_share, default=MIN_CONFIDENCE, help="least confidence of a rule")
+    mapping = command.add_mutually_exclusive_group()
     mapping.add_argument(
         "--split", nargs="*", default=EXCLUDED_BATTERIES, metavar="BATTERY", help="count these as their single tests"
     )
     mapping.add_argument(
         "--keep-only", nargs="*", metavar="BATTERY", help="keep only these whole; without names, the usual nine"
     )
-    mining.set_defaults(run=_associations)
 
-    query = commands.add_parser("query", parents=[target], help="write a named query's result as Parquet")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the names that 'list' prints")
-    query.add_argument("--data-root", required=True, help=data_root_help)
-    query.set_defaults(run=_query)
+
+def _add_query(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="name", help="one of the names that 'list' prints")
+    command.add_argument("--data-root", required=True, help=_DATA_ROOT_HELP)
+    command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+
+
+def _add_store(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="folder of the maintained tables")
+
+
+def _add_stream(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=STREAMS, help="the table to maintain")
+    command.add_argument("--source", required=True, help="folder in which Parquet files arrive")
+    command.add_argument("--files-per-batch", type=_positive, default=1000, help="most files in one batch")
+    command.add_argument("--every", type=_positive, metavar="SECONDS", help="keep running; else stop when caught up")
+    command.add_argument("--rules-from", metavar="FOLDER", help="dataset to mine the rules of rule_health from")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="panelwise", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, purpose, run, option_groups in (
+        ("list", "name and describe all queries", None, []),
+        ("profile", "count results by kind of value", _profile, [_add_dataset, _add_source]),
+        ("associations", "report itemsets and rules", _associations, [_add_dataset, _add_source, _add_mining]),
+        ("query", "write a named query's result as Parquet", _query, [_add_query, _add_dataset]),
+        ("stream", "keep a table current as files arrive", _stream, [_add_stream, _add_store]),
+        ("obsolete", "list a store's folders that are no longer read", _obsolete, [_add_store]),
+    ):
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(command)
     return parser

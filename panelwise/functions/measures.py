@@ -43,3 +43,15 @@ def conviction() -> Column:
 def conviction_standard() -> Column:
     """Conviction as published (Brin et al., 1997): from the support of Y, and null if the rule is exact."""
     return F.try_divide(1 - F.try_divide(_count("freq_consequent"), _count("n_baskets")), 1 - confidence())
+
+
+def leverage() -> Column:
+    """The share of baskets with both sides, less the share that chance would give (Piatetsky-Shapiro, 1991)."""
+    return support() - F.try_divide(_count("freq_antecedent") * _count("freq_consequent"), F.pow("n_baskets", 2))
+
+
+def confidence_floor(z: float = 1.96) -> Column:
+    """The lower end of the interval of ``z`` standard errors around the confidence (Wilson, 1927)."""
+    trials, hits = _count("freq_antecedent"), _count("freq_union")
+    margin = z * F.sqrt(hits * (1 - confidence()) + z**2 / 4)
+    return (hits + z**2 / 2 - margin) / (trials + z**2)

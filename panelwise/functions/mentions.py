@@ -1,7 +1,9 @@
 """Mentions of presence, detection, negation and polarity. Every function expects lower-cased text."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from panelwise.functions.results import BREAK
 from panelwise.functions.text import WORD_END, WORD_START
 
 # The wording that counts as a finding, as its negation and as its polarity.
@@ -11,6 +13,8 @@ NEGATION = rf"{WORD_START}(?:no{WORD_END}|not{WORD_END}|non|undetect)"
 POS = WORD_START + "pos"
 NEG = WORD_START + "neg"
 
+_CLAUSE_END = rf"{BREAK}|[.,;]\s|\sbut\s"
+
 
 def has_present(text: Column) -> Column:
     """Whether ``present`` occurs, even inside a word."""
@@ -40,3 +44,13 @@ def has_pos(text: Column) -> Column:
 def has_neg(text: Column) -> Column:
     """Whether a word starts with ``neg``."""
     return text.contains("neg") & text.rlike(NEG)
+
+
+def affirms(text: Column) -> Column:
+    """Whether the text mentions a finding and has no negating word."""
+    return has_finding(text) & ~is_negated(text)
+
+
+def affirms_in_a_clause(text: Column) -> Column:
+    """Whether some clause affirms a finding on its own, as in ``cells present, no organisms seen``."""
+    return F.exists(F.split(text, _CLAUSE_END), affirms)

@@ -17,6 +17,11 @@ def gather_set(item: Column | str) -> Column:
     return F.sort_array(F.collect_set(item))
 
 
+def unite_sets(items: Column | str) -> Column:
+    """The aggregate that unites a group's sets. It holds all of them at once, so it is for groups of few rows."""
+    return as_set(F.flatten(F.collect_list(items)))
+
+
 def set_text(items: Column | str) -> Column:
     """A set of items of any type in its written form, ``a::b``."""
     items = F.col(items) if isinstance(items, str) else items

@@ -1,5 +1,6 @@
 """Both jobs for every calendar year, resumable year by year."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ _SUMMARY = (
     "dataset_year int, n_rows bigint, n_unclassified bigint, n_baskets bigint, n_itemsets bigint, n_rules bigint"
 )
 
+_log = logging.getLogger(__name__)
+
 
 def run_years(results: DataFrame, output_dir: str, min_count: int = 10) -> DataFrame:
     """Write each year's profile, itemsets and rules, and return one summary row per year.
@@ -32,7 +35,9 @@ def run_years(results: DataFrame, output_dir: str, min_count: int = 10) -> DataF
 
     def finish(year: int) -> DataFrame:
         summary = VersionedTable(spark, files.join(output_dir, f"finished_{year}"), _SUMMARY)
-        if not summary.exists():
+        if summary.exists():
+            _log.info("%d is finished already", year)
+        else:
             with temporary_scratch(spark):
                 summary.write(_run_year(results, year, Reports(spark, output_dir, str(year)), min_count))
         return summary.read()

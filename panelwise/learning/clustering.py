@@ -8,28 +8,37 @@ from pyspark.sql import functions as F
 _FINE_PER_CLUSTER = 8
 
 
-def cluster_centres(points: DataFrame, k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres for stored ``features`` with a ``weight``, the heaviest cluster first.
+def with_clusters(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Give stored ``features`` with a ``weight`` a ``cluster_no`` below ``k``, 0 being the heaviest cluster.
 
     MLlib picks its starting centres without regard to weights and can miss a heavy point altogether. So it
     is asked for many more clusters than needed, and these few centres are then merged by weight.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     model = KMeans(k=k * _FINE_PER_CLUSTER, weightCol="weight", maxIter=5, seed=seed).fit(points)
-    weights = dict(model.transform(points).groupBy("prediction").agg(F.sum("weight")).collect())
+    assigned = model.transform(points)
+    weights = dict(assigned.groupBy("prediction").agg(F.sum("weight")).collect())
     used = sorted(weights)
-    return merge_centres(np.array(model.clusterCenters())[used], np.array([weights[number] for number in used]), k)
+    merged = merge_clusters(np.array(model.clusterCenters())[used], np.array([weights[fine] for fine in used]), k)
+    cluster_of = F.map_from_arrays(F.lit(used), F.lit(merged.tolist()))
+    return assigned.withColumn("cluster_no", cluster_of[F.col("prediction")]).drop("prediction")
 
 
-def merge_centres(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Merge the two clusters whose union adds the least squared distance (Ward, 1963) until ``k`` remain."""
-    centres, weights = centres.astype(float), weights.astype(float)
+def merge_clusters(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The number, by falling weight, of the cluster that each centre ends up in.
+
+    The two clusters whose union adds the least squared distance are merged (Ward, 1963) until ``k`` remain.
+    """
+    centres, weights, cluster_of = centres.astype(float), weights.astype(float), np.arange(len(centres))
     while len(centres) > k:
         products = centres @ centres.T
         distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
         cost = distances * np.outer(weights, weights) / np.add.outer(weights, weights)
         np.fill_diagonal(cost, np.inf)
-        kept, merged = np.unravel_index(cost.argmin(), cost.shape)
+        kept, merged = sorted(np.unravel_index(cost.argmin(), cost.shape))
         centres[kept] = np.average(centres[[kept, merged]], axis=0, weights=weights[[kept, merged]])
         weights[kept] += weights[merged]
         centres, weights = np.delete(centres, merged, axis=0), np.delete(weights, merged)
-    return centres[np.argsort(-weights, kind="stable")]
+        cluster_of = np.where(cluster_of == merged, kept, cluster_of - (cluster_of > merged))
+    return np.argsort(np.argsort(-weights, kind="stable"))[cluster_of]

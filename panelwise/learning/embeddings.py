@@ -1,61 +1,72 @@
 """A vector for every battery and test, learned from the company that it keeps in baskets.
 
-An item is described by how often each established item accompanies it. The square roots of those shares
-are projected on their main axes (Hellinger PCA; Lebret and Collobert, 2014). Unlike stochastic training,
-this needs only counts and gives the same vectors in every run.
+An item is described by how much more often than usual each established item accompanies it, as a difference
+of square roots of shares. These profiles are projected on their main axes (after Lebret and Collobert,
+2014). Unlike stochastic training, this needs only counts and gives the same vectors in every run.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.vectors import constant, dot
 from panelwise.functions.vocabulary import Vocabulary
-from panelwise.operators.patterns import Patterns, item_counts
+from panelwise.operators.patterns import Patterns
+from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize
 
+# Added to the observed and the expected meetings of two items, so that rare ones do not seem to avoid each other.
+_SCEPTICISM = 10
 
-def embed_items(baskets: DataFrame, dimensions: int = 24, min_support: float = 0.005) -> DataFrame:
+
+def embed_items(baskets: DataFrame, dimensions: int = 32, min_support: float = 0.005) -> DataFrame:
     """One row per item with its unit ``vector`` and the established item that it most likely stands in for.
 
-    A stand-in keeps the same company but is rarely on the same order: ``stand_in_score`` is the cosine
-    ``similarity`` times the share of the item's orders that lack the stand-in. An item that never meets an
-    established one has a vector of zeros and no stand-in.
+    A stand-in keeps the same company but is not on the same order: ``stand_in_score`` is the cosine
+    ``similarity`` times the share of the meetings expected by chance that fail to happen. Without a positive
+    score there is no stand-in. The last coordinate marks the items that keep no particular company.
 
     The axes are fitted on the items with at least ``min_support``, whose number does not grow with the
     data. All items, however many, are projected where they are stored.
     """
     patterns = Patterns.of(baskets)
     established = patterns.common_items(min_support)
-    company = materialize(_company(patterns.rows, established))
-
-    shares = dict(company.where(F.col("item").isin(established.items)).select("item", "shares").collect())
-    profiles = np.sqrt([shares[item] for item in established.items]).reshape(len(established), len(established))
-    axes = _main_axes(_unit_rows(profiles), dimensions)
-    anchors = _unit_rows(profiles @ axes.T)
-
-    length = F.sqrt(_dot(F.col("vector"), F.col("vector")))
-    options = F.transform(
-        _matrix(anchors),
-        lambda anchor, at: _option(established.item(at + 1), _dot(anchor, F.col("vector")), F.get("shares", at)),
-    )
-    best = F.array_max(
-        F.filter(options, lambda option: (option["stand_in"] != F.col("item")) & (option["stand_in_score"] > 0))
-    )
+    company = materialize(_company(patterns, established))
+
+    fitted = {row.item: row for row in company.where(F.col("item").isin(established.items)).collect()}
+    supports = np.array([fitted[item].support for item in established.items])
+    shares = np.array([fitted[item].shares for item in established.items]).reshape(len(supports), len(supports))
+    profiles = np.maximum(np.sqrt(shares) - np.sqrt(supports), 0)
+    axes = _main_axes(_unit_rows(profiles), dimensions - 1)
+
+    def option(anchor: Column, index: Column) -> Column:
+        similarity = dot(anchor, F.col("vector"))
+        met, expected = (F.get(rate, index) * F.col("n_orders") for rate in (F.col("shares"), constant(supports)))
+        avoidance = F.greatest(1 - (met + _SCEPTICISM) / (expected + _SCEPTICISM), F.lit(0.0))
+        fields = {"stand_in_score": similarity * avoidance, "stand_in": established.item(index + 1)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()), similarity.alias("similarity"))
+
+    options = F.transform(constant(_unit_rows(profiles @ axes.T)), option)
+    eligible = F.filter(options, lambda other: (other["stand_in"] != F.col("item")) & (other["stand_in_score"] > 0))
     return (
-        company.withColumn("profile", F.transform("shares", lambda share: F.sqrt(share)))
-        .withColumn("vector", F.transform(_matrix(axes), lambda axis: _dot(axis, F.col("profile"))))
-        .withColumn("length", length)
-        .withColumn("vector", F.transform("vector", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0))))
-        .withColumn("best", best)
+        spread(company)
+        .withColumn("profile", F.zip_with("shares", constant(supports), _excess))
+        .withColumn("vector", F.transform(constant(axes), lambda axis: dot(axis, F.col("profile"))))
+        .withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
+        .withColumn("vector", F.transform("vector", lambda x: F.zeroifnull(F.try_divide(x, "length"))))
+        .withColumn("best", F.array_max(eligible))
+        .withColumn("vector", F.array_append("vector", (F.col("length") == 0).cast("double")))
         .select("item", "n_orders", "vector", "best.stand_in", "best.similarity", "best.stand_in_score")
     )
 
 
-def _company(patterns: DataFrame, established: Vocabulary) -> DataFrame:
-    """Per item, the ``shares`` of its orders that hold each other established item."""
+def _company(patterns: Patterns, established: Vocabulary) -> DataFrame:
+    """Per item, its ``support`` and the ``shares`` of its orders that hold each other established item."""
     together = (
-        patterns.select(F.explode("items").alias("item"), established.restrict("items").alias("others"), "weight")
-        .withColumn("other", F.explode("others"))
+        spread(patterns.rows)
+        .withColumn("others", established.restrict("items"))
+        .withColumn("item", F.explode("items"))
+        .withColumn("other", F.explode_outer("others"))
         .where(F.col("other") != F.col("item"))
         .groupBy("item", "other")
         .agg(F.sum("weight").alias("n_both"))
@@ -63,12 +74,12 @@ def _company(patterns: DataFrame, established: Vocabulary) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("other", "n_both"))).alias("n_with"))
     )
     shares = F.transform(established.literal, lambda name: F.zeroifnull(F.col("n_with")[name]) / F.col("n_orders"))
-    return item_counts(patterns).join(together, "item", "left").select("item", "n_orders", shares.alias("shares"))
+    counted = patterns.item_frequencies().join(together, "item", "left")
+    return counted.select("item", "n_orders", "support", shares.alias("shares"))
 
 
-def _option(stand_in: Column, similarity: Column, share_together: Column) -> Column:
-    score = similarity * (1 - share_together)
-    return F.struct(score.alias("stand_in_score"), stand_in.alias("stand_in"), similarity.alias("similarity"))
+def _excess(share: Column, usual_share: Column) -> Column:
+    return F.greatest(F.sqrt(share) - F.sqrt(usual_share), F.lit(0.0))
 
 
 def _main_axes(profiles: np.ndarray, dimensions: int) -> np.ndarray:
@@ -82,12 +93,3 @@ def _main_axes(profiles: np.ndarray, dimensions: int) -> np.ndarray:
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def _matrix(rows: np.ndarray) -> Column:
-    """A matrix as one constant; sending it as JSON spares a call to the JVM for every number."""
-    return F.from_json(F.lit(str(rows.tolist())), "array<array<double>>")
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from panelwise.functions.results import comment_lines, value_of
 from panelwise.functions.text import shape, tagged, token_pairs, tokens, trigrams
 from panelwise.operators.mentions import FINDINGS
+from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import concurrently, spread
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.reports import Reports
 
 _N_FEATURES = 2**14
+_BLANK_VOTE = 0.1
 
 
 def with_features(results: DataFrame) -> DataFrame:
@@ -37,29 +39,34 @@ def with_features(results: DataFrame) -> DataFrame:
         .withColumn("_comment", shape(F.concat_ws(" ", comment_lines(F.col("_text")))))
         .withColumn("_terms", terms)
     )
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    return hashing.transform(termed).drop("_text", "_value", "_comment", "_terms")
+    return _hashed(termed).drop("_text", "_value", "_comment", "_terms")
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit a model to ``features``, ``finding`` and ``weight``.
+def _hashed(termed: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=_N_FEATURES, binary=True).transform(termed)
 
-    One blank example per finding acts as a prior, so that all three stay possible however few are labelled.
+
+def train(texts: DataFrame) -> LogisticRegressionModel:
+    """Fit a model to ``features`` and their ``votes``: how often each of the ``FINDINGS`` was given.
+
+    One blank text with a small vote for every finding keeps all three possible however few are labelled.
     """
-    blanks = examples.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(FINDINGS))).alias("finding"), F.lit("").alias("result"), F.lit("").alias("test_name")
+    blank = texts.sparkSession.range(1, numPartitions=1).select(
+        F.array().cast("array<string>").alias("_terms"), F.lit([_BLANK_VOTE] * len(FINDINGS)).alias("votes")
+    )
+    examples = (
+        texts.select("features", "votes")
+        .union(_hashed(blank).select("features", "votes"))
+        .select("features", F.posexplode("votes").alias("label", "weight"))
+        .where(F.col("weight") > 0)
     )
-    columns = ("features", "finding", "weight")
-    rows = examples.select(*columns).union(with_features(blanks).withColumn("weight", F.lit(0.1)).select(*columns))
-    label = F.array_position(F.lit(list(FINDINGS)), F.col("finding")) - 1
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.02, maxIter=25)
-    return learner.fit(rows.withColumn("label", label.cast("double")))
+    return LogisticRegression(family="multinomial", weightCol="weight", regParam=0.02, maxIter=15).fit(examples)
 
 
-def predict(model: LogisticRegressionModel, results: DataFrame) -> DataFrame:
-    """Add the ``predicted`` finding of each non-null result, and its probability as ``score``."""
-    return model.transform(with_features(results)).select(
-        *results.columns,
+def predict(model: LogisticRegressionModel, texts: DataFrame) -> DataFrame:
+    """Replace ``features`` by the ``predicted`` finding and its probability as ``score``."""
+    return model.transform(texts).select(
+        *texts.drop("features").columns,
         F.get(F.lit(list(FINDINGS)), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("score"),
     )
@@ -70,37 +77,40 @@ def read_findings(reviews: DataFrame, reports: Reports, n_folds: int = 3) -> Dat
 
     Labelled rows are predicted fold by fold from the other folds, and their error goes to the report
     ``finding_errors``. The model of all labelled rows is saved as ``finding_model``; reloaded, it reads
-    the rows that are still waiting.
+    the rows that are still waiting. Texts repeat often, so each is learned and read once per fold.
     """
     if n_folds < 2:
         raise ValueError(f"n_folds must be at least 2, got {n_folds}")
     is_labelled = F.col("finding").isin(*FINDINGS)
     waiting = n_folds
     fold = F.when(is_labelled, F.pmod(F.xxhash64("review_id"), F.lit(n_folds))).otherwise(waiting)
-    reviews = reviews.where(F.col("result").isNotNull()).withColumn("fold", fold)
-    distinct = reviews.where(is_labelled).groupBy("result", "test_name", "finding", "fold").agg(F.count("*").alias("weight"))
-    examples = materialize(with_features(spread(distinct)))
-
-    models = concurrently(
-        reviews.sparkSession, lambda held_out: train(examples.where(F.col("fold") != held_out)), range(n_folds + 1)
-    )
-    models[waiting].write().overwrite().save(reports.path("finding_model"))
-    models[waiting] = LogisticRegressionModel.load(reports.path("finding_model"))
-
-    by_fold = [predict(model, reviews.where(F.col("fold") == number)) for number, model in enumerate(models)]
-    predictions = materialize(reduce(DataFrame.union, by_fold).select("review_id", "finding", "predicted", "score"))
-    reports.write_table("finding_errors", _errors(predictions.where(is_labelled)))
-    return predictions
-
-
-def _errors(predictions: DataFrame) -> DataFrame:
-    """The error rate beside that of always guessing the commonest finding."""
-    return (
-        predictions.groupBy("finding")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("predicted") != F.col("finding")).alias("n_wrong"))
-        .agg(
-            F.sum("n").alias("n_labelled"),
-            (F.sum("n_wrong") / F.sum("n")).alias("error_rate"),
-            (1 - F.max("n") / F.sum("n")).alias("baseline_error_rate"),
-        )
+    key = {"result": F.lower("result"), "test_name": F.lower("test_name"), "fold": fold}
+    keyed = reviews.where(F.col("result").isNotNull()).withColumns(key)
+    votes = F.array(*(F.count_if(F.col("finding") == finding) for finding in FINDINGS))
+    texts = materialize(with_features(spread(keyed.groupBy(*key).agg(votes.alias("votes")))))
+
+    def model_for(held_out: int) -> LogisticRegressionModel:
+        model = train(texts.where(F.col("fold") != held_out))
+        if held_out != waiting:
+            return model
+        model.write().overwrite().save(reports.path("finding_model"))
+        return LogisticRegressionModel.load(reports.path("finding_model"))
+
+    models = concurrently(reports.spark, model_for, range(n_folds + 1))
+    by_fold = [predict(model, texts.where(F.col("fold") == number)) for number, model in enumerate(models)]
+    readings = Lookup(reduce(DataFrame.union, by_fold), list(key))
+    reports.write_table("finding_errors", _errors(readings.rows))
+    return readings.join(keyed).select("review_id", "finding", "predicted", "score")
+
+
+def _errors(readings: DataFrame) -> DataFrame:
+    """The error rate on the labelled rows, beside that of always guessing the commonest finding."""
+    votes = {finding: F.col("votes")[index] for index, finding in enumerate(FINDINGS)}
+    n_labelled = F.sum(sum(votes.values()))
+    n_right = F.sum(F.coalesce(*(F.when(F.col("predicted") == finding, n) for finding, n in votes.items())))
+    n_commonest = F.greatest(*map(F.sum, votes.values()))
+    return readings.agg(
+        n_labelled.alias("n_labelled"),
+        (1 - F.try_divide(n_right, n_labelled)).alias("error_rate"),
+        (1 - F.try_divide(n_commonest, n_labelled)).alias("baseline_error_rate"),
     )

@@ -1,53 +1,49 @@
 """Sorting orders into a few types by the items that they contain."""
 
-import numpy as np
+from typing import NamedTuple
+
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.learning.clustering import cluster_centres
-from panelwise.operators.patterns import Patterns, common_items, item_counts, merge_baskets
-from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.learning.clustering import with_clusters
+from panelwise.operators.patterns import Patterns, item_counts, merge_baskets
+from panelwise.runtime.joins import Lookup
+from panelwise.runtime.scratch import materialize
 
 
-def cluster_baskets(baskets: DataFrame, k: int = 8, min_support: float = 0.001, seed: int = 0) -> DataFrame:
-    """Add each basket's ``cluster_no``, from k-means on its vector of ones and zeros.
+class OrderTypes(NamedTuple):
+    """The baskets with their ``cluster_no``, and each cluster's size and item shares."""
 
-    An item below ``min_support`` is close to zero in every centre and hardly moves a distance, so only the
-    common items are dimensions. The model is fitted and applied once per pattern.
-    """
-    baskets, totals = materialize_measured(baskets, n_baskets=F.count("*"))
-    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
-    if not vocabulary:
-        return baskets.withColumn("cluster_no", F.lit(0))
-    keyed = baskets.withColumn("pattern", vocabulary.restrict("items"))
-    patterns = materialize(merge_baskets(keyed.select(F.col("pattern").alias("items"))).sortWithinPartitions("items"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.items, inputCol="items", outputCol="features")
-    centres = cluster_centres(vectorizer.transform(patterns), k, seed)
+    baskets: DataFrame
+    contents: DataFrame
 
-    assigned = patterns.withColumn("positions", vocabulary.codes("items")).select(
-        F.col("items").alias("pattern"), _nearest_centre("positions", centres).alias("cluster_no")
-    )
-    return lookup_join(keyed, assigned, ["pattern"]).drop("pattern")
 
+def cluster_baskets(baskets: DataFrame, k: int = 8, min_support: float = 0.001, seed: int = 0) -> OrderTypes:
+    """Cluster stored baskets by k-means on their vectors of ones and zeros.
 
-def _nearest_centre(positions: str, centres: np.ndarray) -> Column:
-    """The centre nearest to the vector with ones at ``positions``, whose own length is the same for all."""
+    An item below ``min_support`` is close to zero in every centre and hardly moves a distance, so only the
+    common items are dimensions. The model is fitted and applied once per distinct set of those.
+    """
+    patterns = Patterns.of(baskets)
+    vocabulary = patterns.common_items(min_support)
+    common_part = vocabulary.restrict("items")
+    points = merge_baskets(patterns.rows.withColumn("items", common_part))
+    if vocabulary:
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.items, inputCol="items", outputCol="features")
+        points = with_clusters(vectorizer.transform(materialize(points.sortWithinPartitions("items"))), k, seed)
+    else:
+        points = points.withColumn("cluster_no", F.lit(0))
+    clusters = Lookup(points.select(F.col("items").alias("common_part"), "cluster_no"), ["common_part"])
 
-    def distance(centre: np.ndarray) -> Column:
-        coordinates = F.lit(centre)
-        start = F.lit(float(centre @ centre))
-        return F.aggregate(positions, start, lambda total, position: total - 2 * F.element_at(coordinates, position))
+    def typed(rows: DataFrame) -> DataFrame:
+        return clusters.join(rows.withColumn("common_part", common_part)).drop("common_part")
 
-    options = [F.struct(distance(centre).alias("distance"), F.lit(number).alias("number")) for number, centre in enumerate(centres)]
-    return F.array_min(F.array(*options))["number"]
+    return OrderTypes(typed(baskets), _contents(typed(patterns.rows)))
 
 
-def describe_clusters(clustered: DataFrame) -> DataFrame:
-    """Each cluster's size, and the share of its orders that contain each item."""
-    patterns = Patterns.of(clustered, ["cluster_no"]).rows
+def _contents(patterns: DataFrame) -> DataFrame:
     sizes = patterns.groupBy("cluster_no").agg(F.sum("weight").alias("cluster_size"))
-    return item_counts(patterns, ["cluster_no"]).join(sizes, "cluster_no").select(
-        "cluster_no", "cluster_size", "item", "n_orders", (F.col("n_orders") / F.col("cluster_size")).alias("share")
-    )
+    share = (F.col("n_orders") / F.col("cluster_size")).alias("share")
+    counts = item_counts(patterns, ["cluster_no"]).join(sizes, "cluster_no")
+    return counts.select("cluster_no", "cluster_size", "item", "n_orders", share)

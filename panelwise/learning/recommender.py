@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelwise.operators.affinity import directed_pairs
 from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.parallel import concurrently
+from panelwise.runtime.parallel import concurrently, spread
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize_measured
 from panelwise.sources.reports import Reports
@@ -40,9 +40,8 @@ class Recommender(NamedTuple):
             .withColumn("candidate", F.explode("items"))
             .select(F.xxhash64(F.array_remove("items", F.col("candidate"))).alias("context"), "candidate", "weight")
         )
-        companions = directed_pairs(patterns).select(
-            "item", F.col("other").alias("candidate"), (F.col("n_both") / (F.col("n_item") + _SCEPTICISM)).alias("weight")
-        )
+        share = F.col("n_both") / (F.col("n_item") + _SCEPTICISM)
+        companions = directed_pairs(patterns).select("item", F.col("other").alias("candidate"), share.alias("weight"))
         return cls(completions, companions, item_counts(patterns.rows).toDF("candidate", "weight"))
 
     def save(self, reports: Reports) -> None:
@@ -63,25 +62,32 @@ class Recommender(NamedTuple):
         """
         contexts, sizes = materialize_measured(baskets.select("items").distinct(), widest=F.max(F.size("items")))
         depth = (sizes["widest"] or 0) + N_SUGGESTIONS
-        exact = _rankings(self.completions, "context", N_SUGGESTIONS).select("context", F.col("ranking.candidate").alias("exact"))
-        nearby = (
-            lookup_join(contexts.withColumn("item", F.explode("items")), _rankings(self.companions, "item", depth), ["item"])
-            .withColumn("ranking", F.filter("ranking", lambda entry: ~F.array_contains("items", entry["candidate"])))
-            .groupBy(F.xxhash64("items").alias("context"))
-            .agg(F.sort_array(F.flatten(F.collect_list(F.slice("ranking", 1, N_SUGGESTIONS))))["candidate"].alias("nearby"))
-        )
+        exact = _rankings(self.completions, "context", N_SUGGESTIONS).select("context", "ranking.candidate")
+        nearby = self._best_companions(contexts, depth)
         common = self.popularity.orderBy(F.desc("weight"), "candidate").limit(depth).agg(_ranking()["candidate"])
 
         nothing = F.slice("items", 1, 0)
         backed_off = F.concat(F.coalesce("exact", nothing), F.coalesce("nearby", nothing), common.scalar())
         suggestions = (
             contexts.withColumn("context", F.xxhash64("items"))
-            .join(exact, "context", "left")
+            .join(exact.toDF("context", "exact"), "context", "left")
             .join(nearby, "context", "left")
             .select("items", F.slice(F.array_except(backed_off, "items"), 1, N_SUGGESTIONS).alias("suggestions"))
         )
         return lookup_join(baskets, suggestions, ["items"])
 
+    def _best_companions(self, contexts: DataFrame, depth: int) -> DataFrame:
+        """Per context, the ``nearby`` items: the strongest companions of its members that it lacks."""
+        within_reach = F.slice("ranking", 1, F.size("items") + N_SUGGESTIONS)
+        lacking = F.filter(within_reach, lambda entry: ~F.array_contains("items", entry["candidate"]))
+        members = spread(contexts).withColumn("item", F.explode("items"))
+        return (
+            lookup_join(members, _rankings(self.companions, "item", depth), ["item"])
+            .select(F.xxhash64("items").alias("context"), F.slice(lacking, 1, N_SUGGESTIONS).alias("best"))
+            .groupBy("context")
+            .agg(F.sort_array(F.flatten(F.collect_list("best")))["candidate"].alias("nearby"))
+        )
+
 
 def _ranking() -> Column:
     return F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("order"), "candidate")))

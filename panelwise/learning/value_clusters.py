@@ -1,19 +1,19 @@
 """Clustering unclassified values, so that each cluster can be considered as a new category."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.mentions import has_finding, is_negated
 from panelwise.functions.text import tokens, trigrams
+from panelwise.learning.clustering import with_clusters
 from panelwise.operators.wording import shaped_unclassified_values
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize, materialize_measured
 
 _TYPICAL_TESTS = 10
-_FEATURES_PER_VIEW = 2**11
+_FEATURES_PER_VIEW = 2**9
 
 
 def cluster_unclassified_values(results: DataFrame, k: int = 24, seed: int = 0) -> DataFrame:
@@ -33,10 +33,9 @@ def cluster_unclassified_values(results: DataFrame, k: int = 24, seed: int = 0)
         .sortWithinPartitions("shape"),
         n_shapes=F.count("*"),
     )
-    if totals["n_shapes"] > 1:
-        points = _with_features(shapes).withColumn("weight", F.sqrt("n"))
-        learner = KMeans(k=k, weightCol="weight", predictionCol="cluster_no", distanceMeasure="cosine", maxIter=10, seed=seed)
-        shapes = materialize(learner.fit(points).transform(points).select("shape", "n", "cluster_no"))
+    if totals["n_shapes"]:
+        points = materialize(_with_features(shapes).select("shape", "n", "features", F.sqrt("n").alias("weight")))
+        shapes = materialize(with_clusters(points, k, seed).select("shape", "n", "cluster_no"))
     else:
         shapes = shapes.withColumn("cluster_no", F.lit(0))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelwise.functions.items import battery_or_test
 from panelwise.functions.sets import gather_set, set_text
 from panelwise.operators.patterns import item_counts
+from panelwise.runtime.joins import Lookup
 from panelwise.sources.schemas import ORDER_KEY
 
 
@@ -31,6 +32,17 @@ def order_items(results: DataFrame, item: Column | None = None, key: Sequence[st
     return without_nulls(results.withColumn("item", battery_or_test() if item is None else item), *key, "item")
 
 
+def per_order(rows: DataFrame, key: Sequence[str] = ORDER_KEY, **aggregates: Column) -> DataFrame:
+    """The key of each order with the named aggregates of its rows.
+
+    Spark sorts rows in order to gather them into arrays. They arrive nearly in time order, so the time
+    leads the grouping, which leaves that sort little to do.
+    """
+    time_first = sorted(key, key=lambda column: column != "ordered_datetime")
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(*time_first).agg(*named).select(*key, *aggregates)
+
+
 def order_baskets(
     results: DataFrame, item: Column | None = None, key: Sequence[str] = ORDER_KEY, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -39,7 +51,7 @@ def order_baskets(
     Items are made distinct before the shuffle, so an order with a huge number of rows sends at most one
     copy of each name per task.
     """
-    return order_items(results, item, key).groupBy(*key, *by).agg(gather_set("item").alias("items"))
+    return per_order(order_items(results, item, key), [*key, *by], items=gather_set("item"))
 
 
 def written_baskets(baskets: DataFrame, *others: str, key: Sequence[str] = ORDER_KEY) -> DataFrame:
@@ -49,21 +61,25 @@ def written_baskets(baskets: DataFrame, *others: str, key: Sequence[str] = ORDER
     )
 
 
-def group_orders(results: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFrame:
+def group_orders(results: DataFrame, key: Sequence[str] = ORDER_KEY, long_above: int = 10_000) -> DataFrame:
     """Each order's sorted (battery, test) ``lines``, repeats and nulls kept.
 
-    Repeats travel through the shuffles as counts and are only written out in the final row.
+    An order of more than ``long_above`` lines consists mostly of repeats. Those travel through the shuffles
+    as counts and are only written out in the final row.
     """
-    line = F.struct("battery_name", "test_name").alias("line")
-    counted = F.sort_array(F.collect_list(F.struct(line, F.col("count").cast("int").alias("copies"))))
-    lines = F.flatten(F.transform(counted, lambda entry: F.array_repeat(entry["line"], entry["copies"])))
-    return (
-        order_lines(results, key)
-        .groupBy(*key, "battery_name", "test_name")
-        .count()
-        .groupBy(*key)
-        .agg(lines.alias("lines"), F.sum("count").alias("n_lines"))
-    )
+    lines = order_lines(results, key).select(*key, F.struct("battery_name", "test_name").alias("line"))
+    long_orders = Lookup(lines.groupBy(*key).count().where(F.col("count") > long_above), key)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return per_order(rows, key, lines=F.sort_array(F.collect_list("line")), n_lines=F.count("*"))
+
+    if long_orders.is_empty:
+        return gathered(lines)
+    counted = long_orders.join(lines, "semi").groupBy(*key, "line").count()
+    entries = F.sort_array(F.collect_list(F.struct("line", F.col("count").cast("int").alias("copies"))))
+    repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry["line"], entry["copies"])))
+    written_out = per_order(counted, key, lines=repeated, n_lines=F.sum("count"))
+    return gathered(long_orders.join(lines, "anti")).union(written_out)
 
 
 def order_count(baskets: DataFrame) -> DataFrame:

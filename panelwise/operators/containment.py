@@ -24,7 +24,8 @@ class SetIndex:
         most_used_first = sorted(uses.groupBy("item").count().collect(), key=lambda row: (-row["count"], row.item))
         self.vocabulary = Vocabulary([row.item for row in most_used_first], rows.schema[column].dataType.simpleString())
         codes = self.vocabulary.codes(column)
-        self._filed = stored.rekeyed(["anchor"], {"anchor": F.array_max(codes), "required": self.vocabulary.mask(codes)})
+        filing = {"anchor": F.array_max(codes), "required": self.vocabulary.mask(codes)}
+        self._filed = stored.rekeyed(["anchor"], filing)
         self.rows = stored.rows
 
     def masked(self, baskets: DataFrame) -> DataFrame:

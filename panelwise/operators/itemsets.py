@@ -11,6 +11,7 @@ MLlib's ``FPGrowth`` gives the same sets, but it reads every basket rather than
 an item's whole tree in one task, and can neither mine groups apart nor stop at a size.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -28,6 +29,8 @@ from panelwise.runtime.settings import TASK_LIMIT
 
 MIN_SUPPORT = 0.05
 
+_log = logging.getLogger(__name__)
+
 
 def check_share(name: str, value: float) -> float:
     """The threshold itself, if it lies between 0 and 1."""
@@ -55,6 +58,7 @@ def frequent_itemsets(
         raise ValueError("min_count and max_size must be at least 1")
     thresholds = Thresholds(check_share("min_support", min_support), min_count, max_size or math.inf)
     patterns = Patterns.of(baskets, by)
+    _log.info("mining %d baskets at a support of %g", patterns.n_baskets, min_support)
     with_vocabulary = _vocabularies(patterns, thresholds, by)
 
     codes = F.transform("items", lambda item: F.array_position("vocabulary", item).cast("int"))

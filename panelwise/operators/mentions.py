@@ -149,3 +149,34 @@ def flag_agreement(reviews: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("finding") == finding).alias(f"n_{finding}") for finding in FINDINGS))
         .withColumn("agreement", F.greatest(*names) / sum(map(F.col, names)))
     )
+
+
+def negation_scope_accuracy(reviews: DataFrame) -> DataFrame:
+    """How well "a finding that is not negated" picks out the positive readings, for each scope of negation.
+
+    Only results that mention a finding are judged. A negating word reaches over the whole text or over its
+    own clause, and the text is the whole result or just its value.
+    """
+    text, value = F.col("text"), F.col("value")
+    verdicts = {
+        "whole_result": words.affirms(text),
+        "whole_value": words.affirms(value),
+        "result_clauses": words.affirms_in_a_clause(text),
+        "value_clauses": words.affirms_in_a_clause(value),
+    }
+    is_positive = F.col("finding") == "positive"
+    n_right = F.count_if(F.col("is_affirmed") & is_positive)
+    return (
+        reviews.withColumn("text", F.lower("result"))
+        .where(F.col("finding").isin(*FINDINGS) & words.has_finding(text))
+        .withColumn("value", F.lower(value_of(F.col("result"))))
+        .withColumns(verdicts)
+        .unpivot("finding", list(verdicts), "scope", "is_affirmed")
+        .groupBy("scope")
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.count_if("is_affirmed").alias("n_affirmed"),
+            F.try_divide(n_right, F.count_if("is_affirmed")).alias("precision"),
+            F.try_divide(n_right, F.count_if(is_positive)).alias("recall"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
-from panelwise.operators.baskets import without_nulls
+from panelwise.operators.baskets import per_order, without_nulls
 from panelwise.operators.components import connected_components
 from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import lookup_join
@@ -54,11 +54,9 @@ def linked_order_groups(results: DataFrame) -> DataFrame:
 def battery_completeness(results: DataFrame, members: DataFrame) -> DataFrame:
     """For each battery and each test listed for it or reported under it, the share of orders with that test."""
     pair = ["battery_code", "test_code"]
-    battery_orders = (
-        without_nulls(results, *ORDER_KEY)
-        .where(F.col("battery_code_ordered") != "")
-        .groupBy(*ORDER_KEY, F.col("battery_code_ordered").alias("battery_code"))
-        .agg(gather_set("test_code_ordered").alias("items"))
+    lines = without_nulls(results, *ORDER_KEY).withColumnRenamed("battery_code_ordered", "battery_code")
+    battery_orders = per_order(
+        lines.where(F.col("battery_code") != ""), [*ORDER_KEY, "battery_code"], items=gather_set("test_code_ordered")
     )
     patterns = Patterns.of(battery_orders, ["battery_code"]).rows
     reported = item_counts(patterns, ["battery_code"]).toDF(*pair, "n_with_test")

@@ -1,9 +1,10 @@
-"""Itemset counts that outside laboratories send: cleaning, auditing and pooling them."""
+"""Itemset counts that outside laboratories send: cleaning, auditing, pooling and comparing them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import as_set
+from panelwise.operators.rules import MIN_CONFIDENCE, RULE_KEY, rules_with_confidence
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.scratch import materialize
 
@@ -99,3 +100,22 @@ def pool_itemsets(supplied: DataFrame, datasets: DataFrame) -> DataFrame:
             F.max(support).alias("max_support"),
         )
     )
+
+
+def compare_with_peers(rules: DataFrame, supplied: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Add to each rule how it fares in the supplied datasets that count both its antecedent and its whole.
+
+    ``peer_confidence`` pools those ``n_datasets``, of which ``n_confirming`` reach the threshold on their own.
+    A dataset that counts the whole above its antecedent cannot be right and is left out.
+    """
+    candidates = rules_with_confidence(materialize(usable_itemsets(supplied)), 0, ["dataset_id"])
+    pooled = (
+        candidates.where(F.col("confidence") <= 1)
+        .groupBy(*RULE_KEY)
+        .agg(
+            F.count("*").alias("n_datasets"),
+            F.count_if(F.col("confidence") >= min_confidence).alias("n_confirming"),
+            (F.sum("freq_union") / F.sum("freq_antecedent")).alias("peer_confidence"),
+        )
+    )
+    return rules.join(pooled, list(RULE_KEY), "left").fillna(0, ["n_datasets", "n_confirming"])

@@ -88,13 +88,14 @@ def result_profile(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return label_results(results).groupBy(*by).agg(*label_counts()).unpivot(list(by), None, "label", "n")
 
 
-def _category_counts() -> list[Column]:
+def category_counts() -> list[Column]:
+    """The aggregates that count classified results, as ``n_<category>``."""
     return [F.count_if(F.col("category") == category).alias(f"n_{category}") for category in CATEGORIES]
 
 
 def category_summary(results: DataFrame, group: str = "all") -> DataFrame:
     """The five category counts of any selection of results, labelled ``<group>_<category>``."""
-    counts = classify_results(results).agg(*_category_counts()).toDF(*CATEGORIES).unpivot([], None, "label", "n")
+    counts = classify_results(results).agg(*category_counts()).toDF(*CATEGORIES).unpivot([], None, "label", "n")
     return counts.withColumn("label", F.concat(F.lit(f"{group}_"), "label"))
 
 
@@ -106,7 +107,7 @@ def category_mix(results: DataFrame, by: Sequence[str] = ("test_name",)) -> Data
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("result").isNull()).alias("n_null"),
-            *_category_counts(),
+            *category_counts(),
             F.count_if(text.has_comment(F.col("result"))).alias("n_with_comment"),
         )
     )
@@ -129,7 +130,7 @@ def profile_rollup(results: DataFrame) -> DataFrame:
         classify_results(results.where(F.col("result").isNotNull()))
         .withColumn("result_month", month_of("ordered_datetime"))
         .groupBy(*keys)
-        .agg(*_category_counts())
+        .agg(*category_counts())
     )
     grain = (
         F.when(F.grouping("resulting_lab_location") == 1, "all")

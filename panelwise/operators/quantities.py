@@ -15,6 +15,8 @@ from panelwise.runtime.scratch import materialize
 # The median and the ends of the central 95%. They are decimals so that ceil(q * n) is exact.
 QUANTILES = {"p025": Decimal("0.025"), "p500": Decimal("0.5"), "p975": Decimal("0.975")}
 
+NORMAL = "normal"
+
 
 def numeric_results(results: DataFrame) -> DataFrame:
     """The rows whose value is a plain decimal number, with that ``number``."""
@@ -74,15 +76,22 @@ def approximate_quantiles(results: DataFrame, by: Sequence[str], rank_error: flo
     )
 
 
-def abnormal_results(results: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The rows outside their test's usual range, with an ``abnormality`` such as ``Sodium=low``."""
+def with_usual_range(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows with a ``number`` and a known test code, with its ``catalog_name``, ``ref_low`` and ``ref_high``."""
     ranges = catalog.select(
         F.col("test_code").alias("test_code_ordered"), F.col("test_name").alias("catalog_name"), "ref_low", "ref_high"
     )
-    side = F.when(F.col("number") < F.col("ref_low"), "=low").when(F.col("number") > F.col("ref_high"), "=high")
-    return (
-        numeric_results(results)
-        .join(ranges, "test_code_ordered")
-        .where(side.isNotNull())
-        .select(*results.columns, F.concat("catalog_name", side).alias("abnormality"))
-    )
+    return numeric_results(results).join(ranges, "test_code_ordered")
+
+
+def judged_results(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Those rows with their ``level``: low, high or normal. A missing bound is never crossed."""
+    number = F.col("number")
+    level = F.when(number < F.col("ref_low"), "low").when(number > F.col("ref_high"), "high").otherwise(NORMAL)
+    return with_usual_range(results, catalog).withColumn("level", level)
+
+
+def abnormal_results(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows outside their test's usual range, with an ``abnormality`` such as ``Sodium=low``."""
+    abnormal = judged_results(results, catalog).where(F.col("level") != NORMAL)
+    return abnormal.select(*results.columns, F.concat("catalog_name", F.lit("="), "level").alias("abnormality"))

@@ -82,7 +82,8 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """
     index = index_rules(rules)
     masked = index.masked(baskets).drop("items")
-    merit = F.struct(-F.col("confidence"), F.size("antecedent"), set_text("antecedent").alias("antecedent"), "confidence")
+    text = set_text("antecedent").alias("antecedent")
+    merit = F.struct(-F.col("confidence"), F.size("antecedent"), text, "confidence")
     suggestions = (
         _applicable(masked.select("mask").distinct(), index)
         .where(~F.col("has_consequent"))

@@ -98,6 +98,17 @@ def written_rules(rules: DataFrame, *columns: str, by: Sequence[str] = ()) -> Da
     return rules.select(*by, set_text("antecedent").alias("antecedent"), "consequent", *columns)
 
 
+def with_reliability(rules: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Add ``leverage`` and the ``confidence_floor`` to rules that have all their counts.
+
+    A rule ``is_reliable`` if even that floor reaches the threshold and beats the consequent's own support.
+    """
+    floor = F.col("confidence_floor")
+    is_reliable = (floor >= min_confidence) & (floor > F.try_divide("freq_consequent", "n_baskets"))
+    measured = rules.withColumns({"leverage": measures.leverage(), "confidence_floor": measures.confidence_floor()})
+    return measured.withColumn("is_reliable", is_reliable)
+
+
 def nonredundant_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The rules that are more confident than any with the same consequent and part of their antecedent.
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, time_slot
-from panelwise.functions.sets import gather_set
+from panelwise.functions.sets import unite_sets
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.patterns import common_items
-from panelwise.runtime.joins import join_groups
-from panelwise.runtime.scratch import materialize_measured
+from panelwise.operators.quantities import NORMAL, judged_results
+from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.parallel import together
+from panelwise.runtime.scratch import materialize, materialize_measured
 
 
 def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -25,7 +27,7 @@ def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -
     """
     slots = (
         baskets.select("*", F.posexplode_outer("items").alias("position", "item"))
-        .groupBy("patient_mrn", time_slot("ordered_datetime", gap).alias("slot"))
+        .groupBy(time_slot("ordered_datetime", gap).alias("slot"), "patient_mrn")
         .agg(
             F.min("ordered_datetime").alias("first"),
             F.max("ordered_datetime").alias("last"),
@@ -38,13 +40,12 @@ def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -
     return (
         slots.withColumn("after_pause", after_pause)
         .withColumn("session", F.count_if("after_pause").over(history))
-        .select("*", F.posexplode("items").alias("position", "item"))
         .groupBy("patient_mrn", "session")
         .agg(
             F.min("first").alias("session_start"),
             F.max("last").alias("session_end"),
-            F.sum(F.when(F.col("position") == 0, F.col("n_orders"))).alias("n_orders"),
-            gather_set("item").alias("items"),
+            F.sum("n_orders").alias("n_orders"),
+            unite_sets("items").alias("items"),
         )
         .drop("session")
     )
@@ -86,7 +87,7 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_followers(events: DataFrame, baskets: DataFrame, within: timedelta) -> DataFrame:
-    """Add ``followers``: the items that the event's patient is ordered later, by at most ``within``.
+    """Add to stored events their ``followers``: the items ordered for the patient up to ``within`` later.
 
     No event is paired with a basket. Slots are as long as ``within``, so an item follows if its last time in
     the event's own slot is later, or its first time in the next slot is near enough. Each event looks at
@@ -108,7 +109,7 @@ def with_followers(events: DataFrame, baskets: DataFrame, within: timedelta) ->
     )
     followers = F.filter("reaches", lambda reach: (time < reach["until"]) | (time >= reach["since"]))["item"]
     nothing = F.array().cast(baskets.schema["items"].dataType)
-    joined = join_groups(events.withColumn("slot", slot), reaches.hint("merge"), key, "left")
+    joined = lookup_join(events.withColumn("slot", slot), reaches, key, "left")
     return joined.select(*events.columns, F.coalesce(followers, nothing).alias("followers"))
 
 
@@ -135,3 +136,39 @@ def follow_up_rules(
         "n_followed",
         (F.col("n_followed") / F.col("n_first")).alias("confidence"),
     )
+
+
+def reflex_orders(
+    results: DataFrame, catalog: DataFrame, within: timedelta = timedelta(hours=72), min_support: float = 0.01
+) -> DataFrame:
+    """How often each common item is ordered after a test comes out low or high, and after it is normal.
+
+    ``rate`` is the share of the orders with that outcome that the item follows. A ``rate_ratio`` well above 1
+    marks an item that the outcome prompts; it is null if the item never follows a normal outcome.
+    """
+    outcome = F.struct(F.col("catalog_name").alias("test_name"), "level")
+    (baskets, totals), outcomes = together(
+        results.sparkSession,
+        lambda: materialize_measured(order_baskets(results), n_baskets=F.count("*")),
+        lambda: materialize(order_baskets(judged_results(results, catalog), outcome)),
+    )
+    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
+
+    # Every order also counts as followed by item 0, whose count is therefore the number of orders.
+    counts = materialize(
+        with_followers(outcomes, baskets.withColumn("items", vocabulary.codes("items")), within)
+        .select(F.inline_outer("items"), F.array_append("followers", 0).alias("followers"))
+        .select("test_name", "level", F.explode_outer("followers").alias("next"))
+        .groupBy("test_name", "level", "next")
+        .agg(F.count("*").alias("n_followed"))
+    )
+    sizes = counts.where(F.col("next") == 0).select("test_name", "level", F.col("n_followed").alias("n_orders"))
+    rates = counts.where(F.col("next") != 0).join(sizes, ["test_name", "level"])
+    rates = rates.withColumn("rate", F.col("n_followed") / F.col("n_orders"))
+    usual = rates.where(F.col("level") == NORMAL).select("test_name", "next", F.col("rate").alias("normal_rate"))
+    return (
+        rates.where(F.col("level") != NORMAL)
+        .join(usual, ["test_name", "next"], "left")
+        .withColumns({"next_item": vocabulary.item(F.col("next")), "rate_ratio": F.col("rate") / F.col("normal_rate")})
+        .select("test_name", "level", "next_item", "n_orders", "n_followed", "rate", "rate_ratio")
+    )

@@ -3,7 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ _TOPICS_WITH_SQL = (
     "profiling",
     "mentions",
     "quantities",
+    "quality",
     "orders",
     "itemsets",
     "rules",
@@ -33,6 +34,12 @@ class NamedQuery(NamedTuple):
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def parameters(self) -> dict[str, Any]:
+        """The thresholds, lists and names that a caller may change, with their defaults."""
+        declared = inspect.signature(self.run).parameters.values()
+        return {each.name: each.default for each in declared if each.default not in (each.empty, None)}
+
 
 def named_queries() -> dict[str, NamedQuery]:
     """Every public function of the topic modules. Its SQL is the constant of the same name, in capitals."""

@@ -4,9 +4,11 @@ They take the plainest route to each result and share no code with the Spark sid
 between the two means something.
 """
 
+BREAK = r"\\[^\n\r\x{85}\x{2028}\x{2029}]br\\"
+
 # Each result cut into pieces, with value, comment and group.
 _SPLIT = r"""
-cut AS (SELECT *, regexp_split_to_array(result, '\\[^\n\r\x{85}\x{2028}\x{2029}]br\\') AS pieces FROM {source}),
+cut AS (SELECT *, regexp_split_to_array(result, '{break}') AS pieces FROM {source}),
 trimmed AS (
     SELECT *, list_max(list_transform(pieces, lambda piece, i: CASE WHEN piece <> '' THEN i END)) AS last_filled
     FROM cut),
@@ -34,7 +36,8 @@ classified AS (
            result_group || '_' || category AS label
     FROM flagged),
 categories AS (SELECT unnest(['numeric', 'posneg', 'range', 'unit', 'other']) AS category),
-profile_labels AS (SELECT unnest(['resultOnly_' || category, 'resultWithComment_' || category]) AS label FROM categories),
+profile_labels AS (
+    SELECT unnest(['resultOnly_' || category, 'resultWithComment_' || category]) AS label FROM categories),
 numbers AS (
     SELECT *, TRY_CAST(trim(value, ' ') AS DOUBLE) AS number FROM split
     WHERE regexp_full_match(trim(value, ' '), '[+-]?\d{1,15}(\.\d+)?'))"""
@@ -66,7 +69,7 @@ ALLOWED_ITEM = """CASE WHEN battery_name IN (
 
 def classified(source: str = "lab_results") -> str:
     """Defines ``split``, ``flagged``, ``classified``, ``numbers``, ``categories`` and ``profile_labels``."""
-    return _SPLIT.replace("{source}", source) + _CLASSIFIED
+    return _SPLIT.format_map({"break": BREAK, "source": source}) + _CLASSIFIED
 
 
 def shape(text: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelwise.functions.sets import set_text
 from panelwise.operators import affinity, itemsets
 from panelwise.operators.baskets import order_baskets
+from panelwise.operators.contrasts import contrast_itemsets
 from panelwise.operators.itemsets import MIN_SUPPORT
 from panelwise.operators.panels import propose_panels
 from panelwise.operators.patterns import Patterns
@@ -61,6 +62,13 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(closed, "freq", "support", "is_maximal")
 
 
+def site_contrast_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that a site orders often, and at least twice as often as the other sites do."""
+    site = ["resulting_lab_location"]
+    found = contrast_itemsets(order_baskets(read_results(spark, data_dir), by=site), site)
+    return _written(found, *site, "freq", "support", "support_elsewhere")
+
+
 def sampled_itemsets(spark: SparkSession, data_dir: str, max_error: float = 0.01) -> DataFrame:
     """The frequent groups as estimated from a sample of whole orders that is just large enough."""
     sample = sample_orders(read_results(spark, data_dir), sample_size(max_error, risk=1e-8))

@@ -19,6 +19,12 @@ SELECT small.itemset, small.freq, small.support, count(large.freq) = 0 AS is_max
 FROM itemsets small LEFT JOIN itemsets large ON large.n_items > small.n_items AND list_has_all(large.items, small.items)
 GROUP BY small.items, small.itemset, small.freq, small.support HAVING coalesce(max(large.freq), 0) < small.freq"""
 
+SITE_CONTRAST_ITEMSETS = f"""WITH RECURSIVE {baskets(scope="resulting_lab_location")}, {itemsets(min_count=10)}
+SELECT itemset, itemsets.scope AS resulting_lab_location, freq, support,
+       sum(weight * list_has_all(patterns.items, itemsets.items)::INT) / sum(weight) AS support_elsewhere
+FROM itemsets JOIN patterns ON patterns.scope IS DISTINCT FROM itemsets.scope
+GROUP BY 1, 2, 3, 4 HAVING support >= 2 * support_elsewhere"""
+
 ITEM_PAIR_AFFINITY = f"""WITH {baskets()},
 counted AS (SELECT *, count(*) OVER (PARTITION BY item) AS n_item FROM members),
 pairs AS (

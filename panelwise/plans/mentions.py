@@ -45,3 +45,8 @@ def weekly_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags against human readings, which shows the combinations that can be trusted."""
     return mentions.flag_agreement(read_table(spark, data_dir, "result_reviews"))
+
+
+def negation_scope_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four ways of bounding a negation against human readings, which shows how far a "no" should reach."""
+    return mentions.negation_scope_accuracy(read_table(spark, data_dir, "result_reviews"))

@@ -1,6 +1,6 @@
 """The mention queries in DuckDB SQL."""
 
-from panelwise.plans.common_sql import classified, is_negated, mentions
+from panelwise.plans.common_sql import BREAK, classified, is_negated, mentions
 
 _NEGATION_COUNTS = """
     count(*) FILTER (has_present) AS present, count(*) FILTER (has_present AND is_negated) AS present_no,
@@ -27,6 +27,15 @@ SELECT test_name, replace(test_name, ' ', '') || '_' || suffix AS label, n
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (test_name)) INTO NAME suffix VALUE n)"""
 
 
+def _affirms(text: str) -> str:
+    return f"(regexp_matches(lower({text}), 'present|detect') AND NOT {is_negated(text)})"
+
+
+def _affirms_in_a_clause(text: str) -> str:
+    clauses = f"regexp_split_to_array(lower({text}), '{BREAK}|[.,;][[:space:]]|[[:space:]]but[[:space:]]')"
+    return f"len(list_filter({clauses}, lambda clause: {_affirms('clause')})) > 0"
+
+
 FLAG_MENTIONS = f"""WITH {mentions()}
 SELECT result, test_name, has_present, has_detect, is_negated, has_pos, has_neg FROM mentions"""
 
@@ -55,7 +64,8 @@ weeks AS (
     FROM mentions WHERE (has_present OR has_detect) AND test_name IS NOT NULL AND ordered_datetime IS NOT NULL
     GROUP BY ALL)
 SELECT this.*, this.n_affirmed / this.n_mentions AS rate, sum(near.n_affirmed) / sum(near.n_mentions) AS rate_4w
-FROM weeks this JOIN weeks near ON near.test_name = this.test_name AND this.week_start - near.week_start BETWEEN 0 AND 21
+FROM weeks this JOIN weeks near ON near.test_name = this.test_name
+                               AND this.week_start - near.week_start BETWEEN 0 AND 21
 GROUP BY ALL"""
 
 MENTION_RULE_ACCURACY = f"""WITH {mentions("result_reviews")}
@@ -65,3 +75,15 @@ SELECT has_present, has_detect, is_negated, has_pos, has_neg,
        greatest(n_positive, n_negative, n_indeterminate) / count(*) AS agreement
 FROM mentions WHERE result IS NOT NULL AND finding IN ('positive', 'negative', 'indeterminate')
 GROUP BY has_present, has_detect, is_negated, has_pos, has_neg"""
+
+NEGATION_SCOPE_ACCURACY = f"""WITH {classified("result_reviews")},
+verdicts AS (
+    SELECT finding = 'positive' AS is_positive,
+           unnest(['whole_result', 'whole_value', 'result_clauses', 'value_clauses']) AS scope,
+           unnest([{_affirms("result")}, {_affirms("value")},
+                   {_affirms_in_a_clause("result")}, {_affirms_in_a_clause("value")}]) AS is_affirmed
+    FROM split
+    WHERE finding IN ('positive', 'negative', 'indeterminate') AND regexp_matches(lower(result), 'present|detect'))
+SELECT scope, count(*) AS n_reviews, count(*) FILTER (is_affirmed) AS n_affirmed,
+       avg(is_positive::INT) FILTER (is_affirmed) AS precision, avg(is_affirmed::INT) FILTER (is_positive) AS recall
+FROM verdicts GROUP BY scope"""

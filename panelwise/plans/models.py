@@ -10,7 +10,7 @@ from panelwise.functions.clock import wall_time
 from panelwise.learning.anomalies import score_baskets
 from panelwise.learning.embeddings import embed_items
 from panelwise.learning.findings import read_findings
-from panelwise.learning.order_types import cluster_baskets, describe_clusters
+from panelwise.learning.order_types import cluster_baskets
 from panelwise.learning.recommender import N_SUGGESTIONS, Recommender, hide_one_item
 from panelwise.learning.redundancy import predict_from_companions, prediction_errors
 from panelwise.learning.value_clusters import cluster_unclassified_values
@@ -32,10 +32,10 @@ def finding_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def order_type_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort all orders into eight types by their items, and write what each type contains."""
-    clustered = cluster_baskets(order_baskets(read_results(spark, data_dir)))
+    types = cluster_baskets(materialize(order_baskets(read_results(spark, data_dir))))
     reports = reports_for(spark, data_dir, output_dir, "order_type_clusters")
-    reports.write_table("order_types", describe_clusters(clustered))
-    return written_baskets(clustered, "cluster_no").drop("basket")
+    reports.write_table("order_types", types.contents)
+    return written_baskets(types.baskets, "cluster_no").drop("basket")
 
 
 def missing_item_recommender(

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.sets import set_text
 from panelwise.operators import peers, rules
+from panelwise.operators.baskets import order_baskets
 from panelwise.operators.itemsets import check_share
 from panelwise.operators.rules import MIN_CONFIDENCE, written_rules
 from panelwise.plans.outputs import reports_for
+from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import materialize
-from panelwise.sources.datasets import read_table
+from panelwise.sources.datasets import read_results, read_table
 from panelwise.sources.reports import RULE_MEASURES
 
 _DATASET = ("dataset_id",)
@@ -49,8 +51,11 @@ def rules_measures(
     check_share("min_confidence", min_confidence)
     supplied, datasets = _tables(spark, data_dir)
     reports = reports_for(spark, data_dir, output_dir, "rules_measures")
-    reports.write_table("refused_datasets", peers.refused_datasets(supplied, datasets))
-    itemsets = materialize(peers.with_order_counts(peers.usable_itemsets(supplied), datasets))
+    itemsets, _ = together(
+        spark,
+        lambda: materialize(peers.with_order_counts(peers.usable_itemsets(supplied), datasets)),
+        lambda: reports.write_table("refused_datasets", peers.refused_datasets(supplied, datasets)),
+    )
     found = rules.rules_with_measures(itemsets, min_confidence, _DATASET)
     return written_rules(found, *RULE_MEASURES, "conviction_standard", by=_DATASET)
 
@@ -67,3 +72,10 @@ def pooled_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each laboratory's counts pooled over its datasets, and how far support varies between them."""
     pooled = peers.pool_itemsets(*_tables(spark, data_dir))
     return pooled.withColumn("items", set_text("items")).withColumnRenamed("items", "itemset")
+
+
+def peer_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules of our own orders beside their confidence at outside laboratories: local habit or common use."""
+    own = rules.mine_rules(order_baskets(read_results(spark, data_dir)))
+    compared = peers.compare_with_peers(own, read_table(spark, data_dir, "peer_itemsets"))
+    return written_rules(compared, "confidence", "n_datasets", "n_confirming", "peer_confidence")

@@ -1,5 +1,7 @@
 """The queries on supplied itemset counts in DuckDB SQL."""
 
+from panelwise.plans.rules_sql import ORDER_ASSOCIATIONS
+
 _WITH = """
 WITH judged AS (
     SELECT *, coalesce(freq >= 1 AND len(itemset) > 0 AND list_count(itemset) = len(itemset), false) AS is_usable
@@ -36,7 +38,8 @@ FROM candidates JOIN peer_datasets USING (dataset_id)
 WHERE confidence >= 0.8 AND freq_consequent IS NOT NULL AND order_count >= 0"""
 
 ITEMSET_AUDIT = f"""{_WITH},
-by_row AS (SELECT dataset_id, count(*) AS n_rows, count(*) FILTER (NOT is_usable) AS n_unusable FROM judged GROUP BY ALL),
+by_row AS (
+    SELECT dataset_id, count(*) AS n_rows, count(*) FILTER (NOT is_usable) AS n_unusable FROM judged GROUP BY ALL),
 by_set AS (
     SELECT dataset_id, count(*) AS n_sets, count(*) FILTER (n_freqs > 1) AS n_conflicting,
            count(*) FILTER (f > order_count) AS n_above_orders
@@ -55,3 +58,11 @@ SELECT peer_name, array_to_string(items, '::') AS itemset, count(*) AS n_dataset
        sum(order_count)::BIGINT AS n_orders, sum(f) / sum(order_count) AS support,
        min(f / order_count) AS min_support, max(f / order_count) AS max_support
 FROM itemsets JOIN peer_datasets USING (dataset_id) WHERE order_count > 0 GROUP BY peer_name, items"""
+
+PEER_RULE_COMPARISON = f"""
+SELECT antecedent, consequent, own.confidence, count(dataset_id) AS n_datasets,
+       count(*) FILTER (peer.confidence >= 0.8) AS n_confirming,
+       sum(freq_union) / sum(freq_antecedent) AS peer_confidence
+FROM ({ORDER_ASSOCIATIONS}) own
+LEFT JOIN ({_WITH} SELECT * FROM candidates WHERE freq_union <= freq_antecedent) peer USING (antecedent, consequent)
+GROUP BY 1, 2, 3"""

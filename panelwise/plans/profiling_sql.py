@@ -49,7 +49,8 @@ SELECT *, CASE nullif(greatest(n_numeric, n_posneg, n_range, n_unit, n_other), 0
 FROM mix"""
 
 PROFILE_ROLLUP = f"""{_WITH},
-dated AS (SELECT *, date_trunc('month', ordered_datetime)::DATE AS result_month FROM classified WHERE result IS NOT NULL)
+dated AS (
+    SELECT *, date_trunc('month', ordered_datetime)::DATE AS result_month FROM classified WHERE result IS NOT NULL)
 SELECT 'month' AS grain, resulting_lab_location, result_month, {_CATEGORY_COUNTS} FROM dated GROUP BY 2, 3
 UNION ALL SELECT 'location', resulting_lab_location, NULL, {_CATEGORY_COUNTS} FROM dated GROUP BY 2
 UNION ALL SELECT 'all', NULL, NULL, {_CATEGORY_COUNTS} FROM dated"""

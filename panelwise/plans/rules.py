@@ -73,6 +73,12 @@ def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_rules(found, "support", "confidence", "best_simpler")
 
 
+def rule_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules still hold, and still say something, once sampling error is allowed for."""
+    found = rules.with_reliability(rules_with_measures(frequent_itemsets(_baskets(spark, data_dir))))
+    return written_rules(found, "confidence", "confidence_floor", "leverage", "is_reliable")
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of itemsets and rules over a grid of thresholds, as a help in choosing them."""
     return rules.threshold_sweep(_baskets(spark, data_dir), (0.01, 0.02, 0.05, 0.1, 0.2), (0.5, 0.7, 0.8, 0.9, 1.0))

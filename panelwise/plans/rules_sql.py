@@ -24,6 +24,14 @@ FROM rules rule LEFT JOIN candidates simpler ON simpler.consequent = rule.conseq
      AND simpler.left_items <> rule.left_items AND list_has_all(rule.left_items, simpler.left_items)
 GROUP BY 1, 2, 3, 4 HAVING rule.confidence > best_simpler"""
 
+RULE_RELIABILITY = f"""WITH {MINED}, widened AS (SELECT *, 1.96 * 1.96 / freq_antecedent AS slack FROM rules)
+SELECT antecedent, consequent, confidence,
+       (confidence + slack / 2 - sqrt(slack * (confidence * (1 - confidence) + slack / 4))) / (1 + slack)
+           AS confidence_floor,
+       support - support / lift AS leverage,
+       confidence_floor >= 0.8 AND confidence_floor > freq_consequent / n_baskets AS is_reliable
+FROM widened"""
+
 THRESHOLD_SWEEP = f"""WITH RECURSIVE {baskets()}, {itemsets(0.01)},
 supports AS (SELECT unnest([0.01, 0.02, 0.05, 0.1, 0.2]::DOUBLE[]) AS min_support),
 grid AS (SELECT min_support, unnest([0.5, 0.7, 0.8, 0.9, 1.0]::DOUBLE[]) AS min_confidence FROM supports)
@@ -38,7 +46,8 @@ SELECT scope AS resulting_lab_location, antecedent, consequent, n_baskets, suppo
 ABNORMAL_RESULT_RULES = f"""WITH RECURSIVE {classified()},
 judged AS (
     SELECT patient_mrn, ordered_datetime,
-           test_catalog.test_name || CASE WHEN number < ref_low THEN '=low' WHEN number > ref_high THEN '=high' END AS sign
+           test_catalog.test_name
+               || CASE WHEN number < ref_low THEN '=low' WHEN number > ref_high THEN '=high' END AS sign
     FROM numbers JOIN test_catalog ON test_code = test_code_ordered),
 {baskets("judged", "sign")}, {itemsets(0.005, min_count=5)}
 SELECT antecedent, consequent, support, confidence, lift FROM candidates WHERE confidence >= 0.5"""

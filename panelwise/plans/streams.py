@@ -6,8 +6,8 @@ Given the same ``output_dir`` again, they resume where the stream stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.sets import set_text
-from panelwise.operators.baskets import order_baskets, written_baskets
-from panelwise.operators.rules import mine_rules, written_rules
+from panelwise.operators.baskets import written_baskets
+from panelwise.operators.rules import written_rules
 from panelwise.plans.outputs import store_for
 from panelwise.sources.datasets import read_results
 from panelwise.sources.schemas import ORDER_KEY, RESULT_KEY
@@ -66,7 +66,6 @@ def stream_frequent_itemsets(spark: SparkSession, data_dir: str, output_dir: str
 def stream_rule_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether the rules mined from stored results hold on the new orders in the feed."""
     store = store_for(spark, output_dir, "stream_rule_monitor")
-    if not store.rules.exists():
-        store.rules.write(mine_rules(order_baskets(read_results(spark, data_dir))))
+    orders.store_rules(read_results(spark, data_dir), store)
     drain(orders.monitor_rules(replay_table(store, data_dir, "lab_feed"), store))
     return written_rules(store.rule_health.read(), "confidence", "n_antecedent", "n_both", "live_confidence")

@@ -4,7 +4,8 @@ from panelwise.plans.common_sql import MERGED, MINED, baskets, classified, menti
 from panelwise.plans.rules_sql import RULE_COUNTS
 
 STREAM_RESULT_PROFILE = f"""WITH {classified()},
-found AS (SELECT resulting_lab_location, histogram(label) AS counts FROM classified WHERE result IS NOT NULL GROUP BY ALL),
+found AS (
+    SELECT resulting_lab_location, histogram(label) AS counts FROM classified WHERE result IS NOT NULL GROUP BY ALL),
 wanted AS (SELECT *, unnest((SELECT list(label) FROM profile_labels)) AS label FROM found)
 SELECT resulting_lab_location, label, coalesce(counts[label], 0)::BIGINT AS n FROM wanted"""
 
@@ -16,7 +17,8 @@ FROM mentions WHERE (has_present OR has_detect) AND test_name IS NOT NULL AND or
 GROUP BY ALL"""
 
 STREAM_CLASSIFIED_RESULTS = f"""WITH {classified("lab_feed")}
-SELECT DISTINCT message_id, sent_at, test_name, value, category FROM classified WHERE message_type IN ('new', 'correct')"""
+SELECT DISTINCT message_id, sent_at, test_name, value, category
+FROM classified WHERE message_type IN ('new', 'correct')"""
 
 STREAM_CURRENT_RESULTS = f"""WITH {MERGED}
 SELECT order_number, ordered_datetime, test_code_ordered, message_id, patient_mrn, test_name, result, n_messages

@@ -29,3 +29,8 @@ def follow_up_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of two or three items that many patients go through."""
     return frequent_sequences(materialize(order_baskets(read_results(spark, data_dir))))
+
+
+def reflex_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items a low or high result prompts within three days, against a normal result of the same test."""
+    return timelines.reflex_orders(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))

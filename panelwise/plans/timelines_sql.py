@@ -1,9 +1,10 @@
 """The queries on patient histories in DuckDB SQL."""
 
-from panelwise.plans.common_sql import baskets
+from panelwise.plans.common_sql import baskets, classified
 
 ORDER_SESSIONS = f"""WITH {baskets()},
-gaps AS (SELECT *, lag(ordered_datetime) OVER (PARTITION BY patient_mrn ORDER BY ordered_datetime) AS previous FROM baskets),
+gaps AS (
+    SELECT *, lag(ordered_datetime) OVER (PARTITION BY patient_mrn ORDER BY ordered_datetime) AS previous FROM baskets),
 numbered AS (
     SELECT *, count(*) FILTER (ordered_datetime > previous + INTERVAL 30 MINUTE)
                   OVER (PARTITION BY patient_mrn ORDER BY ordered_datetime) AS session
@@ -17,9 +18,10 @@ WITH requests AS (
     SELECT DISTINCT patient_mrn, test_code_ordered, ordered_datetime FROM lab_results
     WHERE patient_mrn IS NOT NULL AND test_code_ordered IS NOT NULL AND ordered_datetime IS NOT NULL),
 compared AS (
-    SELECT *, lag(ordered_datetime) OVER (PARTITION BY patient_mrn, test_code_ordered ORDER BY ordered_datetime) AS previous,
+    SELECT *, lag(ordered_datetime) OVER history AS previous,
            ordered_datetime < previous + to_hours(min_repeat_hours) AS is_early
-    FROM requests LEFT JOIN test_catalog ON test_code = test_code_ordered)
+    FROM requests LEFT JOIN test_catalog ON test_code = test_code_ordered
+    WINDOW history AS (PARTITION BY patient_mrn, test_code_ordered ORDER BY ordered_datetime))
 SELECT test_code_ordered, count(*) AS n_requests, count(previous) AS n_repeats,
        CASE WHEN min_repeat_hours IS NOT NULL THEN count(*) FILTER (is_early) END AS n_early,
        CASE WHEN min_repeat_hours IS NOT NULL THEN count(DISTINCT patient_mrn) FILTER (is_early) END AS n_patients_early
@@ -49,3 +51,20 @@ counts AS (
            count(*) / (SELECT count(DISTINCT patient_mrn) FROM baskets) AS support
     FROM had GROUP BY 1, 2, 3)
 SELECT * FROM counts WHERE n_patients >= 10 AND support >= 0.05"""
+
+REFLEX_ORDERS = f"""WITH {classified()}, {baskets()},
+common AS (SELECT * FROM members QUALIFY 100 * count(*) OVER (PARTITION BY item) >= (SELECT count(*) FROM baskets)),
+outcomes AS (
+    SELECT DISTINCT patient_mrn, ordered_datetime AS moment, test_catalog.test_name,
+           CASE WHEN number < ref_low THEN 'low' WHEN number > ref_high THEN 'high' ELSE 'normal' END AS level
+    FROM numbers JOIN test_catalog ON test_code = test_code_ordered
+    WHERE patient_mrn IS NOT NULL AND ordered_datetime IS NOT NULL),
+rates AS (
+    SELECT test_name, level, item AS next_item, n_orders, count(DISTINCT (patient_mrn, moment)) AS n_followed,
+           n_followed / n_orders AS rate
+    FROM (SELECT *, count(*) OVER (PARTITION BY test_name, level) AS n_orders FROM outcomes)
+    JOIN common USING (patient_mrn)
+    WHERE ordered_datetime > moment AND ordered_datetime <= moment + INTERVAL 72 HOUR GROUP BY 1, 2, 3, 4)
+SELECT rates.*, rates.rate / normal.rate AS rate_ratio
+FROM rates LEFT JOIN (SELECT * FROM rates WHERE level = 'normal') normal USING (test_name, next_item)
+WHERE rates.level <> 'normal'"""

@@ -15,7 +15,8 @@ outcomes AS (
     SELECT unnest(['null_patient', 'null_time', 'null_test', 'null_result', 'breaks_only', 'accepted']) AS outcome)
 SELECT outcome, count(judged.outcome) AS n FROM outcomes LEFT JOIN judged USING (outcome) GROUP BY outcome"""
 
-YEARLY_DATASET_RUNS = f"""WITH RECURSIVE {classified()}, {baskets(scope="year(ordered_datetime)")}, {itemsets(min_count=10)},
+YEARLY_DATASET_RUNS = f"""
+WITH RECURSIVE {classified()}, {baskets(scope="year(ordered_datetime)")}, {itemsets(min_count=10)},
 years AS (
     SELECT year(ordered_datetime)::INTEGER AS dataset_year, count(*) AS n_rows,
            count(*) FILTER (category = 'other') AS n_unclassified

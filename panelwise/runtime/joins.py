@@ -16,8 +16,10 @@ _FIELD_BYTES = 16
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join tables that are already reduced to few rows per key. Spark picks the strategy by their sizes."""
-    return _keyed(left, on).join(_keyed(right, on).drop(*on), "_key", how).drop("_key")
+    """Join tables that are already reduced to groups. Spark picks the strategy by size, and splits skew."""
+    theirs = {name: f"_right_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 class Lookup:
@@ -90,9 +92,8 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:
     if isinstance(data_type, StructType):
         return _FIELD_BYTES + sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
     if isinstance(data_type, ArrayType):
-        content = F.aggregate(
-            value, F.lit(0).cast("long"), lambda total, element: total + _bytes_in_memory(element, data_type.elementType)
-        )
+        nothing, member_type = F.lit(0).cast("long"), data_type.elementType
+        content = F.aggregate(value, nothing, lambda total, member: total + _bytes_in_memory(member, member_type))
     elif isinstance(data_type, StringType):
         content = F.octet_length(value)
     else:

@@ -4,6 +4,8 @@ Text reports have no header, quoting or escaping. Numbers are written at full pr
 parsed from their fixed right end, so any item name without a line feed reads back unchanged.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _SET_FIELD = (r"\[.*\]", "string")
 _MEASURE_FIELD = (r"[^\t]+", "double")
 _COUNT_FIELD = ("[0-9]+", "bigint")
 
+_log = logging.getLogger(__name__)
+
 
 def _bracketed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
@@ -45,6 +49,7 @@ class Reports:
         """Write rows as Parquet and return them as read back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(report), partitionBy=partition_by)
+        _log.info("wrote %s", self.path(report))
         return self.spark.read.schema(rows.schema).parquet(self.path(report))
 
     def read_table(self, report: str) -> DataFrame:
@@ -80,6 +85,7 @@ class Reports:
     def _write_lines(self, report: str, rows: DataFrame, *fields: Column) -> None:
         line = F.concat_ws("\t", *(field.cast("string") for field in fields))
         rows.select(line).write.mode("overwrite").text(self.path(report), lineSep="\n")
+        _log.info("wrote %s", self.path(report))
 
     def _read_lines(self, report: str, **fields: tuple[str, str]) -> DataFrame:
         """Parse lines by each field's pattern and type. A line that does not fit fails the query."""

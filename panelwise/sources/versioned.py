@@ -6,6 +6,7 @@ table. Until then readers see the previous version, and nothing is ever deleted.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
@@ -25,6 +26,8 @@ _GRAINS = ("day", "week", "month", "year")
 _UNDATED = "undated"
 _MAX_APPENDS_PER_PERIOD = 16
 
+_log = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """A table in ``folder``, partitioned into periods by ``time_column`` if it has one.
@@ -93,6 +96,7 @@ class VersionedTable:
         kept = [part for part in listing["parts"] if replacing is not None and part["period"] not in replacing]
         listing["parts"] = kept + self._parts_in(name)
         files.publish_text(self.spark, self._listing_path(version), json.dumps(listing))
+        _log.info("published version %d of %s", version, self.folder)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows regrouped so that each period gets few files; Spark splits periods that are large."""
@@ -129,7 +133,8 @@ class VersionedTable:
         The first version stays, for comparisons, and so do the last two, for a batch that is repeated.
         """
         latest = self.latest_version()
-        needed = {part["path"] for number in (min(latest, 0), latest - 1, latest) for part in self._listing(number)["parts"]}
+        listings = map(self._listing, (min(latest, 0), latest - 1, latest))
+        needed = {part["path"] for listing in listings for part in listing["parts"]}
         writes = files.list_names(self.spark, files.join(self.folder, "data"))
         settled = [files.join("data", name) for name in writes if int(name.partition("-")[0]) <= latest]
         paths = {part["path"] for name in settled for part in self._parts_in(name)}

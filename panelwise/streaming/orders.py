@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelwise.functions.sets import as_set, gather_set
-from panelwise.operators.baskets import order_items
+from panelwise.functions.sets import gather_set, unite_sets
+from panelwise.operators.baskets import order_baskets, order_items, per_order
 from panelwise.operators.patterns import merge_baskets
 from panelwise.operators.rule_usage import index_rules, rule_counts, with_counts, with_observed_confidence
-from panelwise.operators.rules import RULE_KEY
+from panelwise.operators.rules import RULE_KEY, mine_rules
 from panelwise.runtime.parallel import together
 from panelwise.sources.schemas import ORDER_KEY
 from panelwise.sources.store import Store
@@ -24,16 +24,11 @@ class BasketGrowth:
 
     def __init__(self, results: DataFrame, store: Store, batch_no: int):
         self._table, self._batch_no = store.live_baskets, batch_no
-        lines = order_items(results).groupBy(*ORDER_KEY)
-        self._arrived = self._table.changes(
-            lines.agg(gather_set("item").alias("items"), F.count("*").alias("n_lines")), ORDER_KEY
-        )
+        arrived = per_order(order_items(results), items=gather_set("item"), n_lines=F.count("*"))
+        self._arrived = self._table.changes(arrived, ORDER_KEY)
         self._before = self._table.matching(self._arrived, version=batch_no - 1)
-        self._after = (
-            self._before.unionByName(self._arrived.rows)
-            .groupBy(*ORDER_KEY)
-            .agg(as_set(F.flatten(F.collect_list("items"))).alias("items"), F.sum("n_lines").alias("n_lines"))
-        )
+        old_and_new = self._before.unionByName(self._arrived.rows)
+        self._after = per_order(old_and_new, items=unite_sets("items"), n_lines=F.sum("n_lines"))
 
     def store(self) -> None:
         """Upsert the baskets that are new or have grown."""
@@ -54,6 +49,12 @@ def maintain_baskets(results: DataFrame, store: Store) -> DataStreamWriter:
     return for_each_batch(results, store, "live_baskets", update)
 
 
+def store_rules(results: DataFrame, store: Store) -> None:
+    """Mine the rules to be monitored into ``store.rules``, unless an earlier run has."""
+    if not store.rules.exists():
+        store.rules.write(mine_rules(order_baskets(results)))
+
+
 def monitor_rules(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Publish to ``store.rule_health`` after every batch how ``store.rules`` hold on the feed's new orders."""
     if not store.rules.exists():

@@ -68,11 +68,17 @@ def _agree(found, wanted):
     return found == wanted
 
 
+def connect(data_dir):
+    """A DuckDB connection with a view for each table of a dataset."""
+    connection = duckdb.connect()
+    for table in TABLES:
+        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
+    return connection
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a dataset."""
-    with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
+    with connect(data_dir) as connection:
         answer = connection.sql(statement)
         return list(answer.columns), answer.fetchall()
 

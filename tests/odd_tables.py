@@ -122,7 +122,7 @@ def odd_rows(seed=7):
     results = _results(rng)
     findings = ["positive", "negative", "negative", "indeterminate", "Positive", None]
     parts = [-5, 2, 10, 9, 2**62, None, *range(100, 130)]
-    peers = [(1, "East", 10), (2, "East", 50), (3, None, 9), (4, "West", 0), (5, "West", -1), (6, "", None), (9, "X", 1)]
+    peers = [(1, "East", 10), (2, "East", 50), (3, None, 9), (4, "W", 0), (5, "W", -1), (6, "", None), (9, "X", 1)]
     return {
         "lab_results": results,
         "lab_feed": _feed(results, rng),
