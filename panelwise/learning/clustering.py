@@ -5,24 +5,36 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.runtime.scratch import materialize_measured
+
 _FINE_PER_CLUSTER = 8
+_POINTS_PER_CENTRE = 3
 
 
 def with_clusters(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Give stored ``features`` with a ``weight`` a ``cluster_no`` below ``k``, 0 being the heaviest cluster.
+    """Give ``features`` with a ``weight`` a ``cluster_no`` below ``k``, 0 being the heaviest cluster.
 
     MLlib picks its starting centres without regard to weights and can miss a heavy point altogether. So it
     is asked for many more clusters than needed, and these few centres are then merged by weight.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    model = KMeans(k=k * _FINE_PER_CLUSTER, weightCol="weight", maxIter=5, seed=seed).fit(points)
-    assigned = model.transform(points)
-    weights = dict(assigned.groupBy("prediction").agg(F.sum("weight")).collect())
+    distinct, totals = materialize_measured(
+        points.groupBy("features").agg(F.sum("weight").alias("weight")).sortWithinPartitions("features"),
+        n_points=F.count("*"),
+    )
+    n_fine = min(k * _FINE_PER_CLUSTER, totals["n_points"])
+    if n_fine < 2:
+        return points.withColumn("cluster_no", F.lit(0))
+
+    # Among few points the usual start can draw fewer centres than asked for, on which MLlib fails.
+    start = "k-means||" if totals["n_points"] >= _POINTS_PER_CENTRE * n_fine else "random"
+    model = KMeans(k=n_fine, weightCol="weight", initMode=start, maxIter=5, seed=seed).fit(distinct)
+    weights = dict(model.transform(distinct).groupBy("prediction").agg(F.sum("weight")).collect())
     used = sorted(weights)
     merged = merge_clusters(np.array(model.clusterCenters())[used], np.array([weights[fine] for fine in used]), k)
     cluster_of = F.map_from_arrays(F.lit(used), F.lit(merged.tolist()))
-    return assigned.withColumn("cluster_no", cluster_of[F.col("prediction")]).drop("prediction")
+    return model.transform(points).withColumn("cluster_no", cluster_of[F.col("prediction")]).drop("prediction")
 
 
 def merge_clusters(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelwise.learning.clustering import with_clusters
 from panelwise.operators.patterns import Patterns, item_counts, merge_baskets
 from panelwise.runtime.joins import Lookup
-from panelwise.runtime.scratch import materialize
 
 
 class OrderTypes(NamedTuple):
@@ -31,7 +30,7 @@ def cluster_baskets(baskets: DataFrame, k: int = 8, min_support: float = 0.001,
     points = merge_baskets(patterns.rows.withColumn("items", common_part))
     if vocabulary:
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.items, inputCol="items", outputCol="features")
-        points = with_clusters(vectorizer.transform(materialize(points.sortWithinPartitions("items"))), k, seed)
+        points = with_clusters(vectorizer.transform(points), k, seed)
     else:
         points = points.withColumn("cluster_no", F.lit(0))
     clusters = Lookup(points.select(F.col("items").alias("common_part"), "cluster_no"), ["common_part"])

@@ -9,8 +9,9 @@ from panelwise.functions.text import tokens, trigrams
 from panelwise.learning.clustering import with_clusters
 from panelwise.operators.wording import shaped_unclassified_values
 from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.parallel import spread
 from panelwise.runtime.ranking import top_per_group
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.runtime.scratch import materialize
 
 _TYPICAL_TESTS = 10
 _FEATURES_PER_VIEW = 2**9
@@ -26,18 +27,10 @@ def cluster_unclassified_values(results: DataFrame, k: int = 24, seed: int = 0)
     values = materialize(shaped_unclassified_values(results))
     uses = values.groupBy("shape", "test_name").agg(F.sum("n").alias("n"))
     typical = top_per_group(uses, ["shape"], [F.desc("n"), "test_name"], _TYPICAL_TESTS)
-    shapes, totals = materialize_measured(
-        values.groupBy("shape")
-        .agg(F.sum("n").alias("n"))
-        .join(typical.groupBy("shape").agg(F.collect_list("test_name").alias("tests")), "shape")
-        .sortWithinPartitions("shape"),
-        n_shapes=F.count("*"),
-    )
-    if totals["n_shapes"]:
-        points = materialize(_with_features(shapes).select("shape", "n", "features", F.sqrt("n").alias("weight")))
-        shapes = materialize(with_clusters(points, k, seed).select("shape", "n", "cluster_no"))
-    else:
-        shapes = shapes.withColumn("cluster_no", F.lit(0))
+    tests = typical.groupBy("shape").agg(F.collect_list("test_name").alias("tests"))
+    described = _with_features(spread(values.groupBy("shape").agg(F.sum("n").alias("n")).join(tests, "shape")))
+    points = materialize(described.select("shape", "n", "features", F.sqrt("n").alias("weight")))
+    shapes = materialize(with_clusters(points, k, seed).select("shape", "n", "cluster_no"))
 
     clusters = shapes.groupBy("cluster_no").agg(
         F.min_by("shape", F.struct(-F.col("n"), "shape")).alias("cluster_label"), F.sum("n").alias("cluster_rows")

@@ -6,10 +6,12 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session that splits skewed joins. The master and all sizing are left to ``spark-submit``."""
+    """A session that splits skewed joins and plans quickly. The master and all sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=_SETTINGS | (settings or {})).getOrCreate()

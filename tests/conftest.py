@@ -1,35 +1,71 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from panelwise.runtime import files
 from panelwise.runtime.session import build_session
-from panelwise.runtime.settings import BROADCAST_LIMIT
+from panelwise.runtime.settings import BROADCAST_LIMIT, TASK_LIMIT
 from panelwise.sources.reports import Reports
 from panelwise.sources.store import Store
 from tests import odd_tables
-from tests.helpers import settings
+from tests.helpers import session_with
+from tests.stops import Stops
+
+_ZONE = "America/Los_Angeles"
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a ``side_by_side`` test at once, because each alone leaves most cores idle."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(7) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **(shared | case.callspec.params))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving time, which no result may depend on."""
+    """A local session in a zone with daylight saving time, which no result may depend on.
+
+    The tables are tiny, so the JVM is told to compile quickly rather than well.
+    """
+    jvm_options = f"-Duser.timezone={_ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     return build_session(
         "panelwise tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": jvm_options,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.session.timeZone": "America/Vancouver",
+            "spark.sql.session.timeZone": _ZONE,
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "FATAL",
         },
     )
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which small tables take the routes of large ones: no broadcasts, and little work per task."""
+    limits = {BROADCAST_LIMIT.name: 0, TASK_LIMIT.name: 60, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return session_with(spark, limits)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample datasets."""
@@ -60,6 +96,20 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def datasets(small_dir, medium_dir, odd_dir, empty_dir):
+    """The folders of all datasets by name, for tests that run on several."""
+    return {"small": small_dir, "medium": medium_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session")
+def stops():
+    """Lets a test stop a job just before it publishes a table version."""
+    stops = Stops(files.publish_text)
+    with mock.patch.object(files, "publish_text", stops.publish):
+        yield stops
+
+
 @pytest.fixture
 def reports(spark, tmp_path):
     return Reports(spark, str(tmp_path / "reports"), "trial")
@@ -68,15 +118,3 @@ def reports(spark, tmp_path):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the routes of large ones: nothing is broadcast and no tasks are merged."""
-    large = {
-        BROADCAST_LIMIT.name: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
-        yield

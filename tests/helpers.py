@@ -2,11 +2,11 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from itertools import combinations
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,20 +21,19 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def settings(spark, changed):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def basket_frame(spark, baskets, item_type="string"):
+    """A basket table; a text stands for the basket of its letters."""
+    return frame(spark, f"items array<{item_type}>", [(list(basket),) for basket in baskets])
+
+
+def session_with(spark, settings):
+    """A session on the same cluster with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    # A new session makes itself the default one; wrapping the original again undoes that.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return session
 
 
 def plain(value):
@@ -49,14 +48,18 @@ def _order(row):
     return exact, [value for value in row if isinstance(value, float)]
 
 
+def in_fixed_order(rows):
+    return sorted(map(plain, rows), key=_order)
+
+
 def rows_of(table, *columns):
     """The rows of a DataFrame as plain tuples, in a fixed order."""
-    return sorted(map(plain, (table.select(*columns) if columns else table).collect()), key=_order)
+    return in_fixed_order((table.select(*columns) if columns else table).collect())
 
 
 def assert_same_rows(table, expected):
     """Assert that a DataFrame has exactly these rows, in any order and up to floating-point error."""
-    actual, expected = rows_of(table), sorted(map(plain, expected), key=_order)
+    actual, expected = rows_of(table), in_fixed_order(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_agree, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected)

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from panelwise.plans.common_sql import baskets, classified, itemsets
-from tests.helpers import connect
+from tests.helpers import connect, in_fixed_order, run_sql
 
 
 def _one_row(data_dir, answer, statement):
@@ -13,6 +13,13 @@ def _one_row(data_dir, answer, statement):
         return dict(zip(outcome.columns, outcome.fetchall()[0]))
 
 
+def distinct_subjects(data_dir, key):
+    """All items, all orders or all unclassified values, according to the columns in ``key``."""
+    source = "classified WHERE category = 'other'" if key == ["value"] else "members"
+    _, rows = run_sql(data_dir, f"WITH {classified()}, {baskets()} SELECT DISTINCT {', '.join(key)} FROM {source}")
+    return in_fixed_order(rows)
+
+
 def finding_classifier(data_dir, answer):
     """The error on labelled rows beside that of the commonest finding, and the number of faulty rows."""
     statement = """
