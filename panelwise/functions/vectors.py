@@ -3,13 +3,15 @@
 import json
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(numbers: np.ndarray) -> Column:
+def constant(numbers: ArrayLike) -> Column:
     """A vector or matrix as one constant. Sending it as JSON spares a call to the JVM for every number."""
-    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<" * numbers.ndim + "double" + ">" * numbers.ndim)
+    array = np.asarray(numbers, dtype=float)
+    return F.from_json(F.lit(json.dumps(array.tolist())), "array<" * array.ndim + "double" + ">" * array.ndim)
 
 
 def dot(left: Column, right: Column) -> Column:

@@ -6,7 +6,7 @@ Each write is published atomically and sets rows rather than adding to them. So
 again on the same store: after a stop, after it has finished, or when the feed has grown.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def merge_feed(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     return table.read()
 
 
+def _since(periods: Collection[str], results: DataFrame) -> DataFrame:
+    """The results from the start of the earliest period on. The scan skips the files of older ones."""
+    return results.where(F.col("ordered_datetime") >= F.lit(min(periods, default=None)).cast("timestamp_ntz"))
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("result_month", month_of("ordered_datetime"))
 
@@ -73,7 +78,7 @@ def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFr
             lambda: _fill(table, lambda: table.clustered(_monthly_profile(results))),
         )
         periods = winners.measures["periods"]
-        replaced = winners.join(_dated(results).where(table.period.isin(periods)), "semi")
+        replaced = winners.join(_since(periods, results), "semi")
         counts = (
             table.read(periods, version=0)
             .unionByName(_monthly_profile(replaced).withColumn("n", -F.col("n")))
@@ -99,7 +104,8 @@ def _touched_baskets(results: DataFrame, feed: DataFrame, table: VersionedTable)
     A correction can move a result to another patient. So the orders are those that held a named result in
     ``results``, and those that any message, even one since overruled, has put it in.
     """
-    winners = Lookup(winning_messages(feed), RESULT_KEY)
+    winners = table.changes(winning_messages(feed), RESULT_KEY)
+    results = _since(winners.measures["periods"], results)
     losing = winners.join(results, "semi").select(*ORDER_KEY)
     gaining = standing(usable_messages(feed)).select(*ORDER_KEY)
     orders = table.changes(without_nulls(losing.union(gaining), *ORDER_KEY).distinct(), ORDER_KEY)

@@ -7,16 +7,17 @@ from the test's median in interquartile ranges, with the tails compressed. A wil
 import math
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import wall_time
-from panelwise.operators.baskets import without_nulls
+from panelwise.functions.vectors import constant, dot
+from panelwise.functions.vocabulary import Vocabulary
+from panelwise.operators.baskets import per_order, without_nulls
 from panelwise.operators.quantities import numeric_results
 from panelwise.runtime.parallel import concurrently
 from panelwise.runtime.scratch import materialize, materialize_measured
@@ -25,35 +26,26 @@ from panelwise.sources.schemas import ORDER_KEY
 _WILD_BEYOND = 12.0
 _MIN_COMPANION_SHARE = 0.2
 _MIN_TRAINING_ORDERS = 30
+_RIDGE_ORDERS = 10
 
 
 class _Scale(NamedTuple):
     """Where the training readings of a test lie, and how far they spread."""
 
-    test_name: str
-    median: float
-    spread: float
+    median: float = 0.0
+    spread: float = 1.0
 
-    def standard(self) -> Column:
-        """The order's reading on the robust scale; null if it is missing or wild."""
-        distance = (F.col("readings")[self.test_name] - self.median) / self.spread
-        return F.when(F.abs(distance) <= _WILD_BEYOND, F.asinh(distance))
-
-    def natural(self, standard: Column) -> Column:
+    def natural(self, level: Column) -> Column:
         """Back from the robust scale, and never into the wild range."""
         limit = math.asinh(_WILD_BEYOND)
-        return self.median + self.spread * F.sinh(F.least(F.greatest(standard, F.lit(-limit)), F.lit(limit)))
+        return self.median + self.spread * F.sinh(F.least(F.greatest(level, F.lit(-limit)), F.lit(limit)))
 
 
 def order_readings(results: DataFrame) -> DataFrame:
     """One row per order with ``readings``, a map from test name to the smallest number reported for it."""
-    return (
-        numeric_results(without_nulls(results, *ORDER_KEY, "test_name"))
-        .groupBy(*ORDER_KEY, "test_name")
-        .agg(F.min("number").alias("number"))
-        .groupBy(*ORDER_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("test_name", "number"))).alias("readings"))
-    )
+    numbers = numeric_results(without_nulls(results, *ORDER_KEY, "test_name"))
+    smallest = numbers.groupBy(*ORDER_KEY, "test_name").agg(F.min("number").alias("number"))
+    return per_order(smallest, readings=F.map_from_entries(F.collect_list(F.struct("test_name", "number"))))
 
 
 def predict_from_companions(results: DataFrame, targets: Sequence[str], cutoff: datetime) -> DataFrame:
@@ -64,58 +56,83 @@ def predict_from_companions(results: DataFrame, targets: Sequence[str], cutoff:
     """
     if not targets:
         raise ValueError("name at least one target test")
+    targets = sorted(set(targets))
     is_training = F.col("ordered_datetime") < wall_time(cutoff)
     orders, totals = materialize_measured(
-        order_readings(results).where(F.arrays_overlap(F.map_keys("readings"), F.lit(list(targets)))),
+        order_readings(results).where(F.arrays_overlap(F.map_keys("readings"), F.lit(targets))),
         n_training=F.array(*(F.count_if(is_training & F.map_contains_key("readings", name)) for name in targets)),
     )
     n_training = dict(zip(targets, totals["n_training"]))
-
-    def predict(target: str) -> DataFrame:
-        observed = orders.where(F.map_contains_key("readings", target))
-        return _predict_target(observed.where(is_training), observed.where(~is_training), target, n_training[target])
-
-    return materialize(reduce(DataFrame.union, concurrently(results.sparkSession, predict, n_training)))
+    companions = _companions(orders.where(is_training), n_training)
+    tests = Vocabulary(sorted({*targets}.union(*companions.values())))
+    scales = _scales(orders.where(is_training), tests)
+    orders = materialize(_with_levels(orders, tests, scales))
+
+    def estimate(target: str) -> Column:
+        level = _fit(orders.where(is_training), tests, target, companions[target], n_training[target])
+        fields = {
+            "test_name": F.lit(target),
+            "observed": F.col("readings")[target],
+            "predicted": scales[target].natural(level),
+            "baseline": F.lit(scales[target].median),
+        }
+        return F.when(fields["observed"].isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    estimates = F.array_compact(F.array(*concurrently(results.sparkSession, estimate, targets)))
+    return materialize(orders.where(~is_training).select(*ORDER_KEY, F.inline_outer(estimates)))
+
+
+def _companions(training: DataFrame, n_training: dict[str, int]) -> dict[str, list[str]]:
+    """Per target, the other tests on a fair share of its orders: at most five times those of a mean order."""
+    tests, targets = F.map_keys("readings"), F.lit(list(n_training))
+    n_orders = F.map_from_arrays(targets, F.lit(list(n_training.values())))[F.col("target")]
+    usual = (
+        training.select(F.explode(F.array_intersect(tests, targets)).alias("target"), tests.alias("tests"))
+        .select("target", F.explode_outer("tests").alias("other"))
+        .groupBy("target", "other")
+        .count()
+        .where((F.col("other") != F.col("target")) & (F.col("count") >= _MIN_COMPANION_SHARE * n_orders))
+        .collect()
+    )
+    return {target: sorted(row.other for row in usual if row.target == target) for target in n_training}
 
 
-def _scales(training: DataFrame, n_training: int) -> dict[str, _Scale]:
-    """The scales of the tests on a fair share of the orders: at most five times the tests of a mean order."""
+def _scales(training: DataFrame, tests: Vocabulary) -> dict[str, _Scale]:
+    """The scale of each listed test, in the order of the list."""
     quartiles = (
         training.select(F.explode("readings").alias("test_name", "number"))
+        .where(F.col("test_name").isin(tests.items))
         .groupBy("test_name")
-        .agg(F.percentile_approx("number", [0.25, 0.5, 0.75], 1000).alias("quartiles"), F.count("*").alias("n"))
-        .where(F.col("n") >= _MIN_COMPANION_SHARE * n_training)
+        .agg(F.percentile_approx("number", [0.25, 0.5, 0.75], 1000))
     )
-    return {
-        name: _Scale(name, median, (upper - lower) or abs(median) or 1.0)
-        for name, (lower, median, upper), _ in sorted(quartiles.collect())
+    return dict.fromkeys(tests.items, _Scale()) | {
+        name: _Scale(median, (upper - lower) or abs(median) or 1.0)
+        for name, (lower, median, upper) in quartiles.collect()
     }
 
 
-def _predict_target(training: DataFrame, later: DataFrame, target: str, n_training: int) -> DataFrame:
-    """Ridge regression on each companion's reading and its absence; the median if there is too little data."""
-    companions = _scales(training, n_training)
-    scale = companions.pop(target, _Scale(target, 0.0, 1.0))
-    if companions and n_training >= _MIN_TRAINING_ORDERS:
-        examples = _with_features(training, companions).withColumn("label", scale.standard())
-        learner = LinearRegression(solver="normal", regParam=10 / n_training)
-        later = learner.fit(examples.where(F.col("label").isNotNull())).transform(_with_features(later, companions))
-    else:
-        later = later.withColumn("prediction", F.lit(0.0))
-    return later.select(
-        *ORDER_KEY,
-        F.lit(target).alias("test_name"),
-        F.col("readings")[target].alias("observed"),
-        scale.natural(F.col("prediction")).alias("predicted"),
-        F.lit(scale.median).alias("baseline"),
-    )
+def _with_levels(orders: DataFrame, tests: Vocabulary, scales: dict[str, _Scale]) -> DataFrame:
+    """Add ``levels``: each listed test's reading on its robust scale, or null if it is missing or wild."""
+
+    def level(test: Column, scale: Column) -> Column:
+        distance = (F.col("readings")[test] - scale[0]) / scale[1]
+        return F.when(F.abs(distance) <= _WILD_BEYOND, F.asinh(distance))
 
+    return orders.withColumn("levels", F.zip_with(tests.literal, constant(list(scales.values())), level))
 
-def _with_features(orders: DataFrame, companions: dict[str, _Scale]) -> DataFrame:
-    levels = {f"level_{number}": scale.standard() for number, scale in enumerate(companions.values())}
-    absences = {f"{name}_absent": F.col(name).isNull() for name in levels}
-    complete = orders.withColumns(levels).withColumns(absences).fillna(0.0, list(levels))
-    return VectorAssembler(inputCols=[*levels, *absences], outputCol="features").transform(complete)
+
+def _fit(training: DataFrame, tests: Vocabulary, target: str, companions: list[str], n_training: int) -> Column:
+    """The target's expected level, by ridge regression on each companion's level and its absence.
+
+    With too little to learn from it is 0, the level of the median.
+    """
+    if not companions or n_training < _MIN_TRAINING_ORDERS:
+        return F.lit(0.0)
+    label, *levels = (F.col("levels")[tests.items.index(name)] for name in (target, *companions))
+    features = F.array(*map(F.zeroifnull, levels), *(level.isNull().cast("double") for level in levels))
+    examples = training.where(label.isNotNull()).select(label, array_to_vector(features)).toDF("label", "features")
+    model = LinearRegression(solver="normal", regParam=_RIDGE_ORDERS / n_training).fit(examples)
+    return model.intercept + dot(features, constant(model.coefficients.toArray()))
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ A result that is read more than once, or that feeds the next step of a loop, is
 memory, and gives Spark its true size for planning the joins that follow.
 """
 
+import atexit
 import json
-import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -25,14 +26,19 @@ _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the session names for checkpoints.
+
+    Only a session on one machine may leave it unset. It gets a temporary folder until the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelwise-"))
+    own_folder = tempfile.mkdtemp(prefix="panelwise-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

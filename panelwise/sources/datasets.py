@@ -6,7 +6,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.runtime import files
-from panelwise.sources.schemas import TABLES, conform
+from panelwise.sources.schemas import TABLES, check_schema
 
 
 def check_dataset_name(dataset: str) -> str:
@@ -30,8 +30,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of a dataset, checked against its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), TABLES[table])
+    """A table of a dataset, read with its declared schema once the files are known to have it."""
+    path, schema = table_path(data_dir, table), TABLES[table]
+    check_schema(spark.read.parquet(path).schema, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,20 +66,21 @@ TABLES = {
 }
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns under their declared names, whatever their case in ``rows``.
-
-    Raises ``SchemaError`` for a missing or mistyped column, which Spark would otherwise read as nulls or
-    fail on halfway through a job.
-    """
-    found = {field.name.lower(): field.dataType.simpleString() for field in rows.schema}
+def check_schema(actual: StructType, declared: StructType) -> None:
+    """Refuse a missing or mistyped column, which Spark would read as nulls or fail on halfway through a job."""
+    found = {field.name.lower(): field.dataType.simpleString() for field in actual}
     faults = [
         f"{field.name} must be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in schema
+        for field in declared
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
         raise SchemaError("; ".join(faults))
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns, checked, under their declared names, whatever their case in ``rows``."""
+    check_schema(rows.schema, schema)
     return rows.select(*schema.names)
 
 

@@ -41,13 +41,13 @@ def pytest_pyfunc_call(pyfuncitem):
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, which no result may depend on.
 
-    The tables are tiny, so the JVM is told to compile quickly rather than well.
+    A failed task is tried once more. The tables are tiny, so the JVM is told to compile quickly rather than well.
     """
     jvm_options = f"-Duser.timezone={_ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     return build_session(
         "panelwise tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": jvm_options,

@@ -4,8 +4,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from panelwise.jobs.associations import run_associations
 from panelwise.jobs.load import load_results
+from panelwise.jobs.profile import run_profile
 from panelwise.jobs.refresh import merge_feed, refresh_profile, refresh_rules
 from panelwise.plans.catalog import named_queries
 from panelwise.sources.datasets import read_results
@@ -49,6 +52,18 @@ def test_a_stopped_job_resumes_and_a_finished_one_can_run_again(spark, odd_dir,
         assert_matches_sql(query.run(spark, odd_dir, folder), odd_dir, query.sql)
 
 
+def test_tasks_that_fail_late_and_run_again_count_nothing_twice(spark, small_dir, reports):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    results = read_results(spark, small_dir).repartition(3).mapInArrow(fail_once, LAB_RESULTS)
+    assert_matches_sql(run_profile(results, reports).counts, small_dir, QUERIES["result_profile"].sql)
+    run_associations(results, reports)
+    assert_matches_sql(reports.read_rules(), small_dir, QUERIES["rule_report"].sql)
+
+
 def test_finished_years_are_not_written_again(spark, small_dir, tmp_path):
     QUERIES["yearly_dataset_runs"].run(spark, small_dir, str(tmp_path))
     written = modification_times(tmp_path)
