@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelwise.functions.results import BREAK
-from panelwise.functions.text import WORD_END, WORD_START
+from panelwise.functions.text import WORD_END, WORD_START, contains_any
 
 # The wording that counts as a finding, as its negation and as its polarity.
 PRESENT = "present"
@@ -33,7 +33,7 @@ def has_finding(text: Column) -> Column:
 
 def is_negated(text: Column) -> Column:
     """Whether a negating word occurs anywhere: ``none`` is one, ``note`` and ``cannot`` are not."""
-    return text.rlike(NEGATION)
+    return contains_any(text, "no", "undetect") & text.rlike(NEGATION)
 
 
 def has_pos(text: Column) -> Column:

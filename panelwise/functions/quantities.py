@@ -7,7 +7,7 @@ These patterns are stricter than the ``numeric`` category: statistics need plain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelwise.functions.results import BREAK
+from panelwise.functions.results import BREAK, is_range
 
 _COMPARATOR = "<=|>=|[<>=]"
 _NUMBER = r"[+-]?[0-9]{1,15}(?:\.[0-9]+)?"
@@ -31,9 +31,10 @@ def is_quantity(value: Column) -> Column:
 
 def quantity_parts(value: Column) -> dict[str, Column]:
     """The comparator, quantity and unit of a value for which ``is_quantity`` holds."""
-    comparator = F.nullif(F.regexp_extract(value, rf"\A *({_COMPARATOR})", 1), F.lit(""))
+    has_comparator, has_unit = is_range(value), value.contains("/")
+    digits = F.when(has_comparator | has_unit, F.regexp_extract(value, _NUMBER, 0)).otherwise(value)
     return {
-        "comparator": F.coalesce(comparator, F.lit("=")),
-        "quantity": F.regexp_extract(value, _NUMBER, 0).try_cast("double"),
-        "unit": F.when(value.contains("/"), F.regexp_extract(value, _UNIT, 0)),
+        "comparator": F.when(has_comparator, F.regexp_extract(value, _COMPARATOR, 0)).otherwise("="),
+        "quantity": digits.try_cast("double"),
+        "unit": F.when(has_unit, F.regexp_extract(value, _UNIT, 0)),
     }

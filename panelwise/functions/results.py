@@ -1,12 +1,9 @@
 """Splitting a free-text result into value and comment, and recognising what kind of value it is."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelwise.functions.text import WORD_START
+from panelwise.functions.text import WORD_START, contains_any
 
 # The line break of laboratory messages. When reading, any character may stand in place of the dot.
 BREAK_TEXT = "\\.br\\"
@@ -85,12 +82,12 @@ def is_digits(value: Column) -> Column:
 
 def is_posneg(value: Column) -> Column:
     """Whether a word starts with ``pos`` or ``neg``, in any case."""
-    return value.rlike(POSNEG)
+    return contains_any(F.lower(value), "pos", "neg") & value.rlike(POSNEG)
 
 
 def is_range(value: Column) -> Column:
     """Whether the value holds a comparison sign."""
-    return reduce(or_, map(value.contains, RANGE_SIGNS))
+    return contains_any(value, *RANGE_SIGNS)
 
 
 def is_unit(value: Column) -> Column:

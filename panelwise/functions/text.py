@@ -1,5 +1,8 @@
 """Building blocks for reading free text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TOKEN = r"\p{L}+|\p{Nd}+|[^\p{L}\p{Nd}\s]"
 
 
+def contains_any(text: Column, *parts: str) -> Column:
+    """Whether one of the parts occurs. Asked first, it spares most rows a far slower regular expression."""
+    return reduce(or_, map(text.contains, parts))
+
+
 def shape(text: Column) -> Column:
     """The text with ASCII case, digit runs and spacing evened out: ``' Ward  12B'`` is ``'ward 9b'``."""
     lowered = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())

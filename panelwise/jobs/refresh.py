@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of
-from panelwise.operators.baskets import order_baskets, without_nulls
+from panelwise.operators.baskets import order_baskets
 from panelwise.operators.feed import (
     MESSAGE_KEY,
     apply_winners,
@@ -23,6 +23,7 @@ from panelwise.operators.feed import (
 )
 from panelwise.operators.profiling import label_results
 from panelwise.operators.rules import RULE_KEY, mine_rules
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import temporary_scratch

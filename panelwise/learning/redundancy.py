@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from panelwise.functions.clock import wall_time
 from panelwise.functions.vectors import constant, dot
 from panelwise.functions.vocabulary import Vocabulary
-from panelwise.operators.baskets import per_order, without_nulls
+from panelwise.operators.baskets import per_order
 from panelwise.operators.quantities import numeric_results
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.parallel import concurrently
 from panelwise.runtime.scratch import materialize, materialize_measured
 from panelwise.sources.schemas import ORDER_KEY

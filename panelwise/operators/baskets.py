@@ -11,17 +11,11 @@ from pyspark.sql import functions as F
 from panelwise.functions.items import battery_or_test
 from panelwise.functions.sets import gather_set, set_text
 from panelwise.operators.patterns import item_counts
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
 from panelwise.sources.schemas import ORDER_KEY
 
 
-def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with a value in all these columns. Unlike ``dropna``, the test reaches the scan."""
-    for column in columns:
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
-
-
 def order_lines(results: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFrame:
     """The battery and test of every row that belongs to an order."""
     return without_nulls(results, *key).select(*key, "battery_name", "test_name")

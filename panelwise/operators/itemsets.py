@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.sets import as_set
 from panelwise.kernels.extensions import Thresholds, finish_prefix
 from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import Lookup, join_groups
@@ -66,7 +67,7 @@ def frequent_itemsets(
         *by,
         "n_baskets",
         F.array().cast("array<int>").alias("prefix"),
-        F.sort_array(F.array_except(codes, F.lit([0]))).alias("rest"),
+        as_set(F.filter(codes, lambda code: code > 0)).alias("rest"),
         "weight",
     )
     n_tasks = num_partitions or shuffle_partitions(roots.sparkSession)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
-from panelwise.operators.baskets import per_order, without_nulls
+from panelwise.operators.baskets import per_order
 from panelwise.operators.components import connected_components
 from panelwise.operators.patterns import Patterns, item_counts
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.schemas import ORDER_KEY

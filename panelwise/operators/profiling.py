@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelwise.functions import results as text
 from panelwise.functions.clock import month_of
 from panelwise.functions.results import CATEGORIES, RESULT_GROUPS, UNCLASSIFIED
+from panelwise.runtime.filters import where_computed
 
 VALUE_FLAGS = {
     "is_numeric": text.is_numeric,
@@ -56,9 +57,7 @@ def classify_results(results: DataFrame, column: str = "result") -> DataFrame:
 
 def unclassified_values(results: DataFrame, column: str = "result") -> DataFrame:
     """The rows whose value no category matches, with ``value`` added."""
-    maybe_text = ~text.is_numeric(F.col(column))
-    classified = classify_results(results.where(maybe_text), column)
-    return classified.where(F.col("category") == UNCLASSIFIED).drop("category")
+    return where_computed(classify_results(results, column), F.col("category") == UNCLASSIFIED).drop("category")
 
 
 def for_inspection(results: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, month_of, time_slot
 from panelwise.functions.results import CATEGORIES
-from panelwise.operators.baskets import without_nulls
 from panelwise.operators.profiling import category_counts, classify_results, with_value
 from panelwise.operators.quantities import with_usual_range
+from panelwise.runtime.filters import without_nulls
 from panelwise.sources.schemas import ORDER_KEY
 
 

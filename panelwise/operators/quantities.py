@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.quantities import has_number, is_quantity, number_of, quantity_parts
 from panelwise.operators.profiling import with_value
+from panelwise.runtime.filters import where_computed
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.ranking import with_running_total
 from panelwise.runtime.scratch import materialize
@@ -27,8 +28,7 @@ def parse_quantities(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Comparator, quantity and unit of every value of that form, and whether the unit is the catalog's."""
     units = catalog.select(F.col("test_code").alias("test_code_ordered"), F.col("unit").alias("catalog_unit"))
     return (
-        with_value(results)
-        .where(is_quantity(F.col("value")))
+        where_computed(with_value(results), is_quantity(F.col("value")))
         .select("test_code_ordered", "value")
         .withColumns(quantity_parts(F.col("value")))
         .join(units, "test_code_ordered", "left")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
-from panelwise.operators.baskets import without_nulls
 from panelwise.operators.itemsets import extend_prefixes
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize, materialize_measured

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.results import comment_lines, has_comment
 from panelwise.functions.text import shape
-from panelwise.operators.baskets import without_nulls
 from panelwise.operators.profiling import classify_results, unclassified_values
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import heavy_hashes, is_among, join_groups
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize

@@ -82,7 +82,7 @@ def test_groups_are_mined_against_their_own_size(spark):
     ],
 )
 def test_items_may_be_of_any_orderable_type(spark, item_type, low, high):
-    baskets = [[high, low], [low, high, low], [low]]
+    baskets = [[high, low], [low, high, low], [low, None]]
     expected = {(low,): 3, (high,): 2, (low, high): 2}
     assert counts_of(frequent_itemsets(basket_frame(spark, baskets, item_type), 0.5)) == expected
     members = frame(spark, f"no int, member {item_type}", [(no, item) for no, b in enumerate(baskets) for item in b])
