@@ -22,6 +22,14 @@ def unite_sets(items: Column | str) -> Column:
     return as_set(F.flatten(F.collect_list(items)))
 
 
+def each_item(items: Column | str) -> Column:
+    """One row per item, and one with null for an empty set.
+
+    For a plain ``explode``, Spark first filters out the empty sets, and computes every set again to do so.
+    """
+    return F.explode_outer(items)
+
+
 def set_text(items: Column | str) -> Column:
     """A set of items of any type in its written form, ``a::b``."""
     items = F.col(items) if isinstance(items, str) else items

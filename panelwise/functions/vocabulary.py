@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+NO_ITEM = 0
+
 _WORD_BITS = 64
 
 
@@ -35,15 +37,15 @@ class Vocabulary:
         return F.filter(items, lambda item: item.isin(self.items))
 
     def code(self, item: Column) -> Column:
-        """The number of an item, or 0 if it is not listed."""
+        """The number of an item, or ``NO_ITEM`` if it is not listed."""
         return F.array_position(self.literal, item).cast("int")
 
     def codes(self, items: Column | str) -> Column:
         """The numbers of a set's listed items."""
-        return F.array_remove(F.transform(items, self.code), 0)
+        return F.array_remove(F.transform(items, self.code), NO_ITEM)
 
     def item(self, code: Column) -> Column:
-        """The item with a number; null for 0."""
+        """The item with a number; null for ``NO_ITEM``."""
         return F.get(self.literal, code - 1)
 
     def mask(self, codes: Column | str) -> Column:

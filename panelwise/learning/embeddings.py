@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.sets import each_item
 from panelwise.functions.vectors import constant, dot
 from panelwise.functions.vocabulary import Vocabulary
 from panelwise.operators.patterns import Patterns
@@ -66,7 +67,7 @@ def _company(patterns: Patterns, established: Vocabulary) -> DataFrame:
         spread(patterns.rows)
         .withColumn("others", established.restrict("items"))
         .withColumn("item", F.explode("items"))
-        .withColumn("other", F.explode_outer("others"))
+        .withColumn("other", each_item("others"))
         .where(F.col("other") != F.col("item"))
         .groupBy("item", "other")
         .agg(F.sum("weight").alias("n_both"))

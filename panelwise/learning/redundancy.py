@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import wall_time
+from panelwise.functions.sets import each_item
 from panelwise.functions.vectors import constant, dot
 from panelwise.functions.vocabulary import Vocabulary
 from panelwise.operators.baskets import per_order
@@ -89,7 +90,7 @@ def _companions(training: DataFrame, n_training: dict[str, int]) -> dict[str, li
     n_orders = F.map_from_arrays(targets, F.lit(list(n_training.values())))[F.col("target")]
     usual = (
         training.select(F.explode(F.array_intersect(tests, targets)).alias("target"), tests.alias("tests"))
-        .select("target", F.explode_outer("tests").alias("other"))
+        .select("target", each_item("tests").alias("other"))
         .groupBy("target", "other")
         .count()
         .where((F.col("other") != F.col("target")) & (F.col("count") >= _MIN_COMPANION_SHARE * n_orders))

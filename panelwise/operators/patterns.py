@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.sets import each_item
 from panelwise.functions.vocabulary import Vocabulary
 from panelwise.runtime.scratch import materialize_measured
 
@@ -25,7 +26,7 @@ def merge_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_orders`` per item, from baskets with or without a weight."""
-    members = baskets.withColumn("item", F.explode_outer("items"))
+    members = baskets.withColumn("item", each_item("items"))
     return members.groupBy(*by, "item").agg(F.sum(_weight(baskets)).alias("n_orders")).where(F.col("item").isNotNull())
 
 

@@ -27,11 +27,9 @@ def numeric_results(results: DataFrame) -> DataFrame:
 def parse_quantities(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Comparator, quantity and unit of every value of that form, and whether the unit is the catalog's."""
     units = catalog.select(F.col("test_code").alias("test_code_ordered"), F.col("unit").alias("catalog_unit"))
+    values = where_computed(with_value(results), is_quantity(F.col("value"))).select("test_code_ordered", "value")
     return (
-        where_computed(with_value(results), is_quantity(F.col("value")))
-        .select("test_code_ordered", "value")
-        .withColumns(quantity_parts(F.col("value")))
-        .join(units, "test_code_ordered", "left")
+        lookup_join(values.withColumns(quantity_parts(F.col("value"))), units, ["test_code_ordered"], "left")
         .withColumn("unit_matches", F.col("unit") == F.col("catalog_unit"))
         .drop("catalog_unit")
     )
@@ -81,7 +79,7 @@ def with_usual_range(results: DataFrame, catalog: DataFrame) -> DataFrame:
     ranges = catalog.select(
         F.col("test_code").alias("test_code_ordered"), F.col("test_name").alias("catalog_name"), "ref_low", "ref_high"
     )
-    return numeric_results(results).join(ranges, "test_code_ordered")
+    return lookup_join(numeric_results(results), ranges, ["test_code_ordered"])
 
 
 def judged_results(results: DataFrame, catalog: DataFrame) -> DataFrame:

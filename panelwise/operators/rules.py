@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions import measures
-from panelwise.functions.sets import as_set, set_text, subsets
+from panelwise.functions.sets import as_set, each_item, set_text, subsets
 from panelwise.operators.itemsets import MIN_SUPPORT, check_share, frequent_itemsets
 from panelwise.operators.patterns import Patterns
 from panelwise.runtime.joins import join_groups
@@ -22,9 +22,9 @@ RULE_KEY = ("antecedent", "consequent")
 def rule_candidates(itemsets: DataFrame) -> DataFrame:
     """One candidate per member of each set of two or more items, with the set's count as ``freq_union``."""
     return (
-        itemsets.withColumn("items", as_set("items"))
-        .where(F.size("items") > 1)
-        .withColumn("consequent", F.explode("items"))
+        itemsets.where(F.size(F.array_distinct("items")) > 1)
+        .withColumn("items", as_set("items"))
+        .withColumn("consequent", each_item("items"))
         .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
         .withColumnRenamed("freq", "freq_union")
         .drop("items")

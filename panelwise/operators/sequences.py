@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwise.functions.vocabulary import NO_ITEM
 from panelwise.operators.patterns import common_items
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize_measured
 
-_NO_ITEM = 0
-
 
 def frequent_sequences(baskets: DataFrame, min_support: float = 0.05, min_patients: int = 10) -> DataFrame:
     """The sequences that enough patients have at strictly increasing times. Reads stored baskets twice.
@@ -32,7 +31,7 @@ def frequent_sequences(baskets: DataFrame, min_support: float = 0.05, min_patien
         coded = F.transform(
             "spans", lambda span: F.struct(span[end].alias("time"), vocabulary.code(span["item"]).alias("code"))
         )
-        return F.sort_array(F.filter(coded, lambda milestone: milestone["code"] != _NO_ITEM), ascending)
+        return F.sort_array(F.filter(coded, lambda milestone: milestone["code"] != NO_ITEM), ascending)
 
     profiles = histories.select(
         "patient_mrn", milestones("first", True).alias("firsts"), milestones("last", False).alias("lasts")
@@ -79,7 +78,7 @@ def _count_sequences(phases: DataFrame) -> DataFrame:
             "second_item",
             "after",
         )
-        .withColumn("third_item", F.explode(F.array_append("after", _NO_ITEM)))
+        .withColumn("third_item", F.explode(F.array_append("after", NO_ITEM)))
         .groupBy("first_item", "second_item", "third_item")
         .agg(F.count("*").alias("n_patients"))
     )

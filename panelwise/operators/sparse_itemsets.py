@@ -13,7 +13,6 @@ from panelwise.functions.sets import gather_set
 from panelwise.operators.itemsets import extend_prefixes
 from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
-from panelwise.runtime.parallel import spread
 from panelwise.runtime.scratch import materialize, materialize_measured
 
 
@@ -37,7 +36,7 @@ def sparse_itemsets(
     if totals["n_wide"]:
         wide = _WideBaskets(members, sizes.where(F.col("count") > wide_above).select("basket"), min_count)
         members = wide.spelled_out
-    baskets = materialize(spread(members.groupBy("basket").agg(gather_set("item").alias("rest"))))
+    baskets = materialize(members.groupBy("basket").agg(gather_set("item").alias("rest")).drop("basket"))
     branches = baskets.select(F.slice("rest", 1, 0).alias("prefix"), "rest")
 
     levels = []

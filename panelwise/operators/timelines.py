@@ -1,4 +1,4 @@
-"""A patient's orders over time: sessions, early repeats and follow-ups.
+"""A patient's orders over time: sessions and early repeats.
 
 One patient number, such as the placeholder for unregistered patients, can hold a large share of all
 orders. So no job here sorts or gathers a patient's orders. They are first summed up per time slot, which
@@ -11,13 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, time_slot
-from panelwise.functions.sets import unite_sets
+from panelwise.functions.sets import each_item, unite_sets
 from panelwise.operators.baskets import order_baskets
-from panelwise.operators.patterns import common_items
-from panelwise.operators.quantities import NORMAL, judged_results
 from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.parallel import together
-from panelwise.runtime.scratch import materialize, materialize_measured
 
 
 def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -63,7 +59,7 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
         order_baskets(results, F.col("test_code_ordered"))
         .withColumn("slot", time_slot("ordered_datetime", timedelta(hours=1)))
         .repartition("patient_mrn", "slot")
-        .withColumn("test_code_ordered", F.explode_outer("items"))
+        .withColumn("test_code_ordered", each_item("items"))
         .groupBy(*key, "slot")
         .agg(F.min("ordered_datetime").alias("first"), F.max("ordered_datetime").alias("last"), F.count("*").alias("n"))
     )
@@ -72,7 +68,7 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
     first_is_early = F.when(hours_waited < F.col("limit"), 1).otherwise(0)
     n_early = F.when(F.col("limit") > 0, F.col("n") - 1 + first_is_early).when(F.col("limit") <= 0, 0)
     return (
-        slots.join(limits, "test_code_ordered", "left")
+        lookup_join(slots, limits, ["test_code_ordered"], "left")
         .withColumn("previous", previous)
         .groupBy(*key)
         .agg(F.sum("n").alias("n"), F.sum(n_early).alias("n_early"))
@@ -84,91 +80,3 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
             F.sum((F.col("n_early") > 0).cast("long")).alias("n_patients_early"),
         )
     )
-
-
-def with_followers(events: DataFrame, baskets: DataFrame, within: timedelta) -> DataFrame:
-    """Add to stored events their ``followers``: the items ordered for the patient up to ``within`` later.
-
-    No event is paired with a basket. Slots are as long as ``within``, so an item follows if its last time in
-    the event's own slot is later, or its first time in the next slot is near enough. Each event looks at
-    that one pair of times per item.
-    """
-    key, time = ["patient_mrn", "slot"], F.col("ordered_datetime")
-    slot = time_slot("ordered_datetime", within)
-    reaches = (
-        baskets.withColumn("item", F.explode_outer("items"))
-        .where(F.col("item").isNotNull())
-        .withColumn("slots_ahead", F.explode(F.lit([0, 1])))
-        .groupBy("patient_mrn", (slot - F.col("slots_ahead")).alias("slot"), "item")
-        .agg(
-            F.max(F.when(F.col("slots_ahead") == 0, time)).alias("until"),
-            F.min(F.when(F.col("slots_ahead") == 1, time - interval(within))).alias("since"),
-        )
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("item", "until", "since")).alias("reaches"))
-    )
-    followers = F.filter("reaches", lambda reach: (time < reach["until"]) | (time >= reach["since"]))["item"]
-    nothing = F.array().cast(baskets.schema["items"].dataType)
-    joined = lookup_join(events.withColumn("slot", slot), reaches, key, "left")
-    return joined.select(*events.columns, F.coalesce(followers, nothing).alias("followers"))
-
-
-def follow_up_rules(
-    baskets: DataFrame, within: timedelta = timedelta(hours=72), min_support: float = 0.01
-) -> DataFrame:
-    """How often a basket with one common item is followed by one with another, for the same patient."""
-    baskets, totals = materialize_measured(baskets, n_baskets=F.count("*"))
-    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
-    coded = baskets.withColumn("items", vocabulary.codes("items"))
-    firsts = coded.select(F.explode_outer("items").alias("first")).groupBy("first").agg(F.count("*").alias("n_first"))
-    followed = (
-        with_followers(coded, coded, within)
-        .select("items", F.explode_outer("followers").alias("next"))
-        .where(F.col("next").isNotNull())
-        .withColumn("first", F.explode_outer("items"))
-        .groupBy("first", "next")
-        .agg(F.count("*").alias("n_followed"))
-    )
-    return followed.join(firsts, "first").select(
-        vocabulary.item(F.col("first")).alias("first_item"),
-        vocabulary.item(F.col("next")).alias("next_item"),
-        "n_first",
-        "n_followed",
-        (F.col("n_followed") / F.col("n_first")).alias("confidence"),
-    )
-
-
-def reflex_orders(
-    results: DataFrame, catalog: DataFrame, within: timedelta = timedelta(hours=72), min_support: float = 0.01
-) -> DataFrame:
-    """How often each common item is ordered after a test comes out low or high, and after it is normal.
-
-    ``rate`` is the share of the orders with that outcome that the item follows. A ``rate_ratio`` well above 1
-    marks an item that the outcome prompts; it is null if the item never follows a normal outcome.
-    """
-    outcome = F.struct(F.col("catalog_name").alias("test_name"), "level")
-    (baskets, totals), outcomes = together(
-        results.sparkSession,
-        lambda: materialize_measured(order_baskets(results), n_baskets=F.count("*")),
-        lambda: materialize(order_baskets(judged_results(results, catalog), outcome)),
-    )
-    vocabulary = common_items(baskets, totals["n_baskets"], min_support)
-
-    # Every order also counts as followed by item 0, whose count is therefore the number of orders.
-    counts = materialize(
-        with_followers(outcomes, baskets.withColumn("items", vocabulary.codes("items")), within)
-        .select(F.inline_outer("items"), F.array_append("followers", 0).alias("followers"))
-        .select("test_name", "level", F.explode_outer("followers").alias("next"))
-        .groupBy("test_name", "level", "next")
-        .agg(F.count("*").alias("n_followed"))
-    )
-    sizes = counts.where(F.col("next") == 0).select("test_name", "level", F.col("n_followed").alias("n_orders"))
-    rates = counts.where(F.col("next") != 0).join(sizes, ["test_name", "level"])
-    rates = rates.withColumn("rate", F.col("n_followed") / F.col("n_orders"))
-    usual = rates.where(F.col("level") == NORMAL).select("test_name", "next", F.col("rate").alias("normal_rate"))
-    return (
-        rates.where(F.col("level") != NORMAL)
-        .join(usual, ["test_name", "next"], "left")
-        .withColumns({"next_item": vocabulary.item(F.col("next")), "rate_ratio": F.col("rate") / F.col("normal_rate")})
-        .select("test_name", "level", "next_item", "n_orders", "n_followed", "rate", "rate_ratio")
-    )

@@ -44,28 +44,30 @@ def itemset_report(
     return reports.read_itemsets()
 
 
-def low_support_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups on at least 0.2% of the orders and on ten, which brings specialist work into view."""
-    found = itemsets.frequent_itemsets(_baskets(spark, data_dir), 0.002, min_count=10)
+def low_support_itemsets(
+    spark: SparkSession, data_dir: str, min_support: float = 0.002, min_count: int = 10
+) -> DataFrame:
+    """The groups at a very low support, which brings specialist work into view."""
+    found = itemsets.frequent_itemsets(_baskets(spark, data_dir), min_support, min_count=min_count)
     return _written(found, "n_items", "freq", "support")
 
 
-def test_level_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent groups of up to four single tests, with no battery collapsed."""
-    found = itemsets.frequent_itemsets(_baskets(spark, data_dir, F.col("test_name")), max_size=4)
+def test_level_itemsets(spark: SparkSession, data_dir: str, max_size: int = 4) -> DataFrame:
+    """The frequent groups of a few single tests, with no battery collapsed."""
+    found = itemsets.frequent_itemsets(_baskets(spark, data_dir, F.col("test_name")), max_size=max_size)
     return _written(found, "n_items", "freq", "support")
 
 
-def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
     """The frequent groups condensed without loss to the closed ones, with the maximal ones marked."""
-    closed = itemsets.closed_itemsets(itemsets.frequent_itemsets(_baskets(spark, data_dir)))
+    closed = itemsets.closed_itemsets(itemsets.frequent_itemsets(_baskets(spark, data_dir), min_support))
     return _written(closed, "freq", "support", "is_maximal")
 
 
-def site_contrast_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that a site orders often, and at least twice as often as the other sites do."""
+def site_contrast_itemsets(spark: SparkSession, data_dir: str, min_ratio: float = 2.0) -> DataFrame:
+    """The groups that a site orders often, and much more often than the other sites do."""
     site = ["resulting_lab_location"]
-    found = contrast_itemsets(order_baskets(read_results(spark, data_dir), by=site), site)
+    found = contrast_itemsets(order_baskets(read_results(spark, data_dir), by=site), site, min_ratio)
     return _written(found, *site, "freq", "support", "support_elsewhere")
 
 
@@ -85,6 +87,6 @@ def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.item_families(Patterns.of(_baskets(spark, data_dir)))
 
 
-def panel_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten new panels, in order of the order entries that they would save."""
-    return propose_panels(_baskets(spark, data_dir))
+def panel_proposals(spark: SparkSession, data_dir: str, n_panels: int = 10) -> DataFrame:
+    """The new panels that would save the most order entries, best first."""
+    return propose_panels(_baskets(spark, data_dir), n_panels)

@@ -30,9 +30,9 @@ def finding_classifier(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_findings(read_table(spark, data_dir, "result_reviews"), reports)
 
 
-def order_type_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort all orders into eight types by their items, and write what each type contains."""
-    types = cluster_baskets(materialize(order_baskets(read_results(spark, data_dir))))
+def order_type_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 8) -> DataFrame:
+    """Sort all orders into a few types by their items, and write what each type contains."""
+    types = cluster_baskets(materialize(order_baskets(read_results(spark, data_dir))), k)
     reports = reports_for(spark, data_dir, output_dir, "order_type_clusters")
     reports.write_table("order_types", types.contents)
     return written_baskets(types.baskets, "cluster_no").drop("basket")
@@ -65,14 +65,14 @@ def redundant_test_regression(
     return predictions.drop("baseline")
 
 
-def unclassified_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def unclassified_text_clusters(spark: SparkSession, data_dir: str, k: int = 24) -> DataFrame:
     """Unclassified values clustered by wording and meaning; each cluster is a candidate category."""
-    return cluster_unclassified_values(read_results(spark, data_dir))
+    return cluster_unclassified_values(read_results(spark, data_dir), k)
 
 
-def item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 32) -> DataFrame:
     """A vector for each battery and test, and the item that it most likely stands in for."""
-    return embed_items(order_baskets(read_results(spark, data_dir)))
+    return embed_items(order_baskets(read_results(spark, data_dir)), dimensions)
 
 
 def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,9 +89,9 @@ def profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_rollup(read_results(spark, data_dir))
 
 
-def unclassified_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test's ten commonest patterns of unclassified values, as a guide to new categories."""
-    return wording.unclassified_shapes(read_results(spark, data_dir))
+def unclassified_shapes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each test's commonest patterns of unclassified values, as a guide to new categories."""
+    return wording.unclassified_shapes(read_results(spark, data_dir), k)
 
 
 def comment_line_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +99,14 @@ def comment_line_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.comment_phrases(read_results(spark, data_dir))
 
 
-def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of test and text with at least a thousandth of the rows, found without counting the rest."""
-    return wording.common_values(read_results(spark, data_dir))
+def approx_common_values(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """The commonest pairs of test and text, found without counting all the others."""
+    return wording.common_values(read_results(spark, data_dir), min_share)
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty random distinct texts per test and category, for checking the categories by eye."""
-    return wording.review_sample(read_results(spark, data_dir))
+def review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
+    """Random distinct texts per test and category, for checking the categories by eye."""
+    return wording.review_sample(read_results(spark, data_dir), size, seed)
 
 
 def results_for_test(spark: SparkSession, data_dir: str, test_name: str = "Influenza A PCR") -> DataFrame:

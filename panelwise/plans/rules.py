@@ -1,6 +1,6 @@
 """Queries that mine association rules from orders and put them to use."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,35 +67,47 @@ def rule_consequent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_rules(counted, "freq_union", "freq_consequent")
 
 
-def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonredundant_rules(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Only the rules that predict better than every simpler rule for the same item."""
-    found = rules.nonredundant_rules(frequent_itemsets(_baskets(spark, data_dir)))
+    found = rules.nonredundant_rules(frequent_itemsets(_baskets(spark, data_dir), min_support), min_confidence)
     return written_rules(found, "support", "confidence", "best_simpler")
 
 
-def rule_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_reliability(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Which rules still hold, and still say something, once sampling error is allowed for."""
-    found = rules.with_reliability(rules_with_measures(frequent_itemsets(_baskets(spark, data_dir))))
+    itemsets = frequent_itemsets(_baskets(spark, data_dir), min_support)
+    found = rules.with_reliability(rules_with_measures(itemsets, min_confidence), min_confidence)
     return written_rules(found, "confidence", "confidence_floor", "leverage", "is_reliable")
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    supports: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2),
+    confidences: Sequence[float] = (0.5, 0.7, 0.8, 0.9, 1.0),
+) -> DataFrame:
     """The number of itemsets and rules over a grid of thresholds, as a help in choosing them."""
-    return rules.threshold_sweep(_baskets(spark, data_dir), (0.01, 0.02, 0.05, 0.1, 0.2), (0.5, 0.7, 0.8, 0.9, 1.0))
+    return rules.threshold_sweep(_baskets(spark, data_dir), supports, confidences)
 
 
-def rules_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_by_location(spark: SparkSession, data_dir: str, min_count: int = 10) -> DataFrame:
     """The rules of each site, mined from its own rows alone, for comparing ordering habits."""
     site = ["resulting_lab_location"]
-    itemsets = frequent_itemsets(order_baskets(read_results(spark, data_dir), by=site), min_count=10, by=site)
+    itemsets = frequent_itemsets(order_baskets(read_results(spark, data_dir), by=site), min_count=min_count, by=site)
     return written_rules(rules_with_measures(itemsets, by=site), "n_baskets", "support", "confidence", "lift", by=site)
 
 
-def abnormal_result_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_result_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.005, min_count: int = 5, min_confidence: float = 0.5
+) -> DataFrame:
     """Rules on which results outside their usual range come together on an order."""
     abnormal = abnormal_results(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
-    itemsets = frequent_itemsets(order_baskets(abnormal, F.col("abnormality")), 0.005, min_count=5)
-    return written_rules(rules_with_measures(itemsets, 0.5), "support", "confidence", "lift")
+    itemsets = frequent_itemsets(order_baskets(abnormal, F.col("abnormality")), min_support, min_count=min_count)
+    return written_rules(rules_with_measures(itemsets, min_confidence), "support", "confidence", "lift")
 
 
 def integer_item_rules(spark: SparkSession, data_dir: str, min_confidence: float = 0.0) -> DataFrame:
@@ -107,9 +119,11 @@ def integer_item_rules(spark: SparkSession, data_dir: str, min_confidence: float
     return written_rules(found, "freq", "confidence", "lift")
 
 
-def rule_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_monthly_trend(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Each rule's counts and confidence month by month, which shows habits changing."""
-    trend = rule_usage.monthly_trend(_baskets(spark, data_dir))
+    trend = rule_usage.monthly_trend(_baskets(spark, data_dir), min_support, min_confidence)
     return written_rules(trend, "order_month", "n_baskets", "n_antecedent", "n_both", "month_confidence")
 
 
@@ -119,13 +133,17 @@ def rule_backtest(spark: SparkSession, data_dir: str, cutoff: datetime = datetim
     return written_rules(tested, "confidence", "n_antecedent", "n_both", "later_confidence", "holds")
 
 
-def order_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_suggestions(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """For every order, the items that the rules say it probably lacks."""
     baskets = materialize(_baskets(spark, data_dir))
-    return rule_usage.suggest_items(baskets, rules.mine_rules(baskets))
+    return rule_usage.suggest_items(baskets, rules.mine_rules(baskets, min_support, min_confidence))
 
 
-def basket_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_completion(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """What every order would gain if the rules added items automatically until none applied."""
     baskets = materialize(_baskets(spark, data_dir))
-    return rule_usage.complete_baskets(baskets, rules.mine_rules(baskets))
+    return rule_usage.complete_baskets(baskets, rules.mine_rules(baskets, min_support, min_confidence))

@@ -1,18 +1,20 @@
 """Queries that follow patients from one order to the next."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.sets import set_text
-from panelwise.operators import timelines
+from panelwise.operators import follow_ups, timelines
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.sequences import frequent_sequences
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.datasets import read_results, read_table
 
 
-def order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A patient's orders merged into one basket while they are at most half an hour apart."""
-    sessions = timelines.order_sessions(order_baskets(read_results(spark, data_dir)))
+def order_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """A patient's orders merged into one basket while they are only minutes apart."""
+    sessions = timelines.order_sessions(order_baskets(read_results(spark, data_dir)), timedelta(minutes=gap_minutes))
     return sessions.withColumn("basket", set_text("items")).drop("items")
 
 
@@ -21,16 +23,17 @@ def repeat_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.repeat_testing(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
 
 
-def follow_up_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which items are followed by which others for the same patient within three days."""
-    return timelines.follow_up_rules(order_baskets(read_results(spark, data_dir)))
+def follow_up_rules(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+    """Which items are followed by which others for the same patient soon after."""
+    return follow_ups.follow_up_rules(order_baskets(read_results(spark, data_dir)), timedelta(hours=hours))
 
 
-def order_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.05, min_patients: int = 10) -> DataFrame:
     """The sequences of two or three items that many patients go through."""
-    return frequent_sequences(materialize(order_baskets(read_results(spark, data_dir))))
+    return frequent_sequences(materialize(order_baskets(read_results(spark, data_dir))), min_support, min_patients)
 
 
-def reflex_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which items a low or high result prompts within three days, against a normal result of the same test."""
-    return timelines.reflex_orders(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
+def reflex_orders(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+    """Which items a low or high result prompts, against a normal result of the same test."""
+    catalog = read_table(spark, data_dir, "test_catalog")
+    return follow_ups.reflex_orders(read_results(spark, data_dir), catalog, timedelta(hours=hours))
