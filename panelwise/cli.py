@@ -22,7 +22,7 @@ from panelwise.runtime import files
 from panelwise.runtime.scratch import temporary_scratch
 from panelwise.runtime.session import build_session
 from panelwise.sources.datasets import check_dataset_name, read_results
-from panelwise.sources.jdbc import TABLE_PREFIX, Database
+from panelwise.sources.jdbc import TABLE_PREFIX, Database, read_database_results
 from panelwise.sources.reports import Reports
 from panelwise.sources.store import Store
 from panelwise.streaming.catalog import STREAMS
@@ -32,6 +32,7 @@ from panelwise.streaming.runner import drain, watch_folder
 # Credentials come from the environment, because arguments show up in process lists and job histories.
 _CREDENTIALS = {"user": "PANELWISE_JDBC_USER", "password": "PANELWISE_JDBC_PASSWORD"}
 _DATA_ROOT_HELP = "folder that holds one folder of Parquet tables per dataset"
+_JDBC_URL_HELP = f"database to read, with {' and '.join(_CREDENTIALS.values())}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,16 +56,25 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.run(spark, options)
 
 
-def _results(options: argparse.Namespace, reports: Reports) -> DataFrame:
-    if options.jdbc_url is None:
-        return read_results(reports.spark, files.join(options.data_root, options.dataset))
+def _database(options: argparse.Namespace) -> Database:
     properties = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    return run_extract(Database(options.jdbc_url, properties, options.table_prefix), reports, options.slices)
+    return Database(options.jdbc_url, properties, options.table_prefix)
+
+
+def _results(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.jdbc_url is None:
+        return read_results(spark, files.join(options.data_root, options.dataset))
+    return read_database_results(spark, _database(options), options.dataset, options.slices)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = run_extract(spark, _database(options), options.dataset, options.data_root, options.slices)
+    print(f"{rows.count()} results in {files.join(options.data_root, options.dataset)}")
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     reports = Reports(spark, options.output, options.dataset)
-    run_profile(_results(options, reports), reports).counts.show(truncate=False)
+    run_profile(_results(spark, options), reports).counts.show(truncate=False)
 
 
 def _associations(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +83,7 @@ def _associations(spark: SparkSession, options: argparse.Namespace) -> None:
         item = battery_or_test(options.split)
     else:
         item = allowed_battery_or_test(options.keep_only or ALLOWED_BATTERIES)
-    found = run_associations(_results(options, reports), reports, options.min_support, options.min_confidence, item)
+    found = run_associations(_results(spark, options), reports, options.min_support, options.min_confidence, item)
     for report, rows in found._asdict().items():
         print(f"{rows.count()} {report} in {reports.path(report)}")
 
@@ -140,15 +150,29 @@ def _positive(text: str) -> int:
 
 def _add_dataset(command: argparse.ArgumentParser) -> None:
     command.add_argument("dataset", type=_checked(check_dataset_name), help="its name, which its reports carry")
+
+
+def _add_output(command: argparse.ArgumentParser) -> None:
+    _add_dataset(command)
     command.add_argument("--output", required=True, help="folder for the reports")
 
 
+def _add_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--table-prefix", default=TABLE_PREFIX, help="what precedes the dataset in its table's name")
+    command.add_argument("--slices", type=_positive, default=8, help="parallel connections to the database")
+
+
 def _add_source(command: argparse.ArgumentParser) -> None:
     origin = command.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data-root", help=_DATA_ROOT_HELP)
-    origin.add_argument("--jdbc-url", help=f"database to read, with {' and '.join(_CREDENTIALS.values())}")
-    command.add_argument("--table-prefix", default=TABLE_PREFIX, help="what precedes the dataset in its table's name")
-    command.add_argument("--slices", type=_positive, default=8, help="parallel connections to the database")
+    origin.add_argument("--jdbc-url", help=_JDBC_URL_HELP)
+    _add_table(command)
+
+
+def _add_extract(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--jdbc-url", required=True, help=_JDBC_URL_HELP)
+    command.add_argument("--data-root", required=True, help=_DATA_ROOT_HELP)
+    _add_table(command)
 
 
 def _add_mining(command: argparse.ArgumentParser) -> None:
@@ -186,9 +210,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, purpose, run, option_groups in (
         ("list", "name and describe all queries", None, []),
-        ("profile", "count results by kind of value", _profile, [_add_dataset, _add_source]),
-        ("associations", "report itemsets and rules", _associations, [_add_dataset, _add_source, _add_mining]),
-        ("query", "write a named query's result as Parquet", _query, [_add_query, _add_dataset]),
+        ("extract", "copy a dataset's results out of a database", _extract, [_add_dataset, _add_extract]),
+        ("profile", "count results by kind of value", _profile, [_add_output, _add_source]),
+        ("associations", "report itemsets and rules", _associations, [_add_output, _add_source, _add_mining]),
+        ("query", "write a named query's result as Parquet", _query, [_add_query, _add_output]),
         ("stream", "keep a table current as files arrive", _stream, [_add_stream, _add_store]),
         ("obsolete", "list a store's folders that are no longer read", _obsolete, [_add_store]),
     ):

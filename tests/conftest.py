@@ -11,10 +11,8 @@ import pytest
 from panelwise.runtime import files
 from panelwise.runtime.session import build_session
 from panelwise.runtime.settings import BROADCAST_LIMIT, TASK_LIMIT
-from panelwise.sources.reports import Reports
-from panelwise.sources.store import Store
 from tests import odd_tables
-from tests.helpers import session_with
+from tests.helpers import reports_in, session_with
 from tests.stops import Stops
 
 _ZONE = "America/Los_Angeles"
@@ -23,20 +21,28 @@ _OUTCOME = pytest.StashKey[Future]()
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    """Run all selected cases of a ``side_by_side`` test at once, because each alone leaves most cores idle."""
+    """Run all of a module's ``side_by_side`` tests at once, because each alone leaves most cores idle."""
     if not pyfuncitem.get_closest_marker("side_by_side"):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
         with ThreadPoolExecutor(7) as pool:
             for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[_OUTCOME] = pool.submit(test, **(shared | case.callspec.params))
+                if case.module is pyfuncitem.module and case.get_closest_marker("side_by_side"):
+                    arguments = _arguments(case, pyfuncitem.funcargs["request"])
+                    case.stash[_OUTCOME] = pool.submit(case.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
 
+def _arguments(case, request):
+    """A case's own parameters and folder, and the fixtures that it shares with the other cases."""
+    own = {"tmp_path": request.getfixturevalue("tmp_path_factory").mktemp("case")}
+    if hasattr(case, "callspec"):
+        own |= case.callspec.params
+    names = inspect.signature(case.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving time, which no result may depend on.
@@ -112,9 +118,4 @@ def stops():
 
 @pytest.fixture
 def reports(spark, tmp_path):
-    return Reports(spark, str(tmp_path / "reports"), "trial")
-
-
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    return reports_in(spark, tmp_path)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelwise.sources.datasets import table_path
+from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import TABLES
 
 
@@ -26,6 +27,11 @@ def basket_frame(spark, baskets, item_type="string"):
     return frame(spark, f"items array<{item_type}>", [(list(basket),) for basket in baskets])
 
 
+def reports_in(spark, folder):
+    """The reports of a dataset called ``trial``."""
+    return Reports(spark, str(folder), "trial")
+
+
 def session_with(spark, settings):
     """A session on the same cluster with some settings changed."""
     session = spark.newSession()

@@ -5,6 +5,8 @@ import pytest
 from panelwise.plans.catalog import named_queries
 from tests.helpers import assert_matches_sql
 
+pytestmark = pytest.mark.side_by_side
+
 QUERIES = named_queries()
 
 # The queries that take another route when their intermediate tables are large.
@@ -15,20 +17,17 @@ SIZE_DEPENDENT = (
 )
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("dataset", ["small", "odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
 def test_query_matches_its_sql(spark, datasets, name, dataset):
     assert_matches_sql(QUERIES[name].run(spark, datasets[dataset]), datasets[dataset], QUERIES[name].sql)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_the_routes_for_large_tables_give_the_same_rows(as_if_large, odd_dir, name):
     assert_matches_sql(QUERIES[name].run(as_if_large, odd_dir), odd_dir, QUERIES[name].sql)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name].run(spark, empty_dir).collect() == []

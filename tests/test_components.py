@@ -8,6 +8,8 @@ from panelwise.operators.components import connected_components
 from panelwise.runtime.settings import TASK_LIMIT
 from tests.helpers import assert_same_rows, frame, session_with
 
+pytestmark = pytest.mark.side_by_side
+
 N_NODES = 600
 
 
@@ -20,7 +22,6 @@ def edges_of_many_shapes():
     return [*zip(chain, chain[1:]), *star, *sparse, (595, 595), (596, 597), (597, 596)]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("task_limit", [10**6, 100, 0], ids=["finished at once", "contracted first", "only contracted"])
 def test_components_match_a_plain_search(spark, task_limit):
     edges = edges_of_many_shapes()

@@ -5,27 +5,34 @@ import pytest
 from panelwise.plans import itemsets, orders, profiling, quantities
 from tests import scores
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_sample_and_odd_data = pytest.mark.parametrize("dataset", ["medium", "odd"])
 
 
-def test_item_reach_is_close_to_the_true_number_of_patients(spark, data_dir):
+@on_sample_and_odd_data
+def test_item_reach_is_close_to_the_true_number_of_patients(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     score = scores.approx_item_reach(data_dir, orders.approx_item_reach(spark, data_dir).toArrow())
     assert score["n_faulty"] == 0 and score["share_close"] >= 0.98
 
 
-def test_quantile_estimates_stand_near_their_positions(spark, data_dir):
+@on_sample_and_odd_data
+def test_quantile_estimates_stand_near_their_positions(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     estimates = quantities.approx_value_quantiles(spark, data_dir).toArrow()
     assert scores.approx_value_quantiles(data_dir, estimates)["n_faulty"] == 0
 
 
-def test_review_sample_draws_distinct_texts_from_every_stratum(spark, data_dir):
+@on_sample_and_odd_data
+def test_review_sample_draws_distinct_texts_from_every_stratum(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     assert scores.review_sample(data_dir, profiling.review_sample(spark, data_dir).toArrow())["n_faulty"] == 0
 
 
-def test_few_baskets_are_all_sampled(spark, data_dir):
+@on_sample_and_odd_data
+def test_few_baskets_are_all_sampled(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     score = scores.sampled_itemsets(data_dir, itemsets.sampled_itemsets(spark, data_dir).toArrow())
     assert score == {"largest_error": 0, "n_faulty": 0}
 
@@ -35,6 +42,8 @@ def test_a_real_sample_stays_within_its_error(spark, medium_dir):
     assert 0 < scores.sampled_itemsets(medium_dir, estimates)["largest_error"] <= 0.06
 
 
-def test_panel_proposals_are_the_greedy_choice(spark, data_dir):
+@on_sample_and_odd_data
+def test_panel_proposals_are_the_greedy_choice(spark, datasets, dataset):
+    data_dir = datasets[dataset]
     score = scores.panel_proposals(data_dir, itemsets.panel_proposals(spark, data_dir).toArrow())
     assert score == {"n_faulty": 0, "n_picks": 10}

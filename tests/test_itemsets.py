@@ -14,6 +14,8 @@ from panelwise.runtime.settings import TASK_LIMIT
 from panelwise.sources.datasets import read_results
 from tests.helpers import basket_frame, count_subsets, frame, rows_of, session_with
 
+pytestmark = pytest.mark.side_by_side
+
 
 def counts_of(itemsets):
     rows = rows_of(itemsets, "items", "freq")
@@ -34,7 +36,6 @@ def test_worked_example(spark):
     assert closed == {"A": False, "C": False, "D": True, "AB": False, "AC": False, "ABC": True}
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(("task_limit", "max_size"), [(10**6, None), (10**6, 2), (40, None), (40, 1), (0, 3)])
 def test_sets_do_not_depend_on_how_far_the_work_is_split(spark, task_limit, max_size):
     baskets = random_baskets(task_limit, 400)
@@ -72,7 +73,6 @@ def test_groups_are_mined_against_their_own_size(spark):
     assert set(rows_of(frequent_itemsets(rows, 0.1, by=["site"]).drop("support"))) == expected
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("item_type", "low", "high"),
     [
@@ -98,7 +98,6 @@ def test_wrong_thresholds_are_refused(spark, wrong):
         frequent_itemsets(basket_frame(spark, ["a"]), **wrong)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("n_wide", [1, 3])
 def test_sparse_mining_counts_wide_baskets_in_full(spark, n_wide):
     rng = random.Random(n_wide)

@@ -13,9 +13,12 @@ from panelwise.jobs.refresh import merge_feed, refresh_profile, refresh_rules
 from panelwise.plans.catalog import named_queries
 from panelwise.sources.datasets import read_results
 from panelwise.sources.schemas import LAB_FEED, LAB_RESULTS, SchemaError
-from tests.helpers import assert_matches_sql, frame, rows_of
+from panelwise.sources.store import Store
+from tests.helpers import assert_matches_sql, frame, reports_in, rows_of
 from tests.stops import Stopped
 
+pytestmark = pytest.mark.side_by_side
+
 QUERIES = named_queries()
 MAY, JUNE = datetime(2024, 5, 1, 8), datetime(2024, 6, 1, 8)
 
@@ -33,7 +36,6 @@ def modification_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("name", "moments"),
     [
@@ -43,8 +45,8 @@ def modification_times(folder):
         ("yearly_dataset_runs", [2]),
     ],
 )
-def test_a_stopped_job_resumes_and_a_finished_one_can_run_again(spark, odd_dir, tmp_path_factory, stops, name, moments):
-    query, folder = QUERIES[name], str(tmp_path_factory.mktemp(name))
+def test_a_stopped_job_resumes_and_a_finished_one_can_run_again(spark, odd_dir, tmp_path, stops, name, moments):
+    query, folder = QUERIES[name], str(tmp_path)
     for publication in moments:
         with stops.at(folder, publication), pytest.raises(Stopped):
             query.run(spark, odd_dir, folder)
@@ -52,7 +54,9 @@ def test_a_stopped_job_resumes_and_a_finished_one_can_run_again(spark, odd_dir,
         assert_matches_sql(query.run(spark, odd_dir, folder), odd_dir, query.sql)
 
 
-def test_tasks_that_fail_late_and_run_again_count_nothing_twice(spark, small_dir, reports):
+def test_tasks_that_fail_late_and_run_again_count_nothing_twice(spark, small_dir, tmp_path):
+    reports = reports_in(spark, tmp_path)
+
     def fail_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -72,7 +76,8 @@ def test_finished_years_are_not_written_again(spark, small_dir, tmp_path):
     assert modification_times(tmp_path) == written
 
 
-def test_unusable_messages_are_quarantined_once_with_their_reason(spark, store):
+def test_unusable_messages_are_quarantined_once_with_their_reason(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
     nameless = message(1, "new", result("A", None))
     feed = frame(spark, LAB_FEED, [nameless, nameless, message(2, "NEW", result("A", "Urea"))])
     for _ in range(2):
@@ -81,7 +86,8 @@ def test_unusable_messages_are_quarantined_once_with_their_reason(spark, store):
     assert rows_of(store.quarantine.read(), "message_id", "reason") == reasons
 
 
-def test_profile_refresh_rewrites_only_the_months_that_the_feed_touches(spark, store):
+def test_profile_refresh_rewrites_only_the_months_that_the_feed_touches(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
     results = frame(spark, LAB_RESULTS, [result("A", "Urea"), result("A", "Urea", JUNE)])
     feed = frame(spark, LAB_FEED, [message(1, "correct", result("A", "Urea", JUNE, "<1"))])
     counts = rows_of(refresh_profile(results, feed, store), "label", "n_before", "n_after")
@@ -90,7 +96,8 @@ def test_profile_refresh_rewrites_only_the_months_that_the_feed_touches(spark, s
     assert table.read(["2024-05-01"]).inputFiles() == table.read(["2024-05-01"], version=0).inputFiles()
 
 
-def test_a_grown_feed_empties_the_basket_that_an_overruled_message_had_filled(spark, store):
+def test_a_grown_feed_empties_the_basket_that_an_overruled_message_had_filled(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
     results = frame(spark, LAB_RESULTS, [result("A", "Urea"), result("A", "Sodium")])
     moves = [message(1, "correct", result("B", "Urea")), message(2, "correct", result("C", "Urea"))]
     for n_arrived, holder in ((1, "B"), (2, "C")):
@@ -98,7 +105,8 @@ def test_a_grown_feed_empties_the_basket_that_an_overruled_message_had_filled(sp
         assert rows_of(store.baskets.read(), "patient_mrn", "items") == [("A", ("Sodium",)), (holder, ("Urea",))]
 
 
-def test_loading_keeps_every_row_and_a_rerun_replaces_both_outputs(spark, odd_dir, reports):
+def test_loading_keeps_every_row_and_a_rerun_replaces_both_outputs(spark, odd_dir, tmp_path):
+    reports = reports_in(spark, tmp_path)
     raw = read_results(spark, odd_dir)
     load_results(raw, reports)
     written = [reports.read_table(name).select(*raw.columns) for name in ("results", "quarantine")]
@@ -109,6 +117,7 @@ def test_loading_keeps_every_row_and_a_rerun_replaces_both_outputs(spark, odd_di
     assert [path.name for path in Path(reports.path("results")).glob("*=*")] == ["result_month=2024-05-01"]
 
 
-def test_loading_refuses_input_without_a_declared_column(spark, reports):
+def test_loading_refuses_input_without_a_declared_column(spark, tmp_path):
+    reports = reports_in(spark, tmp_path)
     with pytest.raises(SchemaError, match="order_number"):
         load_results(frame(spark, LAB_RESULTS, []).drop("order_number"), reports)

@@ -6,10 +6,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from panelwise.learning.anomalies import fit_dependencies, score_baskets
-from panelwise.learning.clustering import merge_clusters
+from panelwise.learning.clustering import with_clusters
 from panelwise.learning.embeddings import embed_items
 from panelwise.learning.findings import read_findings
 from panelwise.learning.order_types import cluster_baskets
@@ -22,47 +23,43 @@ from panelwise.sources.datasets import dataset_name
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, TABLES
 from tests import scores
-from tests.helpers import basket_frame, frame, rows_of
+from tests.helpers import basket_frame, frame, reports_in, rows_of
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def learn(spark, medium_dir, tmp_path):
-    """Run a query on the sample data; returns its independent score and its reports."""
 
-    def learn(name):
-        answer = getattr(models, name)(spark, medium_dir, str(tmp_path)).toArrow()
-        score = getattr(scores, name)(medium_dir, answer)
-        assert score["n_faulty"] == 0
-        return score, Reports(spark, str(tmp_path), dataset_name(medium_dir))
+def learn(name, spark, data_dir, folder):
+    """Run a query, and return its independent score and its reports."""
+    answer = getattr(models, name)(spark, data_dir, str(folder)).toArrow()
+    score = getattr(scores, name)(data_dir, answer)
+    assert score["n_faulty"] == 0
+    return score, Reports(spark, str(folder), dataset_name(data_dir))
 
-    return learn
 
-
-def test_classifier_halves_the_error_of_guessing_and_reports_it(learn):
-    score, reports = learn("finding_classifier")
+def test_classifier_halves_the_error_of_guessing_and_reports_it(spark, medium_dir, tmp_path):
+    score, reports = learn("finding_classifier", spark, medium_dir, tmp_path)
     assert score["error"] <= score["baseline"] / 2
     reported = reports.read_table("finding_errors").first()
     assert (reported.error_rate, reported.baseline_error_rate) == pytest.approx((score["error"], score["baseline"]))
 
 
-def test_order_types_explain_much_of_the_variance(learn):
-    score, reports = learn("order_type_clusters")
+def test_order_types_explain_much_of_the_variance(spark, medium_dir, tmp_path):
+    score, reports = learn("order_type_clusters", spark, medium_dir, tmp_path)
     assert score["unexplained"] <= 0.62
     assert {number for (number,) in rows_of(reports.read_table("order_types"), "cluster_no")} == set(range(8))
 
 
-def test_recommender_beats_the_commonest_items(learn):
-    score, _ = learn("missing_item_recommender")
+def test_recommender_beats_the_commonest_items(spark, medium_dir, tmp_path):
+    score, _ = learn("missing_item_recommender", spark, medium_dir, tmp_path)
     assert score["hit_rate"] >= score["baseline"] + 0.1
 
 
-def test_regression_beats_the_median_for_every_target(learn):
-    score, reports = learn("redundant_test_regression")
+def test_regression_beats_the_median_for_every_target(spark, medium_dir, tmp_path):
+    score, reports = learn("redundant_test_regression", spark, medium_dir, tmp_path)
     assert len(score["relative_errors"]) == 4 and max(score["relative_errors"]) <= 0.85
     assert reports.read_table("regression_errors").where("median_error < baseline_median_error").count() == 4
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "name", ["finding_classifier", "order_type_clusters", "missing_item_recommender", "redundant_test_regression"]
 )
@@ -71,8 +68,9 @@ def test_awkward_rows_all_get_a_valid_answer(spark, odd_dir, name):
     assert answer.num_rows > 0 and getattr(scores, name)(odd_dir, answer)["n_faulty"] == 0
 
 
-def test_no_row_is_read_by_a_model_that_saw_its_label(spark, reports):
+def test_no_row_is_read_by_a_model_that_saw_its_label(spark, tmp_path):
     """Every text is unique and its label random, so only a leak could do much better than chance."""
+    reports = reports_in(spark, tmp_path)
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(300)]
     rows = [(number, word, "Test", rng.choice(["positive", "negative"])) for number, word in enumerate(words)]
@@ -103,12 +101,12 @@ def test_recommender_backs_off_and_never_repeats_a_shown_item(spark):
     }
 
 
-def test_merging_centres_heeds_their_weights():
-    centres = np.array([[0.0], [2.0], [10.0], [13.0]])
-    assert merge_clusters(centres, np.array([1000, 900, 1, 2]), 3).tolist() == [0, 1, 2, 2]
+def test_heavy_points_get_their_own_clusters_before_distant_light_ones(spark):
+    points = frame(spark, "x double, weight int", [(0.0, 1000), (2.0, 900), (10.0, 1), (13.0, 2)])
+    clustered = with_clusters(points.withColumn("features", array_to_vector(F.array("x"))), k=3)
+    assert dict(rows_of(clustered, "x", "cluster_no")) == {0: 0, 2: 1, 10: 2, 13: 2}
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("baskets", [["ab"], ["ab"] * 5 + ["xy"] * 3])
 def test_fewer_kinds_of_basket_than_clusters(spark, baskets):
     clustered = cluster_baskets(basket_frame(spark, baskets)).baskets
@@ -151,7 +149,6 @@ def test_values_cluster_by_wording_despite_slips(spark):
     assert {frozenset(values) for (values,) in members} == set(map(frozenset, families.values()))
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("name", "key", "answer"),
     [

@@ -12,6 +12,8 @@ from panelwise.operators.containment import SetIndex
 from panelwise.sources.datasets import read_results
 from tests.helpers import assert_same_rows, basket_frame, frame, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 COUNTS = {"A": 5, "B": 4, "C": 4, "D": 3, "BA": 4, "AC": 3, "CB": 2, "CAB": 2}
 
 # All candidates among eight baskets: support, confidence, lift, unscaled lift and the two convictions.

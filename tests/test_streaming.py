@@ -1,35 +1,33 @@
 """Streams: stops at awkward moments, late and repeated rows. All patients and messages are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelwise.plans.catalog import named_queries
 from panelwise.sources.schemas import LAB_FEED
+from panelwise.sources.store import Store
 from panelwise.streaming.catalog import STREAMS
 from panelwise.streaming.runner import drain, watch_folder
 from tests.helpers import assert_matches_sql, rows_of
 from tests.odd_tables import write_table
 
+pytestmark = pytest.mark.side_by_side
+
 REPLAYS = {name: query for name, query in named_queries().items() if name.startswith("stream_")}
 MAY = datetime(2024, 5, 1, 8)
 
 
-@pytest.fixture
-def deliver(spark, store, tmp_path):
+def deliver(store, name, rows):
     """Put rows into a watched folder, run a stream until it has caught up, and return its table."""
-    folder = tmp_path / "arrivals"
-    folder.mkdir()
-
-    def deliver(name, rows):
-        stream = STREAMS[name]
-        table = "lab_feed" if stream.schema == LAB_FEED else "lab_results"
-        write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, rows)
-        drain(stream.maintain(watch_folder(spark, str(folder), stream.schema, 1), store))
-        return getattr(store, name).read()
-
-    return deliver
+    stream, folder = STREAMS[name], Path(store.folder, "arrivals")
+    folder.mkdir(exist_ok=True)
+    table = "lab_feed" if stream.schema == LAB_FEED else "lab_results"
+    write_table(folder / f"{len(list(folder.iterdir()))}.parquet", table, rows)
+    drain(stream.maintain(watch_folder(store.spark, str(folder), stream.schema, 1), store))
+    return getattr(store, name).read()
 
 
 def lines(patients, tests):
@@ -41,25 +39,26 @@ def message(number, kind, day):
     return key | {"message_id": number, "sent_at": datetime(2025, 1, day), "message_type": kind}
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPLAYS)
-def test_stops_within_and_after_a_batch_lose_and_repeat_nothing(spark, odd_dir, tmp_path_factory, stops, name):
-    query, folder = REPLAYS[name], tmp_path_factory.mktemp(name)
+def test_stops_within_and_after_a_batch_lose_and_repeat_nothing(spark, odd_dir, tmp_path, stops, name):
+    query, folder = REPLAYS[name], str(tmp_path)
     with stops.at(folder, publication=2, from_version=1), pytest.raises(StreamingQueryException, match="Stopped"):
-        query.run(spark, odd_dir, str(folder))
-    query.run(spark, odd_dir, str(folder))
+        query.run(spark, odd_dir, folder)
+    query.run(spark, odd_dir, folder)
 
     # Without its commit record, the last batch looks as if it had stopped just after writing all its tables.
-    records = list(folder.glob("checkpoints/*/commits/*2*"))
+    records = list(tmp_path.glob("checkpoints/*/commits/*2*"))
     assert records
     for record in records:
         record.unlink()
-    assert_matches_sql(query.run(spark, odd_dir, str(folder)), odd_dir, query.sql)
+    assert_matches_sql(query.run(spark, odd_dir, folder), odd_dir, query.sql)
 
 
-def test_a_late_message_neither_overwrites_nor_revives(deliver, store):
+def test_a_late_message_neither_overwrites_nor_revives(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
     def current(*messages):
-        return rows_of(deliver("current_results", messages), "message_id", "n_messages")
+        return rows_of(deliver(store, "current_results", messages), "message_id", "n_messages")
 
     assert current(message(5, "correct", day=2)) == [(5, 1)]
     assert current(message(9, "new", day=1), message(5, "correct", day=2), message(8, None, day=9)) == [(5, 2)]
@@ -69,9 +68,12 @@ def test_a_late_message_neither_overwrites_nor_revives(deliver, store):
     assert rows_of(store.quarantine.read(), "message_id") == [(8,)]
 
 
-def test_a_set_that_becomes_frequent_late_has_its_full_count(deliver):
+def test_a_set_that_becomes_frequent_late_has_its_full_count(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
     def frequent(rows):
-        return {"".join(items): freq for items, freq in rows_of(deliver("frequent_itemsets", rows), "items", "freq")}
+        published = deliver(store, "frequent_itemsets", rows)
+        return {"".join(items): freq for items, freq in rows_of(published, "items", "freq")}
 
     assert frequent(lines(range(99), "ab") + lines([99], "yz")) == {"a": 99, "b": 99, "ab": 99}
     grown = frequent(lines(range(2), "y") + lines(range(100, 110), "yz"))
@@ -79,6 +81,6 @@ def test_a_set_that_becomes_frequent_late_has_its_full_count(deliver):
     assert frequent(lines(range(6), "ay")) == grown | {"y": 17, "ay": 6, "by": 6, "aby": 6}
 
 
-def test_the_monitor_needs_stored_rules(deliver):
+def test_the_monitor_needs_stored_rules(spark, tmp_path):
     with pytest.raises(ValueError, match="store the rules"):
-        deliver("rule_health", [])
+        deliver(Store(spark, str(tmp_path)), "rule_health", [])
