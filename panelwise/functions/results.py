@@ -14,7 +14,6 @@ CATEGORIES = ("numeric", "posneg", "range", "unit", "other")
 UNCLASSIFIED = "other"
 RESULT_ONLY = "resultOnly"
 RESULT_WITH_COMMENT = "resultWithComment"
-RESULT_GROUPS = (RESULT_ONLY, RESULT_WITH_COMMENT)
 DIGITS = r"\A\p{Nd}*\z"
 POSNEG = WORD_START + "(?i:pos|neg)"
 RANGE_SIGNS = ("<", ">", "=")

@@ -25,7 +25,7 @@ def run_profile(results: DataFrame, reports: Reports) -> Profile:
     filter. Spark takes each partition's counts once, even if its task is retried.
     """
     counted = Observation()
-    labelled = label_results(results.select("result", "test_name")).observe(counted, *label_counts())
+    labelled = label_results(results.select("result", "test_name")).drop("label").observe(counted, *label_counts())
     leftovers = for_inspection(labelled.where(F.col("category") == UNCLASSIFIED))
     unclassified = reports.write_table("unclassified", leftovers, "result_group")
     counts = literal_table(reports.spark, list(counted.get.items()), "label string, n bigint")

@@ -6,21 +6,14 @@ Each write is published atomically and sets rows rather than adding to them. So
 again on the same store: after a stop, after it has finished, or when the feed has grown.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of
-from panelwise.operators.baskets import order_baskets
-from panelwise.operators.feed import (
-    MESSAGE_KEY,
-    apply_winners,
-    standing,
-    unusable_messages,
-    usable_messages,
-    winning_messages,
-)
+from panelwise.operators.baskets import order_baskets, order_lines
+from panelwise.operators.feed import MESSAGE_KEY, standing, unusable_messages, usable_messages, winning_messages
 from panelwise.operators.profiling import label_results
 from panelwise.operators.rules import RULE_KEY, mine_rules
 from panelwise.runtime.filters import without_nulls
@@ -52,9 +45,15 @@ def merge_feed(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     return table.read()
 
 
-def _since(periods: Collection[str], results: DataFrame) -> DataFrame:
-    """The results from the start of the earliest period on. The scan skips the files of older ones."""
-    return results.where(F.col("ordered_datetime") >= F.lit(min(periods, default=None)).cast("timestamp_ntz"))
+def _is_old(results: DataFrame) -> Column:
+    """Whether a row's order is old enough to be among the results. Most of a feed is about newer ones."""
+    return F.col("ordered_datetime") <= results.agg(F.max("ordered_datetime")).scalar()
+
+
+def _named_by(changes: Lookup, results: DataFrame) -> DataFrame:
+    """The results with a changed key. The scan skips the files from before the earliest changed period."""
+    start = F.lit(min(changes.measures["periods"], default=None)).cast("timestamp_ntz")
+    return changes.narrowed(_is_old(results)).join(results.where(F.col("ordered_datetime") >= start), "semi")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFr
             lambda: _fill(table, lambda: table.clustered(_monthly_profile(results))),
         )
         periods = winners.measures["periods"]
-        replaced = winners.join(_since(periods, results), "semi")
+        replaced = _named_by(winners, results)
         counts = (
             table.read(periods, version=0)
             .unionByName(_monthly_profile(replaced).withColumn("n", -F.col("n")))
@@ -106,11 +105,11 @@ def _touched_baskets(results: DataFrame, feed: DataFrame, table: VersionedTable)
     ``results``, and those that any message, even one since overruled, has put it in.
     """
     winners = table.changes(winning_messages(feed), RESULT_KEY)
-    results = _since(winners.measures["periods"], results)
-    losing = winners.join(results, "semi").select(*ORDER_KEY)
+    losing = _named_by(winners, results).select(*ORDER_KEY)
     gaining = standing(usable_messages(feed)).select(*ORDER_KEY)
     orders = table.changes(without_nulls(losing.union(gaining), *ORDER_KEY).distinct(), ORDER_KEY)
-    return orders, order_baskets(apply_winners(orders.join(results, "semi"), winners))
+    staying = winners.narrowed(_is_old(results)).join(_named_by(orders, results), "anti")
+    return orders, order_baskets(order_lines(staying).union(order_lines(standing(winners.rows))))
 
 
 def refresh_rules(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions import results as text
 from panelwise.functions.clock import month_of
-from panelwise.functions.results import CATEGORIES, RESULT_GROUPS, UNCLASSIFIED
+from panelwise.functions.results import CATEGORIES, RESULT_ONLY, RESULT_WITH_COMMENT, UNCLASSIFIED
 from panelwise.runtime.filters import where_computed
 
 VALUE_FLAGS = {
@@ -17,7 +17,6 @@ VALUE_FLAGS = {
     "is_range": text.is_range,
     "is_unit": text.is_unit,
 }
-PROFILE_LABELS = tuple(f"{group}_{category}" for group in RESULT_GROUPS for category in CATEGORIES)
 
 
 def with_value(results: DataFrame, column: str = "result") -> DataFrame:
@@ -71,15 +70,20 @@ def unclassified_results(results: DataFrame) -> DataFrame:
 
 
 def label_results(results: DataFrame) -> DataFrame:
-    """The non-null results, each with its one of the ``PROFILE_LABELS`` in ``label``."""
-    group = text.result_group(text.has_comment(F.col("result")))
+    """The non-null results with ``category``, ``is_commented`` and the ``label`` that names both."""
     classified = classify_results(results.where(F.col("result").isNotNull()))
-    return classified.withColumn("label", F.concat(group, F.lit("_"), "category"))
+    label = F.concat(text.result_group(F.col("is_commented")), F.lit("_"), "category")
+    return classified.withColumn("is_commented", text.has_comment(F.col("result"))).withColumn("label", label)
 
 
 def label_counts() -> list[Column]:
-    """The aggregates that count labelled results, one named after each label."""
-    return [F.count_if(F.col("label") == label).alias(label) for label in PROFILE_LABELS]
+    """The ten aggregates that count labelled results, one named after each label."""
+    groups = {RESULT_ONLY: ~F.col("is_commented"), RESULT_WITH_COMMENT: F.col("is_commented")}
+    return [
+        F.count_if(is_in_group & (F.col("category") == category)).alias(f"{group}_{category}")
+        for group, is_in_group in groups.items()
+        for category in CATEGORIES
+    ]
 
 
 def result_profile(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:

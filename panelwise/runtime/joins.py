@@ -32,24 +32,39 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], **aggregates: Column):
         self.on = list(on)
-        row_bytes = sum(_bytes_in_memory(F.col(field.name), field.dataType) for field in rows.schema)
-        self.rows, self.measures = materialize_measured(rows, n_bytes=F.sum(F.lit(row_bytes)), **aggregates)
+        sizes = [F.sum(F.lit(_bytes_in_memory(F.col(field.name), field.dataType))) for field in rows.schema]
+        self.rows, self.measures = materialize_measured(rows, _sizes=F.array(*sizes), **aggregates)
+        self._column_bytes = {name: size or 0 for name, size in zip(rows.columns, self.measures.pop("_sizes"))}
 
     @property
     def is_empty(self) -> bool:
         """Whether there are no rows."""
-        return not self.measures["n_bytes"]
+        return not any(self._column_bytes.values())
 
-    def rekeyed(self, on: Sequence[str], derived: Mapping[str, Column] | None = None) -> "Lookup":
+    def share_within_limit(self, how: str) -> float:
+        """The share of the rows that a broadcast could hold. Semi and anti joins need only the key."""
+        only_key = how in ("semi", "anti") and self._column_bytes.keys() >= set(self.on)
+        n_bytes = sum(self._column_bytes[name] for name in (self.on if only_key else self._column_bytes))
+        return min(1.0, BROADCAST_LIMIT.get(self.rows.sparkSession) / n_bytes) if n_bytes else 1.0
+
+    def is_broadcast(self, how: str) -> bool:
+        """Whether this kind of join can do without a shuffle."""
+        return self.share_within_limit(how) == 1
+
+    def rekeyed(self, on: Sequence[str], derived: Mapping[str, Column]) -> "Lookup":
         """The same stored rows under another key, with ``derived`` columns no larger than their sources."""
         other = copy.copy(self)
-        other.on, other.rows = list(on), self.rows.withColumns(dict(derived or {}))
+        other.on, other.rows = list(on), self.rows.withColumns(dict(derived))
         return other
 
+    def narrowed(self, can_match: Column) -> "Lookup":
+        """For semi and anti joins: if the keys are too many to broadcast, only those that ``can_match``."""
+        return self if self.is_broadcast("semi") else Lookup(self.rows.where(can_match).select(*self.on), self.on)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` (on the left) to this table; ``how`` is inner, left, semi or anti."""
         left, right = _keyed(facts, self.on), _keyed(self.rows, self.on).drop(*self.on)
-        if self.is_empty or self.measures["n_bytes"] <= BROADCAST_LIMIT.get(facts.sparkSession):
+        if self.is_broadcast(how):
             return left.join(F.broadcast(right), "_key", how).drop("_key")
         return _salted_join(left, right, how).drop("_key")
 

@@ -8,9 +8,11 @@ table. Until then readers see the previous version, and nothing is ever deleted.
 import json
 import logging
 import uuid
+from bisect import bisect
 from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +116,8 @@ class VersionedTable:
 
     def matching(self, changes: Lookup, version: int | None = None) -> DataFrame:
         """The stored rows with a key that is among the changes. Only their periods are read."""
-        return changes.join(self.read(changes.measures["periods"], version), "semi")
+        in_place, shuffled = self._join_stored(changes, "semi", version)
+        return in_place.union(shuffled)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
         """One of the rows for each key that the table does not hold. The rows are read once, now."""
@@ -123,9 +126,9 @@ class VersionedTable:
 
     def upsert(self, changes: Lookup, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with a changed key; a key without a new row is removed."""
-        periods = changes.measures["periods"]
-        untouched = changes.join(self.read(periods), "anti")
-        self.write(untouched.unionByName(self.clustered(rows)), periods, version)
+        in_place, shuffled = self._join_stored(changes, "anti")
+        regrouped = self.clustered(shuffled.union(rows.select(*self.schema.names)))
+        self.write(in_place.union(regrouped), changes.measures["periods"], version)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no job reads again, for a retention policy to remove.
@@ -140,6 +143,24 @@ class VersionedTable:
         paths = {part["path"] for name in settled for part in self._parts_in(name)}
         return [files.join(self.folder, path) for path in sorted(paths - needed)]
 
+    def _join_stored(self, changes: Lookup, how: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """A semi or anti join of the changed periods, as the rows joined in place and those that were shuffled.
+
+        Changes crowd into the latest periods and only graze the many older ones. So if they are too many to
+        broadcast, those of the quiet periods still are, and only the busy periods are shuffled.
+        """
+        periods = changes.measures["periods"]
+        if changes.is_broadcast(how):
+            joined = changes.join(self.read(periods, version), how)
+            return joined, joined.limit(0)
+        counts = dict(changes.rows.groupBy(self.period).count().collect())
+        room = changes.share_within_limit(how) * sum(counts.values())
+        quietest_first = sorted(periods, key=counts.get)
+        n_quiet = bisect(list(accumulate(map(counts.get, quietest_first))), room)
+        quiet, busy = quietest_first[:n_quiet], quietest_first[n_quiet:]
+        few = changes.narrowed(self.period.isin(quiet))
+        return few.join(self.read(quiet, version), how), changes.join(self.read(busy, version), how)
+
     def _parts_in(self, name: str) -> list[dict[str, str]]:
         return [
             {"period": child.removeprefix("period="), "path": files.join(name, child)}

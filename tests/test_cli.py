@@ -61,6 +61,11 @@ def test_list_describes_every_query(capsys):
     assert len(listed) == len(QUERIES) and any(line.startswith("top_items(k): ") for line in listed)
 
 
+def test_every_query_is_documented_with_its_purpose():
+    documentation = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.purpose} |" not in documentation] == []
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -42,6 +42,14 @@ def test_a_lookup_is_measured_uncompressed_and_not_broadcast_beyond_the_limit(sp
         assert strategy in physical_plan(Lookup(texts, ["key"]).join(skewed_facts(session)), capsys)
 
 
+def test_semi_joins_count_only_the_keys_that_can_match(spark):
+    session = session_with(spark, {BROADCAST_LIMIT.name: 2000})
+    wide = Lookup(session.range(100).select(F.col("id").alias("key"), F.lit("x" * 100).alias("text")), ["key"])
+    assert wide.is_broadcast("semi") and not wide.is_broadcast("inner")
+    long = Lookup(session.range(1000).toDF("key"), ["key"])
+    assert not long.is_broadcast("anti") and long.narrowed(F.col("key") < 50).is_broadcast("anti")
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     session = session_with(spark, {BROADCAST_LIMIT.name: 0, **UNMERGED})
     joined = Lookup(names(session), ["key"]).join(skewed_facts(session), "semi")

@@ -8,12 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from panelwise.jobs.associations import report_associations
-from panelwise.runtime.settings import TABLE_GRAIN
+from panelwise.runtime.settings import BROADCAST_LIMIT, TABLE_GRAIN
 from panelwise.sources.datasets import read_results
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, SchemaError, conform
 from panelwise.sources.versioned import VersionedTable
-from tests.helpers import basket_frame, frame, rows_of, session_with
+from tests.helpers import basket_frame, frame, physical_plan, rows_of, session_with
 from tests.stops import Stopped
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
@@ -91,6 +91,18 @@ def test_upsert_inserts_replaces_and_removes_and_spares_other_periods(table):
     assert table.read(version=0).count() == 4
 
 
+def test_changes_beyond_a_broadcast_shuffle_only_the_busy_periods(spark, table, capsys):
+    table.spark = session_with(spark, {BROADCAST_LIMIT.name: 500})
+    keys = [(JANUARY, "a"), (FEBRUARY, "b"), *((FEBRUARY, str(number)) for number in range(100))]
+    matches = table.matching(table.changes(frame(table.spark, "day date, name string", keys), ["day", "name"]))
+    plan = physical_plan(matches, capsys)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    assert rows_of(matches, "name") == [("a",), ("b",)]
+
+    replace(table, keys, [(FEBRUARY, "7", 7)])
+    assert rows_of(table.read(), "name") == [("7",), ("c",), ("d",)]
+
+
 def test_an_update_that_stops_before_publishing_is_invisible(table, stops):
     before = rows_of(table.read())
     with stops.at(table.folder, publication=1), pytest.raises(Stopped):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelwise.plans.catalog import named_queries
+from panelwise.sources.datasets import read_results
 from panelwise.sources.schemas import LAB_FEED
 from panelwise.sources.store import Store
 from panelwise.streaming.catalog import STREAMS
@@ -54,6 +55,13 @@ def test_stops_within_and_after_a_batch_lose_and_repeat_nothing(spark, odd_dir,
     assert_matches_sql(query.run(spark, odd_dir, folder), odd_dir, query.sql)
 
 
+def test_a_table_of_several_files_is_replayed_in_place(spark, odd_dir, tmp_path):
+    read_results(spark, odd_dir).repartition(6).write.parquet(str(tmp_path / "data" / "lab_results.parquet"))
+    query, store = REPLAYS["stream_order_baskets"], Store(spark, str(tmp_path / "store"))
+    assert_matches_sql(query.run(spark, str(tmp_path / "data"), store.folder), odd_dir, query.sql)
+    assert store.live_baskets.latest_version() == 2 and not Path(store.folder, "replay").exists()
+
+
 def test_a_late_message_neither_overwrites_nor_revives(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 
