@@ -32,9 +32,13 @@ def rule_candidates(itemsets: DataFrame) -> DataFrame:
 
 
 def with_antecedent_counts(candidates: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``freq_antecedent``, dropping candidates whose antecedent is not among the itemsets."""
+    """Add ``freq_antecedent``, dropping candidates whose antecedent is not among the itemsets.
+
+    The set's hash leads the join key, because Spark sorts by a number far faster than by an array.
+    """
     counts = itemsets.select(*by, as_set("items").alias("antecedent"), F.col("freq").alias("freq_antecedent"))
-    return join_groups(candidates, counts, [*by, "antecedent"])
+    sides = (side.withColumn("_hash", F.xxhash64(*by, "antecedent")) for side in (candidates, counts))
+    return join_groups(*sides, ["_hash", *by, "antecedent"]).drop("_hash")
 
 
 def with_consequent_counts(candidates: DataFrame, itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

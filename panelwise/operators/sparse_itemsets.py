@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
-from panelwise.operators.itemsets import extend_prefixes
 from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.scratch import materialize, materialize_measured
@@ -36,25 +35,30 @@ def sparse_itemsets(
     if totals["n_wide"]:
         wide = _WideBaskets(members, sizes.where(F.col("count") > wide_above).select("basket"), min_count)
         members = wide.spelled_out
-    baskets = materialize(members.groupBy("basket").agg(gather_set("item").alias("rest")).drop("basket"))
-    branches = baskets.select(F.slice("rest", 1, 0).alias("prefix"), "rest")
+    branches = materialize(members.groupBy("basket").agg(gather_set("item").alias("rest")).drop("basket"))
 
-    levels = []
-    for _ in range(max_size):
-        extended = extend_prefixes(branches)
-        counts = extended.groupBy("prefix").agg(F.count("*").alias("freq"))
+    prefix, levels = [], []
+    while True:
+        prefix = [*prefix, f"item_{len(prefix) + 1}"]
+        extended = _take_next(branches, prefix[-1])
+        counts = extended.groupBy(*prefix).agg(F.count("*").alias("freq"))
         if wide:
-            counts = wide.complete(materialize(counts))
-        frequent = Lookup(counts.where(F.col("freq") >= min_count), ["prefix"])
-        levels.append(frequent.rows)
-        if frequent.is_empty:
+            counts = wide.complete(materialize(counts), prefix)
+        frequent = Lookup(counts.where(F.col("freq") >= min_count), prefix)
+        levels.append(frequent.rows.select(F.array(*prefix).alias("items"), "freq"))
+        if frequent.is_empty or len(prefix) == max_size:
             break
         branches = frequent.join(extended, "semi")
-    n_baskets = F.lit(totals["n_baskets"]).cast("long").alias("n_baskets")
-    itemsets = reduce(DataFrame.union, levels).select(F.col("prefix").alias("items"), "freq", n_baskets)
+    itemsets = reduce(DataFrame.union, levels).withColumn("n_baskets", F.lit(totals["n_baskets"]).cast("long"))
     return itemsets.withColumn("support", F.try_divide("freq", "n_baskets"))
 
 
+def _take_next(branches: DataFrame, name: str) -> DataFrame:
+    """Each item of ``rest`` in turn becomes a column of its own, and those after it remain."""
+    taken = branches.select("*", F.posexplode_outer("rest").alias("position", name)).where(F.col(name).isNotNull())
+    return taken.withColumn("rest", F.slice("rest", F.col("position") + 2, F.size("rest"))).drop("position")
+
+
 class _WideBaskets:
     """The members of wide baskets, split into those that are spelled out and those that are looked up."""
 
@@ -65,16 +69,16 @@ class _WideBaskets:
         self.spelled_out = is_wide.join(members, "anti").unionByName(shared.join(self.members, "semi"))
         self.left_out = Lookup(shared.join(self.members, "anti"), ["item"])
 
-    def complete(self, counts: DataFrame) -> DataFrame:
+    def complete(self, counts: DataFrame, prefix: list[str]) -> DataFrame:
         """Add the wide baskets that hold a set but did not spell it out: fewer than ``min_count`` per item."""
-        set_members = counts.select("prefix", F.explode("prefix").alias("item"))
-        suspects = self.left_out.join(set_members).select("prefix", "basket").distinct()
+        each_member = F.explode(F.array(*prefix))
+        suspects = self.left_out.join(counts.withColumn("item", each_member)).select(*prefix, "basket").distinct()
         holders = (
-            suspects.withColumn("item", F.explode("prefix"))
+            suspects.withColumn("item", each_member)
             .join(self.members, ["basket", "item"], "semi")
-            .groupBy("prefix", "basket")
+            .groupBy(*prefix, "basket")
             .count()
-            .where(F.col("count") == F.size("prefix"))
-            .select("prefix", F.lit(1).alias("freq"))
+            .where(F.col("count") == len(prefix))
+            .select(*prefix, F.lit(1).alias("freq"))
         )
-        return counts.unionByName(holders).groupBy("prefix").agg(F.sum("freq").alias("freq"))
+        return counts.unionByName(holders).groupBy(*prefix).agg(F.sum("freq").alias("freq"))

@@ -7,7 +7,7 @@ from panelwise.functions.results import comment_lines, has_comment
 from panelwise.functions.text import shape
 from panelwise.operators.profiling import classify_results, unclassified_values
 from panelwise.runtime.filters import without_nulls
-from panelwise.runtime.joins import heavy_hashes, is_among, join_groups
+from panelwise.runtime.joins import join_groups, may_be_heavy
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize
 
@@ -67,9 +67,10 @@ def common_values(results: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     if not 0.0002 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0002 and 1, got {min_share}")
-    pairs = without_nulls(results, "test_name", "result").select(F.struct("test_name", "result").alias("pair"))
-    candidate = F.when(is_among("pair", heavy_hashes(pairs, F.col("pair"), min_share / 2)), F.col("pair"))
-    counts = materialize(pairs.groupBy(candidate.alias("pair")).agg(F.count("*").alias("n_estimate")))
+    pair = ["test_name", "result"]
+    rows = without_nulls(results, *pair)
+    candidate = F.when(may_be_heavy(rows, pair, min_share / 2), F.struct(*pair))
+    counts = materialize(rows.groupBy(candidate.alias("pair")).agg(F.count("*").alias("n_estimate")))
     return (
         counts.where(F.col("pair").isNotNull())
         .select("pair.*", "n_estimate", counts.agg(F.sum("n_estimate")).scalar().alias("n_total"))

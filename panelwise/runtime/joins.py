@@ -16,7 +16,7 @@ _FIELD_BYTES = 16
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join tables that are already reduced to groups. Spark picks the strategy by size, and splits skew."""
+    """A plain join on columns of the same name. Spark picks the strategy by size, and splits skew."""
     theirs = {name: f"_right_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
@@ -63,10 +63,11 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` (on the left) to this table; ``how`` is inner, left, semi or anti."""
-        left, right = _keyed(facts, self.on), _keyed(self.rows, self.on).drop(*self.on)
+        if facts.select(*self.on).dtypes != self.rows.select(*self.on).dtypes:
+            raise TypeError(f"{self.on} must have the same types on both sides, or equal keys hash differently")
         if self.is_broadcast(how):
-            return left.join(F.broadcast(right), "_key", how).drop("_key")
-        return _salted_join(left, right, how).drop("_key")
+            return join_groups(facts, F.broadcast(self.rows), self.on, how)
+        return _salted_join(facts, self.rows, self.on, how)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,32 +75,32 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup, on).join(facts, how)
 
 
-def heavy_hashes(rows: DataFrame, key: Column, share: float) -> list[int]:
-    """At most ``1 / share`` key hashes, among them that of every key with more than ``share`` of the rows.
+def may_be_heavy(rows: DataFrame, key: Sequence[str], share: float) -> Column:
+    """A test that at most ``1 / share`` keys pass, among them every key with more than ``share`` of the rows.
 
     This is one pass without a shuffle of rows: each core keeps a fixed number of counters (Karp et al.,
-    2003), and only those are merged.
+    2003), and only those are merged. The test is SQL text, which reaches the JVM in a single call.
     """
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select(F.xxhash64(key).alias("hash")).coalesce(n_cores).freqItems(["hash"], share).first()[0]
+    heavy = rows.select(F.expr(key_hash).alias("hash")).coalesce(n_cores).freqItems(["hash"], share).first()[0]
+    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in heavy)})") if heavy else F.lit(False)
 
 
-def is_among(name: str, hashes: Sequence[int]) -> Column:
-    """Whether the hash of a column is in the list. As text, the list reaches the JVM in a single call."""
-    return F.expr(f"xxhash64({name}) IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
+def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle on the key's hash, with a salt mixed in for the left side's hot keys only.
 
+    The hash leads the join key, because Spark sorts by a number far faster than by an array or struct.
+    """
+    n_salts = min(shuffle_partitions(left.sparkSession), int(1 / _HOT_KEY_SHARE))
+    is_hot = may_be_heavy(left, on, _HOT_KEY_SHARE)
 
-def _keyed(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_key", F.struct(*on))
-
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn("_salt", salt).withColumn("_salt", F.xxhash64(*on).bitwiseXOR(F.col("_salt")))
 
-def _salted_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Shuffle on ``_key`` plus a salt that differs from zero only for the left side's hot keys."""
-    n_salts = min(shuffle_partitions(left.sparkSession), int(1 / _HOT_KEY_SHARE))
-    is_hot = is_among("_key", heavy_hashes(left, F.col("_key"), _HOT_KEY_SHARE))
-    salted = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copied.hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    spread_out = salted(left, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return join_groups(spread_out, copied.hint("merge"), ["_salt", *on], how).drop("_salt")
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:

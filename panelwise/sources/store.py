@@ -13,11 +13,12 @@ _RULE = "antecedent array<string>, consequent string"
 
 
 class _Table:
-    """Declares a table of every store, kept in the folder of the same name."""
+    """A table of every store, in the folder of the same name; ``keep_first`` if jobs go back to version 0."""
 
-    def __init__(self, schema: str, time_column: str | None = None):
+    def __init__(self, schema: str, time_column: str | None = None, keep_first: bool = False):
         self.schema = schema
         self.time_column = time_column
+        self.keep_first = keep_first
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
@@ -48,7 +49,7 @@ class Store:
     )
 
     # The result profile per month and per site, and findings per test and day.
-    monthly_profile = _Table("result_month date, label string, n bigint", "result_month")
+    monthly_profile = _Table("result_month date, label string, n bigint", "result_month", keep_first=True)
     site_profile = _Table("resulting_lab_location string, label string, n bigint")
     daily_mentions = _Table(
         "test_name string, order_date date, n_present bigint, n_present_no bigint, n_detect bigint, n_detect_no bigint",
@@ -64,7 +65,7 @@ class Store:
     frequent_itemsets = _Table("items array<string>, freq bigint, support double")
 
     # The mined rules, and how each fares on newly arriving orders.
-    rules = _Table(f"{_RULE}, support double, confidence double")
+    rules = _Table(f"{_RULE}, support double, confidence double", keep_first=True)
     rule_health = _Table(f"{_RULE}, confidence double, n_antecedent bigint, n_both bigint, live_confidence double")
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -79,5 +80,5 @@ class Store:
 
     def obsolete_folders(self) -> list[str]:
         """The folders of all tables that no job reads again."""
-        names = [name for name, member in vars(Store).items() if isinstance(member, _Table)]
-        return [folder for name in names for folder in getattr(self, name).obsolete_folders()]
+        tables = [member for member in vars(Store).values() if isinstance(member, _Table)]
+        return [folder for table in tables for folder in getattr(self, table.name).obsolete_folders(table.keep_first)]

@@ -130,13 +130,13 @@ class VersionedTable:
         regrouped = self.clustered(shuffled.union(rows.select(*self.schema.names)))
         self.write(in_place.union(regrouped), changes.measures["periods"], version)
 
-    def obsolete_folders(self) -> list[str]:
+    def obsolete_folders(self, keep_first: bool = False) -> list[str]:
         """The folders that no job reads again, for a retention policy to remove.
 
-        The first version stays, for comparisons, and so do the last two, for a batch that is repeated.
+        The last two versions stay, for a batch that is repeated, and on request the first, for comparisons.
         """
         latest = self.latest_version()
-        listings = map(self._listing, (min(latest, 0), latest - 1, latest))
+        listings = map(self._listing, {min(latest, 0) if keep_first else latest, latest - 1, latest})
         needed = {part["path"] for listing in listings for part in listing["parts"]}
         writes = files.list_names(self.spark, files.join(self.folder, "data"))
         settled = [files.join("data", name) for name in writes if int(name.partition("-")[0]) <= latest]

@@ -50,6 +50,11 @@ def test_semi_joins_count_only_the_keys_that_can_match(spark):
     assert not long.is_broadcast("anti") and long.narrowed(F.col("key") < 50).is_broadcast("anti")
 
 
+def test_keys_of_different_types_are_refused_at_any_size(spark):
+    with pytest.raises(TypeError, match="same types"):
+        Lookup(names(spark), ["key"]).join(frame(spark, "key int", [(0,)]))
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     session = session_with(spark, {BROADCAST_LIMIT.name: 0, **UNMERGED})
     joined = Lookup(names(session), ["key"]).join(skewed_facts(session), "semi")

@@ -130,6 +130,12 @@ def test_many_appends_are_compacted_and_leave_obsolete_folders(spark, table):
     assert len(obsolete) == 16 and not any(folder in path for folder in obsolete for path in still_read)
 
 
+def test_the_first_version_can_be_kept_for_comparisons(spark, table):
+    for _ in range(2):
+        table.write(frame(spark, table.schema, [(MARCH, "e", 5)]))
+    assert len(table.obsolete_folders()) == 3 and table.obsolete_folders(keep_first=True) == []
+
+
 def test_a_table_keeps_the_grain_that_it_was_created_with(spark, tmp_path):
     daily = VersionedTable(session_with(spark, {TABLE_GRAIN.name: "day"}), str(tmp_path), "day date", "day")
     daily.write(frame(daily.spark, "day date", [(JANUARY,)]))
