@@ -41,6 +41,11 @@ def report_associations(
     """Mine any baskets or patterns, which are read once, and write both reports."""
     check_share("min_confidence", min_confidence)
     itemsets = frequent_itemsets(baskets, min_support, min_count=min_count)
-    rules = materialize(rules_with_measures(itemsets, min_confidence))
-    together(reports.spark, lambda: reports.write_itemsets(itemsets), lambda: reports.write_rules(rules))
+
+    def report_rules() -> DataFrame:
+        rules = materialize(rules_with_measures(itemsets, min_confidence))
+        reports.write_rules(rules)
+        return rules
+
+    rules, _ = together(reports.spark, report_rules, lambda: reports.write_itemsets(itemsets))
     return Associations(itemsets, rules)
