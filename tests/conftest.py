@@ -28,7 +28,7 @@ def pytest_pyfunc_call(pyfuncitem):
         with ThreadPoolExecutor(7) as pool:
             for case in pyfuncitem.session.items:
                 if case.module is pyfuncitem.module and case.get_closest_marker("side_by_side"):
-                    arguments = _arguments(case, pyfuncitem.funcargs["request"])
+                    arguments = _arguments(case, pyfuncitem._request)
                     case.stash[_OUTCOME] = pool.submit(case.function, **arguments)
     pyfuncitem.stash[_OUTCOME].result()
     return True
