@@ -33,6 +33,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    file_system, target = resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(resolve(spark, path)[1], target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = resolve(spark, path)
@@ -52,5 +65,4 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from panelwise.runtime.parallel import shuffle_partitions
-from panelwise.runtime.scratch import materialize_measured
+from panelwise.runtime.scratch import materialize, materialize_measured
 from panelwise.runtime.settings import BROADCAST_LIMIT
 
 _HOT_KEY_SHARE = 0.001
+_BRANCHES = 1024
 _FIELD_BYTES = 16
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,7 +69,7 @@ class Lookup:
             raise TypeError(f"{self.on} must have the same types on both sides, or equal keys hash differently")
         if self.is_broadcast(how):
             return join_groups(facts, F.broadcast(self.rows), self.on, how)
-        return _salted_join(facts, self.rows, self.on, how)
+        return _shuffled_join(facts, self.rows, self.on, how)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,31 +78,41 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def may_be_heavy(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A test that at most ``1 / share`` keys pass, among them every key with more than ``share`` of the rows.
+    """A test that at most ``2 / share`` keys pass, among them every key with more than ``share`` of the rows.
 
-    This is one pass without a shuffle of rows: each core keeps a fixed number of counters (Karp et al.,
-    2003), and only those are merged. The test is SQL text, which reaches the JVM in a single call.
+    This is one pass without a shuffle of rows: each task keeps a fixed number of counters (Misra and Gries,
+    1982), and those are merged in two levels. The test is SQL text, which reaches the JVM in a single call.
     """
     key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    heavy = rows.select(F.expr(key_hash).alias("hash")).coalesce(n_cores).freqItems(["hash"], share).first()[0]
+    n_keys = int(2 / share)
+    counters = F.expr(f"approx_top_k_accumulate({key_hash}, {4 * n_keys}) AS counters")
+    merged = rows.withColumn("_branch", F.spark_partition_id() % _BRANCHES).groupBy("_branch").agg(counters)
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(counters, {4 * n_keys}), {n_keys}).item"
+    found = merged.groupBy(F.lit(True)).agg(F.expr(leaders)).collect()
+    heavy = [value for _, values in found for value in values]
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in heavy)})") if heavy else F.lit(False)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle on the key's hash, with a salt mixed in for the left side's hot keys only.
+def _shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle on the key's hash, and spread the left side's hot keys without computing it twice.
 
-    The hash leads the join key, because Spark sorts by a number far faster than by an array or struct.
+    The hash leads the join key, because Spark sorts by a number far faster than by an array or struct. No later
+    step can reuse that partitioning, so adaptive execution is always free to split a large partition. Where it
+    is off, as in some streams, the left side is stored and its hot keys are salted.
     """
-    n_salts = min(shuffle_partitions(left.sparkSession), int(1 / _HOT_KEY_SHARE))
-    is_hot = may_be_heavy(left, on, _HOT_KEY_SHARE)
+    spark, left_salt, right_salt = left.sparkSession, F.lit(0), F.lit(0)
+    if any(spark.conf.get(setting).lower() != "true" for setting in _SKEW_SETTINGS):
+        left = materialize(left)
+        n_salts = min(shuffle_partitions(spark), int(1 / _HOT_KEY_SHARE))
+        is_hot = may_be_heavy(left, on, _HOT_KEY_SHARE)
+        left_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+        right_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.withColumn("_salt", salt).withColumn("_salt", F.xxhash64(*on).bitwiseXOR(F.col("_salt")))
 
-    spread_out = salted(left, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    copied = salted(right, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return join_groups(spread_out, copied.hint("merge"), ["_salt", *on], how).drop("_salt")
+    copied = salted(right, right_salt).hint("merge")
+    return join_groups(salted(left, left_salt), copied, ["_salt", *on], how).drop("_salt")
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:

@@ -16,11 +16,11 @@ class Setting(NamedTuple):
         return type(self.default)(spark.conf.get(self.name, str(self.default)))
 
 
-# The largest measured table that is broadcast. Larger ones are joined by a salted shuffle.
+# The largest measured table that is broadcast. Larger ones are joined by a shuffle that splits hot keys.
 BROADCAST_LIMIT = Setting("spark.panelwise.broadcastLimitBytes", 64 * 1024 * 1024)
 
 # The most basket items, or ends of edges, that one task takes into memory. Larger work is split further.
 TASK_LIMIT = Setting("spark.panelwise.taskLimitEntries", 2_000_000)
 
-# The period by which new stored tables are partitioned and rewritten: day, week, month or year.
+# The period by which new stored tables are partitioned and compacted: day, week, month or year.
 TABLE_GRAIN = Setting("spark.panelwise.tableGrain", "month")

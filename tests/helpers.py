@@ -3,9 +3,11 @@
 import math
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -113,3 +115,20 @@ def physical_plan(table, capsys):
     """The plan that Spark prints for a DataFrame."""
     table.explain()
     return capsys.readouterr().out
+
+
+def counting_reads(table):
+    """The same rows, and an accumulator of how many have been computed, in eager steps too."""
+    n_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(counted, table.schema), n_read
+
+
+def n_stored_rows(folder):
+    """The rows in all Parquet files under a folder, whether or not anything still reads them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))

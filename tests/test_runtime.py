@@ -12,7 +12,7 @@ from panelwise.runtime.joins import Lookup, join_groups
 from panelwise.runtime.parallel import together
 from panelwise.runtime.ranking import with_position, with_running_total
 from panelwise.runtime.settings import BROADCAST_LIMIT
-from tests.helpers import frame, physical_plan, rows_of, session_with
+from tests.helpers import counting_reads, frame, physical_plan, rows_of, session_with
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -29,7 +29,7 @@ def names(session):
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_broadcast_and_salted_lookups_give_the_same_rows(spark, as_if_large, how):
+def test_broadcast_and_shuffled_lookups_give_the_same_rows(spark, as_if_large, how):
     expected = rows_of(join_groups(skewed_facts(spark), names(spark), ["key"], how))
     for session in (spark, as_if_large):
         assert rows_of(Lookup(names(session), ["key"]).join(skewed_facts(session), how)) == expected
@@ -55,11 +55,16 @@ def test_keys_of_different_types_are_refused_at_any_size(spark):
         Lookup(names(spark), ["key"]).join(frame(spark, "key int", [(0,)]))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    session = session_with(spark, {BROADCAST_LIMIT.name: 0, **UNMERGED})
-    joined = Lookup(names(session), ["key"]).join(skewed_facts(session), "semi")
-    tasks = {task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0}
-    assert len(tasks) >= 4
+@pytest.mark.parametrize("is_adaptive", ["true", "false"])
+def test_a_hot_key_is_spread_over_tasks_and_its_rows_are_computed_once(spark, is_adaptive):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    tiny = {f"spark.sql.adaptive.{size}": 1 for size in sizes}
+    settings = {"spark.sql.adaptive.enabled": is_adaptive, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2}
+    session = session_with(spark, {BROADCAST_LIMIT.name: 0, **UNMERGED, **tiny, **settings})
+    facts, n_read = counting_reads(skewed_facts(session))
+    joined = Lookup(names(session), ["key"]).join(facts, "semi")
+    tasks = {task for _, key, task in joined.select("id", "key", F.spark_partition_id()).collect() if key == 0}
+    assert len(tasks) >= 4 and n_read.value == 4000
 
 
 @pytest.mark.side_by_side
