@@ -1,14 +1,14 @@
 """Keeping stored results, profile, baskets and rules in step with the message feed.
 
 ``results`` is the result table as it was extracted, and ``feed`` holds all messages since then. Every job
-fills its tables from ``results`` on first use, and then rewrites only the periods that the feed touches.
+fills its tables from ``results`` on first use, and from then on reads only the periods that the feed touches.
 Each write is published atomically and sets rows rather than adding to them. So a job can simply be run
 again on the same store: after a stop, after it has finished, or when the feed has grown.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import month_of
@@ -19,7 +19,7 @@ from panelwise.operators.rules import RULE_KEY, mine_rules
 from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import together
-from panelwise.runtime.scratch import temporary_scratch
+from panelwise.runtime.scratch import materialize, temporary_scratch
 from panelwise.sources.schemas import ORDER_KEY, RESULT_KEY
 from panelwise.sources.store import Store
 from panelwise.sources.versioned import VersionedTable
@@ -45,17 +45,6 @@ def merge_feed(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     return table.read()
 
 
-def _is_old(results: DataFrame) -> Column:
-    """Whether a row's order is old enough to be among the results. Most of a feed is about newer ones."""
-    return F.col("ordered_datetime") <= results.agg(F.max("ordered_datetime")).scalar()
-
-
-def _named_by(changes: Lookup, results: DataFrame) -> DataFrame:
-    """The results with a changed key. The scan skips the files from before the earliest changed period."""
-    start = F.lit(min(changes.measures["periods"], default=None)).cast("timestamp_ntz")
-    return changes.narrowed(_is_old(results)).join(results.where(F.col("ordered_datetime") >= start), "semi")
-
-
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("result_month", month_of("ordered_datetime"))
 
@@ -70,15 +59,15 @@ def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFr
     A month's new counts are its first ones, less the results that the feed replaces, plus those it brings.
     So only the results that messages name are classified again, and a repeated run counts nothing twice.
     """
-    table = store.monthly_profile
+    table, texts = store.monthly_profile, store.extracted_texts
     with temporary_scratch(store.spark):
+        _fill(texts, lambda: results)
         winners, _ = together(
             store.spark,
-            lambda: table.changes(_dated(winning_messages(feed)), RESULT_KEY),
-            lambda: _fill(table, lambda: table.clustered(_monthly_profile(results))),
+            lambda: texts.changes(_dated(winning_messages(feed)), RESULT_KEY, months=F.collect_set(table.period)),
+            lambda: _fill(table, lambda: table.clustered(_monthly_profile(texts.read()))),
         )
-        periods = winners.measures["periods"]
-        replaced = _named_by(winners, results)
+        periods, replaced = winners.measures["months"], texts.matching(winners)
         counts = (
             table.read(periods, version=0)
             .unionByName(_monthly_profile(replaced).withColumn("n", -F.col("n")))
@@ -98,39 +87,40 @@ def refresh_profile(results: DataFrame, feed: DataFrame, store: Store) -> DataFr
     )
 
 
-def _touched_baskets(results: DataFrame, feed: DataFrame, table: VersionedTable) -> tuple[Lookup, DataFrame]:
+def _touched_baskets(lines: VersionedTable, feed: DataFrame, table: VersionedTable) -> tuple[Lookup, DataFrame]:
     """The orders that gain or lose a result, and the baskets of those that are not left empty.
 
     A correction can move a result to another patient. So the orders are those that held a named result in
-    ``results``, and those that any message, even one since overruled, has put it in.
+    the extracted ``lines``, and those that any message, even one since overruled, has put it in.
     """
-    winners = table.changes(winning_messages(feed), RESULT_KEY)
-    losing = _named_by(winners, results).select(*ORDER_KEY)
+    winners = lines.changes(winning_messages(feed), RESULT_KEY)
+    losing = lines.matching(winners).select(*ORDER_KEY)
     gaining = standing(usable_messages(feed)).select(*ORDER_KEY)
     orders = table.changes(without_nulls(losing.union(gaining), *ORDER_KEY).distinct(), ORDER_KEY)
-    staying = winners.narrowed(_is_old(results)).join(_named_by(orders, results), "anti")
+    staying = winners.join(lines.matching(lines.changes(orders.rows, ORDER_KEY)), "anti")
     return orders, order_baskets(order_lines(staying).union(order_lines(standing(winners.rows))))
 
 
 def refresh_rules(results: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Refresh the baskets and then the rules; returns how the rules differ from those first stored.
 
-    A change in the number of baskets moves the support of every rule, so the merge into the rule table
-    keeps no old row: one write updates the rules that stay, adds the new ones and drops the rest.
+    The new rules are merged into the rule table: changed ones are replaced, and dropped ones removed.
     """
-    baskets, rules = store.baskets, store.rules
+    lines, baskets, rules = store.extracted_lines, store.baskets, store.rules
     with temporary_scratch(store.spark):
+        _fill(lines, lambda: results)
         (orders, rebuilt), _ = together(
             store.spark,
-            lambda: _touched_baskets(results, feed, baskets),
-            lambda: _fill(baskets, lambda: baskets.clustered(order_baskets(results))),
+            lambda: _touched_baskets(lines, feed, baskets),
+            lambda: _fill(baskets, lambda: baskets.clustered(order_baskets(lines.read()))),
         )
         together(
             store.spark,
             lambda: _fill(rules, lambda: mine_rules(baskets.read(version=0))),
             lambda: baskets.upsert(orders, rebuilt),
         )
-        rules.write(mine_rules(baskets.read()))
+        mined = materialize(mine_rules(baskets.read()).select(*rules.schema.names))
+        rules.upsert(rules.changes(rules.read().union(mined).select(*RULE_KEY).distinct(), RULE_KEY), mined)
     return compare_rules(rules.read(version=0), rules.read())
 
 

@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.results import UNCLASSIFIED
@@ -13,8 +13,9 @@ from panelwise.operators.baskets import order_baskets
 from panelwise.operators.patterns import Patterns
 from panelwise.runtime import files
 from panelwise.runtime.parallel import concurrently, together
-from panelwise.runtime.scratch import temporary_scratch
+from panelwise.runtime.scratch import new_folder, temporary_scratch
 from panelwise.sources.reports import Reports
+from panelwise.sources.schemas import ORDER_KEY
 from panelwise.sources.versioned import VersionedTable
 
 _SUMMARY = (
@@ -33,24 +34,34 @@ def run_years(results: DataFrame, output_dir: str, min_count: int = 10) -> DataF
     """
     spark = results.sparkSession
 
-    def finish(year: int) -> DataFrame:
-        summary = VersionedTable(spark, files.join(output_dir, f"finished_{year}"), _SUMMARY)
-        if summary.exists():
-            _log.info("%d is finished already", year)
-        else:
-            with temporary_scratch(spark):
-                summary.write(_run_year(results, year, Reports(spark, output_dir, str(year)), min_count))
-        return summary.read()
-
-    years = results.select(F.year("ordered_datetime").alias("year")).dropna().distinct()
-    summaries = concurrently(spark, finish, sorted(row.year for row in years.collect()))
+    def summary_of(year: int) -> VersionedTable:
+        return VersionedTable(spark, files.join(output_dir, f"finished_{year}"), _SUMMARY)
+
+    finished = [year for year in _years_in(spark, output_dir, "finished_") if summary_of(year).exists()]
+    _log.info("finished already: %s", finished)
+    rows = results.select(*ORDER_KEY, "battery_name", "test_name", "result")
+    with temporary_scratch(spark):
+        # Parquet cannot skip by a range of wall-clock times, so one scan files the rows under their years.
+        by_year, year_of_row = new_folder(spark, "years"), F.year("ordered_datetime")
+        waiting = rows.where(year_of_row.isNotNull() & ~year_of_row.isin(finished))
+        waiting.withColumn("year", year_of_row).write.parquet(by_year, partitionBy="year")
+
+        def finish(year: int) -> None:
+            of_year = spark.read.schema(rows.schema).parquet(files.join(by_year, f"year={year}"))
+            summary_of(year).write(_run_year(of_year, year, Reports(spark, output_dir, str(year)), min_count))
+
+        years = _years_in(spark, by_year, "year=")
+        concurrently(spark, finish, years)
+    summaries = [summary_of(year).read() for year in finished + years]
     return reduce(DataFrame.union, summaries) if summaries else spark.createDataFrame([], _SUMMARY)
 
 
-def _run_year(results: DataFrame, year: int, reports: Reports, min_count: int) -> DataFrame:
-    """Write one year's reports. The year is given as a range of times, so that the scan can skip the rest."""
-    start, end = (F.make_date(F.lit(number), F.lit(1), F.lit(1)).cast("timestamp_ntz") for number in (year, year + 1))
-    rows = results.where((F.col("ordered_datetime") >= start) & (F.col("ordered_datetime") < end))
+def _years_in(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in files.list_names(spark, folder) if name.startswith(prefix))
+
+
+def _run_year(rows: DataFrame, year: int, reports: Reports, min_count: int) -> DataFrame:
+    """Write the reports of one year's rows. Counting these stored rows reads only the footers of their files."""
     (counts, _), patterns = together(
         reports.spark, lambda: run_profile(rows, reports), lambda: Patterns.of(order_baskets(rows))
     )

@@ -19,6 +19,9 @@ ORDER_KEY = ("patient_mrn", "ordered_datetime")
 # How a feed message names the result that it changes.
 RESULT_KEY = ("order_number", "ordered_datetime", "test_code_ordered")
 
+# Patient numbers under which unregistered patients are booked, so that one number stands for many people.
+PLACEHOLDER_PATIENTS = ("9999999999",)
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or has it with another type."""

@@ -7,6 +7,7 @@ from panelwise.sources.schemas import LAB_FEED, LAB_RESULTS, columns_text
 from panelwise.sources.versioned import VersionedTable
 
 _RESULT = columns_text(LAB_RESULTS)
+_RESULT_KEY = "order_number string, ordered_datetime timestamp_ntz, test_code_ordered string"
 _MESSAGE = columns_text(LAB_FEED)
 _BASKET = "patient_mrn string, ordered_datetime timestamp_ntz, items array<string>"
 _RULE = "antecedent array<string>, consequent string"
@@ -35,6 +36,12 @@ class Store:
     # The result rows, with the feed applied.
     results = _Table(_RESULT, "ordered_datetime")
 
+    # What the refresh jobs need of the results as they were extracted, so that they can read single periods.
+    extracted_texts = _Table(f"{_RESULT_KEY}, result string", "ordered_datetime")
+    extracted_lines = _Table(
+        f"{_RESULT_KEY}, patient_mrn string, battery_name string, test_name string", "ordered_datetime"
+    )
+
     # Every feed message that has been delivered, and those that could not be applied, once each.
     deliveries = _Table("message_id bigint, sent_at timestamp_ntz", "sent_at")
     quarantine = _Table(f"{_MESSAGE}, reason string", "sent_at")

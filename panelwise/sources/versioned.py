@@ -1,32 +1,38 @@
-"""Parquet tables that can be updated month by month and survive a stop at any moment.
+"""Parquet tables whose updates cost as much as their changes, and survive a stop at any moment.
 
-Overwriting a partition in place loses it if the job stops halfway, and cannot empty it. Here an update
-writes its rows to a new folder and then publishes a small list of the folders that now make up the
-table. Until then readers see the previous version, and nothing is ever deleted. One job writes at a time.
+An update writes a new folder and then publishes a small list of the folders that now make up the table.
+Until then readers see the previous version, and nothing is ever deleted. An upsert writes only the rows
+of the keys that change, as a *patch*, and readers resolve patches with a join. One job writes at a time.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from itertools import accumulate
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelwise.functions.clock import day_of
 from panelwise.runtime import files
-from panelwise.runtime.joins import Lookup
+from panelwise.runtime.joins import Lookup, join_groups
 from panelwise.runtime.scratch import literal_table
 from panelwise.runtime.settings import TABLE_GRAIN
 
 _GRAINS = ("day", "week", "month", "year")
 _UNDATED = "undated"
-_MAX_APPENDS_PER_PERIOD = 16
+_MAX_PIECES_PER_PERIOD = 16
+
+# A period is rewritten once its patches have this share of its size.
+_MAX_PATCH_SHARE = 0.25
+
+# A patch row stands for this many copies of itself as of this version; none if its key was removed.
+_PATCH_FIELDS = "_copies int, _version bigint"
 
 _log = logging.getLogger(__name__)
 
@@ -36,7 +42,8 @@ class VersionedTable:
 
     A period is what ``TABLE_GRAIN`` says when the table is created. Versions count up from 0 without gaps.
     Every update takes an optional ``version``; it is skipped if the table has reached that version, which
-    is what makes a repeated micro-batch harmless.
+    is what makes a repeated micro-batch harmless. Without one, an append or upsert that changes nothing
+    publishes nothing. A table takes either appends or upserts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, time_column: str | None = None):
@@ -70,54 +77,49 @@ class VersionedTable:
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all periods, as of some version or the newest."""
-        paths = [
-            files.join(self.folder, part["path"])
-            for part in self._listing(version)["parts"]
-            if periods is None or part["period"] in periods
-        ]
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._resolve(self._listing(version), periods)
 
     def write(self, rows: DataFrame, replacing: Collection[str] | None = None, version: int | None = None) -> None:
         """Publish a version in which ``rows`` take the place of some periods, or of the whole table.
 
         The rows are written as they are partitioned; pass freshly shuffled ones through ``clustered``.
         """
-        latest = self.latest_version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        if version > latest + 1:
-            raise RuntimeError(f"{self.folder} ends at version {latest}, so version {version} would lose updates")
-        name = files.join("data", f"{version}-{uuid.uuid4().hex}")
-        filed = rows.select(*self.schema.names, self.period.alias("period"))
-        filed.write.parquet(files.join(self.folder, name), partitionBy="period")
-
-        listing = self._listing(latest)
-        kept = [part for part in listing["parts"] if replacing is not None and part["period"] not in replacing]
-        listing["parts"] = kept + self._parts_in(name)
-        files.publish_text(self.spark, self._listing_path(version), json.dumps(listing))
-        _log.info("published version %d of %s", version, self.folder)
+        if (number := self._next_version(version)) is not None:
+            listing = self._listing(number - 1)
+            kept = [part for part in listing["parts"] if replacing is not None and part["period"] not in replacing]
+            self._publish(listing | {"parts": kept + self._store(rows, number)}, number)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The rows regrouped so that each period gets few files; Spark splits periods that are large."""
-        return rows.select(*self.schema.names, self.period.alias("period")).hint("rebalance", "period").drop("period")
+        return rows.withColumn("period", self.period).hint("rebalance", "period").drop("period")
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows. A period that many appends have left in small pieces is rewritten in the same step."""
-        pieces = Counter(part["period"] for part in self._listing()["parts"])
-        crowded = [period for period, n_pieces in pieces.items() if n_pieces >= _MAX_APPENDS_PER_PERIOD]
-        self.write(self.clustered(self.read(crowded).union(rows.select(*self.schema.names))), crowded, version)
+        """Add rows."""
+        self._add(rows.select(*self.schema.names), None, version)
 
-    def changes(self, rows: DataFrame, key: Sequence[str]) -> Lookup:
+    def changes(self, rows: DataFrame, key: Sequence[str], **aggregates: Column) -> Lookup:
         """Prepare rows for an update. A row's key must determine its period."""
-        return Lookup(rows, key, periods=F.collect_set(self.period))
+        return Lookup(rows, key, periods=F.collect_set(self.period), **aggregates)
 
     def matching(self, changes: Lookup, version: int | None = None) -> DataFrame:
-        """The stored rows with a key that is among the changes. Only their periods are read."""
-        in_place, shuffled = self._join_stored(changes, "semi", version)
-        return in_place.union(shuffled)
+        """The stored rows with a key that is among the changes. Only their periods are read.
+
+        Changes crowd into the latest periods and only graze the many older ones. So if they are too many to
+        broadcast, those of the quiet periods still are, and only the busy periods are shuffled.
+        """
+        listing, periods = self._listing(version), changes.measures["periods"]
+
+        def named_by(keys: Lookup, some_periods: Collection[str]) -> DataFrame:
+            return self._resolve(listing, some_periods, lambda rows: keys.join(rows, "semi"))
+
+        if changes.is_broadcast("semi"):
+            return named_by(changes, periods)
+        counts = dict(changes.rows.groupBy(self.period).count().collect())
+        room = changes.share_within_limit("semi") * sum(counts.values())
+        quietest_first = sorted(periods, key=counts.get)
+        n_quiet = bisect(list(accumulate(map(counts.get, quietest_first))), room)
+        quiet, busy = quietest_first[:n_quiet], quietest_first[n_quiet:]
+        return named_by(changes.narrowed(self.period.isin(quiet)), quiet).union(named_by(changes, busy))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
         """One of the rows for each key that the table does not hold. The rows are read once, now."""
@@ -126,9 +128,13 @@ class VersionedTable:
 
     def upsert(self, changes: Lookup, rows: DataFrame, version: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with a changed key; a key without a new row is removed."""
-        in_place, shuffled = self._join_stored(changes, "anti")
-        regrouped = self.clustered(shuffled.union(rows.select(*self.schema.names)))
-        self.write(in_place.union(regrouped), changes.measures["periods"], version)
+        names, same_key = self.schema.names, Window.partitionBy(*changes.on)
+        both = self.matching(changes).withColumn("_is_new", F.lit(False)).union(rows.select(*names, F.lit(True)))
+        n_new, n_old = F.count_if("_is_new").cast("int"), F.count_if(~F.col("_is_new"))
+        tallies = both.groupBy(*names).agg(n_new.alias("_copies"), (n_new != n_old).alias("_differs"))
+        is_needed = (F.col("_copies") > 0) | (F.max("_copies").over(same_key) == 0)
+        patch = tallies.withColumn("_differs", F.max("_differs").over(same_key) & is_needed).where("_differs")
+        self._add(patch.drop("_differs"), changes.on, version)
 
     def obsolete_folders(self, keep_first: bool = False) -> list[str]:
         """The folders that no job reads again, for a retention policy to remove.
@@ -143,23 +149,77 @@ class VersionedTable:
         paths = {part["path"] for name in settled for part in self._parts_in(name)}
         return [files.join(self.folder, path) for path in sorted(paths - needed)]
 
-    def _join_stored(self, changes: Lookup, how: str, version: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """A semi or anti join of the changed periods, as the rows joined in place and those that were shuffled.
+    def _next_version(self, version: int | None) -> int | None:
+        """The number that an update publishes under; None if the table has reached it already."""
+        latest = self.latest_version()
+        if version is not None and version > latest + 1:
+            raise RuntimeError(f"{self.folder} ends at version {latest}, so version {version} would lose updates")
+        return latest + 1 if version is None or version > latest else None
 
-        Changes crowd into the latest periods and only graze the many older ones. So if they are too many to
-        broadcast, those of the quiet periods still are, and only the busy periods are shuffled.
-        """
-        periods = changes.measures["periods"]
-        if changes.is_broadcast(how):
-            joined = changes.join(self.read(periods, version), how)
-            return joined, joined.limit(0)
-        counts = dict(changes.rows.groupBy(self.period).count().collect())
-        room = changes.share_within_limit(how) * sum(counts.values())
-        quietest_first = sorted(periods, key=counts.get)
-        n_quiet = bisect(list(accumulate(map(counts.get, quietest_first))), room)
-        quiet, busy = quietest_first[:n_quiet], quietest_first[n_quiet:]
-        few = changes.narrowed(self.period.isin(quiet))
-        return few.join(self.read(quiet, version), how), changes.join(self.read(busy, version), how)
+    def _add(self, rows: DataFrame, key: list[str] | None, version: int | None) -> None:
+        """Publish further rows, or with a ``key`` a patch, and tidy the periods that they fall in."""
+        if (number := self._next_version(version)) is None:
+            return
+        listing = self._listing(number - 1)
+        if listing.setdefault("key", key) != key:
+            raise ValueError(f"{self.folder} is updated by the key {listing['key']}, not by {key}")
+        added = self._store(self.clustered(rows.withColumn("_version", F.lit(number).cast("long"))), number)
+        touched, earlier = {part["period"] for part in added}, listing["parts"]
+        listing["parts"] = earlier + added
+
+        def n_bytes(period: str, is_patch: bool) -> int:
+            return sum(part["bytes"] for part in _chosen(earlier, {period}, is_patch))
+
+        def replace(parts: list[dict], content: DataFrame) -> None:
+            kept = [part for part in listing["parts"] if part not in parts]
+            listing["parts"] = kept + self._store(self.clustered(content), number)
+
+        if worn := {period for period in touched if n_bytes(period, True) > _MAX_PATCH_SHARE * n_bytes(period, False)}:
+            replace([part for part in listing["parts"] if part["period"] in worn], self._resolve(listing, worn))
+        if small := [part for period in touched for part in _crumbs(_chosen(listing["parts"], {period}, bool(key)))]:
+            replace(small, self._load(small))
+        if added or version is not None or number == 0:
+            self._publish(listing, number)
+
+    def _resolve(
+        self,
+        listing: dict,
+        periods: Collection[str] | None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of some periods, with each patched key's latest rows in place of its earlier ones."""
+        patches, plain = (_chosen(listing["parts"], periods, is_patch) for is_patch in (True, False))
+        patched = {part["period"] for part in patches}
+        untouched = narrow(self._load([part for part in plain if part["period"] not in patched]))
+        if not patches:
+            return untouched
+        key, changed = listing["key"], narrow(self._load(patches))
+        spared = join_groups(narrow(self._load(_chosen(plain, patched, False))), changed.select(*key), key, "anti")
+        is_latest = F.col("_version") == F.max("_version").over(Window.partitionBy(*key))
+        latest = changed.withColumn("_is_latest", is_latest).where("_is_latest")
+        copies = latest.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), "_copies")))
+        return untouched.union(spared).union(copies.select(*self.schema.names))
+
+    def _load(self, parts: list[dict]) -> DataFrame:
+        """The stored rows of some parts, which are all patches or all not."""
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
+        schema = StructType([*self.schema, *(StructType.fromDDL(_PATCH_FIELDS) if parts[0]["is_patch"] else [])])
+        return self.spark.read.schema(schema).parquet(*(files.join(self.folder, part["path"]) for part in parts))
+
+    def _store(self, rows: DataFrame, version: int) -> list[dict]:
+        """Write rows or a patch to a new folder, and return its parts: one per period."""
+        name, is_patch = files.join("data", f"{version}-{uuid.uuid4().hex}"), "_copies" in rows.columns
+        filed = rows.select(*self.schema.names, *(["_copies", "_version"] if is_patch else []))
+        filed.withColumn("period", self.period).write.parquet(files.join(self.folder, name), partitionBy="period")
+        return [
+            part | {"is_patch": is_patch, "bytes": files.size_of(self.spark, files.join(self.folder, part["path"]))}
+            for part in self._parts_in(name)
+        ]
+
+    def _publish(self, listing: dict, version: int) -> None:
+        files.publish_text(self.spark, self._listing_path(version), json.dumps(listing))
+        _log.info("published version %d of %s", version, self.folder)
 
     def _parts_in(self, name: str) -> list[dict[str, str]]:
         return [
@@ -174,8 +234,20 @@ class VersionedTable:
     def _listing(self, version: int | None = None) -> dict:
         version = self.latest_version() if version is None else version
         if version >= 0:
-            return json.loads(files.read_text(self.spark, self._listing_path(version)))
+            listing = json.loads(files.read_text(self.spark, self._listing_path(version)))
+            return listing | {"parts": [{"is_patch": False, "bytes": 0} | part for part in listing["parts"]]}
         grain = TABLE_GRAIN.get(self.spark)
         if grain not in _GRAINS:
             raise ValueError(f"{TABLE_GRAIN.name} must be one of {_GRAINS}, got {grain!r}")
         return {"grain": grain, "parts": []}
+
+
+def _chosen(parts: list[dict], periods: Collection[str] | None, is_patch: bool) -> list[dict]:
+    return [part for part in parts if part["is_patch"] == is_patch and (periods is None or part["period"] in periods)]
+
+
+def _crumbs(pieces: list[dict]) -> list[dict]:
+    """If a period is in too many pieces, those worth joining: all but the ones far larger than most."""
+    if len(pieces) < _MAX_PIECES_PER_PERIOD:
+        return []
+    return [piece for piece in pieces if piece["bytes"] <= 4 * median(each["bytes"] for each in pieces)]

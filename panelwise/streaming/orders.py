@@ -10,6 +10,7 @@ from panelwise.operators.patterns import merge_baskets
 from panelwise.operators.rule_usage import index_rules, rule_counts, with_counts, with_observed_confidence
 from panelwise.operators.rules import RULE_KEY, mine_rules
 from panelwise.runtime.parallel import together
+from panelwise.runtime.scratch import materialize
 from panelwise.sources.schemas import ORDER_KEY
 from panelwise.sources.store import Store
 from panelwise.streaming.runner import for_each_batch
@@ -26,7 +27,7 @@ class BasketGrowth:
         self._table, self._batch_no = store.live_baskets, batch_no
         arrived = per_order(order_items(results), items=gather_set("item"), n_lines=F.count("*"))
         self._arrived = self._table.changes(arrived, ORDER_KEY)
-        self._before = self._table.matching(self._arrived, version=batch_no - 1)
+        self._before = materialize(self._table.matching(self._arrived, version=batch_no - 1))
         old_and_new = self._before.unionByName(self._arrived.rows)
         self._after = per_order(old_and_new, items=unite_sets("items"), n_lines=F.sum("n_lines"))
 

@@ -13,6 +13,8 @@ from panelwise.sources.datasets import read_table, table_path
 from panelwise.sources.schemas import TABLES
 from panelwise.sources.store import Store
 
+_MAX_FILES_PER_BATCH = 1000
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that are in a folder or arrive there later."""
@@ -25,7 +27,7 @@ def replay_table(
     """Some or all columns of a dataset's table as a stream of about ``n_batches``, to fill a store from history.
 
     A stream cannot split a file between batches. So a table of too few files is first copied into the
-    store as smaller ones, once, with its rows unchanged and in their order.
+    store as smaller ones, once, with its rows unchanged and in their order. A very large table takes more batches.
     """
     spark = store.spark
     schema = StructType([field for field in TABLES[table] if columns is None or field.name in columns])
@@ -37,7 +39,7 @@ def replay_table(
             rows_per_file = math.ceil(rows.count() / n_batches)
             rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return watch_folder(spark, folder, schema, max(1, round(n_files / n_batches)))
+    return watch_folder(spark, folder, schema, min(max(1, round(n_files / n_batches)), _MAX_FILES_PER_BATCH))
 
 
 def for_each_batch(

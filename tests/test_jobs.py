@@ -14,7 +14,7 @@ from panelwise.plans.catalog import named_queries
 from panelwise.sources.datasets import read_results
 from panelwise.sources.schemas import LAB_FEED, LAB_RESULTS, SchemaError
 from panelwise.sources.store import Store
-from tests.helpers import assert_matches_sql, frame, reports_in, rows_of
+from tests.helpers import assert_matches_sql, counting_reads, frame, n_stored_rows, reports_in, rows_of
 from tests.stops import Stopped
 
 pytestmark = pytest.mark.side_by_side
@@ -96,6 +96,30 @@ def test_profile_refresh_rewrites_only_the_months_that_the_feed_touches(spark, t
     assert table.read(["2024-05-01"]).inputFiles() == table.read(["2024-05-01"], version=0).inputFiles()
 
 
+def test_one_late_correction_writes_one_row_and_a_repeated_feed_none(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    results = frame(spark, LAB_RESULTS, [result("A", f"Test {number}") for number in range(500)])
+    feed = frame(spark, LAB_FEED, [message(1, "correct", result("A", "Test 7", text="2"))])
+    for _ in range(2):
+        assert rows_of(merge_feed(results, feed, store).groupBy("result").count()) == [("1", 499), ("2", 1)]
+        assert n_stored_rows(tmp_path) == 501 and store.results.latest_version() == 1
+
+
+@pytest.mark.parametrize(("refresh", "extract"), [(refresh_profile, "texts"), (refresh_rules, "lines")])
+def test_a_repeated_refresh_of_one_month_reads_no_other_and_changes_no_rule(spark, tmp_path, refresh, extract):
+    store = Store(spark, str(tmp_path))
+    rows = [result("A", test, time) for test in ("Urea", "Sodium") for time in (MAY, JUNE)]
+    results, n_read = counting_reads(frame(spark, LAB_RESULTS, rows))
+    feed = frame(spark, LAB_FEED, [message(1, "cancel", result("A", "Urea", JUNE))])
+    first = rows_of(refresh(results, feed, store))
+    versions = store.baskets.latest_version(), store.rules.latest_version()
+    may_files = list(tmp_path.glob(f"extracted_{extract}/data/*/period=2024-05-01/*.parquet"))
+    for path in may_files:
+        path.write_text("made unreadable for the test")
+    assert may_files and rows_of(refresh(results, feed, store)) == first and n_read.value == len(rows)
+    assert (store.baskets.latest_version(), store.rules.latest_version()) == versions
+
+
 def test_a_grown_feed_empties_the_basket_that_an_overruled_message_had_filled(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     results = frame(spark, LAB_RESULTS, [result("A", "Urea"), result("A", "Sodium")])

@@ -13,7 +13,7 @@ from panelwise.sources.datasets import read_results
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, SchemaError, conform
 from panelwise.sources.versioned import VersionedTable
-from tests.helpers import basket_frame, frame, physical_plan, rows_of, session_with
+from tests.helpers import basket_frame, frame, n_stored_rows, physical_plan, rows_of, session_with
 from tests.stops import Stopped
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
@@ -91,6 +91,26 @@ def test_upsert_inserts_replaces_and_removes_and_spares_other_periods(table):
     assert table.read(version=0).count() == 4
 
 
+def test_patches_resolve_to_the_latest_rows_and_leave_a_large_period_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "day date, name string, n int", "day")
+    name = F.md5(F.col("id").cast("string"))
+    table.write(spark.range(20_000).select(F.lit(MARCH), name, F.lit(0)).toDF(*table.schema.names))
+    first_files = set(table.read().inputFiles())
+    for number in range(1, 18):
+        replace(table, [(MARCH, "x"), (MARCH, None)], [(MARCH, None if number % 2 else "x", number)] * 2)
+    assert rows_of(table.read().where("n > 0")) == [(MARCH, None, 17)] * 2
+    assert first_files < set(table.read().inputFiles()) and len(table.read().inputFiles()) == len(first_files) + 2
+    assert n_stored_rows(tmp_path) < 20_100
+
+
+def test_a_period_is_compacted_once_its_patches_are_a_fair_share_of_it(table):
+    first_files = set(table.read(["2024-02-01"]).inputFiles())
+    for number in (20, 21):
+        replace(table, [(FEBRUARY, "b")], [(FEBRUARY, "b", number)])
+    [only_file] = table.read(["2024-02-01"]).inputFiles()
+    assert only_file not in first_files and rows_of(table.read(["2024-02-01"]), "n") == [(21,), (3,)]
+
+
 def test_changes_beyond_a_broadcast_shuffle_only_the_busy_periods(spark, table, capsys):
     table.spark = session_with(spark, {BROADCAST_LIMIT.name: 500})
     keys = [(JANUARY, "a"), (FEBRUARY, "b"), *((FEBRUARY, str(number)) for number in range(100))]
