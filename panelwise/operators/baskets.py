@@ -12,7 +12,6 @@ from panelwise.functions.items import battery_or_test
 from panelwise.functions.sets import gather_set, set_text
 from panelwise.operators.patterns import item_counts
 from panelwise.runtime.filters import without_nulls
-from panelwise.runtime.joins import Lookup
 from panelwise.sources.schemas import ORDER_KEY
 
 
@@ -55,25 +54,17 @@ def written_baskets(baskets: DataFrame, *others: str, key: Sequence[str] = ORDER
     )
 
 
-def group_orders(results: DataFrame, key: Sequence[str] = ORDER_KEY, long_above: int = 10_000) -> DataFrame:
+def group_orders(results: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFrame:
     """Each order's sorted (battery, test) ``lines``, repeats and nulls kept.
 
-    An order of more than ``long_above`` lines consists mostly of repeats. Those travel through the shuffles
-    as counts and are only written out in the final row.
+    A very long order consists mostly of repeats. So lines travel through the shuffles as counts, and are
+    only written out in the final row.
     """
-    lines = order_lines(results, key).select(*key, F.struct("battery_name", "test_name").alias("line"))
-    long_orders = Lookup(lines.groupBy(*key).count().where(F.col("count") > long_above), key)
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return per_order(rows, key, lines=F.sort_array(F.collect_list("line")), n_lines=F.count("*"))
-
-    if long_orders.is_empty:
-        return gathered(lines)
-    counted = long_orders.join(lines, "semi").groupBy(*key, "line").count()
-    entries = F.sort_array(F.collect_list(F.struct("line", F.col("count").cast("int").alias("copies"))))
+    counted = order_lines(results, key).groupBy(*key, "battery_name", "test_name").count()
+    line, copies = F.struct("battery_name", "test_name").alias("line"), F.col("count").cast("int").alias("copies")
+    entries = F.sort_array(F.collect_list(F.struct(line, copies)))
     repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry["line"], entry["copies"])))
-    written_out = per_order(counted, key, lines=repeated, n_lines=F.sum("count"))
-    return gathered(long_orders.join(lines, "anti")).union(written_out)
+    return per_order(counted, key, lines=repeated, n_lines=F.sum("count"))
 
 
 def order_count(baskets: DataFrame) -> DataFrame:

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, time_slot
-from panelwise.functions.sets import each_item, unite_sets
+from panelwise.functions.sets import each_item, gather_set
 from panelwise.operators.baskets import order_baskets
 from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.scratch import materialize
 
 
 def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Merge a patient's baskets that follow each other within ``gap`` into sessions of any length.
 
-    Slots are as long as the gap, so the baskets of one slot always belong to the same session.
+    Slots are as long as the gap, so the baskets of one slot always belong to the same session. Sessions are
+    found on the slots' times alone. The items rejoin them slot by slot, and are made distinct before the shuffle.
     """
-    slots = (
+    slots = materialize(
         baskets.select("*", F.posexplode_outer("items").alias("position", "item"))
         .groupBy(time_slot("ordered_datetime", gap).alias("slot"), "patient_mrn")
         .agg(
@@ -33,15 +35,17 @@ def order_sessions(baskets: DataFrame, gap: timedelta = timedelta(minutes=30)) -
     )
     history = Window.partitionBy("patient_mrn").orderBy("slot")
     after_pause = F.col("first") > F.lag("last").over(history) + interval(gap)
+    session = F.count_if("after_pause").over(history).alias("session")
+    numbered = slots.withColumn("after_pause", after_pause).select("slot", "patient_mrn", session)
     return (
-        slots.withColumn("after_pause", after_pause)
-        .withColumn("session", F.count_if("after_pause").over(history))
+        slots.join(numbered, ["slot", "patient_mrn"])
+        .select("*", F.posexplode_outer("items").alias("position", "item"))
         .groupBy("patient_mrn", "session")
         .agg(
             F.min("first").alias("session_start"),
             F.max("last").alias("session_end"),
-            F.sum("n_orders").alias("n_orders"),
-            unite_sets("items").alias("items"),
+            F.sum(F.when(F.col("position") == 0, F.col("n_orders"))).alias("n_orders"),
+            gather_set("item").alias("items"),
         )
         .drop("session")
     )

@@ -25,9 +25,8 @@ def split_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_by_comment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results without a comment, followed by those with one."""
-    plain, commented = profiling.partition_by_comment(result_rows(spark, data_dir))
-    return plain.union(commented).select("result_group", "value", "comment", "test_name")
+    """Every result under its group: without a comment, or with one."""
+    return split_results(spark, data_dir).select("result_group", "value", "comment", "test_name")
 
 
 def _flagged(spark: SparkSession, data_dir: str, *flags: str) -> DataFrame:
@@ -74,9 +73,9 @@ def unclassified_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.unclassified_results(read_results(spark, data_dir))
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, data_dir: str, group: str = "all") -> DataFrame:
     """The five category counts over all results."""
-    return profiling.category_summary(read_results(spark, data_dir))
+    return profiling.category_summary(read_results(spark, data_dir), group)
 
 
 def category_mix_by_test(spark: SparkSession, data_dir: str) -> DataFrame:

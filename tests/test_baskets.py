@@ -62,7 +62,8 @@ def test_counts_and_histograms(results):
 
 def test_long_orders_come_out_like_short_ones(spark, odd_dir):
     rows = read_results(spark, odd_dir)
-    assert rows_of(baskets.group_orders(rows, long_above=6)) == rows_of(baskets.group_orders(rows))
+    gathered = rows_of(baskets.group_orders(rows).select("patient_mrn", "ordered_datetime", F.inline("lines")))
+    assert gathered == rows_of(baskets.order_lines(rows))
 
 
 def test_patterns_count_empty_baskets_but_not_null_ones(spark):

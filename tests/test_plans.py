@@ -5,9 +5,11 @@ import re
 import pytest
 
 from panelwise.jobs.profile import run_profile
+from panelwise.jobs.yearly import run_years
+from panelwise.operators.baskets import group_orders
 from panelwise.plans.catalog import named_queries
 from panelwise.sources.datasets import read_results
-from tests.helpers import physical_plan, session_with
+from tests.helpers import counting_reads, physical_plan, session_with
 
 QUERIES = named_queries()
 ORDER_LINE = {"patient_mrn", "ordered_datetime", "battery_name", "test_name"}
@@ -23,6 +25,7 @@ def plan_of(spark, small_dir, capsys):
     ("name", "columns", "n_shuffles"),
     [
         ("split_results", {"result", "test_name"}, 0),
+        ("partition_by_comment", {"result", "test_name"}, 0),
         ("classify_results", {"result", "test_name"}, 0),
         ("unclassified_results", {"result", "test_name"}, 0),
         ("flag_mentions", {"result", "test_name"}, 0),
@@ -30,7 +33,7 @@ def plan_of(spark, small_dir, capsys):
         ("negation_summary", {"result"}, 1),
         ("polarity_summary_by_test", {"result", "test_name"}, 1),
         ("order_baskets", ORDER_LINE, 1),
-        ("group_orders", ORDER_LINE, 1),
+        ("group_orders", ORDER_LINE, 2),
         ("order_size_histogram", {"patient_mrn", "ordered_datetime"}, 2),
         ("top_items", ORDER_LINE, 2),
     ],
@@ -57,14 +60,12 @@ def test_limits_per_group_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-def test_the_profiling_job_reads_its_input_once(spark, small_dir, reports):
-    results = read_results(spark, small_dir)
-    n_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(batch.num_rows)
-            yield batch
-
-    run_profile(results.mapInArrow(counted, results.schema), reports)
-    assert n_read.value == results.count()
+@pytest.mark.parametrize(
+    "job",
+    [run_profile, lambda rows, _: group_orders(rows).collect(), lambda rows, to: run_years(rows, to.path("years"))],
+    ids=["profile", "group_orders", "years"],
+)
+def test_a_job_reads_its_input_once(spark, small_dir, reports, job):
+    results, n_read = counting_reads(read_results(spark, small_dir))
+    job(results, reports)
+    assert n_read.value == read_results(spark, small_dir).count()
