@@ -1,7 +1,7 @@
 """Weighted k-means that does not depend on a lucky start."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +9,25 @@ from panelwise.runtime.scratch import materialize_measured
 
 _MIN_FINE_CLUSTERS = 64
 _FINE_PER_CLUSTER = 3
-_POINTS_PER_CENTRE = 3
-_MAX_COPIES = 1000
 
 
 def with_clusters(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Give ``features`` with a ``weight`` a ``cluster_no`` below ``k``, 0 being the heaviest cluster.
 
-    With few centres, k-means often settles far from the best solution. So it is asked for many more
-    clusters than needed, and their few centres are then merged by weight.
+    With few centres, k-means often settles far from the best solution. So the points are halved again and
+    again into many more clusters than needed, and their few centres are then merged by weight.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     distinct, totals = materialize_measured(
         points.groupBy("features").agg(F.sum("weight").alias("weight")).sortWithinPartitions("features"),
         n_points=F.count("*"),
-        mean_weight=F.avg("weight"),
     )
     if totals["n_points"] < 2:
         return points.withColumn("cluster_no", F.lit(0))
 
-    model = _fit(distinct, max(_MIN_FINE_CLUSTERS, _FINE_PER_CLUSTER * k), seed, **totals)
+    n_fine = min(max(_MIN_FINE_CLUSTERS, _FINE_PER_CLUSTER * k), totals["n_points"])
+    model = BisectingKMeans(k=n_fine, weightCol="weight", maxIter=4, seed=seed).fit(distinct)
     weights = dict(model.transform(distinct).groupBy("prediction").agg(F.sum("weight")).collect())
     used = sorted(weights)
     merged = merge_clusters(np.array(model.clusterCenters())[used], np.array([weights[fine] for fine in used]), k)
@@ -37,20 +35,6 @@ def with_clusters(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return model.transform(points).withColumn("cluster_no", cluster_of[F.col("prediction")]).drop("prediction")
 
 
-def _fit(distinct: DataFrame, k: int, seed: int, n_points: int, mean_weight: float) -> KMeansModel:
-    """MLlib's k-means, around two weaknesses of the way in which it draws its starting centres.
-
-    Among few points it can draw fewer than ``k`` and then fails, so there every point starts a cluster. And
-    it ignores weights, so a heavy point is dealt out as several lighter ones, which at most doubles the rows.
-    """
-    learner = KMeans(weightCol="weight", maxIter=5, seed=seed)
-    if n_points < _POINTS_PER_CENTRE * k:
-        return learner.setK(n_points).setInitMode("random").fit(distinct)
-    n_copies = F.least(F.ceil(F.col("weight") / mean_weight), F.lit(_MAX_COPIES)).cast("int")
-    dealt = distinct.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / n_copies, n_copies)))
-    return learner.setK(k).fit(dealt)
-
-
 def merge_clusters(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     """The number, by falling weight, of the cluster that each centre ends up in.
 

@@ -1,96 +1,109 @@
 """A vector for every battery and test, learned from the company that it keeps in baskets.
 
-An item is described by how much more often than usual each established item accompanies it, as a difference
-of square roots of shares. These profiles are projected on their main axes (after Lebret and Collobert,
-2014). Unlike stochastic training, this needs only counts and gives the same vectors in every run.
+An item is described by how much more often than usual each other item accompanies it, as a difference of
+square roots of shares. These profiles are hashed to a fixed width and projected on their main axes (after
+Lebret and Collobert, 2014). Unlike stochastic training, this needs only counts.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.sets import each_item
 from panelwise.functions.vectors import constant, dot
-from panelwise.functions.vocabulary import Vocabulary
-from panelwise.operators.patterns import Patterns
+from panelwise.operators.affinity import directed_pairs
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.parallel import spread
+from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize
 
-# Added to the observed and the expected meetings of two items, so that rare ones do not seem to avoid each other.
-_SCEPTICISM = 10
+_PROFILE_WIDTH = 1024
 
+# Added to the observed and the expected meetings of two items, so that chance does not look like avoidance.
+_SCEPTICISM = 10
 
-def embed_items(baskets: DataFrame, dimensions: int = 32, min_support: float = 0.005) -> DataFrame:
-    """One row per item with its unit ``vector`` and the established item that it most likely stands in for.
 
-    A stand-in keeps the same company but is not on the same order: ``stand_in_score`` is the cosine
-    ``similarity`` times the share of the meetings expected by chance that fail to happen. Without a positive
-    score there is no stand-in. The last coordinate marks the items that keep no particular company.
+def embed_items(baskets: DataFrame, dimensions: int = 32, n_settings: int = 5) -> DataFrame:
+    """One row per item with its unit ``vector`` and the item, however rare, that it most likely stands in for.
 
-    The axes are fitted on the items with at least ``min_support``, whose number does not grow with the
-    data. All items, however many, are projected where they are stored.
+    A stand-in keeps the same company but is not on the same order. It is sought in the item's settings: the
+    orders of each of its ``n_settings`` most telling companions. ``stand_in_score`` is the cosine ``similarity``
+    times the share of the meetings expected there that fail to happen. Without a positive score, or without
+    one expected meeting, there is no stand-in. The last coordinate marks items that keep no particular company.
     """
     patterns = Patterns.of(baskets)
-    established = patterns.common_items(min_support)
-    company = materialize(_company(patterns, established))
-
-    fitted = {row.item: row for row in company.where(F.col("item").isin(established.items)).collect()}
-    supports = np.array([fitted[item].support for item in established.items])
-    shares = np.array([fitted[item].shares for item in established.items]).reshape(len(supports), len(supports))
-    profiles = np.maximum(np.sqrt(shares) - np.sqrt(supports), 0)
-    axes = _main_axes(_unit_rows(profiles), dimensions - 1)
-
-    def option(anchor: Column, index: Column) -> Column:
-        similarity = dot(anchor, F.col("vector"))
-        met, expected = (F.get(rate, index) * F.col("n_orders") for rate in (F.col("shares"), constant(supports)))
-        avoidance = F.greatest(1 - (met + _SCEPTICISM) / (expected + _SCEPTICISM), F.lit(0.0))
-        fields = {"stand_in_score": similarity * avoidance, "stand_in": established.item(index + 1)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), similarity.alias("similarity"))
-
-    options = F.transform(constant(_unit_rows(profiles @ axes.T)), option)
-    eligible = F.filter(options, lambda other: (other["stand_in"] != F.col("item")) & (other["stand_in_score"] > 0))
-    return (
-        spread(company)
-        .withColumn("profile", F.zip_with("shares", constant(supports), _excess))
-        .withColumn("vector", F.transform(constant(axes), lambda axis: dot(axis, F.col("profile"))))
-        .withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
-        .withColumn("vector", F.transform("vector", lambda x: F.zeroifnull(F.try_divide(x, "length"))))
-        .withColumn("best", F.array_max(eligible))
-        .withColumn("vector", F.array_append("vector", (F.col("length") == 0).cast("double")))
-        .select("item", "n_orders", "vector", "best.stand_in", "best.similarity", "best.stand_in_score")
+    excess = F.sqrt(F.col("n_both") / F.col("n_item")) - F.sqrt(F.col("n_other") / F.col("n_baskets"))
+    pairs = materialize(directed_pairs(patterns).select("item", "other", "n_other", "n_both", excess.alias("excess")))
+    company = pairs.where(F.col("excess") > 0)
+    vectors = materialize(_vectors(item_counts(patterns.rows), company, dimensions))
+
+    settings = top_per_group(company, ["item"], [F.desc("excess"), "other"], n_settings)
+    meetings = pairs.select("item", F.col("other").alias("stand_in"), F.col("n_both").alias("met"))
+    similarity = dot(F.col("vector"), F.col("their_vector"))
+    avoidance = F.greatest(1 - (F.zeroifnull("met") + _SCEPTICISM) / (F.col("expected") + _SCEPTICISM), F.lit(0.0))
+    best = (
+        _expected_meetings(settings, pairs)
+        .join(meetings, ["item", "stand_in"], "left")
+        .join(vectors.select("item", "vector"), "item")
+        .join(vectors.select("item", "vector").toDF("stand_in", "their_vector"), "stand_in")
+        .withColumns({"similarity": similarity, "stand_in_score": F.round(similarity * avoidance, 9)})
+        .where(F.col("stand_in_score") > 0)
+        .groupBy("item")
+        .agg(F.max(F.struct("stand_in_score", "stand_in", "similarity")).alias("best"))
     )
+    answers = vectors.join(best, "item", "left")
+    return answers.select("item", "n_orders", "vector", "best.stand_in", "best.similarity", "best.stand_in_score")
 
 
-def _company(patterns: Patterns, established: Vocabulary) -> DataFrame:
-    """Per item, its ``support`` and the ``shares`` of its orders that hold each other established item."""
-    together = (
-        spread(patterns.rows)
-        .withColumn("others", established.restrict("items"))
-        .withColumn("item", F.explode("items"))
-        .withColumn("other", each_item("others"))
-        .where(F.col("other") != F.col("item"))
-        .groupBy("item", "other")
-        .agg(F.sum("weight").alias("n_both"))
-        .groupBy("item")
-        .agg(F.map_from_entries(F.collect_list(F.struct("other", "n_both"))).alias("n_with"))
-    )
-    shares = F.transform(established.literal, lambda name: F.zeroifnull(F.col("n_with")[name]) / F.col("n_orders"))
-    counted = patterns.item_frequencies().join(together, "item", "left")
-    return counted.select("item", "n_orders", "support", shares.alias("shares"))
+def _vectors(items: DataFrame, company: DataFrame, dimensions: int) -> DataFrame:
+    """The items with their unit vectors."""
+    slot = F.pmod(F.hash("other"), F.lit(_PROFILE_WIDTH)).alias("slot")
+    hashed = company.groupBy("item", slot).agg(F.sum("excess").alias("x")).groupBy("item")
+    profiles = hashed.agg(F.collect_list(F.struct("slot", "x")).alias("profile"), F.sum(F.pow("x", 2)).alias("energy"))
+    profiles = materialize(spread(items.join(profiles, "item", "left")))
+
+    def along(axis: Column) -> Column:
+        terms = F.aggregate("profile", F.lit(0.0), lambda total, entry: total + entry["x"] * axis[entry["slot"]])
+        return F.round(F.zeroifnull(terms), 12)
 
+    scaled = F.transform("vector", lambda x: F.zeroifnull(F.try_divide(x, "length")))
+    return (
+        profiles.withColumn("vector", F.transform(constant(_main_axes(profiles, dimensions - 1)), along))
+        .withColumn("length", F.sqrt(dot(F.col("vector"), F.col("vector"))))
+        .select("item", "n_orders", F.array_append(scaled, (F.col("length") == 0).cast("double")).alias("vector"))
+    )
 
-def _excess(share: Column, usual_share: Column) -> Column:
-    return F.greatest(F.sqrt(share) - F.sqrt(usual_share), F.lit(0.0))
 
+def _main_axes(profiles: DataFrame, dimensions: int) -> np.ndarray:
+    """The leading axes of all profiles, each with a fixed sign, padded with zeros if there are too few.
 
-def _main_axes(profiles: np.ndarray, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors, each with a fixed sign, padded with zeros if there are too few."""
-    axes = np.zeros((dimensions, profiles.shape[1]))
-    for number, axis in enumerate(np.linalg.svd(profiles)[2][:dimensions]):
+    Spark sums the second moments, whose number depends only on the width. An item weighs the root of its orders.
+    """
+    entries = profiles.select("*", F.inline("profile")).withColumn("other", F.explode("profile"))
+    moment = F.sum(F.col("x") * F.col("other.x") * F.sqrt("n_orders") / F.col("energy"))
+    summed = entries.where(F.col("slot") >= F.col("other.slot")).groupBy("slot", F.col("other.slot").alias("second"))
+    one, other, sums = (column.to_numpy() for column in summed.agg(moment).toArrow())
+    moments = np.zeros((_PROFILE_WIDTH, _PROFILE_WIDTH))
+    moments[one, other] = sums
+    variances, directions = np.linalg.eigh(moments)
+    axes = np.zeros((dimensions, _PROFILE_WIDTH))
+    for number, axis in enumerate(directions.T[variances > 1e-9][::-1][:dimensions]):
         axes[number] = axis * np.sign(axis[np.abs(axis).argmax()])
     return axes
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+def _expected_meetings(settings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each item with the others that chance would have it meet at least once in one of its settings.
+
+    A setting's items lie in buckets by the magnitude of their count there. An item visits only the buckets
+    whose counts are large enough, so the many rare items of a common setting are never paired.
+    """
+    members = pairs.select("other", F.col("item").alias("stand_in"), F.col("n_both").alias("n_theirs"))
+    buckets = F.sequence(F.floor(F.log2(F.col("n_other") / F.col("n_both"))), F.floor(F.log2("n_other")))
+    return (
+        settings.withColumn("bucket", F.explode(buckets))
+        .join(members.withColumn("bucket", F.floor(F.log2("n_theirs"))), ["other", "bucket"])
+        .withColumn("expected", F.col("n_both").cast("double") * F.col("n_theirs") / F.col("n_other"))
+        .where((F.col("item") != F.col("stand_in")) & (F.col("expected") >= 1))
+        .groupBy("item", "stand_in")
+        .agg(F.max("expected").alias("expected"))
+    )

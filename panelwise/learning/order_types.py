@@ -2,12 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.learning.clustering import with_clusters
-from panelwise.operators.patterns import Patterns, item_counts, merge_baskets
+from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.joins import Lookup
 
 
@@ -18,27 +18,16 @@ class OrderTypes(NamedTuple):
     contents: DataFrame
 
 
-def cluster_baskets(baskets: DataFrame, k: int = 8, min_support: float = 0.001, seed: int = 0) -> OrderTypes:
+def cluster_baskets(baskets: DataFrame, k: int = 8, n_features: int = 2**12, seed: int = 0) -> OrderTypes:
     """Cluster stored baskets by k-means on their vectors of ones and zeros.
 
-    An item below ``min_support`` is close to zero in every centre and hardly moves a distance, so only the
-    common items are dimensions. The model is fitted and applied once per distinct set of those.
+    Every item, however rare, is hashed to one of ``n_features`` dimensions, so no list of items is needed.
+    The model is fitted and applied once per distinct basket.
     """
-    patterns = Patterns.of(baskets)
-    vocabulary = patterns.common_items(min_support)
-    common_part = vocabulary.restrict("items")
-    points = merge_baskets(patterns.rows.withColumn("items", common_part))
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.items, inputCol="items", outputCol="features")
-        points = with_clusters(vectorizer.transform(points), k, seed)
-    else:
-        points = points.withColumn("cluster_no", F.lit(0))
-    clusters = Lookup(points.select(F.col("items").alias("common_part"), "cluster_no"), ["common_part"])
-
-    def typed(rows: DataFrame) -> DataFrame:
-        return clusters.join(rows.withColumn("common_part", common_part)).drop("common_part")
-
-    return OrderTypes(typed(baskets), _contents(typed(patterns.rows)))
+    hashing = HashingTF(inputCol="items", outputCol="features", numFeatures=n_features, binary=True)
+    points = with_clusters(hashing.transform(Patterns.of(baskets).rows), k, seed)
+    clusters = Lookup(points.select("items", "weight", "cluster_no"), ["items"])
+    return OrderTypes(clusters.join(baskets).drop("weight"), _contents(clusters.rows))
 
 
 def _contents(patterns: DataFrame) -> DataFrame:

@@ -77,16 +77,22 @@ class Recommender(NamedTuple):
         return lookup_join(baskets, suggestions, ["items"])
 
     def _best_companions(self, contexts: DataFrame, depth: int) -> DataFrame:
-        """Per context, the ``nearby`` items: the strongest companions of its members that it lacks."""
-        within_reach = F.slice("ranking", 1, F.size("items") + N_SUGGESTIONS)
-        lacking = F.filter(within_reach, lambda entry: ~F.array_contains("items", entry["candidate"]))
-        members = spread(contexts).withColumn("item", F.explode("items"))
-        return (
-            lookup_join(members, _rankings(self.companions, "item", depth), ["item"])
-            .select(F.xxhash64("items").alias("context"), F.slice(lacking, 1, N_SUGGESTIONS).alias("best"))
-            .groupBy("context")
-            .agg(F.sort_array(F.flatten(F.collect_list("best")))["candidate"].alias("nearby"))
+        """Per context, the ``nearby`` items: the strongest companions of its members that it lacks.
+
+        A context's members are spread over all tasks, and no row carries its items, however many there are.
+        """
+        reach = (F.size("items") + N_SUGGESTIONS).alias("reach")
+        members = contexts.select(F.xxhash64("items").alias("context"), reach, "items")
+        members = members.select("context", "reach", F.explode("items").alias("item"))
+        proposals = (
+            lookup_join(spread(members), _rankings(self.companions, "item", depth), ["item"])
+            .select("context", F.inline(F.slice("ranking", 1, "reach")))
+            .groupBy("context", "candidate")
+            .agg((-F.min("order")).alias("weight"))
         )
+        shown = members.select("context", F.col("item").alias("candidate"))
+        best = _rankings(proposals.join(shown, ["context", "candidate"], "anti"), "context", N_SUGGESTIONS)
+        return best.select("context", F.col("ranking.candidate").alias("nearby"))
 
 
 def _ranking() -> Column:

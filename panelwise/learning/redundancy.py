@@ -2,139 +2,97 @@
 
 Readings hold wrong units and slipped decimal points, so each is first put on a robust scale: its distance
 from the test's median in interquartile ranges, with the tails compressed. A wild reading counts as missing.
+Every other test is a feature, however rare. Features are hashed, so the equations have a bounded size.
 """
 
 import math
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import wall_time
-from panelwise.functions.sets import each_item
-from panelwise.functions.vectors import constant, dot
-from panelwise.functions.vocabulary import Vocabulary
+from panelwise.kernels.ridge import INTERCEPT, LABEL, solve_ridge
 from panelwise.operators.baskets import per_order
 from panelwise.operators.quantities import numeric_results
 from panelwise.runtime.filters import without_nulls
-from panelwise.runtime.parallel import concurrently
-from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.parallel import spread
+from panelwise.runtime.scratch import materialize
 from panelwise.sources.schemas import ORDER_KEY
 
 _WILD_BEYOND = 12.0
-_MIN_COMPANION_SHARE = 0.2
-_MIN_TRAINING_ORDERS = 30
-_RIDGE_ORDERS = 10
+_N_SLOTS = 2**12
 
-
-class _Scale(NamedTuple):
-    """Where the training readings of a test lie, and how far they spread."""
-
-    median: float = 0.0
-    spread: float = 1.0
-
-    def natural(self, level: Column) -> Column:
-        """Back from the robust scale, and never into the wild range."""
-        limit = math.asinh(_WILD_BEYOND)
-        return self.median + self.spread * F.sinh(F.least(F.greatest(level, F.lit(-limit)), F.lit(limit)))
-
-
-def order_readings(results: DataFrame) -> DataFrame:
-    """One row per order with ``readings``, a map from test name to the smallest number reported for it."""
-    numbers = numeric_results(without_nulls(results, *ORDER_KEY, "test_name"))
-    smallest = numbers.groupBy(*ORDER_KEY, "test_name").agg(F.min("number").alias("number"))
-    return per_order(smallest, readings=F.map_from_entries(F.collect_list(F.struct("test_name", "number"))))
+# A test's mere presence says less than its level, so it is a smaller feature, which the ridge term shrinks more.
+_PRESENCE = 0.3
 
 
 def predict_from_companions(results: DataFrame, targets: Sequence[str], cutoff: datetime) -> DataFrame:
     """Learn each target from orders before ``cutoff`` and predict it wherever a later order has it.
 
     Returns the order, ``test_name``, the ``observed`` and ``predicted`` numbers, and the training median
-    as ``baseline``.
+    as ``baseline``. A target without any training order is predicted as 0.
     """
     if not targets:
         raise ValueError("name at least one target test")
-    targets = sorted(set(targets))
     is_training = F.col("ordered_datetime") < wall_time(cutoff)
-    orders, totals = materialize_measured(
-        order_readings(results).where(F.arrays_overlap(F.map_keys("readings"), F.lit(targets))),
-        n_training=F.array(*(F.count_if(is_training & F.map_contains_key("readings", name)) for name in targets)),
+    examples = materialize(_examples(_levels(results, is_training), list(targets)))
+    terms = examples.where(~is_training).select("*", F.inline("features")).drop("features")
+    weighed = lookup_join(terms, _coefficients(examples.where(is_training)), ["test_name", "slot"], "left")
+    limit = math.asinh(_WILD_BEYOND)
+    level = F.least(F.greatest(F.zeroifnull(F.sum(F.col("x") * F.col("coefficient"))), F.lit(-limit)), F.lit(limit))
+    return (
+        weighed.groupBy(*ORDER_KEY, "test_name", F.col("number").alias("observed"), "median", "spread")
+        .agg((F.col("median") + F.col("spread") * F.sinh(F.round(level, 9))).alias("predicted"))
+        .select(*ORDER_KEY, "test_name", "observed", "predicted", F.col("median").alias("baseline"))
+        .transform(materialize)
     )
-    n_training = dict(zip(targets, totals["n_training"]))
-    companions = _companions(orders.where(is_training), n_training)
-    tests = Vocabulary(sorted({*targets}.union(*companions.values())))
-    scales = _scales(orders.where(is_training), tests)
-    orders = materialize(_with_levels(orders, tests, scales))
-
-    def estimate(target: str) -> Column:
-        level = _fit(orders.where(is_training), tests, target, companions[target], n_training[target])
-        fields = {
-            "test_name": F.lit(target),
-            "observed": F.col("readings")[target],
-            "predicted": scales[target].natural(level),
-            "baseline": F.lit(scales[target].median),
-        }
-        return F.when(fields["observed"].isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    estimates = F.array_compact(F.array(*concurrently(results.sparkSession, estimate, targets)))
-    return materialize(orders.where(~is_training).select(*ORDER_KEY, F.inline_outer(estimates)))
-
-
-def _companions(training: DataFrame, n_training: dict[str, int]) -> dict[str, list[str]]:
-    """Per target, the other tests on a fair share of its orders: at most five times those of a mean order."""
-    tests, targets = F.map_keys("readings"), F.lit(list(n_training))
-    n_orders = F.map_from_arrays(targets, F.lit(list(n_training.values())))[F.col("target")]
-    usual = (
-        training.select(F.explode(F.array_intersect(tests, targets)).alias("target"), tests.alias("tests"))
-        .select("target", each_item("tests").alias("other"))
-        .groupBy("target", "other")
-        .count()
-        .where((F.col("other") != F.col("target")) & (F.col("count") >= _MIN_COMPANION_SHARE * n_orders))
-        .collect()
-    )
-    return {target: sorted(row.other for row in usual if row.target == target) for target in n_training}
 
 
-def _scales(training: DataFrame, tests: Vocabulary) -> dict[str, _Scale]:
-    """The scale of each listed test, in the order of the list."""
-    quartiles = (
-        training.select(F.explode("readings").alias("test_name", "number"))
-        .where(F.col("test_name").isin(tests.items))
-        .groupBy("test_name")
-        .agg(F.percentile_approx("number", [0.25, 0.5, 0.75], 1000))
+def _levels(results: DataFrame, is_training: Column) -> DataFrame:
+    """Each order's smallest ``number`` per test, with that test's scale and its ``level`` there; null if wild."""
+    numbers = numeric_results(without_nulls(results, *ORDER_KEY, "test_name"))
+    readings = materialize(numbers.groupBy(*ORDER_KEY, "test_name").agg(F.min("number").alias("number")))
+    lower, median, upper = (F.percentile_approx("number", [0.25, 0.5, 0.75], 1000)[index] for index in range(3))
+    width = F.when(upper > lower, upper - lower).when(median != 0, F.abs(median))
+    scales = readings.where(is_training).groupBy("test_name").agg(median.alias("median"), width.alias("spread"))
+    scaled = lookup_join(readings, scales, ["test_name"], "left").fillna({"median": 0.0, "spread": 1.0})
+    distance = (F.col("number") - F.col("median")) / F.col("spread")
+    return scaled.withColumn("level", F.when(F.abs(distance) <= _WILD_BEYOND, F.asinh(distance)))
+
+
+def _feature(slot: Column | int, x: Column | float) -> Column:
+    return F.struct(F.lit(slot).alias("slot"), F.lit(x).alias("x"))
+
+
+def _examples(levels: DataFrame, targets: list[str]) -> DataFrame:
+    """Each reading of a target with sparse ``features``: a constant, and each other test's level and presence."""
+
+    def features_of(reading: Column) -> Column:
+        slot = F.pmod(F.hash(reading["test_name"]), F.lit(_N_SLOTS // 2)) * 2
+        return F.array(_feature(slot, reading["level"]), _feature(slot + 1, _PRESENCE))
+
+    orders = per_order(levels, readings=F.collect_list(F.struct("test_name", "number", "median", "spread", "level")))
+    of_targets = orders.select("*", F.inline(F.filter("readings", lambda reading: reading["test_name"].isin(targets))))
+    others = F.filter("readings", lambda other: (other["test_name"] != F.col("test_name")) & other["level"].isNotNull())
+    features = F.array_append(F.flatten(F.transform(others, features_of)), _feature(INTERCEPT, 1.0))
+    return of_targets.withColumn("features", features).drop("readings")
+
+
+def _coefficients(training: DataFrame) -> DataFrame:
+    """Per target and slot, the ``coefficient`` of a ridge regression whose normal equations Spark sums up."""
+    labelled = spread(without_nulls(training, "level"))
+    rows = labelled.select("test_name", F.array_append("features", _feature(LABEL, F.col("level"))).alias("features"))
+    moments = (
+        rows.select("*", F.inline("features"))
+        .withColumn("other", F.explode("features"))
+        .where(F.col("slot") <= F.col("other.slot"))
+        .groupBy("test_name", "slot", F.col("other.slot").alias("other_slot"))
+        .agg(F.sum(F.col("x") * F.col("other.x")).alias("moment"))
     )
-    return dict.fromkeys(tests.items, _Scale()) | {
-        name: _Scale(median, (upper - lower) or abs(median) or 1.0)
-        for name, (lower, median, upper) in quartiles.collect()
-    }
-
-
-def _with_levels(orders: DataFrame, tests: Vocabulary, scales: dict[str, _Scale]) -> DataFrame:
-    """Add ``levels``: each listed test's reading on its robust scale, or null if it is missing or wild."""
-
-    def level(test: Column, scale: Column) -> Column:
-        distance = (F.col("readings")[test] - scale[0]) / scale[1]
-        return F.when(F.abs(distance) <= _WILD_BEYOND, F.asinh(distance))
-
-    return orders.withColumn("levels", F.zip_with(tests.literal, constant(list(scales.values())), level))
-
-
-def _fit(training: DataFrame, tests: Vocabulary, target: str, companions: list[str], n_training: int) -> Column:
-    """The target's expected level, by ridge regression on each companion's level and its absence.
-
-    With too little to learn from it is 0, the level of the median.
-    """
-    if not companions or n_training < _MIN_TRAINING_ORDERS:
-        return F.lit(0.0)
-    label, *levels = (F.col("levels")[tests.items.index(name)] for name in (target, *companions))
-    features = F.array(*map(F.zeroifnull, levels), *(level.isNull().cast("double") for level in levels))
-    examples = training.where(label.isNotNull()).select(label, array_to_vector(features)).toDF("label", "features")
-    model = LinearRegression(solver="normal", regParam=_RIDGE_ORDERS / n_training).fit(examples)
-    return model.intercept + dot(features, constant(model.coefficients.toArray()))
+    return moments.groupBy("test_name").applyInArrow(solve_ridge, "test_name string, slot int, coefficient double")
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:

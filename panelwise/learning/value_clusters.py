@@ -1,6 +1,7 @@
 """Clustering unclassified values, so that each cluster can be considered as a new category."""
 
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +11,8 @@ from panelwise.learning.clustering import with_clusters
 from panelwise.operators.wording import shaped_unclassified_values
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.parallel import spread
-from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize
 
-_TYPICAL_TESTS = 10
 _FEATURES_PER_VIEW = 2**9
 
 
@@ -21,13 +20,13 @@ def cluster_unclassified_values(results: DataFrame, k: int = 24, seed: int = 0)
     """One row per distinct unclassified value, with its cluster and that cluster's commonest shape.
 
     Values are compared by their shape in four views of equal weight. Words and spelling capture the wording.
-    The tests that typically report the value, and whether it negates, finds or measures something, capture
+    All the tests that report the value, and whether it negates, finds or measures something, capture
     the meaning. A shape weighs the square root of its rows, so that rare wordings still form clusters.
     """
     values = materialize(shaped_unclassified_values(results))
-    uses = values.groupBy("shape", "test_name").agg(F.sum("n").alias("n"))
-    typical = top_per_group(uses, ["shape"], [F.desc("n"), "test_name"], _TYPICAL_TESTS)
-    tests = typical.groupBy("shape").agg(F.collect_list("test_name").alias("tests"))
+    slot = F.pmod(F.hash("test_name"), F.lit(_FEATURES_PER_VIEW)).alias("slot")
+    uses = values.groupBy("shape", slot).agg(F.sqrt(F.sum("n")).alias("use"))
+    tests = uses.groupBy("shape").agg(F.map_from_entries(F.collect_list(F.struct("slot", "use"))).alias("tests"))
     described = _with_features(spread(values.groupBy("shape").agg(F.sum("n").alias("n")).join(tests, "shape")))
     points = materialize(described.select("shape", "n", "features", F.sqrt("n").alias("weight")))
     shapes = materialize(with_clusters(points, k, seed).select("shape", "n", "cluster_no"))
@@ -53,11 +52,15 @@ def _with_features(shapes: DataFrame) -> DataFrame:
     views = {
         "words": tokens(shape),
         "spelling": trigrams(shape),
-        "usage": F.col("tests"),
         "statement": F.array(_kind_of_statement(shape)),
     }
     rows = shapes.withColumns(views)
     for view in views:
         hashing = HashingTF(inputCol=view, outputCol=f"{view}_hashed", numFeatures=_FEATURES_PER_VIEW, binary=True)
         rows = Normalizer(inputCol=f"{view}_hashed", outputCol=f"{view}_unit").transform(hashing.transform(rows))
-    return VectorAssembler(inputCols=[f"{view}_unit" for view in views], outputCol="features").transform(rows)
+    slots = F.sequence(F.lit(0), F.lit(_FEATURES_PER_VIEW - 1))
+    usage = array_to_vector(F.transform(slots, lambda slot: F.zeroifnull(F.col("tests")[slot])))
+    rows = Normalizer(inputCol="usage", outputCol="usage_unit").transform(rows.withColumn("usage", usage))
+    rows = VectorSizeHint(inputCol="usage_unit", size=_FEATURES_PER_VIEW).transform(rows)
+    units = [f"{view}_unit" for view in (*views, "usage")]
+    return VectorAssembler(inputCols=units, outputCol="features").transform(rows)

@@ -10,6 +10,7 @@ from panelwise.functions.clock import wall_time
 from panelwise.learning.anomalies import score_baskets
 from panelwise.learning.embeddings import embed_items
 from panelwise.learning.findings import read_findings
+from panelwise.learning.forecast import forecast_demand
 from panelwise.learning.order_types import cluster_baskets
 from panelwise.learning.recommender import N_SUGGESTIONS, Recommender, hide_one_item
 from panelwise.learning.redundancy import predict_from_companions, prediction_errors
@@ -21,6 +22,7 @@ from panelwise.sources.datasets import read_results, read_table
 from panelwise.sources.schemas import ORDER_KEY
 
 _END_OF_TRAINING = datetime(2024, 1, 1)
+_START_OF_FORECAST = datetime(2024, 7, 1)
 _ROUTINELY_PAIRED_TESTS = ("Hematocrit", "Urea", "Chloride", "AST")
 
 
@@ -79,3 +81,10 @@ def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order scored by how improbable its mix of items is, for audit."""
     scored = score_baskets(materialize(order_baskets(read_results(spark, data_dir))))
     return written_baskets(scored, "surprise", "tail_share", "oddest_item")
+
+
+def order_volume_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = _START_OF_FORECAST, n_weeks: int = 26
+) -> DataFrame:
+    """Each item's weekly orders forecast half a year ahead, beside the orders that came."""
+    return forecast_demand(order_baskets(read_results(spark, data_dir)), cutoff.date(), n_weeks)

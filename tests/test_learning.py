@@ -2,7 +2,8 @@
 
 import math
 import random
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -18,12 +19,12 @@ from panelwise.learning.recommender import Recommender
 from panelwise.learning.redundancy import predict_from_companions
 from panelwise.learning.value_clusters import cluster_unclassified_values
 from panelwise.operators.patterns import Patterns
-from panelwise.plans import models
+from panelwise.plans import common_sql, models
 from panelwise.sources.datasets import dataset_name
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, TABLES
 from tests import scores
-from tests.helpers import basket_frame, frame, reports_in, rows_of
+from tests.helpers import basket_frame, frame, reports_in, rows_of, run_sql
 
 pytestmark = pytest.mark.side_by_side
 
@@ -91,6 +92,50 @@ def test_a_prediction_ignores_its_own_target_and_wild_companions(spark):
     assert 300 < predicted["3"] < 450
 
 
+def test_the_forecast_follows_a_season_and_a_changed_habit(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    weekly = "SELECT item, date_trunc('week', ordered_datetime)::DATE, count(*) FROM members GROUP BY ALL"
+    _, by_week = run_sql(data_dir, f"WITH {common_sql.baskets()} {weekly}")
+    counts = Counter({(item, week): n for item, week, n in by_week})
+    rows = models.order_volume_forecast(spark, data_dir).collect()
+    assert all(row.n_orders == counts[row[:2]] and row.forecast >= 0 for row in rows)
+    assert len(rows) == 26 * len({item for item, week in counts if week < date(2024, 7, 1)})
+    year_ago = sum(abs(counts[row.item, row.week_start - timedelta(weeks=52)] - row.n_orders) for row in rows)
+    assert sum(abs(row.forecast - row.n_orders) for row in rows) <= 0.9 * year_ago
+    for item in ("Airway Virus Panel", "Urea"):
+        mean = sum(counts[item, date(2024, 7, 1) - timedelta(weeks=back + 1)] for back in range(52)) / 52
+        observed, forecast = np.array([row[2:] for row in rows if row.item == item]).T
+        assert np.abs(forecast - observed).sum() <= 0.6 * np.abs(mean - observed).sum()
+
+
+def test_a_rare_but_exact_companion_is_used(spark):
+    def order(number, year, value, is_paired):
+        key = {"patient_mrn": str(number), "ordered_datetime": datetime(year, 1, 1), "result": str(value)}
+        return [key | {"test_name": name} for name in ["Target", "Twin"][: 1 + is_paired]]
+
+    rows = [row for n in range(1000) for row in order(n, 2023, 100 + n % 101, n % 20 == 0)] + order(0, 2024, 190, True)
+    predictions = predict_from_companions(frame(spark, LAB_RESULTS, rows), ["Target"], datetime(2024, 1, 1))
+    assert predictions.first().predicted == pytest.approx(190, abs=8)
+
+
+def test_recommender_keeps_a_very_wide_basket_whole(spark):
+    wide = [f"Test {number:03d}" for number in range(600)]
+    model = Recommender.train(basket_frame(spark, [wide, *[["z"]] * 9]))
+    assert model.suggest(basket_frame(spark, [wide[:-2]])).first().suggestions == [*wide[-2:], "z"]
+
+
+def test_baskets_of_rare_items_get_their_own_type(spark):
+    clustered = cluster_baskets(basket_frame(spark, ["a"] * 3000 + ["pqr", "xyz"]), k=3).baskets
+    assert clustered.select("cluster_no").distinct().count() == 3
+
+
+def test_two_rare_items_can_stand_in_for_each_other(spark):
+    rare = [[assay, "Rare screen"] for assay in ("Assay A", "Assay B") for _ in range(6)]
+    embedded = embed_items(basket_frame(spark, [["Glucose", "Sodium"]] * 4000 + rare))
+    stand_ins = dict(rows_of(embedded, "item", "stand_in"))
+    assert (stand_ins["Assay A"], stand_ins["Assay B"]) == ("Assay B", "Assay A")
+
+
 def test_recommender_backs_off_and_never_repeats_a_shown_item(spark):
     model = Recommender.train(basket_frame(spark, ["abc"] * 2 + ["ad"] * 9 + ["z"] * 50))
     suggested = model.suggest(basket_frame(spark, ["ab", "?", "abcd"]))
