@@ -50,8 +50,12 @@ def leverage() -> Column:
     return support() - F.try_divide(_count("freq_antecedent") * _count("freq_consequent"), F.pow("n_baskets", 2))
 
 
+def share_bound(hits: Column, trials: Column, z: float) -> Column:
+    """The end of the interval around a share that is ``z`` standard errors above it, or below (Wilson, 1927)."""
+    margin = z * F.sqrt(hits * (1 - F.try_divide(hits, trials)) + z**2 / 4)
+    return (hits + z**2 / 2 + margin) / (trials + z**2)
+
+
 def confidence_floor(z: float = 1.96) -> Column:
-    """The lower end of the interval of ``z`` standard errors around the confidence (Wilson, 1927)."""
-    trials, hits = _count("freq_antecedent"), _count("freq_union")
-    margin = z * F.sqrt(hits * (1 - confidence()) + z**2 / 4)
-    return (hits + z**2 / 2 - margin) / (trials + z**2)
+    """The lower end of the interval of ``z`` standard errors around the confidence."""
+    return share_bound(_count("freq_union"), _count("freq_antecedent"), -z)

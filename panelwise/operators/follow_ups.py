@@ -1,27 +1,33 @@
 """What is ordered for a patient soon after an order or a result."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, time_slot
+from panelwise.functions.measures import share_bound
 from panelwise.functions.sets import each_item
-from panelwise.functions.vocabulary import NO_ITEM, Vocabulary
+from panelwise.functions.vocabulary import Vocabulary
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.patterns import common_items
 from panelwise.operators.quantities import NORMAL, judged_results
+from panelwise.runtime.filters import without_nulls
 from panelwise.runtime.joins import lookup_join
 from panelwise.runtime.parallel import together
 from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.sources.schemas import PLACEHOLDER_PATIENTS
 
 SOON = timedelta(hours=72)
 
+_STANDARD_ERRORS = 2
+
 
 def follow_up_rules(baskets: DataFrame, within: timedelta = SOON, min_support: float = 0.01) -> DataFrame:
     """How often a basket with one common item is followed by one with another, for the same patient."""
     coded, vocabulary = _coded(baskets, min_support)
-    return _follower_rates(coded, coded, within).select(
+    return without_nulls(_follower_rates(coded, coded, within), "follower").select(
         vocabulary.item(F.col("cause")).alias("first_item"),
         vocabulary.item(F.col("follower")).alias("next_item"),
         F.col("n_orders").alias("n_first"),
@@ -31,25 +37,42 @@ def follow_up_rules(baskets: DataFrame, within: timedelta = SOON, min_support: f
 
 
 def reflex_orders(
-    results: DataFrame, catalog: DataFrame, within: timedelta = SOON, min_support: float = 0.01
+    results: DataFrame,
+    catalog: DataFrame,
+    within: timedelta = SOON,
+    min_ratio: float = 1.5,
+    placeholders: Collection[str] = PLACEHOLDER_PATIENTS,
 ) -> DataFrame:
-    """How often each common item is ordered after a test comes out low or high, and after it is normal.
+    """How often each item, however rare, is ordered after a test comes out low or high, and after it is normal.
 
-    ``rate`` is the share of the orders with that outcome that the item follows. A ``rate_ratio`` well above 1
-    marks an item that the outcome prompts; it is null if the item never follows a normal outcome.
+    ``rate`` is the share of the orders with that outcome that the item follows. ``rate_ratio`` sets it against
+    normal outcomes, and is null if the item never follows one. ``ratio_floor`` is the least ratio that sampling
+    error allows; it leaves out one case, since a pair is only here because it was seen. An item ``is_prompted``
+    if that floor reaches ``min_ratio``. Placeholder patients are counted apart and prompt nothing.
     """
-    outcome = F.struct(F.col("catalog_name").alias("test_name"), "level")
-    (coded, vocabulary), outcomes = together(
+    is_placeholder = F.col("patient_mrn").isin(list(placeholders)).alias("is_placeholder")
+    outcome = F.struct(F.col("catalog_name").alias("test_name"), "level", is_placeholder)
+    baskets, outcomes = together(
         results.sparkSession,
-        lambda: _coded(order_baskets(results), min_support),
+        lambda: materialize(order_baskets(results)),
         lambda: materialize(order_baskets(judged_results(results, catalog), outcome)),
     )
-    rates = _follower_rates(outcomes, coded, within).select(
-        "cause.*", vocabulary.item(F.col("follower")).alias("next_item"), "n_orders", "n_followed", "rate"
+    rates = _follower_rates(outcomes, baskets, within).select(
+        "cause.*", F.col("follower").alias("next_item"), "n_orders", "n_followed", "rate"
+    )
+    test, normal = ["test_name", "is_placeholder"], rates.where(F.col("level") == NORMAL)
+    n_normal = normal.where(F.col("next_item").isNull()).select(*test, F.col("n_orders").alias("n_normal"))
+    usual = normal.select(*test, "next_item", F.col("n_followed").alias("n_usual"), F.col("rate").alias("usual_rate"))
+    abnormal = without_nulls(rates, "next_item").where(F.col("level") != NORMAL)
+    lowest = share_bound(F.col("n_followed") - 1, F.col("n_orders"), -_STANDARD_ERRORS)
+    floor = lowest / share_bound(F.zeroifnull("n_usual"), F.col("n_normal"), _STANDARD_ERRORS)
+    compared = abnormal.join(n_normal, test, "left").join(usual, [*test, "next_item"], "left")
+    return compared.select(
+        *rates.columns,
+        (F.col("rate") / F.col("usual_rate")).alias("rate_ratio"),
+        floor.alias("ratio_floor"),
+        ((floor >= min_ratio) & ~F.col("is_placeholder")).eqNullSafe(True).alias("is_prompted"),
     )
-    usual = rates.where(F.col("level") == NORMAL).select("test_name", "next_item", F.col("rate").alias("normal_rate"))
-    compared = rates.where(F.col("level") != NORMAL).join(usual, ["test_name", "next_item"], "left")
-    return compared.select(*rates.columns, (F.col("rate") / F.col("normal_rate")).alias("rate_ratio"))
 
 
 def with_followers(events: DataFrame, baskets: DataFrame, within: timedelta) -> DataFrame:
@@ -87,18 +110,17 @@ def _coded(baskets: DataFrame, min_support: float) -> tuple[DataFrame, Vocabular
     return stored.withColumn("items", vocabulary.codes("items")), vocabulary
 
 
-def _follower_rates(events: DataFrame, coded: DataFrame, within: timedelta) -> DataFrame:
+def _follower_rates(events: DataFrame, baskets: DataFrame, within: timedelta) -> DataFrame:
     """For each ``cause`` among the events' items: its ``n_orders``, and how many each ``follower`` follows.
 
-    Every event also counts as followed by no item, which gives ``n_orders`` in the same pass.
+    Every event also counts as followed by null, which gives ``n_orders`` in the same pass.
     """
     counts = materialize(
-        with_followers(events, coded, within)
-        .select("items", F.explode(F.array_append("followers", NO_ITEM)).alias("follower"))
+        with_followers(events, baskets, within)
+        .select("items", F.explode(F.concat("followers", F.array(F.lit(None)))).alias("follower"))
         .withColumn("cause", each_item("items"))
         .groupBy("cause", "follower")
         .agg(F.count("*").alias("n_followed"))
     )
-    sizes = counts.where(F.col("follower") == NO_ITEM).select("cause", F.col("n_followed").alias("n_orders"))
-    followed = counts.where(F.col("follower") != NO_ITEM).join(sizes, "cause")
-    return followed.withColumn("rate", F.col("n_followed") / F.col("n_orders"))
+    sizes = counts.where(F.col("follower").isNull()).select("cause", F.col("n_followed").alias("n_orders"))
+    return counts.join(sizes, "cause").withColumn("rate", F.col("n_followed") / F.col("n_orders"))

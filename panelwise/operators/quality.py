@@ -1,8 +1,9 @@
 """Checks on the results themselves: contradictions, implausible jumps and changes in how sites report."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.clock import interval, month_of, time_slot
@@ -10,27 +11,36 @@ from panelwise.functions.results import CATEGORIES
 from panelwise.operators.profiling import category_counts, classify_results, with_value
 from panelwise.operators.quantities import with_usual_range
 from panelwise.runtime.filters import without_nulls
-from panelwise.sources.schemas import ORDER_KEY
+from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.scratch import materialize
+from panelwise.sources.schemas import ORDER_KEY, PLACEHOLDER_PATIENTS
 
 
 def conflicting_results(results: DataFrame) -> DataFrame:
     """The results that were reported more than once with different values; comments may differ freely.
 
-    A result is one test under one order number of one order. Two of its values are shown: the first and the
-    last in code point order.
+    A result is one test under one order number of one order. There is a row for each of its ``n_values``
+    values, with the ``n_rows`` that report it. A first pass finds the few such results, so that the values
+    of all others are never counted.
     """
     key = ["ordered_datetime", "patient_mrn", "order_number", "test_code_ordered"]
-    return (
-        with_value(without_nulls(results, *key, "result"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_rows"), F.min("value").alias("one_value"), F.max("value").alias("other_value"))
-        .where(F.col("one_value") != F.col("other_value"))
-    )
+    values = with_value(without_nulls(results, *key, "result")).select(*key, "value")
+    disputed = values.groupBy(*key).agg((F.min("value") != F.max("value")).alias("differs")).where("differs")
+    counted = lookup_join(values, disputed, key, "semi").groupBy(*key, "value").agg(F.count("*").alias("n_rows"))
+    counted = materialize(counted)
+    return lookup_join(counted, counted.groupBy(*key).agg(F.count("*").alias("n_values")), key)
 
 
-def delta_checks(results: DataFrame, catalog: DataFrame, within: timedelta = timedelta(hours=72)) -> DataFrame:
+def delta_checks(
+    results: DataFrame,
+    catalog: DataFrame,
+    within: timedelta = timedelta(hours=72),
+    placeholders: Collection[str] = PLACEHOLDER_PATIENTS,
+) -> DataFrame:
     """The readings that differ from the patient's previous one by more than the width of the usual range.
 
+    ``is_placeholder`` marks the jumps that are no alert, because the two readings may be of different people.
+
     Such a jump ``within`` a short time suggests a swapped specimen or a slipped decimal point. An order's
     reading is its smallest number for the test. Readings are compared inside time slots as long as
     ``within``, each of which also sees the slot before, so no patient's whole history is sorted in one task.
@@ -50,14 +60,16 @@ def delta_checks(results: DataFrame, catalog: DataFrame, within: timedelta = tim
         .withColumn("jump", (F.col("reading") - F.col("previous_reading")) / F.col("usual_width"))
         .where(F.abs("jump") > 1)
         .select(*ORDER_KEY, "test_code_ordered", "reading", "previous_datetime", "previous_reading", "jump")
+        .withColumn("is_placeholder", F.col("patient_mrn").isin(list(placeholders)))
     )
 
 
-def reporting_shifts(results: DataFrame, min_shift: float = 0.25, min_rows: int = 20) -> DataFrame:
+def reporting_shifts(results: DataFrame, min_shift: float = 0.25, min_score: float = 13.3) -> DataFrame:
     """The months in which a site's results of a test fall into other categories than in the three before.
 
     ``shift`` is the share of the month's results that would have to change category to restore the earlier
-    mix. Both periods need ``min_rows`` results. The window runs over monthly totals, twelve rows a year.
+    mix. Every month is judged, however small: ``score`` is the likelihood-ratio statistic of the two mixes,
+    which chance takes above 13.3 in about one month of a hundred. The window runs over monthly totals.
     """
     key = ["resulting_lab_location", "test_name"]
     monthly = (
@@ -69,9 +81,15 @@ def reporting_shifts(results: DataFrame, min_shift: float = 0.25, min_rows: int
     earlier = Window.partitionBy(*key).orderBy(month_no).rangeBetween(-3, -1)
     n_rows, n_earlier = F.col("n_rows"), F.sum("n_rows").over(earlier)
     counts = [F.col(f"n_{category}").cast("double") for category in CATEGORIES]
-    moved = sum(F.abs(count * n_earlier - F.sum(count).over(earlier) * n_rows) for count in counts)
-    return (
-        monthly.select(*key, "result_month", n_rows, n_earlier.alias("n_earlier"), moved.alias("shift"))
-        .withColumn("shift", F.col("shift") / (2.0 * n_rows * F.col("n_earlier")))
-        .where((F.least("n_rows", "n_earlier") >= min_rows) & (F.col("shift") >= min_shift))
-    )
+    before = [F.sum(count).over(earlier) for count in counts]
+    moved = sum(F.abs(now * n_earlier - then * n_rows) for now, then in zip(counts, before))
+    pooled = [now + then for now, then in zip(counts, before)]
+    score = 2 * (_log_likelihood(counts) + _log_likelihood(before) - _log_likelihood(pooled))
+    measures = {"n_earlier": n_earlier, "shift": moved / (2.0 * n_rows * n_earlier), "score": F.round(score, 4)}
+    judged = monthly.withColumns(measures).select(*key, "result_month", "n_rows", *measures)
+    return judged.where((F.col("shift") >= min_shift) & (F.col("score") >= min_score))
+
+
+def _log_likelihood(counts: list[Column]) -> Column:
+    """That of some counts under their own shares."""
+    return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts) - sum(counts) * F.log(sum(counts))

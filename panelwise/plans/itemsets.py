@@ -64,10 +64,13 @@ def closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = MIN
     return _written(closed, "freq", "support", "is_maximal")
 
 
-def site_contrast_itemsets(spark: SparkSession, data_dir: str, min_ratio: float = 2.0) -> DataFrame:
+def site_contrast_itemsets(
+    spark: SparkSession, data_dir: str, min_ratio: float = 2.0, min_support: float = MIN_SUPPORT, min_count: int = 10
+) -> DataFrame:
     """The groups that a site orders often, and much more often than the other sites do."""
     site = ["resulting_lab_location"]
-    found = contrast_itemsets(order_baskets(read_results(spark, data_dir), by=site), site, min_ratio)
+    baskets = order_baskets(read_results(spark, data_dir), by=site)
+    found = contrast_itemsets(baskets, site, min_ratio, min_support, min_count)
     return _written(found, *site, "freq", "support", "support_elsewhere")
 
 

@@ -1,35 +1,42 @@
 """Queries on findings in worded results: presence, detection, negation and polarity."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelwise.operators import mentions
+from panelwise.operators import findings, mentions
 from panelwise.operators.mentions import NEGATION_SUMMARY, POLARITY_SUMMARY
 from panelwise.sources.datasets import read_results, read_table
 
 
+def _by_test(results: DataFrame, summary: mentions.Summary, test_name: str) -> DataFrame:
+    if not test_name:
+        return mentions.summarize_by_test(results, summary)
+    return mentions.summarize_test(results, summary, test_name).select(F.lit(test_name).alias("test_name"), "*")
+
+
 def flag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result with five flags: present, detect, negated, positive and negative."""
     return mentions.flag_mentions(read_results(spark, data_dir).select("result", "test_name"))
 
 
-def negation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def negation_summary(spark: SparkSession, data_dir: str, group: str = "all") -> DataFrame:
     """How many results mention presence or detection, and how many of those are negated."""
-    return mentions.summarize(read_results(spark, data_dir), NEGATION_SUMMARY)
+    return mentions.summarize(read_results(spark, data_dir), NEGATION_SUMMARY, group)
 
 
-def polarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_summary(spark: SparkSession, data_dir: str, group: str = "all") -> DataFrame:
     """How many results mention presence or detection along with a positive or a negative word."""
-    return mentions.summarize(read_results(spark, data_dir), POLARITY_SUMMARY)
+    return mentions.summarize(read_results(spark, data_dir), POLARITY_SUMMARY, group)
 
 
-def negation_summary_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The negation summary of every test."""
-    return mentions.summarize_by_test(read_results(spark, data_dir), NEGATION_SUMMARY)
+def negation_summary_by_test(spark: SparkSession, data_dir: str, test_name: str = "") -> DataFrame:
+    """The negation summary of every test, or of the one that is named."""
+    return _by_test(read_results(spark, data_dir), NEGATION_SUMMARY, test_name)
 
 
-def polarity_summary_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polarity summary of every test."""
-    return mentions.summarize_by_test(read_results(spark, data_dir), POLARITY_SUMMARY)
+def polarity_summary_by_test(spark: SparkSession, data_dir: str, test_name: str = "") -> DataFrame:
+    """The polarity summary of every test, or of the one that is named."""
+    return _by_test(read_results(spark, data_dir), POLARITY_SUMMARY, test_name)
 
 
 def comment_negation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +57,8 @@ def mention_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def negation_scope_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four ways of bounding a negation against human readings, which shows how far a "no" should reach."""
     return mentions.negation_scope_accuracy(read_table(spark, data_dir, "result_reviews"))
+
+
+def reported_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each test reports as present or absent, such as organisms and cells, and how often."""
+    return findings.reported_findings(read_results(spark, data_dir))

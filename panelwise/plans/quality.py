@@ -1,9 +1,13 @@
 """Queries that check the results themselves."""
 
+from collections.abc import Collection
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.operators import quality
+from panelwise.operators import quality, turnaround
 from panelwise.sources.datasets import read_results, read_table
+from panelwise.sources.schemas import PLACEHOLDER_PATIENTS
 
 
 def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,11 +15,19 @@ def conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_results(read_results(spark, data_dir))
 
 
-def delta_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_checks(
+    spark: SparkSession, data_dir: str, hours: int = 72, placeholders: Collection[str] = PLACEHOLDER_PATIENTS
+) -> DataFrame:
     """The readings that jump by more than the usual range within three days of the patient's last."""
-    return quality.delta_checks(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
+    catalog = read_table(spark, data_dir, "test_catalog")
+    return quality.delta_checks(read_results(spark, data_dir), catalog, timedelta(hours=hours), placeholders)
 
 
-def reporting_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_shifts(spark: SparkSession, data_dir: str, min_shift: float = 0.25, min_score: float = 13.3) -> DataFrame:
     """The months in which a site starts to write a test's results in another way."""
-    return quality.reporting_shifts(read_results(spark, data_dir))
+    return quality.reporting_shifts(read_results(spark, data_dir), min_shift, min_score)
+
+
+def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each test takes to its first report at each site, and how often it is corrected or cancelled."""
+    return turnaround.turnaround_times(read_table(spark, data_dir, "lab_feed"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.operators import quantities
+from panelwise.operators import quantities, readings
 from panelwise.sources.datasets import read_results, read_table
 
 
@@ -19,3 +19,8 @@ def numeric_stats_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and central 95% range of each test at each site, for comparing sites."""
     return quantities.approximate_quantiles(read_results(spark, data_dir), ["test_name", "resulting_lab_location"])
+
+
+def result_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the numbers of every two tests that are ordered together rise and fall together."""
+    return readings.rank_correlations(read_results(spark, data_dir))

@@ -20,3 +20,15 @@ gathered AS (
 SELECT * EXCLUDE (ascending), ascending[(25 * n + 999) // 1000] AS p025, ascending[(n + 1) // 2] AS p500,
        ascending[(975 * n + 999) // 1000] AS p975
 FROM gathered"""
+
+RESULT_CORRELATIONS = f"""WITH {classified()},
+readings AS (
+    SELECT patient_mrn, ordered_datetime, test_code_ordered AS code, min(number) AS x FROM numbers GROUP BY ALL),
+ranked AS (
+    SELECT a.code AS code_a, b.code AS code_b,
+           rank() OVER by_a + count(*) OVER by_a AS rank_a, rank() OVER by_b + count(*) OVER by_b AS rank_b
+    FROM readings a JOIN readings b USING (patient_mrn, ordered_datetime) WHERE a.code < b.code
+    WINDOW by_a AS (PARTITION BY a.code, b.code ORDER BY a.x), by_b AS (PARTITION BY a.code, b.code ORDER BY b.x))
+SELECT code_a, code_b, count(*) AS n_orders,
+       CASE WHEN min(rank_a) < max(rank_a) AND min(rank_b) < max(rank_b) THEN corr(rank_a, rank_b) END AS correlation
+FROM ranked GROUP BY 1, 2"""

@@ -1,15 +1,17 @@
 """Queries that follow patients from one order to the next."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.functions.sets import set_text
-from panelwise.operators import follow_ups, timelines
+from panelwise.operators import follow_ups, readings, timelines
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.sequences import frequent_sequences
 from panelwise.runtime.scratch import materialize
 from panelwise.sources.datasets import read_results, read_table
+from panelwise.sources.schemas import PLACEHOLDER_PATIENTS
 
 
 def order_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -33,7 +35,18 @@ def order_sequences(spark: SparkSession, data_dir: str, min_support: float = 0.0
     return frequent_sequences(materialize(order_baskets(read_results(spark, data_dir))), min_support, min_patients)
 
 
-def reflex_orders(spark: SparkSession, data_dir: str, hours: int = 72) -> DataFrame:
+def reflex_orders(
+    spark: SparkSession,
+    data_dir: str,
+    hours: int = 72,
+    min_ratio: float = 1.5,
+    placeholders: Collection[str] = PLACEHOLDER_PATIENTS,
+) -> DataFrame:
     """Which items a low or high result prompts, against a normal result of the same test."""
-    catalog = read_table(spark, data_dir, "test_catalog")
-    return follow_ups.reflex_orders(read_results(spark, data_dir), catalog, timedelta(hours=hours))
+    results, catalog = read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog")
+    return follow_ups.reflex_orders(results, catalog, timedelta(hours=hours), min_ratio, placeholders)
+
+
+def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's runs of low or high readings, and whether they returned to normal."""
+    return readings.abnormal_episodes(read_results(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
