@@ -58,6 +58,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _database(options: argparse.Namespace) -> Database:
     properties = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
+    if options.jdbc_driver:
+        properties["driver"] = options.jdbc_driver
     return Database(options.jdbc_url, properties, options.table_prefix)
 
 
@@ -83,7 +85,8 @@ def _associations(spark: SparkSession, options: argparse.Namespace) -> None:
         item = battery_or_test(options.split)
     else:
         item = allowed_battery_or_test(options.keep_only or ALLOWED_BATTERIES)
-    found = run_associations(_results(spark, options), reports, options.min_support, options.min_confidence, item)
+    thresholds = options.min_support, options.min_confidence
+    found = run_associations(_results(spark, options), reports, *thresholds, item, options.mining_partitions)
     for report, rows in found._asdict().items():
         print(f"{rows.count()} {report} in {reports.path(report)}")
 
@@ -159,6 +162,7 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 
 def _add_table(command: argparse.ArgumentParser) -> None:
     command.add_argument("--table-prefix", default=TABLE_PREFIX, help="what precedes the dataset in its table's name")
+    command.add_argument("--jdbc-driver", metavar="CLASS", help="JDBC class to load, if the URL alone finds none")
     command.add_argument("--slices", type=_positive, default=8, help="parallel connections to the database")
 
 
@@ -178,6 +182,7 @@ def _add_extract(command: argparse.ArgumentParser) -> None:
 def _add_mining(command: argparse.ArgumentParser) -> None:
     command.add_argument("--min-support", type=_share, default=MIN_SUPPORT, help="least share of all orders")
     command.add_argument("--min-confidence", type=_share, default=MIN_CONFIDENCE, help="least confidence of a rule")
+    command.add_argument("--mining-partitions", type=_positive, help="mining tasks; by default those of a shuffle")
     mapping = command.add_mutually_exclusive_group()
     mapping.add_argument(
         "--split", nargs="*", default=EXCLUDED_BATTERIES, metavar="BATTERY", help="count these as their single tests"

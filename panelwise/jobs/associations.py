@@ -26,9 +26,11 @@ def run_associations(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     item: Column | None = None,
+    num_partitions: int | None = None,
 ) -> Associations:
     """Turn result rows into baskets of ``item``, mine them and write both reports."""
-    return report_associations(order_baskets(results, item), reports, min_support, min_confidence)
+    baskets = order_baskets(results, item)
+    return report_associations(baskets, reports, min_support, min_confidence, num_partitions=num_partitions)
 
 
 def report_associations(
@@ -37,10 +39,11 @@ def report_associations(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_count: int = 1,
+    num_partitions: int | None = None,
 ) -> Associations:
     """Mine any baskets or patterns, which are read once, and write both reports."""
     check_share("min_confidence", min_confidence)
-    itemsets = frequent_itemsets(baskets, min_support, min_count=min_count)
+    itemsets = frequent_itemsets(baskets, min_support, min_count=min_count, num_partitions=num_partitions)
 
     def report_rules() -> DataFrame:
         rules = materialize(rules_with_measures(itemsets, min_confidence))

@@ -2,14 +2,16 @@
 
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from panelwise.cli import main
+from panelwise.jobs import associations
 from panelwise.plans.catalog import named_queries
 from panelwise.sources.reports import Reports
 from panelwise.sources.store import Store
-from tests.helpers import assert_matches_sql, run_sql
+from tests.helpers import assert_matches_sql, rows_of, run_sql
 
 QUERIES = named_queries()
 PLACES = ["--data-root", "data", "--output", "reports"]
@@ -45,6 +47,28 @@ def test_query_takes_parameters(run):
     assert not baskets.where("basket LIKE '%::Electrolytes::%'").isEmpty()
 
 
+def test_summaries_take_one_test_or_a_group_label(run, small_dir):
+    name = "polarity_summary_by_test"
+    _, every_test = run_sql(small_dir, QUERIES[name].sql)
+    of_one = rows_of(run("query", name, options=["--set", "test_name=Sodium"]).read_table(name))
+    assert len(of_one) == 7 and set(of_one) == {row for row in every_test if row[0] == "Sodium"}
+    for name in ("category_summary", "negation_summary", "polarity_summary"):
+        labels = rows_of(run("query", name, options=["--set", "group=ward"]).read_table(name), "label")
+        assert {label.partition("_")[0] for (label,) in labels} == {"ward"}
+
+
+def test_the_number_of_mining_partitions_reaches_the_miner(run):
+    with mock.patch.object(associations, "frequent_itemsets", wraps=associations.frequent_itemsets) as miner:
+        run("associations", options=["--mining-partitions", "3"])
+    assert miner.call_args.kwargs["num_partitions"] == 3
+
+
+def test_the_named_jdbc_class_is_the_one_that_is_loaded(spark, tmp_path):
+    source = ["--jdbc-url", "jdbc:madeup:", "--jdbc-driver", "made.up.Connector"]
+    with pytest.raises(Exception, match="made.up.Connector"):
+        main(["extract", "fy24", "--data-root", str(tmp_path), *source])
+
+
 def test_stream_catches_up_with_a_folder(spark, small_dir, tmp_path, capsys):
     arrivals, store = tmp_path / "arrivals", Store(spark, str(tmp_path / "store"))
     arrivals.mkdir()
