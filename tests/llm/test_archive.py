@@ -44,7 +44,8 @@ def stored_payloads(folder):
 @side_by_side
 def test_the_sample_pages_and_their_copies_are_reported(spark, small_dir, tmp_path):
     pages = read_rows(small_dir, "pages", "page_id", "url", "html")
-    pages += [(-1, "http://copy/", pages[3][2]), (900, None, pages[3][2]), (901, "http://x/", None), (902, "é\r\n", "")]
+    pages += [(-1, "http://copy/", pages[3][2]), (900, None, pages[3][2])]
+    pages += [(901, "http://x/", None), (902, "é\r\n", "")]
     pages_of(spark, pages).write.parquet(str(tmp_path / "pages.parquet"))
     responses, expected = {}, []
     for page_id, _, source in sorted(pages):

@@ -66,13 +66,15 @@ def test_overlaps_equal_brute_force_under_substitutions(spark, as_if_large, is_l
 def test_case_punctuation_and_scripts_without_spaces_hide_nothing(spark):
     unspaced = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     texts = [f"intro “{ITEM.upper().replace(' ', ',—')}”", f"前言{unspaced}。", f"{prose(1, 50_000)}\n{ITEM}"]
-    overlaps = benchmark_overlaps(documents_of(spark, enumerate(texts)), benchmark_of(spark, [(7, ITEM), (8, unspaced)]))
+    benchmark = benchmark_of(spark, [(7, ITEM), (8, unspaced)])
+    overlaps = benchmark_overlaps(documents_of(spark, enumerate(texts)), benchmark)
     assert_same_rows(overlaps.drop("checksum"), [(0, 1, 30, 7, 0), (1, 2, 16, 8, 0), (2, 50_000, 30, 7, 0)])
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     words = ITEM.split()
-    clean = [*enumerate(ODD_TEXTS), (50, "clean"), (None, "clean"), (60, " ".join(words[:7])), (61, " ".join(words[7:14]))]
+    clean = [*enumerate(ODD_TEXTS), (50, "clean"), (None, "clean")]
+    clean += [(60, " ".join(words[:7])), (61, " ".join(words[7:14]))]
     leaking = [(50, ITEM), (51, ITEM), (51, ITEM), (None, ITEM)]
     documents = documents_of(spark, clean + leaking)
     benchmark = benchmark_of(spark, [(3, ITEM), (3, ITEM), (None, ITEM), (4, None), (5, ""), (6, "one")])

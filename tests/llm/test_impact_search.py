@@ -58,7 +58,8 @@ def test_many_shards_and_blocks_with_one_very_common_vector(spark):
 
 def test_odd_vectors_take_part_or_not_as_stated(spark):
     usable = {1: [256, -129], 2: [128], 3: [], 4: [0, 0, 256], 5: [-256, 256]}
-    rows = [(1, [1.0, -0.501]), (1, [1.0, -0.501]), (2, [0.5]), (2, [0.25]), (3, []), (4, [0.0, 0.0, 1.0]), (5, [-1, 1])]
+    rows = [(1, [1.0, -0.501]), (1, [1.0, -0.501]), (2, [0.5]), (2, [0.25]), (3, [])]
+    rows += [(4, [0.0, 0.0, 1.0]), (5, [-1, 1])]
     rows += [(6, None), (7, [None, 1.0]), (8, [float("nan")]), (9, [-float("inf")]), (10, [1e30]), (None, [9.0])]
     table = cluttered(spark, "vec_id long, embedding array<float>", rows)
     table = table.withColumn("vector", fixed_point("embedding", 256))

@@ -64,7 +64,8 @@ def test_null_and_repeated_ids(spark):
     one, other = prose("one", 50), prose("other", 50)
     rows = [(1, one), (1, one), (5, one), (5, other), (7, replaced(other, {0})), (None, one), (8, None), (9, None)]
     documents = documents_of(spark, rows)
-    expected = [(1, 1, True)] * 2 + [(5, 1, False)] * 2 + [(7, 1, False), (None, None, True), (8, 8, True), (9, 9, True)]
+    expected = [(1, 1, True)] * 2 + [(5, 1, False)] * 2 + [(7, 1, False)]
+    expected += [(None, None, True), (8, 8, True), (9, 9, True)]
     assert_same_rows(near_duplicate_classes(documents).drop("n_shingles"), expected)
 
 

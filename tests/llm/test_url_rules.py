@@ -66,7 +66,8 @@ def test_odd_urls_and_repeated_rows(spark):
     urls = [None, "", "example.com/en/", "://", "http://com", "http://com/", "x://WWW.Example.COM/en/a?b#c"]
     urls += ["http://a.www.example.com/en/", "http://awww.example.com/en/", "http://badexample.com/en/"]
     urls += ["http://example.com/EN/", "http://É.net/es/", "http://a.net?/es/", "http://a.net:80/fr/", "h://a.net/fr"]
-    urls += ["http://a.org/?u=http://b.net/es/", "http://a\n.net/es/\nx", f"http://{'a.' * 20_000}net/fr/{'b/' * 20_000}"]
+    urls += ["http://a.org/?u=http://b.net/es/", "http://a\n.net/es/\nx"]
+    urls += [f"http://{'a.' * 20_000}net/fr/{'b/' * 20_000}"]
     rows = [*enumerate(urls), (6, urls[6]), (6, urls[7]), (None, urls[6]), *[(99, urls[8])] * 5000]
     listed = frame(spark, LISTED, [*queries.SITE_RULES, queries.SITE_RULES[0], ("org", None, "block")])
     judged = judge_urls(pages_of(spark, [(*row, None) for row in rows]), listed)
@@ -84,7 +85,8 @@ def test_mined_rules_judge_held_out_urls_and_yield_to_the_list(spark):
 
 def test_urls_with_many_common_tokens_are_mined_exactly(spark):
     long_path = "/".join(f"step{number}" for number in range(30))
-    rows = shop_urls("wide", 200) + [(f"http://deep.test/{long_path}/{n % 2 * 'ad'}/x{n}", n % 2 == 1) for n in range(40)]
+    rows = shop_urls("wide", 200)
+    rows += [(f"http://deep.test/{long_path}/{n % 2 * 'ad'}/x{n}", n % 2 == 1) for n in range(40)]
     rules = mine_rules(cluttered(spark, LABELLED, rows * 2), min_confidence=0.9, min_count=8, max_tokens=2)
     found = rules.selectExpr("array_sort(tokens)", "n_blocked", "n_labelled")
     assert_same_rows(found, brute_force_rules(rows, 8, 0.9, 2))
