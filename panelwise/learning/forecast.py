@@ -37,6 +37,7 @@ def forecast_demand(baskets: DataFrame, start: date, n_weeks: int = 26) -> DataF
         .where(F.col("since") < 0)
         .withColumn("forecasts", forecast(history))
         .select("item", "counts", F.posexplode_outer("forecasts").alias("week", "forecast"))
-        .withColumns({"week_start": F.date_add(F.lit(start), week * 7), "n_orders": F.zeroifnull(F.col("counts")[week])})
+        .withColumn("week_start", F.date_add(F.lit(start), week * 7))
+        .withColumn("n_orders", F.zeroifnull(F.col("counts")[week]))
         .select("item", "week_start", "n_orders", "forecast")
     )

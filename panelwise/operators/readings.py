@@ -96,4 +96,5 @@ def rank_correlations(results: DataFrame) -> DataFrame:
         points = points.join(ranks.toDF(*pair, side, f"rank_{side}"), [*pair, side])
     a, b = (F.col(f"rank_{side}") - (F.col("n_orders") + 1) / 2 for side in "ab")
     exact = F.try_divide(F.sum(n * a * b), F.sqrt(F.sum(n * a * a) * F.sum(n * b * b)))
-    return points.groupBy(*pair, "n_orders").agg(F.when(F.abs(exact) <= 1e-9, 0.0).otherwise(exact).alias("correlation"))
+    correlation = F.when(F.abs(exact) <= 1e-9, 0.0).otherwise(exact)
+    return points.groupBy(*pair, "n_orders").agg(correlation.alias("correlation"))

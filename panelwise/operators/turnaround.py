@@ -16,7 +16,7 @@ _QUANTILES = {"p50_minutes": Decimal("0.5"), "p90_minutes": Decimal("0.9")}
 
 
 def turnaround_times(feed: DataFrame) -> DataFrame:
-    """Per site and test: its first reports, how many were later corrected or cancelled, and exact quantiles of the wait.
+    """Per site and test: its first reports, how many were corrected or cancelled, and exact quantiles of the wait.
 
     A result's first report is its earliest ``new`` message. One sent before its order counts in ``n_negative``
     and in no quantile. Equal waits are counted first and ranked in slices, so no test is gathered in one task.

@@ -93,7 +93,8 @@ def test_a_small_month_that_flips_is_a_shift_but_one_stray_row_is_not(spark, tmp
 def test_episodes_run_across_days_until_the_level_changes(spark, tmp_path):
     course = [(0, "6"), (1, "8"), (50, "7"), (100, "2"), (101, "4"), (102, "1")]
     found = ask(spark, tmp_path, "abnormal_episodes", [order("A", hours, result=value) for hours, value in course])
-    expected = [("high", 3, 8.0, at(100), "reversed"), ("low", 1, 2.0, at(101), "resolved"), ("low", 1, 1.0, None, "open")]
+    expected = [("high", 3, 8.0, at(100), "reversed"), ("low", 1, 2.0, at(101), "resolved")]
+    expected.append(("low", 1, 1.0, None, "open"))
     assert_same_rows(found.select("flag", "n_readings", "worst_value", "next_datetime", "outcome"), expected)
 
 
@@ -105,7 +106,8 @@ def test_correlation_goes_by_ranks_among_the_common_orders(spark, tmp_path):
 
 
 def test_turnaround_counts_from_the_first_report(spark, tmp_path):
-    sent = [("1", "new", 1), ("1", "new", 9), ("1", "correct", 0), ("2", "new", 2), ("3", "new", -1), ("4", "cancel", 1)]
+    sent = [("1", "new", 1), ("1", "new", 9), ("1", "correct", 0)]
+    sent += [("2", "new", 2), ("3", "new", -1), ("4", "cancel", 1)]
     feed = [
         order("A", 0)[0] | {"message_id": place, "order_number": number, "message_type": kind, "sent_at": at(hours)}
         for place, (number, kind, hours) in enumerate(sent)
@@ -122,6 +124,14 @@ def test_findings_are_read_clause_by_clause(spark, tmp_path):
     assert_same_rows(found, [*expected, (None, 0, 1, 0)])
 
 
+def test_a_negation_misleads_less_the_shorter_its_reach(spark, tmp_path):
+    texts = {"Present\\.br\\No call made": "positive", "Rods present, no yeast": "positive", "Not detected": "negative"}
+    reviews = [(number, text, "K", finding) for number, (text, finding) in enumerate(texts.items())]
+    found = ask(spark, tmp_path, "negation_scope_accuracy", result_reviews=reviews).select("scope", "recall")
+    expected = [("whole_result", 0.0), ("whole_value", 0.5), ("result_clauses", 1.0), ("value_clauses", 1.0)]
+    assert_same_rows(found, expected)
+
+
 def test_numbers_are_summarised_without_interpolation(spark, tmp_path):
     placed = [order("A", 0, result=value) for value in ("1", "2", " 2 ", "7\\.br\\note", "<9", "1e3")]
     expected = [("K", 4, 1.0, 7.0, 3.0, math.sqrt(22 / 3), 1.0, 2.0, 7.0)]
@@ -146,9 +156,9 @@ def test_a_rule_must_beat_its_simpler_forms(spark, tmp_path):
 
 
 def test_an_exact_rule_is_reliable_only_on_enough_orders(spark, tmp_path):
-    found = ask(spark, tmp_path, "rule_reliability", orders(*["ab"] * 36, *["xy"] * 4)).where("consequent IN ('b', 'y')")
+    found = ask(spark, tmp_path, "rule_reliability", orders(*["ab"] * 36, *["xy"] * 4))
     expected = [("a", 36 / (36 + 1.96**2), 0.09, True), ("x", 4 / (4 + 1.96**2), 0.09, False)]
-    assert_same_rows(found.drop("consequent", "confidence"), expected)
+    assert_same_rows(found.where("consequent IN ('b', 'y')").drop("consequent", "confidence"), expected)
 
 
 def test_a_sites_habit_is_set_against_all_other_sites(spark, tmp_path):
