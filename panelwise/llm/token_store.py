@@ -57,7 +57,7 @@ def write_token_store(
         encoded = map(encode, bounded(batches))
         for number, first in enumerate(encoded):
             name = f"ids-{TaskContext.get().partitionId():08d}-{number:06d}.pfor"
-            counts = write_shard(files.join(uri, name), chain([first], encoded), shard_tokens, percentile)
+            counts = write_shard(f"{uri}/{name}", chain([first], encoded), shard_tokens, percentile)
             yield pa.record_batch({"file": [name], "n_documents": [counts[0]], "n_tokens": [counts[1]]})
 
     texts = document_texts(documents).withColumn("tie", F.xxhash64("text"))
@@ -74,7 +74,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with TokenShard(files.join(uri, entry["file"])) as shard:
+            with TokenShard(f"{uri}/{entry['file']}") as shard:
                 yield from _documents(shard, entry["start"])
 
     manifest = spark.read.parquet(files.join(folder, _MANIFEST))
