@@ -1,7 +1,8 @@
 """The main text of web pages, found by what the other pages of the same host repeat.
 
 Pages are parsed where they are read, and only their visible blocks are shuffled, compressed. A large host
-is dealt at random into parts. Template is defined by shares of pages, so it shows in each part alike.
+is dealt at random into parts, in bundles of pages with the same layout. So the host's main template shows in
+each part alike, and the few pages of a rare one still meet, however many parts there are.
 """
 
 import json
@@ -10,7 +11,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm.batches import bounded
@@ -19,10 +20,13 @@ from panelwise.llm.html_blocks import Block, page_blocks
 from panelwise.llm.tables import whole_text
 from panelwise.llm.urls import url_host
 from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.scratch import materialize
 
-# A part of unusually long pages is finished after this much text, which bounds the suffix array.
+# A part of unusually long pages is halved once it has this much text, which bounds the suffix array.
 _PART_BYTES = 12 << 20
 
+_BUNDLES_PER_PART = 8
+
 
 def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 256) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, and the main ``text`` with a line per block.
@@ -50,15 +54,32 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
 
     url = F.make_valid_utf8("url").alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, whole_text("html").alias("html"))
-    hosts = rows.groupBy(url_host("url").alias("host")).agg(F.ceil(F.count("*") / part_pages).alias("n_parts"))
-    parsed = rows.mapInArrow(_parse, "page_id long, url string, blocks binary").withColumn("host", url_host("url"))
-    sized = lookup_join(parsed, hosts.where(F.col("n_parts") > 1), ["host"], "left")
+    rows = rows.withColumns({"host": url_host("url"), "layout": _layout("html")})
+    parsed = rows.mapInArrow(_parse, "page_id long, url string, host string, layout long, blocks binary")
+    sized = lookup_join(parsed, _layouts_of_large_hosts(rows, part_pages), ["host", "layout"], "left")
     lot = F.xxhash64("page_id", "url")
-    dealt = sized.withColumn("part", F.pmod(lot, F.coalesce("n_parts", F.lit(1)))).drop("n_parts")
-    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", lot)
+    bundled = sized.withColumn("bundle", F.xxhash64("layout", F.pmod(lot, F.coalesce("n_bundles", F.lit(1)))))
+    part = F.pmod("bundle", F.coalesce("n_parts", F.lit(1))).alias("part")
+    dealt = bundled.select("page_id", "url", "blocks", "host", "bundle", part)
+    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "bundle", lot)
     return ordered.mapInArrow(extract, "page_id long, url string, text string")
 
 
+def _layout(html: Column | str) -> Column:
+    """A hash of the leading class names that a page uses, which the pages of one template have in common."""
+    names = F.regexp_extract_all(html, F.lit(r""" class=["']?([A-Za-z]+)"""), 1)
+    return F.xxhash64(F.sort_array(F.array_distinct(names)))
+
+
+def _layouts_of_large_hosts(rows: DataFrame, part_pages: int) -> DataFrame:
+    """Per layout of a host with several parts: the host's ``n_parts`` and the layout's ``n_bundles``."""
+    layouts = materialize(rows.groupBy("host", "layout").count())
+    hosts = layouts.groupBy("host").agg(F.ceil(F.sum("count") / part_pages).alias("n_parts"))
+    n_bundles = F.greatest(F.floor(F.col("count") * _BUNDLES_PER_PART / part_pages), F.lit(1))
+    sized = lookup_join(layouts, hosts.where(F.col("n_parts") > 1), ["host"])
+    return sized.select("host", "layout", "n_parts", n_bundles.alias("n_bundles"))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in bounded(batches):
@@ -68,15 +89,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """The rows of each part, with their blocks unpacked."""
+    """The rows of each part, with their blocks unpacked. Halving a full part leaves its last pages some company."""
     decompressor = zstandard.ZstdDecompressor()
     for _, of_part in groupby(rows, lambda row: (row["host"], row["part"])):
-        part, n_bytes = [], 0
+        part, sizes = [], []
         for row in of_part:
-            if n_bytes > _PART_BYTES:
-                yield part
-                part, n_bytes = [], 0
+            while sum(sizes) > _PART_BYTES:
+                half = (len(part) + 1) // 2
+                yield part[:half]
+                part, sizes = part[half:], sizes[half:]
             unpacked = decompressor.decompress(row["blocks"])
             part.append(row | {"blocks": [Block(*fields) for fields in json.loads(unpacked)]})
-            n_bytes += len(unpacked)
+            sizes.append(len(unpacked))
         yield part

@@ -97,6 +97,17 @@ def test_unmarked_templates_go_however_a_large_host_is_dealt(spark, part_pages):
     assert_same_rows(found, [(page_id, url, article) for page_id, url, _, article in rows])
 
 
+@side_by_side
+@pytest.mark.parametrize("n_common", [20, 3000])
+def test_a_rare_template_goes_however_large_its_host(spark, n_common):
+    # Pages made up for the test: four of a shop, among many of another layout.
+    shop = [f"<div class=offer>{prose('offer', 12)}</div><div class=item>" for _ in range(4)]
+    common = [f"<div class=top>{prose('top', 12)}</div><div class=story>" for _ in range(n_common)]
+    rows = [(n, f"http://one.test/{n}", template, prose(n, 20)) for n, template in enumerate(shop + common)]
+    found = extract_main_text(pages_of(spark, [(n, url, template + body) for n, url, template, body in rows]))
+    assert_same_rows(found, [(n, url, body) for n, url, _, body in rows])
+
+
 @side_by_side
 def test_odd_rows_and_no_rows(spark):
     long, text = prose("long", 200_000), prose("text", 20)
