@@ -1,13 +1,13 @@
 """A content-addressed archive of WARC records: each payload is stored once, however many records have it.
 
+An archive is a folder that ``publishing`` fills with two tables:
+
     payloads/       Parquet, in buckets by address: the SHA-256 ``address``, the ``payload``, its ``n_records``
     heads/          Parquet: each record's exact ``head`` and ``tail``, and the address of its payload
-    layout.json     the number of buckets; written last, so only a finished archive has it
 
 Writing shuffles each distinct payload once. Reading shuffles none: the heads travel to the buckets.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,14 +16,13 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwise.llm.publishing import published, publishing
 from panelwise.llm.warc import BLANK_LINE, capture_head, sha1_base32, split_record
 from panelwise.runtime import files
 from panelwise.runtime.joins import Lookup
 from panelwise.runtime.parallel import shuffle_partitions
 from panelwise.runtime.scratch import materialize
 
-_LAYOUT = "layout.json"
-
 # The heads of a payload with more records than this would crowd its bucket, so the payload goes to them instead.
 _POPULAR_FROM = 1000
 
@@ -31,7 +30,8 @@ _POPULAR_FROM = 1000
 def archive_records(records: DataFrame, folder: str) -> None:
     """Archive the bytes in ``record``, so that ``read_archive`` gives them back exactly, repeats included.
 
-    Null records are left out, malformed ones are kept as they are, and a finished archive is never replaced.
+    Null records are left out, and malformed ones are kept as they are. A finished archive is never replaced,
+    and one whose writing was stopped can be written again.
     """
     parts = records.where(F.col("record").isNotNull()).select("record").withColumns(split_record("record"))
     heads = parts.select("head", "tail", _address().alias("address"), F.lit(True).alias("holds_payload"))
@@ -69,16 +69,16 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     A payload that is missing, or that no longer has the digest it is stored under, is an error.
     """
-    n_buckets = json.loads(files.read_text(spark, files.join(folder, _LAYOUT)))["n_buckets"]
+    data, facts = published(spark, folder)
     with _table_name(spark) as table:
-        location = files.join(folder, "payloads").replace("\\", "\\\\").replace("'", "\\'")
+        location = files.join(data, "payloads").replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {table} (address binary, payload binary, n_records long) USING parquet "
-            f"CLUSTERED BY (address) INTO {n_buckets:d} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY (address) INTO {facts['n_buckets']:d} BUCKETS LOCATION '{location}'"
         )
         stored = spark.table(table)
     payloads = stored.withColumn("payload", F.when(_address() == F.col("address"), F.col("payload")))
-    heads = spark.read.parquet(files.join(folder, "heads"))
+    heads = spark.read.parquet(files.join(data, "heads"))
 
     popular = Lookup(payloads.where(F.col("n_records") > _POPULAR_FROM), ["address"])
     if popular.is_empty:
@@ -93,18 +93,15 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Store one payload per address. A second, independent hash confirms that those which share one are equal."""
     spark, checksum = heads.sparkSession, F.xxhash64("payload")
-    if files.exists(spark, files.join(folder, _LAYOUT)):
-        raise FileExistsError(folder)
     verified = F.when(F.min(checksum) == F.max(checksum), F.any_value("payload")).otherwise(_failure("is ambiguous"))
     addressed = payloads.withColumn("address", _address()).groupBy("address")
     distinct = addressed.agg(verified.alias("payload"), F.count("*").alias("n_records"))
     # The grouping has already dealt the rows as the buckets do, so each bucket becomes one file.
     n_buckets = shuffle_partitions(spark)
-    with _table_name(spark) as table:
+    with publishing(spark, folder, n_buckets=n_buckets) as data, _table_name(spark) as table:
         writer = distinct.write.bucketBy(n_buckets, "address").sortBy("address")
-        writer.saveAsTable(table, "parquet", path=files.join(folder, "payloads"), compression="zstd")
-    heads.write.parquet(files.join(folder, "heads"), compression="zstd")
-    files.publish_text(spark, files.join(folder, _LAYOUT), json.dumps({"n_buckets": n_buckets}))
+        writer.saveAsTable(table, "parquet", path=files.join(data, "payloads"), compression="zstd")
+        heads.write.parquet(files.join(data, "heads"), compression="zstd")
 
 
 def _address() -> Column:

@@ -9,11 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.batches import flat_lists
 from panelwise.llm.impact_index import ImpactShard, Segments, build_segments
+from panelwise.llm.publishing import published, publishing
+from panelwise.runtime import files
 from panelwise.runtime.parallel import spread
 from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize, materialize_measured
@@ -29,6 +31,18 @@ class ImpactIndex(NamedTuple):
     segments: DataFrame
     n_shards: int
 
+    def save(self, folder: str) -> None:
+        """Keep the index for later searches. A folder that already holds a finished one is refused."""
+        with publishing(self.vectors.sparkSession, folder, n_shards=self.n_shards) as data:
+            self.vectors.write.parquet(files.join(data, "vectors"))
+            self.segments.write.parquet(files.join(data, "segments"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ImpactIndex":
+        """The index that ``save`` wrote."""
+        data, facts = published(spark, folder)
+        return cls(*(spark.read.parquet(files.join(data, table)) for table in ("vectors", "segments")), **facts)
+
 
 def fixed_point(embedding: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` for each component; null for one that is null, infinite or not a number."""

@@ -1,10 +1,11 @@
 """A corpus as one stream of token ids, in compressed files that can be read at any place.
 
-A store is a folder of ``token_shards`` files and a Parquet table ``manifest``, which lists them with
-their place in the stream. The manifest is written last, and readers follow nothing else.
+A store is a folder that ``publishing`` fills with ``token_shards`` files and a Parquet table ``manifest``,
+which lists them with their place in the stream.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.batches import as_binaries, bounded
+from panelwise.llm.publishing import published, publishing
 from panelwise.llm.tables import document_texts, task_uri
 from panelwise.llm.token_shards import Encoded, TokenShard, write_shard
 from panelwise.llm.tokenizing import Vocabulary
@@ -36,7 +38,8 @@ def write_token_store(
     """Write the ids of every ``text``, each followed by ``end_id``, in ascending order of ``doc_id``.
 
     Each task takes a range of doc_ids and starts a new file after about ``shard_tokens`` ids. A block's
-    width fits ``percentile`` percent of its ids. A folder that already holds a store is refused.
+    width fits ``percentile`` percent of its ids. A finished store is never replaced, and one whose writing
+    was stopped can be written again.
 
     A null or empty text is the end id alone, and a text of any length is kept whole. Rows without a doc_id
     come first. Rows that share one are all written, in an order fixed by their texts. Other columns are
@@ -44,16 +47,12 @@ def write_token_store(
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"percentile must be above 0 and at most 100, got {percentile}")
-    spark = documents.sparkSession
-    if files.exists(spark, files.join(folder, _MANIFEST)):
-        raise FileExistsError(folder)
-    uri = task_uri(spark, folder, create=True)
 
     def encode(batch: pa.RecordBatch) -> Encoded:
         ids, offsets = vocabulary.encode(batch["text"])
         return batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = map(encode, bounded(batches))
         for number, first in enumerate(encoded):
             name = f"ids-{TaskContext.get().partitionId():08d}-{number:06d}.pfor"
@@ -62,22 +61,25 @@ def write_token_store(
 
     texts = document_texts(documents).withColumn("tie", F.xxhash64("text"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    shards = materialize(ordered.mapInArrow(write, "file string, n_documents long, n_tokens long"))
-    placed = with_running_total(shards, "stop", F.col("n_tokens"), ["file"])
-    manifest = placed.select(*shards.columns, (F.col("stop") - F.col("n_tokens")).alias("start"))
-    manifest.write.parquet(files.join(folder, _MANIFEST))
+    with publishing(documents.sparkSession, folder, tokenizer=vocabulary.version, end_id=end_id) as data:
+        write_files = partial(write, task_uri(documents.sparkSession, data, create=True))
+        shards = materialize(ordered.mapInArrow(write_files, "file string, n_documents long, n_tokens long"))
+        placed = with_running_total(shards, "stop", F.col("n_tokens"), ["file"])
+        manifest = placed.select(*shards.columns, (F.col("stop") - F.col("n_tokens")).alias("start"))
+        manifest.write.parquet(files.join(data, _MANIFEST))
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the stream, and ``token_ids`` as little-endian 32-bit integers."""
-    uri = task_uri(spark, folder)
+    data, _ = published(spark, folder)
+    uri = task_uri(spark, data)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with TokenShard(f"{uri}/{entry['file']}") as shard:
                 yield from _documents(shard, entry["start"])
 
-    manifest = spark.read.parquet(files.join(folder, _MANIFEST))
+    manifest = spark.read.parquet(files.join(data, _MANIFEST))
     one_file_each = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return one_file_each.mapInArrow(read, "doc_id long, start long, token_ids binary")
 

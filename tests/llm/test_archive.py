@@ -38,7 +38,8 @@ def records_in(spark, folder):
 
 
 def stored_payloads(folder):
-    return sorted(pq.read_table(folder / "payloads")["payload"].to_pylist())
+    [payloads] = folder.glob("*/payloads")
+    return sorted(pq.read_table(payloads)["payload"].to_pylist())
 
 
 @side_by_side
@@ -104,13 +105,12 @@ def test_malformed_records_are_kept_but_a_cut_file_is_refused(spark, tmp_path):
 @side_by_side
 def test_a_changed_payload_is_noticed(spark, tmp_path):
     archive_pages(pages_of(spark, [(1, "http://a/", "true")]), str(tmp_path / "true"), NOON)
-    for name in ("heads", "payloads"):
-        (tmp_path / "false" / name).mkdir(parents=True)
-        for path in (tmp_path / "true" / name).glob("*.parquet"):
-            table = pq.read_table(path)
-            if name == "payloads":
-                table = table.set_column(1, "payload", pa.array([b"false"] * table.num_rows, pa.binary()))
-            pq.write_table(table, tmp_path / "false" / name / path.name)
+    for path in (tmp_path / "true").rglob("*.parquet"):
+        table, copy = pq.read_table(path), tmp_path / "false" / path.relative_to(tmp_path / "true")
+        if path.parent.name == "payloads":
+            table = table.set_column(1, "payload", pa.array([b"false"] * table.num_rows, pa.binary()))
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, copy)
     (tmp_path / "false" / "layout.json").write_text((tmp_path / "true" / "layout.json").read_text())
     with pytest.raises(Exception, match="missing or damaged"):
         records_in(spark, tmp_path / "false")

@@ -42,7 +42,7 @@ def test_odd_rows_over_many_files_form_one_gapless_stream(spark, tmp_path):
     rows, encode = odd_documents(), plain_encoder(NAME)
     write(session, rows, tmp_path / "a store", shard_tokens=1)
     stored = sorted(read_token_store(session, str(tmp_path / "a store")).collect(), key=lambda row: row.start)
-    assert len(list((tmp_path / "a store").glob("*.pfor"))) > 3
+    assert len(list((tmp_path / "a store").rglob("*.pfor"))) > 3
     assert [row.doc_id for row in stored] == [None, *sorted(doc_id for doc_id, _ in rows[:-1])]
     assert [row.start for row in stored] == [0, *accumulate(len(row.token_ids) // 4 for row in stored[:-1])]
     expected = [(doc_id, id_bytes([*encode(text), 2])) for doc_id, text in rows]
@@ -52,7 +52,7 @@ def test_odd_rows_over_many_files_form_one_gapless_stream(spark, tmp_path):
 def test_a_task_starts_a_new_file_at_the_limit(spark, tmp_path):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
     write(session, [(number, "one two") for number in range(6)], tmp_path, shard_tokens=5)
-    assert len(list(tmp_path.glob("*.pfor"))) == 3
+    assert len(list(tmp_path.rglob("*.pfor"))) == 3
     assert sorted(row[:2] for row in read_token_store(session, str(tmp_path)).collect()) == [
         (number, 3 * number) for number in range(6)
     ]
@@ -61,7 +61,7 @@ def test_a_task_starts_a_new_file_at_the_limit(spark, tmp_path):
 def test_a_file_is_read_at_any_place_and_a_cut_one_is_refused(spark, tmp_path):
     text = prose("stored", 400)
     write(spark, [(1, text)], tmp_path)
-    ids, [path] = [*plain_encoder(NAME)(text), 2], tmp_path.glob("*.pfor")
+    ids, [path] = [*plain_encoder(NAME)(text), 2], tmp_path.rglob("*.pfor")
     with TokenShard(str(path)) as shard:
         for start, stop in [(0, 0), (0, 1), (127, 129), (128, 256), (300, len(ids))]:
             assert shard.ids(start, stop).tolist() == ids[start:stop]
