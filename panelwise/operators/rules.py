@@ -6,7 +6,7 @@ columns that keep independent collections of itemsets apart, such as sites or da
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions import measures
@@ -117,6 +117,7 @@ def nonredundant_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDEN
     """The rules that are more confident than any with the same consequent and part of their antecedent.
 
     ``best_simpler`` is the confidence to beat. The empty antecedent counts, with the consequent's support.
+    Most rules already lose to a form with one item fewer, and only the others meet all their simpler forms.
     """
     unconditional = itemsets.where(F.size("items") == 1).select(
         F.slice("items", 1, 0).alias("simpler"), F.get("items", 0).alias("consequent"), F.col("support").alias("rival")
@@ -124,15 +125,20 @@ def nonredundant_rules(itemsets: DataFrame, min_confidence: float = MIN_CONFIDEN
     rivals = rules_with_confidence(itemsets, 0).select(
         F.col("antecedent").alias("simpler"), "consequent", F.col("confidence").alias("rival")
     )
-    return (
-        rules_with_confidence(itemsets, min_confidence)
-        .withColumn("simpler", F.explode(subsets("antecedent")))
-        .where(F.size("simpler") < F.size("antecedent"))
-        .join(rivals.unionByName(unconditional), ["simpler", "consequent"])
-        .groupBy("antecedent", "consequent", "support", "confidence")
-        .agg(F.max("rival").alias("best_simpler"))
-        .where(F.col("confidence") > F.col("best_simpler"))
-    )
+    rule = [*RULE_KEY, "support", "confidence"]
+
+    def unbeaten(candidates: DataFrame, simpler: Column) -> DataFrame:
+        forms = candidates.select(*rule, simpler.alias("simpler")).where(F.size("simpler") < F.size("antecedent"))
+        met = forms.join(rivals.unionByName(unconditional), ["simpler", "consequent"]).groupBy(*rule)
+        return met.agg(F.max("rival").alias("best_simpler")).where(F.col("confidence") > F.col("best_simpler"))
+
+    shortened = rules_with_confidence(itemsets, min_confidence).withColumn("left_out", each_item("antecedent"))
+    hopeful = unbeaten(shortened, F.array_remove("antecedent", F.col("left_out")))
+    # The halves of an antecedent are spread one after the other, so no row holds all of its subsets.
+    half = F.ceil(F.size("antecedent") / 2).cast("int")
+    fronts = hopeful.withColumn("front", F.explode(subsets(F.slice("antecedent", 1, half))))
+    halves = fronts.withColumn("back", F.explode(subsets(F.slice("antecedent", half + 1, half))))
+    return unbeaten(halves, F.concat("front", "back"))
 
 
 def threshold_sweep(baskets: DataFrame, supports: Sequence[float], confidences: Sequence[float]) -> DataFrame:

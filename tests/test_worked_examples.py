@@ -155,6 +155,12 @@ def test_a_rule_must_beat_its_simpler_forms(spark, tmp_path):
     assert_same_rows(found, [("a", "b", 0.5, 1.0, 0.75)])
 
 
+def test_beating_the_next_simpler_forms_is_not_enough(spark, tmp_path):
+    # With a and b, z follows in 80% of orders, with either alone in 40%, but it is on 85% of all.
+    placed = orders(*["abz"] * 8, *["ab"] * 2, *["a", "b"] * 10, *["z"] * 120)
+    assert ask(spark, tmp_path, "nonredundant_rules", placed).where("consequent = 'z'").collect() == []
+
+
 def test_an_exact_rule_is_reliable_only_on_enough_orders(spark, tmp_path):
     found = ask(spark, tmp_path, "rule_reliability", orders(*["ab"] * 36, *["xy"] * 4))
     expected = [("a", 36 / (36 + 1.96**2), 0.09, True), ("x", 4 / (4 + 1.96**2), 0.09, False)]
