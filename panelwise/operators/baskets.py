@@ -58,13 +58,12 @@ def group_orders(results: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFram
     """Each order's sorted (battery, test) ``lines``, repeats and nulls kept.
 
     A very long order consists mostly of repeats. So lines travel through the shuffles as counts, and are
-    only written out in the final row.
+    only written out in the final row. The counts of one order lie in different tasks, so they are brought
+    together first: gathering them earlier would build an array for almost every line.
     """
-    counted = order_lines(results, key).groupBy(*key, "battery_name", "test_name").count()
-    line, copies = F.struct("battery_name", "test_name").alias("line"), F.col("count").cast("int").alias("copies")
-    entries = F.sort_array(F.collect_list(F.struct(line, copies)))
-    repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry["line"], entry["copies"])))
-    return per_order(counted, key, lines=repeated, n_lines=F.sum("count"))
+    counted = order_lines(results, key).groupBy(*key, "battery_name", "test_name").count().repartition(*key)
+    copies = F.array_repeat(F.struct("battery_name", "test_name"), F.col("count").cast("int"))
+    return per_order(counted, key, lines=F.flatten(F.sort_array(F.collect_list(copies))), n_lines=F.sum("count"))
 
 
 def order_count(baskets: DataFrame) -> DataFrame:
