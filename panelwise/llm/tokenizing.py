@@ -12,6 +12,7 @@ import struct
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# What a byte surely is: a letter, the start of something visible, or the end of any word before it.
+_LETTER, _OPENS_WORD, _CLOSES_WORD = 1, 2, 4
+
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -90,8 +94,8 @@ class _PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._opens_word = _word_openers(json.loads(definition))
-        self._spellings = [] if self._opens_word is None else [self._spelling(chr(code)) for code in range(256)]
+        self._byte_kinds = _byte_kinds(json.loads(definition))
+        self._spellings = [] if self._byte_kinds is None else [self._spelling(chr(code)) for code in range(256)]
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
@@ -104,18 +108,20 @@ class _PieceEncoder:
         return id_bytes.view(TOKEN_ID), piece_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
     def _cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The ends of the texts, the places before a word's space, and those between a letter and a stop or comma."""
+        """The ends of the texts, and the places before a word's space, around its line feed and after its letters."""
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._opens_word is not None:
-            before, after = content[:-1], content[1:]
-            is_cut[:-2] = (before == ord(" ")) & self._opens_word.take(after)
-            is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
         is_cut[offsets] = True
+        if self._byte_kinds is not None:
+            kinds, in_same_text = self._byte_kinds.take(content), ~is_cut[1:-1]
+            precedes_word = (kinds[1:] & _OPENS_WORD > 0) & in_same_text
+            starts_line = (content[:-1] == ord("\n")) & precedes_word
+            is_cut[:-2] |= starts_line | ((content[:-1] == ord(" ")) & precedes_word)
+            is_cut[1:-1] |= starts_line | ((kinds[:-1] & _LETTER > 0) & (kinds[1:] & _CLOSES_WORD > 0))
         return np.flatnonzero(is_cut)
 
     def _recall(self, pieces: list[str]) -> pa.BinaryArray:
         if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+            self._forget_latest()
         encoded = list(map(self._memo.get, pieces))
         for place in [place for place, ids in enumerate(encoded) if ids is None]:
             piece = pieces[place]
@@ -123,6 +129,12 @@ class _PieceEncoder:
             self._memo_bytes += len(piece) + len(ids) + _MEMO_ENTRY_BYTES
         return pa.array(encoded, pa.binary())
 
+    def _forget_latest(self) -> None:
+        """Halve the memo. Common pieces turn up early, so those that came last are the least likely to return."""
+        while self._memo_bytes > _MEMO_BYTES // 2:
+            piece, ids = self._memo.popitem()
+            self._memo_bytes -= len(piece) + len(ids) + _MEMO_ENTRY_BYTES
+
     def _encode_piece(self, piece: str) -> bytes:
         """A plain word goes straight to the tokenizer's model, which is four times as fast as the whole way."""
         if self._spellings and _PLAIN_WORD.fullmatch(piece):
@@ -138,8 +150,8 @@ class _PieceEncoder:
         return "".join(word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised))
 
 
-def _word_openers(definition: dict) -> np.ndarray | None:
-    """Which bytes surely begin neither white space nor a special string; None if texts must not be cut."""
+def _byte_kinds(definition: dict) -> np.ndarray | None:
+    """The kinds of each byte, such that no cut touches a special string; None if texts must not be cut."""
     added = definition.get("added_tokens") or []
     splitters = _steps(definition.get("pre_tokenizer"), "pretokenizers")
     normalisers = _steps(definition.get("normalizer"), "normalizers")
@@ -147,11 +159,13 @@ def _word_openers(definition: dict) -> np.ndarray | None:
         return None
     if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
         return None
-    if any(set(token["content"]) & set(" .,") for token in added):
+    if any(set(token["content"]) & set(" \n") for token in added):
         return None
-    opens_word = np.arange(256) > ord(" ")
-    opens_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens_word
+    codes, specials = np.arange(256), [token["content"].encode() for token in added]
+    is_letter = np.isin(codes, list(ascii_letters.encode()))
+    opens_word = (codes > ord(" ")) & ~np.isin(codes, _WIDE_SPACE_LEADS + [special[0] for special in specials])
+    closes_word = (codes < 128) & ~is_letter & ~np.isin(codes, list(b"".join(specials)))
+    return (is_letter * _LETTER | opens_word * _OPENS_WORD | closes_word * _CLOSES_WORD).astype(np.uint8)
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:

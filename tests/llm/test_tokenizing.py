@@ -1,6 +1,7 @@
 """Encoding piece by piece gives the library's ids for whole texts, and the block coding loses none."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,10 @@ def test_pieces_give_the_ids_of_the_whole_text(spark, name, monkeypatch):
 
     check()
     latin = [f"a{chr(code)}b {chr(code)} {chr(code)}{chr(code)}." for code in range(0x250)]
+    latin += [f"Z{chr(code)}s\n{chr(code)} \n\n{chr(code)}a" for code in range(0x250)]
     assert encoded(vocabulary, latin) == list(map(encode, latin))
+    edges = list(map("".join, product([*"a1 \n\r'!\u00a0\u0301", "s", "<|endoftext|>"], repeat=4)))
+    assert encoded(vocabulary, edges) == list(map(encode, edges))
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
