@@ -1,12 +1,36 @@
-"""Moving between Arrow batches and flat NumPy arrays inside a task."""
+"""Handing rows to tasks in small Arrow batches, and moving between these and flat NumPy arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SLICE_BYTES = 2 << 20
 
+# Spark ends a batch only once it has passed the limit, so this leaves room for one more row in two slices.
+_BATCH_BYTES = 7 * _SLICE_BYTES // 4
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it already states a limit of its own.
+
+    Spark's default lets a batch of documents grow to 64 MB, and each task holds several copies of it outside
+    the heap, where an executor has the least room.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_bounded(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` with small batches on both sides: see ``limit_batches`` and ``bounded``."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(bounded(batches)), schema)
+
 
 def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most two megabytes, or of one row, which bounds a task's working arrays."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import as_lists, bounded
+from panelwise.llm.batches import as_lists, map_bounded
 from panelwise.llm.spaced_seeds import Tolerance, seeds, window_starts
 from panelwise.llm.tables import document_texts, whole_text
 from panelwise.llm.words import plain_word_hashes
@@ -85,7 +85,7 @@ def _benchmark_windows(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each distinct window under each of its seeds, so a phrase that many items share is still matched once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in batches:
             words, offsets = plain_word_hashes(batch["text"])
             widths = np.minimum(np.diff(offsets), tolerance.window)
             for width in np.unique(widths[widths >= tolerance.min_words]).tolist():
@@ -94,7 +94,7 @@ def _benchmark_windows(benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:
                     yield from _window_rows(batch, words, offsets, width, starts, seed)
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
-    windows = items.mapInArrow(cut, "item_id long, start long, seed long, words array<long>")
+    windows = map_bounded(items, cut, "item_id long, start long, seed long, words array<long>")
     return windows.groupBy("seed", F.col("words").alias("item_words")).agg(F.min("item_id").alias("item_id"))
 
 
@@ -104,7 +104,7 @@ def _likely_windows(documents: DataFrame, known: Lookup, tolerance: Tolerance) -
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = shared.value
-        for batch in bounded(batches):
+        for batch in batches:
             words, offsets = plain_word_hashes(batch["text"])
             for width in widths:
                 is_start = window_starts(offsets, width)
@@ -115,7 +115,7 @@ def _likely_windows(documents: DataFrame, known: Lookup, tolerance: Tolerance) -
                         starts = starts[(cells[starts] >> (seed[starts] >> shift & 63) & 1).astype(bool)]
                     yield from _window_rows(batch, words, offsets, width, starts, seed)
 
-    return _named(documents).mapInArrow(scan, "doc_id long, checksum long, start long, seed long, words array<long>")
+    return map_bounded(_named(documents), scan, "doc_id long, checksum long, start long, seed long, words array<long>")
 
 
 def _bitmap(known: Lookup) -> np.ndarray:

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import bounded
+from panelwise.llm.batches import map_bounded
 from panelwise.llm.boilerplate import main_texts
 from panelwise.llm.html_blocks import Block, page_blocks
 from panelwise.llm.tables import whole_text
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
         raise ValueError(f"min_repeat and part_pages must be at least 2, got {min_repeat} and {part_pages}")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(row for batch in bounded(batches) for row in batch.to_pylist()):
+        for rows in _parts(row for batch in batches for row in batch.to_pylist()):
             yield pa.record_batch(
                 {
                     "page_id": pa.array([row["page_id"] for row in rows], pa.int64()),
@@ -55,14 +55,14 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
     url = F.make_valid_utf8("url").alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, whole_text("html").alias("html"))
     rows = rows.withColumns({"host": url_host("url"), "layout": _layout("html")})
-    parsed = rows.mapInArrow(_parse, "page_id long, url string, host string, layout long, blocks binary")
+    parsed = map_bounded(rows, _parse, "page_id long, url string, host string, layout long, blocks binary")
     sized = lookup_join(parsed, _layouts_of_large_hosts(rows, part_pages), ["host", "layout"], "left")
     lot = F.xxhash64("page_id", "url")
     bundled = sized.withColumn("bundle", F.xxhash64("layout", F.pmod(lot, F.coalesce("n_bundles", F.lit(1)))))
     part = F.pmod("bundle", F.coalesce("n_parts", F.lit(1))).alias("part")
     dealt = bundled.select("page_id", "url", "blocks", "host", "bundle", part)
     ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "bundle", lot)
-    return ordered.mapInArrow(extract, "page_id long, url string, text string")
+    return map_bounded(ordered, extract, "page_id long, url string, text string")
 
 
 def _layout(html: Column | str) -> Column:
@@ -82,7 +82,7 @@ def _layouts_of_large_hosts(rows: DataFrame, part_pages: int) -> DataFrame:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
-    for batch in bounded(batches):
+    for batch in batches:
         blocks = (json.dumps(page_blocks(html), ensure_ascii=False) for html in batch["html"].to_pylist())
         packed = pa.array([compressor.compress(page.encode()) for page in blocks], pa.binary())
         yield batch.drop_columns("html").append_column("blocks", packed)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import bounded
+from panelwise.llm.batches import map_bounded
 from panelwise.llm.shingles import Similarity, shingle_sets, spanning_links
 from panelwise.llm.tables import document_texts
 from panelwise.operators.components import connected_components
@@ -76,7 +76,7 @@ def _shingled(texts: DataFrame, width: int, k: int | None = None) -> DataFrame:
     """Each text's ``shingles``, all or the ``k`` smallest, with the size and a 128-bit digest of the whole set."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             yield pa.record_batch(
                 {
@@ -87,7 +87,7 @@ def _shingled(texts: DataFrame, width: int, k: int | None = None) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(shingle, "doc_id long, n_shingles long, digest binary, shingles array<long>")
+    return map_bounded(texts, shingle, "doc_id long, n_shingles long, digest binary, shingles array<long>")
 
 
 def _links_by_id(sketches: DataFrame, distinct: DataFrame) -> DataFrame:

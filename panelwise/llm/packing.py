@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import as_binaries, as_lists, bounded, offsets_of
+from panelwise.llm.batches import as_binaries, as_lists, map_bounded, offsets_of
 from panelwise.llm.tables import whole_text
 from panelwise.llm.tokenizing import Vocabulary
 
@@ -71,7 +71,7 @@ def pack_examples(
         raise ValueError(f"limits and pool size must be at least 1, got {limits} and {pool_size}")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in bounded(batches) for piece in _pieces(batch, vocabulary, end_id, limits))
+        pieces = (piece for batch in batches for piece in _pieces(batch, vocabulary, end_id, limits))
         sequences = fill_sequences(pieces, limits, pool_size)
         numbers = count(TaskContext.get().partitionId() << 32)
         while some := list(islice(sequences, max(1, _TOKENS_PER_BATCH // limits.tokens))):
@@ -79,7 +79,7 @@ def pack_examples(
 
     parts = F.transform("parts", lambda given: part(given["text"], given["bears_loss"]))
     at_least_one = F.when(F.size("parts") > 0, parts).otherwise(F.array(part(F.lit(""), False)))
-    return examples.select(F.col("doc_id").cast("long"), at_least_one.alias("parts")).mapInArrow(pack, _SEQUENCE)
+    return map_bounded(examples.select(F.col("doc_id").cast("long"), at_least_one.alias("parts")), pack, _SEQUENCE)
 
 
 def fill_sequences(pieces: Iterable[Piece], limits: Limits, pool_size: int) -> Iterator[list[Piece]]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import as_lists, bounded, flat_lists
+from panelwise.llm.batches import as_lists, bounded, flat_lists, limit_batches
 from panelwise.llm.pu_learning import Linear, estimate_prior, fit_non_negative, fit_ranker
 from panelwise.llm.tables import document_texts, whole_text
 from panelwise.llm.text_signals import SIGNALS, text_signals
@@ -50,6 +50,7 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     A null or empty text shows no sign of junk, so it scores like clean prose. Texts of any length are measured
     whole, repeated rows and rows without an id are kept, and other columns are ignored.
     """
+    limit_batches(documents.sparkSession)
     columns = [F.xxhash64("text").alias("checksum"), quality_features("text").alias("features")]
     return materialize(document_texts(documents).select("doc_id", *columns))
 
@@ -80,6 +81,7 @@ def fit_quality_model(measured: DataFrame, trusted: DataFrame, sample_size: int
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows whose own text the model accepts, with all their columns."""
+    limit_batches(documents.sparkSession)
     return documents.where(model.score(quality_features("text")) >= ACCEPTED_FROM)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import bounded
+from panelwise.llm.batches import map_bounded
 from panelwise.llm.tables import document_texts, whole_text
 from panelwise.llm.tokenizing import Vocabulary
 from panelwise.runtime import files
@@ -69,11 +69,11 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _encode(misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
+        for batch in batches:
             # Only a row that is repeated with its id arrives more than once.
             batch = batch.take(np.unique(batch["digest"].dictionary_encode().indices, return_index=True)[1])
             _, offsets = vocabulary.encode(batch["text"])
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": np.diff(offsets)})
 
-    counted = misses.mapInArrow(count, "digest binary, n_tokens long")
+    counted = map_bounded(misses, count, "digest binary, n_tokens long")
     return counted.select(F.lit(vocabulary.version).alias("tokenizer"), "digest", "n_tokens")

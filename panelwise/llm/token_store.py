@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import as_binaries, bounded
+from panelwise.llm.batches import as_binaries, map_bounded
 from panelwise.llm.publishing import published, publishing
 from panelwise.llm.tables import document_texts, task_uri
 from panelwise.llm.token_shards import Encoded, TokenShard, write_shard
@@ -53,7 +53,7 @@ def write_token_store(
         return batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = map(encode, bounded(batches))
+        encoded = map(encode, batches)
         for number, first in enumerate(encoded):
             name = f"ids-{TaskContext.get().partitionId():08d}-{number:06d}.pfor"
             counts = write_shard(f"{uri}/{name}", chain([first], encoded), shard_tokens, percentile)
@@ -63,7 +63,7 @@ def write_token_store(
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     with publishing(documents.sparkSession, folder, tokenizer=vocabulary.version, end_id=end_id) as data:
         write_files = partial(write, task_uri(documents.sparkSession, data, create=True))
-        shards = materialize(ordered.mapInArrow(write_files, "file string, n_documents long, n_tokens long"))
+        shards = materialize(map_bounded(ordered, write_files, "file string, n_documents long, n_tokens long"))
         placed = with_running_total(shards, "stop", F.col("n_tokens"), ["file"])
         manifest = placed.select(*shards.columns, (F.col("stop") - F.col("n_tokens")).alias("start"))
         manifest.write.parquet(files.join(data, _MANIFEST))
