@@ -1,50 +1,115 @@
-"""Telling a site's template from its articles, given some of its pages.
+"""Telling a site's template from its articles, given its pages.
 
 The pages' tokens are joined into one stream, with a token for the slot at the start of each block. Long
 substrings that distinct pages share are template if their slot mostly holds such repeats, or if nearly all
 pages have them. A quotation or a copied article is neither, so it stays.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from panelwise.llm.batches import offsets_of, sums_between
 from panelwise.llm.html_blocks import ARTICLE, FURNITURE, HIDDEN, UNMARKED, Block
 from panelwise.llm.suffix_array import pages_per_token
 
 # The share of a slot's tokens, or of the pages, from which repeats are template.
-_TEMPLATE_SHARE = 0.8
+TEMPLATE_SHARE = 0.8
 
 # Text that the markup calls article is removed only on the evidence of this many pages.
 _PAGES_AGAINST_MARKUP = 5
 
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 def main_texts(pages: list[list[Block]], min_repeat: int) -> list[str]:
     """The main text of each page, with a line per block. A repeat counts from ``min_repeat`` tokens."""
-    stream = [block for number, page in enumerate(pages) for block in (*page, Block("", -1 - number, HIDDEN, False))]
-    words = pc.split_pattern(pa.array([f"\n{block.slot} {block.text}" for block in stream], pa.large_string()), " ")
-    sizes = words.value_lengths().to_numpy()
-    offsets, page_offsets = offsets_of(sizes), offsets_of([len(page) + 1 for page in pages])
-    page_of = np.repeat(np.arange(len(pages)), np.diff(offsets[page_offsets]))
-    spread = pages_per_token(words.flatten().dictionary_encode().indices.to_numpy(), page_of, min_repeat)
-
-    _, slot_of = np.unique([block.slot for block in stream], return_inverse=True)
-    repeated_share = np.bincount(slot_of, sums_between(spread > 1, offsets)) / np.bincount(slot_of, sizes)
-    needed = np.where(repeated_share[slot_of] >= _TEMPLATE_SHARE, 0, _TEMPLATE_SHARE * len(pages))
-    needed = np.maximum(needed, [_PAGES_AGAINST_MARKUP if block.zone == ARTICLE else 2 for block in stream])
-    is_covered = spread >= np.repeat(needed, sizes)
-
-    remains = [block.text for block in stream]
-    for number in np.flatnonzero(sums_between(is_covered, offsets)):
-        if stream[number].zone > FURNITURE:
-            of_words = is_covered[offsets[number] + 1 : offsets[number + 1]]
-            remains[number] = _unique_runs(stream[number], of_words, min_repeat)
-    rarest = np.minimum.reduceat(spread, offsets[:-1]).tolist()
-    spans = [slice(first, stop) for first, stop in pairwise(page_offsets)]
-    return [_page_text(page, remains[span], rarest[span]) for page, span in zip(pages, spans)]
+    stream = TokenStream(pages, min_repeat)
+    spread = stream.spread()
+    slots, n_repeated, n_tokens = stream.slot_totals(spread)
+    return stream.texts(spread, slots[n_repeated / n_tokens >= TEMPLATE_SHARE], len(pages))
+
+
+class TokenStream:
+    """The tokens of some or all pages of a site. A window is ``min_repeat`` tokens in a row within a page.
+
+    An empty block in a slot of its own leads each page, so no repeat depends on the order of the pages.
+    """
+
+    def __init__(self, pages: list[list[Block]], min_repeat: int):
+        self._pages, self._min_repeat = pages, min_repeat
+        self._blocks = [block for n, page in enumerate(pages) for block in (Block("", -1 - n, HIDDEN, False), *page)]
+        self._slots = np.array([block.slot for block in self._blocks])
+        self._sizes = np.array([block.text.count(" ") + 2 for block in self._blocks])
+        self._offsets, self._page_offsets = offsets_of(self._sizes), offsets_of([len(page) + 1 for page in pages])
+
+    def spread(self) -> np.ndarray:
+        """For each token, the most of these pages that share a window around it; at least 1."""
+        return pages_per_token(self._tokens().indices.to_numpy(), self._page_of(), self._min_repeat)
+
+    def pages_per_window(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes of the windows in ascending order, and how many of these pages hold each."""
+        starts, hashes = self._windows()
+        distinct, window_of = np.unique(hashes, return_inverse=True)
+        holdings = np.sort(window_of * len(self._pages) + self._page_of()[starts])
+        return distinct, np.bincount(holdings[np.diff(holdings, prepend=-1) > 0] // len(self._pages))
+
+    def spread_from(self, repeats: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """``spread`` over the whole site, given the hashes of its repeated windows and their numbers of pages."""
+        starts, hashes = self._windows()
+        holders = np.ones(self._offsets[-1], np.int64)
+        holders[starts] = pc.take(counts, pc.index_in(hashes, pa.array(repeats))).fill_null(1).to_numpy()
+        spread = holders.copy()
+        for shift in range(1, self._min_repeat):
+            np.maximum(spread[shift:], holders[:-shift], out=spread[shift:])
+        return spread
+
+    def slot_totals(self, spread: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct slots, the number of repeated tokens in each, and the number of all its tokens."""
+        slots, slot_of = np.unique(self._slots, return_inverse=True)
+        totals = [np.bincount(slot_of, sizes) for sizes in (sums_between(spread > 1, self._offsets), self._sizes)]
+        return tuple(values[slots >= 0].astype(np.int64) for values in (slots, *totals))
+
+    def texts(self, spread: np.ndarray, template_slots: Sequence[int], site_pages: int) -> list[str]:
+        """The main text of each page, given the slots that mostly hold repeats on all ``site_pages`` pages."""
+        blocks, offsets = self._blocks, self._offsets
+        needed = np.where(np.isin(self._slots, template_slots), 0, TEMPLATE_SHARE * site_pages)
+        needed = np.maximum(needed, [_PAGES_AGAINST_MARKUP if block.zone == ARTICLE else 2 for block in blocks])
+        is_covered = spread >= np.repeat(needed, self._sizes)
+
+        remains = [block.text for block in blocks]
+        for number in np.flatnonzero(sums_between(is_covered, offsets)):
+            if blocks[number].zone > FURNITURE:
+                of_words = is_covered[offsets[number] + 1 : offsets[number + 1]]
+                remains[number] = _unique_runs(blocks[number], of_words, self._min_repeat)
+        rarest = np.minimum.reduceat(spread, offsets[:-1]).tolist()
+        spans = [slice(first + 1, stop) for first, stop in pairwise(self._page_offsets)]
+        return [_page_text(page, remains[span], rarest[span]) for page, span in zip(self._pages, spans)]
+
+    def _tokens(self) -> pa.DictionaryArray:
+        lines = pa.array([f"\n{block.slot} {block.text}" for block in self._blocks], pa.large_string())
+        return pc.split_pattern(lines, " ").flatten().dictionary_encode()
+
+    def _page_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._pages)), np.diff(self._offsets[self._page_offsets]))
+
+    def _windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each window starts, and a hash of it that is the same in any stream."""
+        tokens = self._tokens()
+        words = tokens.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        of_tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[tokens.indices.to_numpy()]
+        hashes = np.zeros(max(len(tokens) - self._min_repeat + 1, 0), np.uint64)
+        for shift in range(self._min_repeat):
+            hashes ^= hashes >> 29
+            hashes *= _HASH_FACTOR
+            hashes += of_tokens[shift : shift + len(hashes)]
+        bounds = pairwise(self._offsets[self._page_offsets])
+        starts = np.concatenate([np.arange(first + 1, stop - self._min_repeat + 1) for first, stop in bounds])
+        return starts, hashes[starts]
 
 
 def _unique_runs(block: Block, is_covered: np.ndarray, min_repeat: int) -> str:

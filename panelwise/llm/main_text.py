@@ -1,8 +1,8 @@
 """The main text of web pages, found by what the other pages of the same host repeat.
 
 Pages are parsed where they are read, and only their visible blocks are shuffled, compressed. A large host
-is dealt at random into parts, in bundles of pages with the same layout. So the host's main template shows in
-each part alike, and the few pages of a rare one still meet, however many parts there are.
+is dealt at random into parts. A host of one part gets a suffix array; the repeats of any other are counted over
+all its parts, so the texts are the same however it is dealt.
 """
 
 import json
@@ -11,21 +11,23 @@ from itertools import groupby
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm.batches import map_bounded
-from panelwise.llm.boilerplate import main_texts
-from panelwise.llm.html_blocks import Block, page_blocks
+from panelwise.llm.boilerplate import TokenStream, main_texts
+from panelwise.llm.host_repeats import each_row, host_repeats, unpack_pages, unpack_spread
+from panelwise.llm.html_blocks import page_blocks
 from panelwise.llm.tables import whole_text
 from panelwise.llm.urls import url_host
 from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.scratch import materialize
+from panelwise.runtime.scratch import new_folder
 
-# A part of unusually long pages is halved once it has this much text, which bounds the suffix array.
+# A part of unusually long pages ends once it has this much text, which bounds a task's arrays.
 _PART_BYTES = 12 << 20
 
-_BUNDLES_PER_PART = 8
+# A part is one long row, and Parquet would by default hold a hundred of them before it looks at their size.
+_LONG_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8, "parquet.block.size": 8 << 20}
 
 
 def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 256) -> DataFrame:
@@ -33,7 +35,7 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
 
     Substrings of ``min_repeat`` tokens or more that the host's template repeats are removed. So is what the markup
     itself declares as furniture or leaves outside the article, since a lone page or a changing advert repeats
-    nothing. About ``part_pages`` pages share a suffix array.
+    nothing. Repeats count over the whole host; ``part_pages`` only says about how many pages are handled at once.
 
     Null or empty html gives an empty text, and html of any length is read whole. Pages without a host count
     as one host. Repeated rows and rows without an id each get their row, and copies of a page keep their text.
@@ -43,41 +45,42 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
         raise ValueError(f"min_repeat and part_pages must be at least 2, got {min_repeat} and {part_pages}")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(row for batch in batches for row in batch.to_pylist()):
+        for row in each_row(batches):
+            blocks = unpack_pages(row["pages"])
+            if row["spread"] is None:
+                texts = main_texts(blocks, min_repeat)
+            else:
+                stream = TokenStream(blocks, min_repeat)
+                texts = stream.texts(unpack_spread(row["spread"]), row["template_slots"] or [], row["host_pages"])
             yield pa.record_batch(
                 {
-                    "page_id": pa.array([row["page_id"] for row in rows], pa.int64()),
-                    "url": pa.array([row["url"] for row in rows], pa.string()),
-                    "text": main_texts([row["blocks"] for row in rows], min_repeat),
+                    "page_id": pa.array(row["page_ids"], pa.int64()),
+                    "url": pa.array(row["urls"], pa.string()),
+                    "text": texts,
                 }
             )
 
-    url = F.make_valid_utf8("url").alias("url")
-    rows = pages.select(F.col("page_id").cast("long"), url, whole_text("html").alias("html"))
-    rows = rows.withColumns({"host": url_host("url"), "layout": _layout("html")})
-    parsed = map_bounded(rows, _parse, "page_id long, url string, host string, layout long, blocks binary")
-    sized = lookup_join(parsed, _layouts_of_large_hosts(rows, part_pages), ["host", "layout"], "left")
-    lot = F.xxhash64("page_id", "url")
-    bundled = sized.withColumn("bundle", F.xxhash64("layout", F.pmod(lot, F.coalesce("n_bundles", F.lit(1)))))
-    part = F.pmod("bundle", F.coalesce("n_parts", F.lit(1))).alias("part")
-    dealt = bundled.select("page_id", "url", "blocks", "host", "bundle", part)
-    ordered = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "bundle", lot)
-    return map_bounded(ordered, extract, "page_id long, url string, text string")
-
+    parts = _stored_parts(pages, part_pages)
+    informed = parts.join(host_repeats(parts, min_repeat), "part", "left")
+    return map_bounded(informed, extract, "page_id long, url string, text string")
 
-def _layout(html: Column | str) -> Column:
-    """A hash of the leading class names that a page uses, which the pages of one template have in common."""
-    names = F.regexp_extract_all(html, F.lit(r""" class=["']?([A-Za-z]+)"""), 1)
-    return F.xxhash64(F.sort_array(F.array_distinct(names)))
 
-
-def _layouts_of_large_hosts(rows: DataFrame, part_pages: int) -> DataFrame:
-    """Per layout of a host with several parts: the host's ``n_parts`` and the layout's ``n_bundles``."""
-    layouts = materialize(rows.groupBy("host", "layout").count())
-    hosts = layouts.groupBy("host").agg(F.ceil(F.sum("count") / part_pages).alias("n_parts"))
-    n_bundles = F.greatest(F.floor(F.col("count") * _BUNDLES_PER_PART / part_pages), F.lit(1))
-    sized = lookup_join(layouts, hosts.where(F.col("n_parts") > 1), ["host"])
-    return sized.select("host", "layout", "n_parts", n_bundles.alias("n_bundles"))
+def _stored_parts(pages: DataFrame, part_pages: int) -> DataFrame:
+    """A scratch table with a row per numbered ``part`` of a host, which holds its pages parsed and packed."""
+    url = F.make_valid_utf8("url").alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, whole_text("html").alias("html"))
+    rows = rows.withColumn("host", url_host("url"))
+    parsed = map_bounded(rows, _parse, "page_id long, url string, host string, blocks binary")
+    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / part_pages).alias("n_lots"))
+    sized = lookup_join(parsed, hosts.where(F.col("n_lots") > 1), ["host"], "left")
+    lot = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_lots", F.lit(1))).alias("lot")
+    dealt = sized.select("page_id", "url", "blocks", "host", lot).repartition("host", "lot")
+    schema = "host string, n_pages long, page_ids array<long>, urls array<string>, pages binary"
+    parts = map_bounded(dealt.sortWithinPartitions("host", "lot"), _pack, schema)
+    parts = parts.withColumn("part", F.monotonically_increasing_id())
+    folder = new_folder(pages.sparkSession, "parts")
+    parts.write.options(**_LONG_ROWS).parquet(folder)
+    return pages.sparkSession.read.schema(parts.schema).parquet(folder)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,17 +91,29 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("html").append_column("blocks", packed)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=1)
+    for rows in _parts(each_row(batches)):
+        yield pa.record_batch(
+            {
+                "host": [rows[0]["host"]],
+                "n_pages": [len(rows)],
+                "page_ids": pa.array([[row["page_id"] for row in rows]], pa.list_(pa.int64())),
+                "urls": pa.array([[row["url"] for row in rows]], pa.list_(pa.string())),
+                "pages": [compressor.compress(b"\n".join(row["blocks"] for row in rows))],
+            }
+        )
+
+
 def _parts(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """The rows of each part, with their blocks unpacked. Halving a full part leaves its last pages some company."""
+    """The rows of each part, with their blocks as JSON. A lot with much text makes several parts."""
     decompressor = zstandard.ZstdDecompressor()
-    for _, of_part in groupby(rows, lambda row: (row["host"], row["part"])):
-        part, sizes = [], []
-        for row in of_part:
-            while sum(sizes) > _PART_BYTES:
-                half = (len(part) + 1) // 2
-                yield part[:half]
-                part, sizes = part[half:], sizes[half:]
-            unpacked = decompressor.decompress(row["blocks"])
-            part.append(row | {"blocks": [Block(*fields) for fields in json.loads(unpacked)]})
-            sizes.append(len(unpacked))
+    for _, of_lot in groupby(rows, lambda row: (row["host"], row["lot"])):
+        part, size = [], 0
+        for row in of_lot:
+            if size > _PART_BYTES:
+                yield part
+                part, size = [], 0
+            part.append(row | {"blocks": decompressor.decompress(row["blocks"])})
+            size += len(part[-1]["blocks"])
         yield part

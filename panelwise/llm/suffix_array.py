@@ -26,7 +26,7 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 def pages_per_token(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
     """For each token, the most distinct pages that share a substring of ``length`` tokens around it; at least 1.
 
-    Each page must end in a token of its own. Suffixes that begin alike are neighbours in the suffix array.
+    A unique token must lie between two pages. Suffixes that begin alike are neighbours in the suffix array.
     """
     order = suffix_array(tokens)
     padded = np.append(tokens, -1)

@@ -1,6 +1,7 @@
 """Articles come out whole, and templates go whether or not the markup names them."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -108,6 +109,43 @@ def test_a_rare_template_goes_however_large_its_host(spark, n_common):
     assert_same_rows(found, [(n, url, body) for n, url, _, body in rows])
 
 
+@side_by_side
+@pytest.mark.parametrize("part_pages", [2, 16, 256])
+def test_a_rare_notice_without_a_class_goes_however_its_host_is_dealt(spark, part_pages):
+    # Pages made up for the test: five of each host carry the notice, just enough to overrule an article's markup.
+    notices, bodies = [f"<div>{prose('notice', 12)}</div>"] * 5 + [""] * 115, [prose(n, 40) for n in range(120)]
+    rows = [
+        (n, f"http://{tag}.test/{n}", f"<{tag}><p>{body}</p>{notices[n]}</{tag}>", body)
+        for tag in ("section", "article")
+        for n, body in enumerate(bodies)
+    ]
+    found = extract_main_text(pages_of(spark, [row[:3] for row in rows]), part_pages=part_pages)
+    assert_same_rows(found, [(n, url, body) for n, url, _, body in rows])
+
+
+@side_by_side
+def test_a_notice_goes_from_a_few_pages_too_long_for_one_part(spark):
+    # Pages made up for the test, each of which fills a part with one word.
+    bodies = [f"{prose(n, 20)} {str(n) * (13 << 20)}" for n in range(2)]
+    rows = [(n, f"http://one.test/{n}", f"<p>{body}<div>{prose('notice', 12)}") for n, body in enumerate(bodies)]
+    found = extract_main_text(pages_of(spark, rows)).selectExpr("page_id", "length(text)")
+    assert_same_rows(found, list(enumerate(map(len, bodies))))
+
+
+@side_by_side
+def test_divided_hosts_equal_one_suffix_array_each(as_if_large):
+    # Pages made up for the test from lines that the hosts share, some of them empty or shorter than a repeat.
+    chance, rows, expected = random.Random(1), [], []
+    lines = [prose(n, chance.choice([1, 4, 5, 9, 20])) for n in range(30)]
+    tags = ["<p>", "<p>", "<li>", "<h1>", "<article>", "</article>"]
+    for host in range(8):
+        sizes = [chance.randrange(host + 1) for _ in range(50)]
+        sources = ["".join(chance.choice(tags) + chance.choice(lines) for _ in range(size)) for size in sizes]
+        rows += [(n, f"http://{host}.test/", source) for n, source in enumerate(sources)]
+        expected += [(n, f"http://{host}.test/", text) for n, text in enumerate(texts_of(*sources))]
+    assert_same_rows(extract_main_text(pages_of(as_if_large, rows), part_pages=3), expected)
+
+
 @side_by_side
 def test_odd_rows_and_no_rows(spark):
     long, text = prose("long", 200_000), prose("text", 20)
