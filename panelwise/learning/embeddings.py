@@ -13,7 +13,6 @@ from panelwise.functions.vectors import constant, dot
 from panelwise.operators.affinity import directed_pairs
 from panelwise.operators.patterns import Patterns, item_counts
 from panelwise.runtime.parallel import spread
-from panelwise.runtime.ranking import top_per_group
 from panelwise.runtime.scratch import materialize
 
 _PROFILE_WIDTH = 1024
@@ -22,11 +21,11 @@ _PROFILE_WIDTH = 1024
 _SCEPTICISM = 10
 
 
-def embed_items(baskets: DataFrame, dimensions: int = 32, n_settings: int = 5) -> DataFrame:
+def embed_items(baskets: DataFrame, dimensions: int = 32) -> DataFrame:
     """One row per item with its unit ``vector`` and the item, however rare, that it most likely stands in for.
 
     A stand-in keeps the same company but is not on the same order. It is sought in the item's settings: the
-    orders of each of its ``n_settings`` most telling companions. ``stand_in_score`` is the cosine ``similarity``
+    orders of each companion that it has more often than usual. ``stand_in_score`` is the cosine ``similarity``
     times the share of the meetings expected there that fail to happen. Without a positive score, or without
     one expected meeting, there is no stand-in. The last coordinate marks items that keep no particular company.
     """
@@ -36,12 +35,11 @@ def embed_items(baskets: DataFrame, dimensions: int = 32, n_settings: int = 5) -
     company = pairs.where(F.col("excess") > 0)
     vectors = materialize(_vectors(item_counts(patterns.rows), company, dimensions))
 
-    settings = top_per_group(company, ["item"], [F.desc("excess"), "other"], n_settings)
     meetings = pairs.select("item", F.col("other").alias("stand_in"), F.col("n_both").alias("met"))
     similarity = dot(F.col("vector"), F.col("their_vector"))
     avoidance = F.greatest(1 - (F.zeroifnull("met") + _SCEPTICISM) / (F.col("expected") + _SCEPTICISM), F.lit(0.0))
     best = (
-        _expected_meetings(settings, pairs)
+        _expected_meetings(company, pairs)
         .join(meetings, ["item", "stand_in"], "left")
         .join(vectors.select("item", "vector"), "item")
         .join(vectors.select("item", "vector").toDF("stand_in", "their_vector"), "stand_in")

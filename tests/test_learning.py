@@ -136,6 +136,13 @@ def test_two_rare_items_can_stand_in_for_each_other(spark):
     assert (stand_ins["Assay A"], stand_ins["Assay B"]) == ("Assay B", "Assay A")
 
 
+def test_the_single_tests_of_a_wide_panel_stand_in_for_its_battery(spark):
+    panel = [f"Count {number}" for number in range(7)]
+    ward = [[*ordered, "Sodium", "Urea"] for ordered in (panel, ["Blood count"]) for _ in range(60)]
+    stand_ins = dict(rows_of(embed_items(basket_frame(spark, ward + [["Culture", "Stain"]] * 200)), "item", "stand_in"))
+    assert [stand_ins[test] for test in panel] == ["Blood count"] * 7
+
+
 def test_recommender_backs_off_and_never_repeats_a_shown_item(spark):
     model = Recommender.train(basket_frame(spark, ["abc"] * 2 + ["ad"] * 9 + ["z"] * 50))
     suggested = model.suggest(basket_frame(spark, ["ab", "?", "abcd"]))
