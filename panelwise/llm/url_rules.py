@@ -5,8 +5,9 @@ is DataFrame operations and runs in the JVM.
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +31,17 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.95,
     min_count: int = 10,
-    max_tokens: int = 3,
+    max_tokens: int | None = None,
 ) -> DataFrame:
     """Rules from rows of ``url`` and boolean ``blocked``: ``tokens`` (rarest first), counts, support and confidence.
 
-    A rule has up to ``max_tokens`` tokens. The blocked URLs that hold them are at least ``min_count``, at least
-    ``min_support`` of all labelled URLs, and at least ``min_confidence`` of those that hold them. A rule that
-    contains another is left out. A URL counts once, as blocked if any of its rows says so. Rows with a null in
-    either column are ignored, and without blocked URLs there are no rules.
+    A rule has any number of tokens, unless ``max_tokens`` is given. The blocked URLs that hold them are at least
+    ``min_count``, at least ``min_support`` of all labelled URLs, and at least ``min_confidence`` of those that
+    hold them. A rule that contains another is left out. A URL counts once, as blocked if any of its rows says so.
+    Rows with a null in either column are ignored, and without blocked URLs there are no rules.
     """
-    if not (0 < min_support <= 1 and 0 < min_confidence <= 1 and min(min_count, max_tokens) >= 1):
+    least_count = min_count if max_tokens is None else min(min_count, max_tokens)
+    if not (0 < min_support <= 1 and 0 < min_confidence <= 1 and least_count >= 1):
         raise ValueError("support and confidence must be above 0 and at most 1, and the counts at least 1")
     known = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
     examples, totals = materialize_measured(
@@ -49,15 +51,22 @@ def mine_rules(
     if totals["n_blocked"] < needed:
         return literal_table(labelled.sparkSession, [], _RULE)
 
-    candidates = _frequent_combinations(examples.where("blocked"), needed, max_tokens)
-    counted = _containing(examples, candidates).groupBy("tokens")
-    measured = counted.agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_labelled")).withColumns(
-        {"support": F.col("n_blocked") / totals["n"], "confidence": F.col("n_blocked") / F.col("n_labelled")}
-    )
-    strong = materialize(measured.where((F.col("n_blocked") >= needed) & (F.col("confidence") >= min_confidence)))
-    within = _containing(strong.select(F.col("tokens").alias("url_tokens")), strong.select("tokens"))
-    needless = within.where(F.size("tokens") < F.size("url_tokens")).select(F.col("url_tokens").alias("tokens"))
-    return strong.join(needless, "tokens", "anti")
+    combinations = _FrequentCombinations(examples.where("blocked"), needed)
+    is_confident = F.col("confidence") >= min_confidence
+    # A token that keeps out no further allowed URL can be dropped from any longer rule, which is then left out.
+    is_open = ~is_confident & (F.col("n_labelled") - F.col("n_blocked") < F.col("allowed_before"))
+    candidates, rules = combinations.singles.withColumn("allowed_before", F.lit(totals["n"])), []
+    for size in count(1):
+        counted = _containing(examples, candidates).groupBy("tokens", "allowed_before")
+        measured = counted.agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_labelled")).withColumns(
+            {"support": F.col("n_blocked") / totals["n"], "confidence": F.col("n_blocked") / F.col("n_labelled")}
+        )
+        frequent, found = materialize_measured(measured.where(F.col("n_blocked") >= needed), n_open=F.count_if(is_open))
+        rules.append(frequent.where(is_confident).drop("allowed_before"))
+        # A longer rule has size + 1 subsets of this size, all of them open.
+        if found["n_open"] <= size or size == max_tokens:
+            return reduce(DataFrame.union, rules)
+        candidates = _built_from(combinations.longer(frequent.where(is_open), size), frequent.where(is_open))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = None) -> DataFrame:
@@ -116,33 +125,53 @@ def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return reached.where(F.size(F.array_except("tokens", "url_tokens")) == 0).drop("token")
 
 
-def _frequent_combinations(blocked: DataFrame, needed: float, max_tokens: int) -> DataFrame:
+class _FrequentCombinations:
     """Combinations of ``tokens``, rarest first, among them all that ``needed`` of the blocked URLs hold.
 
-    URLs with too many frequent tokens for FP-growth go to PrefixSpan, which can stop at a size. Both use the
+    Those of URLs with too many frequent tokens for FP-growth are grown a token at a time, on demand. Both use the
     same share, and what reaches it overall reaches it in one of the two parts (Savasere et al., 1995).
     """
-    occurrences = blocked.select("url", F.explode("url_tokens").alias("token"))
-    frequent = occurrences.groupBy("token").count().where(F.col("count") >= needed)
-    # An item begins with its count, so that sorting a combination puts the rarest token first.
-    items = frequent.select("token", F.format_string("%019d %s", "count", "token").alias("item"))
-    is_wide = F.size("items") > _MAX_TREE_DEPTH
-    baskets, sizes = materialize_measured(
-        lookup_join(occurrences, items, ["token"]).groupBy("url").agg(F.collect_list("item").alias("items")),
-        n=F.count("*"),
-        n_wide=F.count_if(is_wide),
-    )
-    found = literal_table(blocked.sparkSession, [], "items array<string>")
-    share = needed / max(sizes["n"], needed) * (1 - 1e-9)
-    if sizes["n_wide"] < sizes["n"]:
-        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(blocked.sparkSession))
-        found = miner.fit(baskets.where(~is_wide)).freqItemsets.select("items").where(F.size("items") <= max_tokens)
-    if sizes["n_wide"]:
-        wide = baskets.where(is_wide).select(F.array("items").alias("sequence"))
-        patterns = PrefixSpan(minSupport=share, maxPatternLength=max_tokens).findFrequentSequentialPatterns(wide)
-        found = found.union(patterns.select(F.flatten("sequence")))
-    tokens = F.transform(F.array_sort("items"), lambda item: F.substring_index(item, " ", -1))
-    return found.select(tokens.alias("tokens")).distinct()
+
+    def __init__(self, blocked: DataFrame, needed: float):
+        occurrences = blocked.select("url", F.explode("url_tokens").alias("token"))
+        frequent = occurrences.groupBy("token").count().where(F.col("count") >= needed)
+        # An item begins with its count, so that sorting a combination puts the rarest token first.
+        items = Lookup(frequent.select("token", F.format_string("%019d %s", "count", "token").alias("item")), ["token"])
+        tokens = F.transform(F.array_sort("items"), lambda item: F.substring_index(item, " ", -1))
+        is_wide = F.size("items") > _MAX_TREE_DEPTH
+        baskets, sizes = materialize_measured(
+            items.join(occurrences).groupBy("url").agg(F.collect_list("item").alias("items")),
+            n=F.count("*"),
+            n_wide=F.count_if(is_wide),
+        )
+        share = needed / max(sizes["n"], needed) * (1 - 1e-9)
+        self.singles = items.rows.select(F.array("token").alias("tokens"))
+        self._wide = baskets.where(is_wide).select(tokens.alias("url_tokens"))
+        self._needed_of_wide = share * sizes["n_wide"]
+        self._mined = literal_table(blocked.sparkSession, [], "tokens array<string>")
+        if sizes["n_wide"] < sizes["n"]:
+            miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(blocked.sparkSession))
+            self._mined = materialize(miner.fit(baskets.where(~is_wide)).freqItemsets.select(tokens.alias("tokens")))
+
+    def longer(self, stems: DataFrame, size: int) -> DataFrame:
+        """Combinations of ``size`` + 1 tokens, among them all frequent ones that begin with one of ``stems``."""
+        found = self._mined.where(F.size("tokens") == size + 1)
+        if not self._needed_of_wide:
+            return found
+        last = F.array_position("url_tokens", F.get("tokens", size - 1)).cast("int")
+        later = F.slice("url_tokens", last + 1, F.size("url_tokens"))
+        reached = _containing(self._wide, stems.select("tokens")).withColumn("next", F.explode(later))
+        grown = reached.groupBy(F.array_append("tokens", F.col("next")).alias("tokens")).count()
+        return found.union(grown.where(F.col("count") >= self._needed_of_wide).select("tokens")).distinct()
+
+
+def _built_from(candidates: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The candidates that are in ``shorter`` whichever token they lose, and the fewest allowed URLs of these forms."""
+    subset = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
+    allowed = shorter.select(F.col("tokens").alias("subset"), (F.col("n_labelled") - F.col("n_blocked")).alias("n"))
+    met = candidates.withColumn("subset", subset).join(allowed, "subset").groupBy("tokens")
+    counted = met.agg(F.count("*").alias("n_subsets"), F.min("n").alias("allowed_before"))
+    return counted.where(F.col("n_subsets") == F.size("tokens")).drop("n_subsets")
 
 
 def _repeated(rows: DataFrame) -> DataFrame:

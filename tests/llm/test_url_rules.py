@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -92,6 +92,20 @@ def test_urls_with_many_common_tokens_are_mined_exactly(spark):
     assert_same_rows(found, brute_force_rules(rows, 8, 0.9, 2))
 
 
+@pytest.mark.parametrize("n_wide", [0, 6, 12])
+def test_a_pattern_that_needs_five_tokens_gives_its_rule(spark, n_wide):
+    # URLs made up for the test: one choice of all five places is blocked, and some paths go on for 30 steps.
+    long_path = "/".join(f"step{number}" for number in range(30))
+    places = product(["m", "www"], ["shop", "news"], ["en", "fr"], ["pills", "books"], ["buy", "read"])
+    sections = ["http://{}.{}.test/{}/{}/{}".format(*place) for place in places]
+    rows = [(f"{url}/{long_path * (n < n_wide)}/{n}", url == sections[0]) for url in sections for n in range(12)]
+    rules = mine_rules(cluttered(spark, LABELLED, rows))
+    expected = [(["host:m", "host:shop", "path:buy", "path:en", "path:pills"], 12, 12)]
+    assert_same_rows(rules.selectExpr("array_sort(tokens)", "n_blocked", "n_labelled"), expected)
+    judged = judge_urls(pages_of(spark, [(0, url, None) for url in sections]), frame(spark, LISTED, []), rules)
+    assert_same_rows(judged.where("verdict = 'block'").select("url"), [(sections[0],)])
+
+
 def test_empty_tables_and_labels_without_a_pattern(spark):
     unrelated = cluttered(spark, LABELLED, [(f"http://site{number}", True) for number in range(12)])
     no_rules, no_list = mine_rules(cluttered(spark, LABELLED, [])), frame(spark, LISTED, [])
