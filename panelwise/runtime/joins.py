@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from panelwise.runtime.settings import BROADCAST_LIMIT
 _HOT_KEY_SHARE = 0.001
 _BRANCHES = 1024
 _FIELD_BYTES = 16
+_KEYS_PER_WORD = 4
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -77,6 +79,39 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup(lookup, on).join(facts, how)
 
 
+class Sieve:
+    """A Bloom filter of stored keys, which tells most other rows apart without a shuffle.
+
+    It is a table of 64-bit words that stays within ``BROADCAST_LIMIT``, and a key sets four bits of one word.
+    Every row with one of the keys passes, and about one in a hundred others; more if the sieve ``is_crowded``.
+    The key columns must have the same types on both sides.
+    """
+
+    def __init__(self, keys: DataFrame, on: Sequence[str]):
+        wanted, allowed = keys.count() // _KEYS_PER_WORD, BROADCAST_LIMIT.get(keys.sparkSession) // (2 * _FIELD_BYTES)
+        self.is_crowded = wanted > 2 * allowed
+        self._key_hash, one = F.xxhash64(*on).alias("_key_hash"), F.lit(1).cast("long")
+        places = (F.shiftright("_key_hash", shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+        self._bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at) for at in places))
+        self._word_no = F.pmod(F.shiftright("_key_hash", 24), F.lit(max(1, min(wanted, allowed))))
+        same_word = keys.select(self._key_hash).groupBy(self._word_no.alias("_word_no"))
+        self._words = same_word.agg(F.bit_or(self._bits).alias("_word"))
+
+    def passing(self, facts: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._sifted(facts, True)
+
+    def rejected(self, facts: DataFrame) -> DataFrame:
+        """All other rows, which surely have none."""
+        return self._sifted(facts, False)
+
+    def _sifted(self, facts: DataFrame, outcome: bool) -> DataFrame:
+        hashed = facts.select("*", self._key_hash)
+        met = hashed.join(F.broadcast(self._words), self._word_no == F.col("_word_no"), "left")
+        passes = self._bits.bitwiseAND(F.bitwise_not(F.zeroifnull("_word"))) == 0
+        return met.where(passes == outcome).drop("_key_hash", "_word_no", "_word")
+
+
 def may_be_heavy(rows: DataFrame, key: Sequence[str], share: float) -> Column:
     """A test that at most ``2 / share`` keys pass, among them every key with more than ``share`` of the rows.
 

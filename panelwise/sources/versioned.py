@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from panelwise.functions.clock import day_of
 from panelwise.runtime import files
-from panelwise.runtime.joins import Lookup, join_groups
+from panelwise.runtime.joins import Lookup, Sieve, join_groups
 from panelwise.runtime.scratch import literal_table
 from panelwise.runtime.settings import TABLE_GRAIN
 
@@ -34,6 +34,13 @@ _MAX_PATCH_SHARE = 0.25
 # A patch row stands for this many copies of itself as of this version; none if its key was removed.
 _PATCH_FIELDS = "_copies int, _version bigint"
 
+# Stored rows of more bytes than this are sifted before they meet their patches. Fewer are not worth the extra jobs.
+_SIFTED_BYTES = 1 << 20
+
+# A task keeps a file open for each of this many periods, and sorts its rows only if it meets more.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 _log = logging.getLogger(__name__)
 
 
@@ -105,21 +112,27 @@ class VersionedTable:
         """The stored rows with a key that is among the changes. Only their periods are read.
 
         Changes crowd into the latest periods and only graze the many older ones. So if they are too many to
-        broadcast, those of the quiet periods still are, and only the busy periods are shuffled.
+        broadcast, those of the quiet periods still are. The busy periods shuffle only the rows that pass a sieve.
         """
-        listing, periods = self._listing(version), changes.measures["periods"]
-
-        def named_by(keys: Lookup, some_periods: Collection[str]) -> DataFrame:
-            return self._resolve(listing, some_periods, lambda rows: keys.join(rows, "semi"))
+        listing = self._listing(version)
+        periods = sorted({part["period"] for part in listing["parts"]}.intersection(changes.measures["periods"]))
+
+        def named_in(some_periods: list[str]) -> DataFrame:
+            if not some_periods:
+                return self._load([])
+            keys = changes.narrowed(self.period.isin(some_periods))
+            if keys.is_broadcast("semi"):
+                return self._resolve(listing, some_periods, lambda rows: keys.join(rows, "semi"))
+            sieve = Sieve(keys.rows, keys.on)
+            return self._resolve(listing, some_periods, lambda rows: keys.join(sieve.passing(rows), "semi"))
 
         if changes.is_broadcast("semi"):
-            return named_by(changes, periods)
+            return named_in(periods)
         counts = dict(changes.rows.groupBy(self.period).count().collect())
         room = changes.share_within_limit("semi") * sum(counts.values())
         quietest_first = sorted(periods, key=counts.get)
         n_quiet = bisect(list(accumulate(map(counts.get, quietest_first))), room)
-        quiet, busy = quietest_first[:n_quiet], quietest_first[n_quiet:]
-        return named_by(changes.narrowed(self.period.isin(quiet)), quiet).union(named_by(changes, busy))
+        return named_in(quietest_first[:n_quiet]).union(named_in(quietest_first[n_quiet:]))
 
     def unseen(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> DataFrame:
         """One of the rows for each key that the table does not hold. The rows are read once, now."""
@@ -185,16 +198,28 @@ class VersionedTable:
         self,
         listing: dict,
         periods: Collection[str] | None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """The rows of some periods, with each patched key's latest rows in place of its earlier ones."""
+        """The rows of some periods, with each patched key's latest rows in place of its earlier ones.
+
+        Unless ``narrow`` picks out a few keys, a sieve keeps the rows that no patch names out of the join.
+        """
+
+        def load(parts: list[dict]) -> DataFrame:
+            return narrow(self._load(parts)) if narrow else self._load(parts)
+
         patches, plain = (_chosen(listing["parts"], periods, is_patch) for is_patch in (True, False))
         patched = {part["period"] for part in patches}
-        untouched = narrow(self._load([part for part in plain if part["period"] not in patched]))
+        untouched = load([part for part in plain if part["period"] not in patched])
         if not patches:
             return untouched
-        key, changed = listing["key"], narrow(self._load(patches))
-        spared = join_groups(narrow(self._load(_chosen(plain, patched, False))), changed.select(*key), key, "anti")
+        key, changed, earlier = listing["key"], load(patches), _chosen(plain, patched, False)
+        replaced = load(_chosen(patches, {part["period"] for part in earlier}, True)).select(*key)
+        doubtful = load(earlier)
+        if not narrow and sum(part["bytes"] for part in earlier) > _SIFTED_BYTES:
+            sieve = Sieve(replaced, key)
+            untouched, doubtful = untouched.union(sieve.rejected(doubtful)), sieve.passing(doubtful)
+        spared = join_groups(doubtful, replaced, key, "anti")
         is_latest = F.col("_version") == F.max("_version").over(Window.partitionBy(*key))
         latest = changed.withColumn("_is_latest", is_latest).where("_is_latest")
         copies = latest.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), "_copies")))
@@ -209,6 +234,8 @@ class VersionedTable:
 
     def _store(self, rows: DataFrame, version: int) -> list[dict]:
         """Write rows or a patch to a new folder, and return its parts: one per period."""
+        if self.spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
         name, is_patch = files.join("data", f"{version}-{uuid.uuid4().hex}"), "_copies" in rows.columns
         filed = rows.select(*self.schema.names, *(["_copies", "_version"] if is_patch else []))
         filed.withColumn("period", self.period).write.parquet(files.join(self.folder, name), partitionBy="period")

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with DuckDB or with brute force."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -117,6 +118,16 @@ def physical_plan(table, capsys):
     return capsys.readouterr().out
 
 
+def shuffled(table, capsys):
+    """Compute a DataFrame, and return the rows and the bytes of all its shuffles."""
+    table.collect()
+    table.explain("formatted")
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+), rowCount=([\d.E+]+)"
+    stages, units = re.findall(stage, capsys.readouterr().out), ["B", "KiB", "MiB", "GiB"]
+    n_bytes = sum(float(size) * 1024 ** units.index(unit) for size, unit, _ in stages)
+    return sum(float(n_rows) for _, _, n_rows in stages), n_bytes
+
+
 def counting_reads(table):
     """The same rows, and an accumulator of how many have been computed, in eager steps too."""
     n_read = table.sparkSession.sparkContext.accumulator(0)

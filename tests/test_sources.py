@@ -13,7 +13,7 @@ from panelwise.sources.datasets import read_results
 from panelwise.sources.reports import Reports
 from panelwise.sources.schemas import LAB_RESULTS, SchemaError, conform
 from panelwise.sources.versioned import VersionedTable
-from tests.helpers import basket_frame, frame, n_stored_rows, physical_plan, rows_of, session_with
+from tests.helpers import basket_frame, frame, n_stored_rows, physical_plan, rows_of, session_with, shuffled
 from tests.stops import Stopped
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
@@ -123,6 +123,21 @@ def test_changes_beyond_a_broadcast_shuffle_only_the_busy_periods(spark, table,
     assert rows_of(table.read(), "name") == [("7",), ("c",), ("d",)]
 
 
+def test_changes_beyond_a_broadcast_leave_the_other_rows_of_their_period_unshuffled(spark, tmp_path, capsys):
+    session = session_with(spark, {BROADCAST_LIMIT.name: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table = VersionedTable(session, str(tmp_path), "day date, name string, n bigint", "day")
+    name = F.md5(F.nullif("id", F.lit(0)).cast("string"))
+    rows = session.range(60_000).select(F.lit(MARCH), name, "id").toDF(*table.schema.names)
+    table.write(rows)
+    changes = table.changes(rows.where("n % 100 = 0"), ["day", "name"])
+    assert 0 < shuffled(table.matching(changes), capsys)[0] < 6_000
+
+    table.upsert(changes, changes.rows.where("n % 200 > 0").withColumn("n", -F.col("n")))
+    assert 0 < shuffled(table.read(), capsys)[0] < 6_000
+    expected = [n if n % 100 else -n for n in range(60_000) if n % 200]
+    assert sorted(n for (n,) in rows_of(table.read(), "n")) == sorted(expected)
+
+
 def test_an_update_that_stops_before_publishing_is_invisible(table, stops):
     before = rows_of(table.read())
     with stops.at(table.folder, publication=1), pytest.raises(Stopped):
