@@ -14,6 +14,7 @@ from panelwise.functions.clock import interval, time_slot
 from panelwise.functions.sets import each_item, gather_set
 from panelwise.operators.baskets import order_baskets
 from panelwise.runtime.joins import lookup_join
+from panelwise.runtime.parallel import tasks_for
 from panelwise.runtime.scratch import materialize
 
 
@@ -56,13 +57,16 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Limits are whole hours, so under any positive limit every request but the first in a one-hour slot is
     early. Only the first has to be compared with the slot before. Without a limit the early counts are null.
+
+    There are nearly as many slots as results, so the tasks that group and sort them are as many as those need.
     """
+    n_tasks = tasks_for(results.sparkSession, results.count())
     key = ["patient_mrn", "test_code_ordered"]
     limits = catalog.select(F.col("test_code").alias("test_code_ordered"), F.col("min_repeat_hours").alias("limit"))
     slots = (
         order_baskets(results, F.col("test_code_ordered"))
         .withColumn("slot", time_slot("ordered_datetime", timedelta(hours=1)))
-        .repartition("patient_mrn", "slot")
+        .repartition(n_tasks, "patient_mrn", "slot")
         .withColumn("test_code_ordered", each_item("items"))
         .groupBy(*key, "slot")
         .agg(F.min("ordered_datetime").alias("first"), F.max("ordered_datetime").alias("last"), F.count("*").alias("n"))
@@ -73,6 +77,7 @@ def repeat_testing(results: DataFrame, catalog: DataFrame) -> DataFrame:
     n_early = F.when(F.col("limit") > 0, F.col("n") - 1 + first_is_early).when(F.col("limit") <= 0, 0)
     return (
         lookup_join(slots, limits, ["test_code_ordered"], "left")
+        .repartition(n_tasks, *key)
         .withColumn("previous", previous)
         .groupBy(*key)
         .agg(F.sum("n").alias("n"), F.sum(n_early).alias("n_early"))

@@ -1,5 +1,6 @@
 """Keeping the cluster busy where Spark's own choices would leave it idle."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -8,6 +9,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from panelwise.runtime.settings import TASK_ROWS
+
 _MAX_CONCURRENT_JOBS = 4
 
 Argument = TypeVar("Argument")
@@ -19,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that leaves each about ``TASK_ROWS`` of the rows; never fewer than a shuffle has."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / TASK_ROWS.get(spark)))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Use all shuffle partitions for rows that are about to multiply: evenly, or by ``keys``.
 

@@ -22,5 +22,8 @@ BROADCAST_LIMIT = Setting("spark.panelwise.broadcastLimitBytes", 64 * 1024 * 102
 # The most basket items, or ends of edges, that one task takes into memory. Larger work is split further.
 TASK_LIMIT = Setting("spark.panelwise.taskLimitEntries", 2_000_000)
 
+# About how many rows one task groups or sorts in steps that multiply their rows. More rows get more tasks.
+TASK_ROWS = Setting("spark.panelwise.taskRows", 500_000)
+
 # The period by which new stored tables are partitioned and compacted: day, week, month or year.
 TABLE_GRAIN = Setting("spark.panelwise.tableGrain", "month")

@@ -8,8 +8,9 @@ from panelwise.jobs.profile import run_profile
 from panelwise.jobs.yearly import run_years
 from panelwise.operators.baskets import group_orders
 from panelwise.plans.catalog import named_queries
+from panelwise.runtime.settings import TASK_ROWS
 from panelwise.sources.datasets import read_results
-from tests.helpers import counting_reads, physical_plan, session_with
+from tests.helpers import counting_reads, physical_plan, rows_of, session_with
 
 QUERIES = named_queries()
 ORDER_LINE = {"patient_mrn", "ordered_datetime", "battery_name", "test_name"}
@@ -69,3 +70,11 @@ def test_a_job_reads_its_input_once(spark, small_dir, reports, job):
     results, n_read = counting_reads(read_results(spark, small_dir))
     job(results, reports)
     assert n_read.value == read_results(spark, small_dir).count()
+
+
+def test_more_requests_are_grouped_and_sorted_by_more_tasks(spark, small_dir, capsys):
+    session = session_with(spark, {TASK_ROWS.name: read_results(spark, small_dir).count() // 20 + 1})
+    repeats = QUERIES["repeat_testing"].run(session, small_dir)
+    plan = physical_plan(repeats, capsys)
+    assert re.findall(r"hashpartitioning\(patient_mrn#\d+, (?:slot|test_code_ordered)#\w+, (\d+)", plan) == ["20", "20"]
+    assert rows_of(repeats) == rows_of(QUERIES["repeat_testing"].run(spark, small_dir))
