@@ -6,14 +6,17 @@ columns that keep independent collections of itemsets apart, such as sites or da
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions import measures
 from panelwise.functions.sets import as_set, each_item, set_text, subsets
 from panelwise.operators.itemsets import MIN_SUPPORT, check_share, frequent_itemsets
 from panelwise.operators.patterns import Patterns
-from panelwise.runtime.joins import join_groups
+from panelwise.runtime.joins import Lookup, join_groups
+from panelwise.runtime.parallel import tasks_for
+from panelwise.runtime.scratch import materialize_measured
+from panelwise.runtime.settings import TASK_ROWS
 
 MIN_CONFIDENCE = 0.8
 RULE_KEY = ("antecedent", "consequent")
@@ -53,17 +56,78 @@ def rules_with_confidence(
     itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE, by: Sequence[str] = ()
 ) -> DataFrame:
     """The rules with a ``confidence`` at or above the threshold."""
-    check_share("min_confidence", min_confidence)
-    candidates = with_antecedent_counts(rule_candidates(itemsets), itemsets, by)
-    return candidates.withColumn("confidence", measures.confidence()).where(F.col("confidence") >= min_confidence)
+    return _confident_rules(itemsets, min_confidence, by, count_consequents=False)
 
 
 def rules_with_lift(itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE, by: Sequence[str] = ()) -> DataFrame:
     """The confident rules with ``lift_unscaled``, which needs no number of baskets."""
-    rules = with_consequent_counts(rules_with_confidence(itemsets, min_confidence, by), itemsets, by)
+    rules = _confident_rules(itemsets, min_confidence, by, count_consequents=True)
     return rules.withColumn("lift_unscaled", measures.lift_unscaled())
 
 
+def _confident_rules(
+    itemsets: DataFrame, min_confidence: float, by: Sequence[str], count_consequents: bool
+) -> DataFrame:
+    """The confident rules with the counts of their antecedents, and on request of their consequents.
+
+    Candidates are several times as large as their itemsets. So a collection that fits a task is shuffled as
+    itemsets, and its candidates never leave that task. Only those of larger collections are joined across tasks.
+    """
+    check_share("min_confidence", min_confidence)
+
+    def joined(some: DataFrame) -> DataFrame:
+        candidates = with_antecedent_counts(rule_candidates(some), some, by)
+        rules = candidates.withColumn("confidence", measures.confidence()).where(F.col("confidence") >= min_confidence)
+        return with_consequent_counts(rules, some, by) if count_consequents else rules
+
+    if not by:
+        return joined(itemsets)
+    is_large = F.col("_n_rows") > TASK_ROWS.get(itemsets.sparkSession)
+    sizes, totals = materialize_measured(
+        itemsets.groupBy(*by).agg(F.sum(F.size("items") + 1).alias("_n_rows")),
+        n_large=F.count_if(is_large),
+        n_rows=F.sum(F.when(~is_large, F.col("_n_rows"))),
+    )
+
+    def in_place(some: DataFrame) -> DataFrame:
+        dealt = some.repartition(tasks_for(some.sparkSession, totals["n_rows"] or 0), *by)
+        return _rules_within_tasks(dealt, min_confidence, by, count_consequents).select(*joined(some).columns)
+
+    if not totals["n_large"]:
+        return in_place(itemsets)
+    large = Lookup(sizes.where(is_large), by)
+    return in_place(large.join(itemsets, "anti")).unionByName(joined(large.join(itemsets, "semi")))
+
+
+def _rules_within_tasks(
+    itemsets: DataFrame, min_confidence: float, by: Sequence[str], count_consequents: bool
+) -> DataFrame:
+    """The confident rules of collections that each lie in one task, without another shuffle.
+
+    Every set gives a row for itself beside those of its candidates, and windows hand its count on to them.
+    """
+    size, is_set = F.size("items"), F.col("_place") == 0
+    rows = (
+        itemsets.withColumn("items", as_set("items"))
+        .withColumnRenamed("freq", "freq_union")
+        .withColumn("_place", each_item(F.sequence(F.lit(0), F.when(size > 1, size).otherwise(0))))
+        .withColumn("consequent", F.get("items", F.greatest(F.col("_place") - 1, F.lit(0))))
+    )
+    antecedent = F.when(is_set, F.col("items")).otherwise(F.array_remove("items", F.col("consequent")))
+
+    def with_count(some: DataFrame, side: str) -> DataFrame:
+        same_side = Window.partitionBy(F.xxhash64(*by, side), *by, side)
+        counts = F.collect_list(F.when(is_set, F.struct("freq_union"))).over(same_side)
+        met = some.withColumn("_counts", counts).where(is_set | (F.size("_counts") > 0))
+        return met.withColumn(f"freq_{side}", each_item(F.when(~is_set, F.col("_counts.freq_union"))))
+
+    rows = with_count(rows.withColumn("antecedent", antecedent).drop("items"), "antecedent")
+    is_single_item = is_set & (F.size("antecedent") == 1)
+    rows = rows.withColumn("confidence", measures.confidence())
+    rows = rows.where(is_single_item | (F.col("confidence") >= min_confidence))
+    return (with_count(rows, "consequent") if count_consequents else rows).where(~is_set)
+
+
 def rules_with_measures(
     itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE, by: Sequence[str] = (), n_baskets: int | None = None
 ) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from panelwise.operators import rule_usage, rules
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.containment import SetIndex
+from panelwise.runtime.settings import TASK_ROWS
 from panelwise.sources.datasets import read_results
-from tests.helpers import assert_same_rows, basket_frame, frame, rows_of
+from tests.helpers import assert_same_rows, basket_frame, frame, rows_of, session_with
 
 pytestmark = pytest.mark.side_by_side
 
@@ -52,6 +53,20 @@ def test_a_missing_count_drops_only_the_rules_that_need_it(spark):
     assert rules.rules_with_lift(counts).isEmpty()
 
 
+@pytest.mark.parametrize("task_rows", [15, 1000])
+def test_collections_give_the_same_rules_within_a_task_as_across_tasks(spark, task_rows):
+    odd = [("AB", 2), ("BA", 3), ("A", 4), ("AA", 5), ("B", None), ("B", 0), ("B", 3), ("AC", 1), ("", 9)]
+    listed = [(1, *count) for count in COUNTS.items()] + [(None, *count) for count in odd] + [(2, "AB", 4), (2, "A", 5)]
+    rows = [(site, list(items), freq) for site, items, freq in listed] + [(2, None, 1), (2, ["A", None], 1)]
+
+    def found(limit):
+        counts = frame(session_with(spark, {TASK_ROWS.name: limit}), "site int, items array<string>, freq long", rows)
+        return [rows_of(step(counts, 0.5, ["site"])) for step in (rules.rules_with_confidence, rules.rules_with_lift)]
+
+    across_tasks = found(1)
+    assert all(across_tasks) and found(task_rows) == across_tasks
+
+
 def test_counts_whose_product_overflows_a_long(spark):
     many = 4 * 10**12
     found = rules.rules_with_measures(itemsets(spark, {"AB": many, "A": many, "B": many}), n_baskets=2 * many)
