@@ -6,6 +6,7 @@ pages have them. A quotation or a copied article is neither, so it stays.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -51,18 +52,22 @@ class TokenStream:
         """For each token, the most of these pages that share a window around it; at least 1."""
         return pages_per_token(self._tokens().indices.to_numpy(), self._page_of(), self._min_repeat)
 
+    def distinct_windows(self) -> np.ndarray:
+        """The distinct hashes of the windows in ascending order."""
+        hashes = np.sort(self._windows()[1])
+        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
     def pages_per_window(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct hashes of the windows in ascending order, and how many of these pages hold each."""
-        starts, hashes = self._windows()
-        distinct, window_of = np.unique(hashes, return_inverse=True)
+        """The ``distinct_windows``, and how many of these pages hold each."""
+        starts, distinct, window_of = self._numbered_windows
         holdings = np.sort(window_of * len(self._pages) + self._page_of()[starts])
         return distinct, np.bincount(holdings[np.diff(holdings, prepend=-1) > 0] // len(self._pages))
 
-    def spread_from(self, repeats: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``spread`` over the whole site, given the hashes of its repeated windows and their numbers of pages."""
-        starts, hashes = self._windows()
+    def spread_from(self, counts: np.ndarray) -> np.ndarray:
+        """``spread`` over the whole site, given how many of its pages hold each of the ``distinct_windows``."""
+        starts, _, window_of = self._numbered_windows
         holders = np.ones(self._offsets[-1], np.int64)
-        holders[starts] = pc.take(counts, pc.index_in(hashes, pa.array(repeats))).fill_null(1).to_numpy()
+        holders[starts] = counts[window_of]
         spread = holders.copy()
         for shift in range(1, self._min_repeat):
             np.maximum(spread[shift:], holders[:-shift], out=spread[shift:])
@@ -97,6 +102,12 @@ class TokenStream:
     def _page_of(self) -> np.ndarray:
         return np.repeat(np.arange(len(self._pages)), np.diff(self._offsets[self._page_offsets]))
 
+    @cached_property
+    def _numbered_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each window starts, the distinct hashes, and each window's place among those."""
+        starts, hashes = self._windows()
+        return starts, *np.unique(hashes, return_inverse=True)
+
     def _windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each window starts, and a hash of it that is the same in any stream."""
         tokens = self._tokens()

@@ -1,14 +1,15 @@
 """Repeats counted over all pages of a host that is too large for one suffix array.
 
-Each part counts its pages per window of tokens, which a 64-bit hash stands for. The counts travel as packed
-arrays, one per range of hashes, and a host has as many ranges as parts, so a range is about as large as a part.
-The sums above one go back to the parts that hold the window.
+Each part counts its pages per window of tokens, which a 64-bit hash stands for. Most windows lie in one part
+only, so the parts first compare the leading bits of their hashes, at about two bytes a window (Sanders, Schlag
+and Müller, 2013). Only the windows that meet another there send their whole hash and count to be summed. A chance
+meeting costs a few bytes and changes no count. Both exchanges go in packed arrays, one per range of hashes.
 """
 
-import json
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,100 +17,142 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.llm.batches import as_binaries, map_bounded, offsets_of
+from panelwise.llm.batches import map_bounded, offsets_of
 from panelwise.llm.boilerplate import TEMPLATE_SHARE, TokenStream
-from panelwise.llm.html_blocks import Block
-from panelwise.runtime.joins import lookup_join
+from panelwise.llm.page_parts import ADDRESS, each_row, read_part
+from panelwise.runtime.joins import Lookup, lookup_join
+from panelwise.runtime.parallel import shuffle_partitions
 from panelwise.runtime.scratch import materialize
 
-_COUNTS = "host string, bucket long, part long, hashes binary, counts binary"
-_SUMS = "part long, hashes binary, counts binary"
-_MEASURES = (
-    "host string, part long, host_pages long, spread binary, "
-    "slots array<long>, n_repeated array<long>, n_tokens array<long>"
-)
+# A range of hashes holds the windows of about this much text, and a task goes over a few times as much.
+_BUCKET_BYTES = 16 << 20
+_TASK_BYTES = 4 * _BUCKET_BYTES
 
+# A host has at least this many short hashes per byte of text, so a few windows in a hundred meet by chance.
+_SHORT_HASHES_PER_BYTE = 4
+
+_SENT = "host string, bucket long, part long, gaps binary, counts binary"
+_ANSWERS = "part long, bucket long, answer binary"
+_MEASURES = "host string, part long, spread binary, slots array<long>, n_repeated array<long>, n_tokens array<long>"
+
+# For a part: the ascending hashes of some windows, the keys that are sent for them, and their counts.
+_Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def host_repeats(parts: DataFrame, min_repeat: int) -> DataFrame:
-    """Per ``part`` of a host with several: the ``host_pages``, its tokens' ``spread`` and its ``template_slots``.
 
-    ``parts`` has a row of ``host``, ``part``, ``n_pages`` and packed ``pages`` for each part.
-    """
-    hosts = parts.groupBy("host").agg(F.count("*").alias("n_parts"), F.sum("n_pages").alias("host_pages"))
-    divided = lookup_join(parts.select("host", "part", "pages"), hosts.where(F.col("n_parts") > 1), ["host"])
-    counts = map_bounded(divided, partial(_count_windows, min_repeat), _COUNTS)
-    sums = map_bounded(counts.repartition("host", "bucket").sortWithinPartitions("host", "bucket"), _sum_counts, _SUMS)
-    repeats = sums.groupBy("part").agg(F.collect_list(F.struct("hashes", "counts")).alias("repeats"))
-    measured = materialize(map_bounded(divided.join(repeats, "part", "left"), partial(_measure, min_repeat), _MEASURES))
+def host_repeats(parts: DataFrame, min_repeat: int) -> DataFrame:
+    """Per stored part: its address, the ``host_pages``, its tokens' packed ``spread`` and its ``template_slots``."""
+    totals = parts.groupBy("host").agg(F.sum("n_pages").alias("host_pages"), F.sum("n_bytes").alias("host_bytes"))
+    hosts = Lookup(totals, ["host"], n_bytes=F.zeroifnull(F.sum("host_bytes")))
+    n_tasks = max(shuffle_partitions(parts.sparkSession), math.ceil(hosts.measures["n_bytes"] / _TASK_BYTES))
+    n_bits = F.least(F.ceil(F.log2(F.col("host_bytes") * _SHORT_HASHES_PER_BYTE + 2)), F.lit(64))
+    sized = hosts.join(parts).withColumns({"n_buckets": F.ceil(F.col("host_bytes") / _BUCKET_BYTES), "n_bits": n_bits})
+    dealt = sized.repartition(n_tasks, "part")
+
+    def with_columns_of(*others: DataFrame) -> DataFrame:
+        # Spark would take these tables to be as small as the addresses that they come from, and broadcast them.
+        joined = dealt
+        for other in others:
+            joined = joined.join(other.repartition(n_tasks, "part").hint("merge"), "part", "left")
+        return joined
+
+    def exchange(rows: DataFrame, tally: Callable[[int, dict], _Tally], pack_sums: Callable, name: str) -> DataFrame:
+        sent = map_bounded(rows, partial(_send, partial(tally, min_repeat)), _SENT)
+        met = sent.repartition(n_tasks, "host", "bucket").sortWithinPartitions("host", "bucket")
+        answers = map_bounded(met, partial(_answer, pack_sums), _ANSWERS).repartition(n_tasks, "part")
+        in_order = F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"]
+        return answers.groupBy("part").agg(in_order.alias(name))
+
+    suspects = materialize(exchange(dealt, _short_hashes, _pack_meetings, "suspects"))
+    sums = exchange(with_columns_of(suspects), _whole_hashes, pack_numbers, "sums")
+    measured = materialize(map_bounded(with_columns_of(suspects, sums), partial(_measure, min_repeat), _MEASURES))
 
     slots = measured.select("host", "part", F.inline(F.arrays_zip("slots", "n_repeated", "n_tokens")))
     slots = slots.withColumnRenamed("slots", "slot")
     shares = slots.groupBy("host", "slot").agg((F.sum("n_repeated") / F.sum("n_tokens")).alias("share"))
     template = lookup_join(slots, shares.where(F.col("share") >= TEMPLATE_SHARE), ["host", "slot"], "semi")
     of_parts = template.groupBy("part").agg(F.collect_list("slot").alias("template_slots"))
-    return measured.select("part", "host_pages", "spread").join(of_parts, "part", "left")
+    informed = with_columns_of(measured.select("part", "spread"), of_parts)
+    return informed.select(*ADDRESS, "host_pages", "spread", "template_slots")
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers of at least 0, compressed. Bytes of the same significance are alike, so they go together."""
+    width = max(1, math.ceil(int(numbers.max(initial=0)).bit_length() / 8))
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    packer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *blocks, packer.flush()])
 
 
-def unpack_pages(packed: bytes) -> list[list[Block]]:
-    """The blocks of a part's pages, from compressed JSON with a line per page."""
-    return [[Block(*fields) for fields in json.loads(page)] for page in zstandard.decompress(packed).split(b"\n")]
+def unpack_numbers(*packed: bytes) -> np.ndarray:
+    """The numbers of some packed arrays, end to end."""
+    arrays = [np.empty(0, np.uint64)]
+    for array in packed:
+        planes = np.frombuffer(zstandard.decompress(array[1:]), np.uint8).reshape(array[0], -1)
+        padded = np.zeros((planes.shape[1], 8), np.uint8)
+        padded[:, : len(planes)] = planes.T
+        arrays.append(padded.view("<u8").ravel())
+    return np.concatenate(arrays)
 
 
-def unpack_spread(packed: bytes) -> np.ndarray:
-    """For each token of a part, the most pages of its host that share a window around it."""
-    return np.frombuffer(zstandard.decompress(packed), np.int64)
+def _short_hashes(min_repeat: int, row: dict) -> _Tally:
+    hashes = TokenStream(read_part(row).blocks, min_repeat).distinct_windows()
+    return hashes, hashes >> (64 - row["n_bits"]), np.ones(len(hashes), np.uint8)
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of all batches in order."""
-    return (row for batch in batches for row in batch.to_pylist())
+def _whole_hashes(min_repeat: int, row: dict) -> _Tally:
+    hashes, counts = TokenStream(read_part(row).blocks, min_repeat).pages_per_window()
+    is_suspect = _unpack_meetings(row["suspects"])
+    return hashes[is_suspect], hashes[is_suspect], counts[is_suspect]
 
 
-def _count_windows(min_repeat: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(tally: Callable[[dict], _Tally], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
-        hashes, counts = TokenStream(unpack_pages(row["pages"]), min_repeat).pages_per_window()
-        buckets, firsts = np.unique((hashes >> 32) * row["n_parts"] >> 32, return_index=True)
-        offsets = np.append(firsts, len(hashes))
+        hashes, keys, counts = tally(row)
+        buckets, firsts = np.unique((hashes >> 32) * row["n_buckets"] >> 32, return_index=True)
+        spans = [slice(*span) for span in pairwise([*firsts, len(keys)])]
+        gaps = [pack_numbers(np.diff(keys[span], prepend=np.uint64(0))) for span in spans]
         yield pa.record_batch(
             {
                 "host": pa.repeat(row["host"], len(buckets)),
                 "bucket": buckets.astype(np.int64),
                 "part": pa.repeat(row["part"], len(buckets)),
-                "hashes": as_binaries(hashes, offsets),
-                "counts": as_binaries(counts, offsets),
+                "gaps": pa.array(gaps, pa.binary()),
+                "counts": pa.array([pack_numbers(counts[span]) for span in spans], pa.binary()),
             }
         )
 
 
-def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, of_bucket in groupby(each_row(batches), lambda row: (row["host"], row["bucket"])):
+def _answer(pack_sums: Callable[[np.ndarray], bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each part the host's sums for the keys that it sent, in their order."""
+    for (_, bucket), of_bucket in groupby(each_row(batches), lambda row: (row["host"], row["bucket"])):
         rows = list(of_bucket)
-        hashes, counts = _joined(rows)
-        _, window_of = np.unique(hashes, return_inverse=True)
-        sums = np.bincount(window_of, counts).astype(np.int64)[window_of]
-        is_repeat = sums > 1
-        offsets = offsets_of(is_repeat)[offsets_of([len(row["hashes"]) // hashes.itemsize for row in rows])]
-        answers = {
-            "part": pa.array([row["part"] for row in rows], pa.int64()),
-            "hashes": as_binaries(hashes[is_repeat], offsets),
-            "counts": as_binaries(sums[is_repeat], offsets),
-        }
-        yield pa.record_batch(answers).filter(np.diff(offsets) > 0)
+        keys = [np.cumsum(unpack_numbers(row["gaps"])) for row in rows]
+        _, key_of = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(key_of, unpack_numbers(*(row["counts"] for row in rows))).astype(np.int64)[key_of]
+        answers = [pack_sums(sums[start:stop]) for start, stop in pairwise(offsets_of(list(map(len, keys))))]
+        parts = [row["part"] for row in rows]
+        yield pa.record_batch({"part": parts, "bucket": [bucket] * len(parts), "answer": answers})
+
+
+def _pack_meetings(sums: np.ndarray) -> bytes:
+    """A bit for whether each key met another, and a set bit that marks the end."""
+    return zstandard.compress(np.packbits(np.append(sums > 1, True)).tobytes(), 1)
+
+
+def _unpack_meetings(answers: list[bytes] | None) -> np.ndarray:
+    marked = (np.unpackbits(np.frombuffer(zstandard.decompress(answer), np.uint8)) for answer in answers or [])
+    return np.concatenate([np.empty(0, bool), *(bits[: np.flatnonzero(bits)[-1]] > 0 for bits in marked)])
 
 
 def _measure(min_repeat: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
-        stream = TokenStream(unpack_pages(row["pages"]), min_repeat)
-        spread = stream.spread_from(*_joined(row["repeats"] or []))
+        stream = TokenStream(read_part(row).blocks, min_repeat)
+        _, counts = stream.pages_per_window()
+        counts[_unpack_meetings(row["suspects"])] = unpack_numbers(*row["sums"] or [])
+        spread = stream.spread_from(counts)
         totals = zip(("slots", "n_repeated", "n_tokens"), stream.slot_totals(spread))
         yield pa.record_batch(
-            {name: [row[name]] for name in ("host", "part", "host_pages")}
-            | {"spread": [zstandard.compress(spread.tobytes(), 1)]}
+            {"host": [row["host"]], "part": [row["part"]], "spread": [pack_numbers(spread)]}
             | {name: pa.array([values], pa.list_(pa.int64())) for name, values in totals}
         )
-
-
-def _joined(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The packed ``hashes`` and ``counts`` of some rows, end to end."""
-    hashes, counts = (b"".join(row[name] for row in rows) for name in ("hashes", "counts"))
-    return np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64)

@@ -1,33 +1,35 @@
 """The main text of web pages, found by what the other pages of the same host repeat.
 
-Pages are parsed where they are read, and only their visible blocks are shuffled, compressed. A large host
-is dealt at random into parts. A host of one part gets a suffix array; the repeats of any other are counted over
-all its parts, so the texts are the same however it is dealt.
+Pages are parsed where they are read. The visible blocks of a small host are shuffled, compressed, and get a suffix
+array. Those of a large host are stored in parts without a shuffle, and its repeats are counted over all its parts,
+so the texts are the same however it is divided.
 """
 
-import json
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm.batches import map_bounded
 from panelwise.llm.boilerplate import TokenStream, main_texts
-from panelwise.llm.host_repeats import each_row, host_repeats, unpack_pages, unpack_spread
-from panelwise.llm.html_blocks import page_blocks
+from panelwise.llm.host_repeats import host_repeats, unpack_numbers
+from panelwise.llm.page_parts import (
+    PART_BYTES,
+    Pages,
+    each_row,
+    lines_by_host,
+    parse_pages,
+    read_part,
+    store_parts,
+    unpack_pages,
+)
 from panelwise.llm.tables import whole_text
 from panelwise.llm.urls import url_host
-from panelwise.runtime.joins import lookup_join
-from panelwise.runtime.scratch import new_folder
+from panelwise.runtime.joins import Lookup
 
-# A part of unusually long pages ends once it has this much text, which bounds a task's arrays.
-_PART_BYTES = 12 << 20
-
-# A part is one long row, and Parquet would by default hold a hundred of them before it looks at their size.
-_LONG_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8, "parquet.block.size": 8 << 20}
+_TEXTS = "page_id long, url string, text string"
 
 
 def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 256) -> DataFrame:
@@ -44,76 +46,31 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 6, part_pages: int = 2
     if min(min_repeat, part_pages) < 2:
         raise ValueError(f"min_repeat and part_pages must be at least 2, got {min_repeat} and {part_pages}")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            blocks = unpack_pages(row["pages"])
-            if row["spread"] is None:
-                texts = main_texts(blocks, min_repeat)
-            else:
-                stream = TokenStream(blocks, min_repeat)
-                texts = stream.texts(unpack_spread(row["spread"]), row["template_slots"] or [], row["host_pages"])
-            yield pa.record_batch(
-                {
-                    "page_id": pa.array(row["page_ids"], pa.int64()),
-                    "url": pa.array(row["urls"], pa.string()),
-                    "text": texts,
-                }
-            )
-
-    parts = _stored_parts(pages, part_pages)
-    informed = parts.join(host_repeats(parts, min_repeat), "part", "left")
-    return map_bounded(informed, extract, "page_id long, url string, text string")
+    def of_small_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lines in lines_by_host(batches):
+            site = unpack_pages(lines)
+            yield _text_batch(site, main_texts(site.blocks, min_repeat))
 
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            part, spread = read_part(row), unpack_numbers(row["spread"]).astype(np.int64)
+            stream = TokenStream(part.blocks, min_repeat)
+            yield _text_batch(part, stream.texts(spread, row["template_slots"] or [], row["host_pages"]))
 
-def _stored_parts(pages: DataFrame, part_pages: int) -> DataFrame:
-    """A scratch table with a row per numbered ``part`` of a host, which holds its pages parsed and packed."""
     url = F.make_valid_utf8("url").alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, whole_text("html").alias("html"))
     rows = rows.withColumn("host", url_host("url"))
-    parsed = map_bounded(rows, _parse, "page_id long, url string, host string, blocks binary")
-    hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / part_pages).alias("n_lots"))
-    sized = lookup_join(parsed, hosts.where(F.col("n_lots") > 1), ["host"], "left")
-    lot = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_lots", F.lit(1))).alias("lot")
-    dealt = sized.select("page_id", "url", "blocks", "host", lot).repartition("host", "lot")
-    schema = "host string, n_pages long, page_ids array<long>, urls array<string>, pages binary"
-    parts = map_bounded(dealt.sortWithinPartitions("host", "lot"), _pack, schema)
-    parts = parts.withColumn("part", F.monotonically_increasing_id())
-    folder = new_folder(pages.sparkSession, "parts")
-    parts.write.options(**_LONG_ROWS).parquet(folder)
-    return pages.sparkSession.read.schema(parts.schema).parquet(folder)
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        blocks = (json.dumps(page_blocks(html), ensure_ascii=False) for html in batch["html"].to_pylist())
-        packed = pa.array([compressor.compress(page.encode()) for page in blocks], pa.binary())
-        yield batch.drop_columns("html").append_column("blocks", packed)
-
+    is_large = (F.count("*") > part_pages) | (F.sum(F.octet_length("html")) > PART_BYTES)
+    large = Lookup(rows.groupBy("host").agg(is_large.alias("is_large")).where("is_large"), ["host"])
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    for rows in _parts(each_row(batches)):
-        yield pa.record_batch(
-            {
-                "host": [rows[0]["host"]],
-                "n_pages": [len(rows)],
-                "page_ids": pa.array([[row["page_id"] for row in rows]], pa.list_(pa.int64())),
-                "urls": pa.array([[row["url"] for row in rows]], pa.list_(pa.string())),
-                "pages": [compressor.compress(b"\n".join(row["blocks"] for row in rows))],
-            }
-        )
+    gathered = parse_pages(large.join(rows, "anti")).repartition("host").sortWithinPartitions("host")
+    texts = map_bounded(gathered, of_small_hosts, _TEXTS)
+    if large.is_empty:
+        return texts
+    parts = store_parts(parse_pages(large.join(rows, "semi")), part_pages)
+    return texts.union(map_bounded(host_repeats(parts, min_repeat), of_parts, _TEXTS))
 
 
-def _parts(rows: Iterable[dict]) -> Iterator[list[dict]]:
-    """The rows of each part, with their blocks as JSON. A lot with much text makes several parts."""
-    decompressor = zstandard.ZstdDecompressor()
-    for _, of_lot in groupby(rows, lambda row: (row["host"], row["lot"])):
-        part, size = [], 0
-        for row in of_lot:
-            if size > _PART_BYTES:
-                yield part
-                part, size = [], 0
-            part.append(row | {"blocks": decompressor.decompress(row["blocks"])})
-            size += len(part[-1]["blocks"])
-        yield part
+def _text_batch(pages: Pages, texts: list[str]) -> pa.RecordBatch:
+    page_ids, urls = pa.array(pages.page_ids, pa.int64()), pa.array(pages.urls, pa.string())
+    return pa.record_batch({"page_id": page_ids, "url": urls, "text": texts})

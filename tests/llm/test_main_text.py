@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelwise.llm import queries
+from panelwise.llm import host_repeats, queries
 from panelwise.llm.boilerplate import main_texts
 from panelwise.llm.html_blocks import page_blocks
 from panelwise.llm.main_text import extract_main_text
 from panelwise.llm.suffix_array import pages_per_token, suffix_array
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, shuffled
 from tests.llm.corpus import pages_of, prose, read_rows
 
 side_by_side = pytest.mark.side_by_side
@@ -146,6 +146,28 @@ def test_divided_hosts_equal_one_suffix_array_each(as_if_large):
     assert_same_rows(extract_main_text(pages_of(as_if_large, rows), part_pages=3), expected)
 
 
+def test_the_text_of_a_large_host_is_not_shuffled_to_meet_its_repeats(as_if_large, capsys):
+    bodies = [prose(n, 1000) for n in range(100)]
+    pages = pages_of(as_if_large, [(n, "http://one.test/", f"<p>{body}") for n, body in enumerate(bodies)])
+    _, n_bytes = shuffled(extract_main_text(pages, part_pages=50), capsys)
+    assert 0 < n_bytes < sum(map(len, bodies)) / 20
+
+
+def test_short_hashes_that_meet_by_chance_change_no_text(spark, monkeypatch):
+    monkeypatch.setattr(host_repeats, "_SHORT_HASHES_PER_BYTE", 0.05)
+    monkeypatch.setattr(host_repeats, "_BUCKET_BYTES", 5000)
+    rows = [(n, f"http://one.test/{n}", *unmarked_page("one", n)) for n in range(60)]
+    found = extract_main_text(pages_of(spark, [row[:3] for row in rows]), part_pages=7)
+    assert_same_rows(found, [(page_id, url, article) for page_id, url, _, article in rows])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1))))
+def test_packed_numbers_come_back(arrays):
+    packed = [host_repeats.pack_numbers(np.array(numbers, np.uint64)) for numbers in arrays]
+    assert host_repeats.unpack_numbers(*packed).tolist() == [number for numbers in arrays for number in numbers]
+
+
 @side_by_side
 def test_odd_rows_and_no_rows(spark):
     long, text = prose("long", 200_000), prose("text", 20)
