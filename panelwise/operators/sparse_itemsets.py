@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.sets import gather_set
 from panelwise.runtime.filters import without_nulls
-from panelwise.runtime.joins import Lookup
+from panelwise.runtime.joins import Lookup, Sieve
+from panelwise.runtime.parallel import tasks_for
 from panelwise.runtime.scratch import materialize, materialize_measured
+from panelwise.runtime.settings import TASK_ROWS
 
 
 def sparse_itemsets(
@@ -29,26 +31,37 @@ def sparse_itemsets(
         raise ValueError("min_count and max_size must be at least 1")
     members = without_nulls(rows, basket, item).select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     sizes, totals = materialize_measured(
-        members.groupBy("basket").count(), n_baskets=F.count("*"), n_wide=F.count_if(F.col("count") > wide_above)
+        members.groupBy("basket").count(),
+        n_baskets=F.count("*"),
+        n_wide=F.count_if(F.col("count") > wide_above),
+        n_rows=F.zeroifnull(F.sum("count")),
     )
     wide = None
     if totals["n_wide"]:
         wide = _WideBaskets(members, sizes.where(F.col("count") > wide_above).select("basket"), min_count)
         members = wide.spelled_out
+    spark = rows.sparkSession
+    members = members.repartition(tasks_for(spark, totals["n_rows"]), "basket")
     branches = materialize(members.groupBy("basket").agg(gather_set("item").alias("rest")).drop("basket"))
 
-    prefix, levels = [], []
+    prefix, levels, common = [], [], []
+    outgrowing_a_task = F.collect_set(F.when(F.col("freq") > TASK_ROWS.get(spark), F.xxhash64("item_1")))
     while True:
         prefix = [*prefix, f"item_{len(prefix) + 1}"]
         extended = _take_next(branches, prefix[-1])
-        counts = extended.groupBy(*prefix).agg(F.count("*").alias("freq"))
+        n_tasks = tasks_for(spark, branches.agg(F.sum(F.size("rest"))).first()[0] or 0)
+        counts = _count_sets(extended, prefix, n_tasks, common)
         if wide:
-            counts = wide.complete(materialize(counts), prefix)
-        frequent = Lookup(counts.where(F.col("freq") >= min_count), prefix)
+            counts = wide.complete(materialize(counts), prefix, n_tasks)
+        frequent = Lookup(counts.where(F.col("freq") >= min_count), prefix, common=outgrowing_a_task)
+        if len(prefix) == 1:
+            common = frequent.measures["common"]
         levels.append(frequent.rows.select(F.array(*prefix).alias("items"), "freq"))
         if frequent.is_empty or len(prefix) == max_size:
             break
-        branches = frequent.join(extended, "semi")
+        # A rare prefix that passes the sieve leads only to rare sets, which the next count drops.
+        sieve = Sieve(frequent.rows, prefix)
+        branches = frequent.join(extended, "semi") if sieve.is_crowded else sieve.passing(extended)
     itemsets = reduce(DataFrame.union, levels).withColumn("n_baskets", F.lit(totals["n_baskets"]).cast("long"))
     return itemsets.withColumn("support", F.try_divide("freq", "n_baskets"))
 
@@ -59,6 +72,24 @@ def _take_next(branches: DataFrame, name: str) -> DataFrame:
     return taken.withColumn("rest", F.slice("rest", F.col("position") + 2, F.size("rest"))).drop("position")
 
 
+def _count_sets(extended: DataFrame, prefix: list[str], n_tasks: int, common: list[int]) -> DataFrame:
+    """The ``freq`` of each set, given the hashes of the ``common`` items that have more rows than a task should.
+
+    Most sets of several items occur once, so counting them before the shuffle would only fill a task's memory.
+    They are dealt to ``n_tasks`` first. Single items and sets of common items do shrink, and would crowd a task.
+    """
+
+    def counted(sets: DataFrame) -> DataFrame:
+        return sets.groupBy(*prefix).agg(F.count("*").alias("freq"))
+
+    if len(prefix) == 1:
+        return counted(extended)
+    if not common:
+        return counted(extended.repartition(n_tasks, *prefix))
+    is_common = F.least(*(F.xxhash64(name).isin(common) for name in prefix))
+    return counted(extended.where(~is_common).repartition(n_tasks, *prefix)).union(counted(extended.where(is_common)))
+
+
 class _WideBaskets:
     """The members of wide baskets, split into those that are spelled out and those that are looked up."""
 
@@ -69,7 +100,7 @@ class _WideBaskets:
         self.spelled_out = is_wide.join(members, "anti").unionByName(shared.join(self.members, "semi"))
         self.left_out = Lookup(shared.join(self.members, "anti"), ["item"])
 
-    def complete(self, counts: DataFrame, prefix: list[str]) -> DataFrame:
+    def complete(self, counts: DataFrame, prefix: list[str], n_tasks: int) -> DataFrame:
         """Add the wide baskets that hold a set but did not spell it out: fewer than ``min_count`` per item."""
         each_member = F.explode(F.array(*prefix))
         suspects = self.left_out.join(counts.withColumn("item", each_member)).select(*prefix, "basket").distinct()
@@ -81,4 +112,5 @@ class _WideBaskets:
             .where(F.col("count") == len(prefix))
             .select(*prefix, F.lit(1).alias("freq"))
         )
-        return counts.unionByName(holders).groupBy(*prefix).agg(F.sum("freq").alias("freq"))
+        dealt = counts.unionByName(holders).repartition(n_tasks, *prefix)
+        return dealt.groupBy(*prefix).agg(F.sum("freq").alias("freq"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelwise.operators.baskets import order_baskets
 from panelwise.operators.itemsets import closed_itemsets, frequent_itemsets
 from panelwise.operators.sparse_itemsets import sparse_itemsets
-from panelwise.runtime.settings import TASK_LIMIT
+from panelwise.runtime.settings import BROADCAST_LIMIT, TASK_LIMIT, TASK_ROWS
 from panelwise.sources.datasets import read_results
 from tests.helpers import basket_frame, count_subsets, frame, rows_of, session_with
 
@@ -105,3 +105,22 @@ def test_sparse_mining_counts_wide_baskets_in_full(spark, n_wide):
     rows = frame(spark, "basket int, part int", [(no, part) for no, parts in enumerate(baskets) for part in parts])
     found = sparse_itemsets(rows, "basket", "part", min_count=2, max_size=3, wide_above=10)
     assert counts_of(found) == count_subsets(baskets, 2, 3)
+
+
+def test_sparse_sets_are_counted_in_tasks_of_bounded_size(spark):
+    session = session_with(spark, {TASK_ROWS.name: 200})
+    members = [(no, no // 2 * 5 + part) for no in range(400) for part in range(5)]
+    found = sparse_itemsets(frame(session, "basket int, part int", members), "basket", "part", min_count=2, max_size=2)
+    pairs = found.where(F.size("items") == 2)
+    of_tasks = [session.read.parquet(path) for path in pairs.inputFiles()]
+    sizes = [sets.count() for sets in of_tasks if "item_2" in sets.columns]
+    assert pairs.count() == sum(sizes) == 2000 and max(sizes) <= 200
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_sparse_mining_is_exact_with_items_that_outgrow_a_task(spark, broadcast_limit):
+    session = session_with(spark, {TASK_ROWS.name: 150, BROADCAST_LIMIT.name: broadcast_limit})
+    rng = random.Random(5)
+    baskets = [[0, 250, *rng.sample(range(251, 500), 2)] for _ in range(200)] + [[0, 1, 2], [1, 2, 250]]
+    rows = frame(session, "basket int, part int", [(no, part) for no, parts in enumerate(baskets) for part in parts])
+    assert counts_of(sparse_itemsets(rows, "basket", "part", min_count=2, max_size=3)) == count_subsets(baskets, 2, 3)
